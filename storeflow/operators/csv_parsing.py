@@ -1,0 +1,124 @@
+"""Turning raw CSV lines (file_name, line_no, line) into typed rows, by position or by column name.
+
+A parser returns one row per line below the header: its origin, the table's typed columns, and, if
+the line is refused, the `reason`, the `column_name` at fault and the raw `line`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storeflow.functions import cells
+from storeflow.model import Table
+from storeflow.operators.lookup import lookup
+from storeflow.sources.scratch import Scratch
+
+ORIGIN = ["file_name", "line_no"]
+
+
+def by_position(lines: DataFrame, table: Table) -> DataFrame:
+    """The bulk load: skip the header unread, split at every comma and enforce the text limits.
+
+    Reasons are cell_count, or malformed, out_of_range or too_long for the leftmost failing cell.
+    """
+    split = _body(lines).withColumn("cells", cells.split_plain(_text()))
+    line_fault = F.when(F.size("cells") != len(table.fields), "cell_count")
+    picked = [F.get("cells", index) for index in range(len(table.fields))]
+    return _typed(split, table, picked, line_fault, check_limits=True)
+
+
+def by_name(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """Find each file's columns by its header, in any order and among others, honouring quotes.
+
+    Reasons are bad_header for every line of a file whose header doesn't name each column exactly
+    once, stray_quote, cell_count, or malformed or out_of_range for the first failing column.
+    """
+    headers = scratch.keep(_usable_headers(lines, table))
+    split = lookup(_body(lines), headers, "file_name").withColumn("cells", cells.split_quoted(_text()))
+    line_fault = (
+        F.when(F.col("width").isNull(), "bad_header")
+        .when(F.col("cells").isNull(), "stray_quote")
+        .when(F.size("cells") != F.col("width"), "cell_count")
+    )
+    picked = [cells.unquoted(F.get("cells", F.get("places", index))) for index in range(len(table.fields))]
+    return _typed(split, table, picked, line_fault, check_limits=False)
+
+
+def accepted(parsed: DataFrame, table: Table) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).select(*ORIGIN, *table.columns)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "column_name", "line")
+
+
+def header_status(lines: DataFrame, table: Table) -> DataFrame:
+    """Per file: its number of data lines, and how its header compares with the table's columns.
+
+    The status is no_header, ok, missing_columns, extra_columns or reordered. A load by position
+    reads a reordered file without complaint wherever the swapped columns have the same type.
+    """
+    declared = F.lit(table.columns)
+    names = cells.split_plain(cells.without_byte_order_mark(_text()))
+    severity = (
+        F.when(names == declared, 0)
+        .when(F.size(F.array_except(declared, names)) > 0, 1)
+        .when(F.size(names) > len(table.columns), 2)
+        .otherwise(3)
+    )
+    is_header = F.col("line_no") == 1
+    files = lines.groupBy("file_name").agg(
+        F.count_if(~is_header).alias("data_lines"), F.max(F.when(is_header, severity)).alias("severity")
+    )
+    status = F.get(F.lit(["ok", "missing_columns", "extra_columns", "reordered"]), F.col("severity"))
+    return files.select(
+        "file_name",
+        F.lit(table.feed).alias("feed"),
+        "data_lines",
+        F.coalesce(status, F.lit("no_header")).alias("status"),
+    )
+
+
+def _body(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") != 1)
+
+
+def _text() -> Column:
+    return cells.without_carriage_return(F.col("line"))
+
+
+def _usable_headers(lines: DataFrame, table: Table) -> DataFrame:
+    """Per file with a usable header: its `width`, and the `places` of the table's columns."""
+    header = lines.where(F.col("line_no") == 1).select(
+        "file_name", cells.without_byte_order_mark(_text()).alias("text")
+    )
+    named = header.select("file_name", F.transform(cells.split_quoted(F.col("text")), cells.unquoted).alias("names"))
+    declared = F.lit(table.columns)
+    each_once = F.forall(declared, lambda name: F.size("names") - F.size(F.array_remove("names", name)) == 1)
+    places = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return named.where(each_once).select("file_name", F.size("names").alias("width"), places.alias("places"))
+
+
+def _typed(split: DataFrame, table: Table, picked: list[Column], line_fault: Column, check_limits: bool) -> DataFrame:
+    """Type the picked cells and name the first fault. Each step is computed once per line."""
+    raw = {field: F.col(f"raw_{field.name}") for field in table.fields}
+    texts = split.select(
+        *ORIGIN,
+        "line",
+        line_fault.alias("line_fault"),
+        *(cell.alias(f"raw_{field.name}") for field, cell in zip(table.fields, picked)),
+    )
+    values = texts.withColumns({field.name: cells.typed_value(raw[field], field) for field in table.fields})
+    faults = values.withColumns(
+        {f"fault_{f.name}": cells.cell_fault(raw[f], F.col(f.name), f, check_limits) for f in table.fields}
+    )
+    reason = F.coalesce("line_fault", *(f"fault_{name}" for name in table.columns))
+    column_name = F.coalesce(*(F.when(F.col(f"fault_{name}").isNotNull(), name) for name in table.columns))
+    return faults.select(
+        *ORIGIN,
+        *table.columns,
+        reason.alias("reason"),
+        F.when(F.col("line_fault").isNull(), column_name).alias("column_name"),
+        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+    )

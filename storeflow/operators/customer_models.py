@@ -1,0 +1,116 @@
+"""Models learned from recency, frequency and spend: customer groups, and the chance of buying again.
+
+Each is an MLlib pipeline that includes its feature steps, so a stored model scores new customers
+from their plain measures.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storeflow.functions.dates import day
+from storeflow.functions.money import total_or_zero
+from storeflow.session import side_by_side
+from storeflow.sources.scratch import materialize
+
+CLUSTERS = 5
+HORIZON_DAYS = 90
+
+
+def fit_clusters(measures: DataFrame, clusters: int = CLUSTERS, seeds: Sequence[int] = (1, 2, 3)) -> PipelineModel | None:
+    """k-means on the standardised logarithms of the measures; None without customers.
+
+    One start can end in a poor local optimum, so each seed gives a start and the tightest is kept.
+    """
+    if measures.isEmpty():
+        return None
+    scaler = StandardScaler(inputCol="logs", outputCol="point", withMean=True)
+    scaling = Pipeline(stages=[*_log_features("logs"), scaler]).fit(measures)
+    points = scaling.transform(measures).select("point").persist()
+    try:
+        points.count()
+        k_means = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, initSteps=4, maxIter=100, tol=0.01)
+        fits = side_by_side(measures.sparkSession, lambda seed: k_means.copy().setSeed(seed).fit(points), seeds)
+    finally:
+        points.unpersist()
+    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
+
+
+def assign_clusters(measures: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add each customer's `cluster`."""
+    if model is None:
+        return measures.withColumn("cluster", F.lit(None).cast("int"))
+    return model.transform(measures).select(*measures.columns, "cluster")
+
+
+def purchase_snapshots(valid: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Customers' measures `horizon` days before the last sale, with `label` 1 if they bought later; and now.
+
+    The monetary value here is what the tills charged. Both snapshots come from one pass.
+    """
+    sales = valid.dropna(subset=["customer_id"])
+    today = day(sales.agg(F.unix_date(F.max("transaction_date"))).first()[0])
+    cutoff = F.date_sub(today, horizon)
+    date = F.col("transaction_date")
+
+    def by_then(column: str) -> Column:
+        return F.when(date <= cutoff, F.col(column))
+
+    orders = sales.groupBy("customer_id", "transaction_id").agg(
+        F.max(date).alias("last_date"),
+        F.max(by_then("transaction_date")).alias("last_date_then"),
+        F.sum("gross_amount").alias("charged"),
+        F.sum(by_then("gross_amount")).alias("charged_then"),
+    )
+
+    def measures(suffix: str, as_of: Column) -> Column:
+        last_date = F.col(f"last_date{suffix}")
+        return F.struct(
+            F.datediff(as_of, F.max(last_date)).alias("recency"),
+            F.count(F.when(last_date.isNotNull(), F.col("transaction_id"))).alias("frequency"),
+            total_or_zero(f"charged{suffix}").alias("monetary"),
+        )
+
+    both = materialize(
+        orders.groupBy("customer_id").agg(measures("", today).alias("now"), measures("_then", cutoff).alias("then"))
+    )
+    label = (F.col("now.recency") < horizon).cast("double").alias("label")
+    training = both.where(F.col("then.recency").isNotNull()).select("customer_id", "then.*", label)
+    return training, both.select("customer_id", "now.*")
+
+
+def fit_repeat_purchase(training: DataFrame) -> PipelineModel | None:
+    """Logistic regression that minimises the summed log loss plus half the squared weights.
+
+    None unless both outcomes occur. MLlib minimises the mean loss, hence a penalty of 1 / rows.
+    """
+    rows, buyers = training.agg(F.count("*"), F.sum("label")).first()
+    if not rows or buyers in (0, rows):
+        return None
+    regression = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=200, tol=1e-14)
+    return Pipeline(stages=[*_log_features("features"), regression]).fit(training)
+
+
+def repeat_probability(measures: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each customer's `probability` of buying within the horizon; null without a model."""
+    if model is None:
+        return measures.select("customer_id", F.lit(None).cast("double").alias("probability"))
+    return model.transform(measures).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+
+
+def _log_features(output: str) -> list:
+    """Pipeline stages for the vector of ln(1 + x) of the measures, a negative x counting as 0."""
+    names = ("recency", "frequency", "monetary")
+    logs = ", ".join(f"log1p(greatest(double({name}), 0)) AS log_{name}" for name in names)
+    return [
+        SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"log_{name}" for name in names], outputCol=output),
+    ]

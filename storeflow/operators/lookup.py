@@ -1,0 +1,63 @@
+"""Joining many fact rows to one dimension row each, however unevenly the facts spread over keys.
+
+A house account or a best seller can hold a third of all sales. A plain shuffle join would send those
+rows to one task, and rows without an id to another.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Salting the heaviest keys leaves none with more than about 1/HEAVY_KEYS of the rows.
+HEAVY_KEYS = 500
+SAMPLE_FRACTION = 0.01
+
+_SALT = "_salt"
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`facts.join(dimension, on, how)` for a left, inner, semi or anti join, keeping column order.
+
+    A dimension under Spark's broadcast threshold is broadcast. Otherwise the heaviest keys are
+    found in a sample, their fact rows are spread over all tasks, and only their dimension rows
+    are copied. The sample steers the join and has no effect on its result. It is drawn from
+    `keys_like` if given: a cheaper table with the same keys, for a stream or a costly `facts`.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    added = [] if how in ("left_semi", "left_anti") else [name for name in dimension.columns if name not in on]
+    columns = facts.columns + added
+    if fits_broadcast(dimension):
+        return facts.join(dimension, on, how).select(columns)
+
+    is_heavy = _heavy_key_test(facts if keys_like is None else keys_like, on)
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The input partition is a salt that also parts identical rows, and a retried task repeats it.
+    salted = facts.withColumn(_SALT, F.when(is_heavy, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
+    return salted.join(dimension.withColumn(_SALT, F.explode(copies)), [*on, _SALT], how).select(columns)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within spark.sql.autoBroadcastJoinThreshold."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _heavy_key_test(rows: DataFrame, on: list[str]) -> Column:
+    """A condition that holds for the most frequent keys of `rows`, null keys included."""
+    # Hashing the text gives a key one fingerprint on both sides, even as int and as bigint.
+    fingerprint = "xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")"
+    counts = rows.select(on).sample(SAMPLE_FRACTION, seed=1).groupBy(F.expr(fingerprint)).count()
+    heaviest = counts.where("count > 1").orderBy(F.desc("count")).limit(HEAVY_KEYS).collect()
+    if not heaviest:
+        return F.lit(False)
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in heaviest)})")

@@ -1,0 +1,90 @@
+"""Exact ranks, running totals and order statistics, without sorting any group in one task.
+
+A window over a whole table, or Spark's exact `percentile`, takes all values through one task. Here
+the rows are cut into sorted blocks by range partitioning. A row's rank is its place in its block
+plus the sizes of the earlier blocks, and only that small list of sizes is ever brought together.
+
+The sort order must end in a unique column: that spreads equal values over blocks, and makes a
+retried task number its rows as before.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from storeflow.operators.lookup import lookup
+from storeflow.sources.scratch import materialize
+
+
+def rows_at(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    positions: Callable[[Column], Sequence[Column]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The rows at chosen zero-based positions of each `by` group, sorted by `order`.
+
+    `positions` maps a group's size to the positions wanted. Each found row gains `pick`, the
+    index of its position in that list, and `size`, the size of its group.
+    """
+    ordered = _sorted_blocks(rows, [*by, *order])
+    blocks = _block_offsets(ordered, by, {"rows": F.count("*")})
+    place = F.col("position") - F.col("rows_before")
+    wanted = (
+        blocks.select("*", F.posexplode(F.array(*positions(F.col("rows_total")))).alias("pick", "position"))
+        .where((place >= 0) & (place < F.col("rows")))
+        .select((F.col("first_serial") + place).alias("serial"), "pick", F.col("rows_total").alias("size"))
+    )
+    # Serial numbers are unique, so this join can't be skewed; it is broadcast if `wanted` is small.
+    return ordered.join(materialize(wanted), "serial").drop("serial", "block")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add each row's `position` from 1, the `running_total` of `value` through it, and the `grand_total`."""
+    ordered = _sorted_blocks(rows, order)
+    blocks = materialize(_block_offsets(ordered, (), {"rows": F.count("*"), "value": F.sum(value)}))
+    offsets = blocks.select("block", "first_serial", "rows_before", "value_before", "value_total")
+    in_block = Window.partitionBy("block").orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    return lookup(ordered, offsets, "block", "inner").select(
+        *rows.columns,
+        (F.col("rows_before") + F.col("serial") - F.col("first_serial") + 1).alias("position"),
+        (F.col("value_before") + F.sum(value).over(in_block)).alias("running_total"),
+        F.col("value_total").alias("grand_total"),
+    )
+
+
+def floor_position(size: Column, numerator: int, denominator: int) -> Column:
+    """floor((size - 1) * numerator / denominator), in integers."""
+    return F.call_function("div", (size - 1) * numerator, F.lit(denominator))
+
+
+def ceil_position(size: Column, numerator: int, denominator: int) -> Column:
+    """ceil((size - 1) * numerator / denominator), in integers."""
+    return F.call_function("div", (size - 1) * numerator + denominator - 1, F.lit(denominator))
+
+
+def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their `block` and a `serial` number that rises by 1 within it.
+
+    Range boundaries are sampled anew on every run of a plan, so the blocks are written once.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+
+
+def _block_offsets(ordered: DataFrame, by: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """Per group and block: each sum, `<sum>_before` over earlier blocks and `<sum>_total` over all."""
+    blocks = ordered.groupBy(*by, "block").agg(
+        F.min("serial").alias("first_serial"), *(value.alias(name) for name, value in sums.items())
+    )
+    group = Window.partitionBy(*by).orderBy("block")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    every = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return blocks.select(
+        "*",
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in sums),
+        *(F.sum(name).over(every).alias(f"{name}_total") for name in sums),
+    )

@@ -1,0 +1,61 @@
+"""The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds `location`, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = hadoop_path(spark, location)
+    return system.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = hadoop_path(spark, location)
+    system.mkdirs(path)
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from the root, such as file:/data/in."""
+    system, path = hadoop_path(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it is missing."""
+    system, path = hadoop_path(spark, folder)
+    if not system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = hadoop_path(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a new small file appear whole or not at all. Fails if it exists."""
+    system, path = hadoop_path(spark, location)
+    draft = path.suffix(".draft")
+    stream = system.create(draft, True)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(f"{location} was written by another job")

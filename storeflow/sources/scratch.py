@@ -1,0 +1,66 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storeflow.sources import folders
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in spark.checkpoint.dir. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="storeflow-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A location in the shared folder that nothing else uses."""
+    return folders.join(shared_folder(spark), f"storeflow-{label}-{uuid.uuid4().hex}")
+
+
+class Scratch:
+    """A private folder for a job's intermediate tables.
+
+    Used in a `with` block, it is removed at the end of the block; otherwise when the application
+    ends. It only ever removes the folder that it made.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._system, self._path = folders.hadoop_path(spark, self._folder)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and read them back.
+
+        Unlike a cache or a checkpoint, a Parquet table tells Spark its true size, which decides
+        whether it is broadcast, and lets each later pass read only the columns it needs.
+        """
+        location = folders.join(self._folder, uuid.uuid4().hex)
+        rows.write.parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, for a result that the caller may read at any later time."""
+    return Scratch(rows.sparkSession).keep(rows)
