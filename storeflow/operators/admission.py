@@ -42,10 +42,10 @@ class Admission:
 
     def counts(self) -> dict[str, int]:
         """rows_read, repeats included, and the distinct rows_accepted and rows_rejected."""
-        tally = self.suspects.agg(F.sum("copies"), F.count("*"), F.count("reason")).first()
-        copies, distinct, rejected = tally[0] or 0, tally[1], tally[2]
-        read = self.delivery.count()
-        return {"rows_read": read, "rows_accepted": read - copies + distinct - rejected, "rows_rejected": rejected}
+        surplus = F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
+        delivered = self.delivery.agg(F.count("*")).scalar()
+        read, repeats, rejected = self.suspects.agg(delivered, surplus, F.count("reason")).first()
+        return {"rows_read": read, "rows_accepted": read - repeats - rejected, "rows_rejected": rejected}
 
 
 def admit(
@@ -66,7 +66,7 @@ def admit(
     versions = distinct.where(~has_null(key)).groupBy(key).agg(F.count("*").alias("versions"))
     reason = F.when(F.col("versions") > 1, "conflicting_key").otherwise(F.col("fault"))
     suspects = lookup(distinct, versions, key).select(*table.columns, reason.alias("reason"), "copies")
-    sound = lookup(delivery.where(~has_null(key)), distinct.select(key).distinct(), key, "left_anti")
+    sound = lookup(delivery.where(~has_null(key)), versions, key, "left_anti")
     cleared = suspects.where(F.col("reason").isNull()).select(table.columns)
     return Admission(delivery, sound.unionByName(cleared), suspects)
 
@@ -81,7 +81,7 @@ def row_fault(table: Table) -> Column:
 def mark_repeated_keys(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add `repeated`: whether the row's key is free of nulls and occurs more than once."""
     repeats = key_counts(rows, key).where(F.col("row_count") > 1).select(*key, F.lit(True).alias("repeated"))
-    return lookup(rows, scratch.keep(repeats), key).withColumn("repeated", F.col("repeated").isNotNull())
+    return lookup(rows, scratch.measured(repeats), key).withColumn("repeated", F.col("repeated").isNotNull())
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -25,10 +25,8 @@ class RepeatedProductError(ValueError):
 
 def price_list(products: DataFrame, *also: str) -> DataFrame:
     """product_id, price and any other wanted columns, after checking that no product repeats."""
-    repeated = key_counts(products, ["product_id"]).where(F.col("row_count") > 1)
-    lowest = repeated.agg(F.min("product_id")).first()[0]
-    if lowest is not None:
-        raise RepeatedProductError(f"The price list has product_id {lowest} more than once")
+    if repeated := key_counts(products, ["product_id"]).where("row_count > 1").first():
+        raise RepeatedProductError(f"The price list has product_id {repeated.product_id} more than once")
     return products.select("product_id", "price", *also)
 
 

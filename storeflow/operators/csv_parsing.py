@@ -34,7 +34,7 @@ def by_name(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     Reasons are bad_header for every line of a file whose header doesn't name each column exactly
     once, stray_quote, cell_count, or malformed or out_of_range for the first failing column.
     """
-    headers = scratch.keep(_usable_headers(lines, table))
+    headers = scratch.measured(_usable_headers(lines, table))
     split = lookup(_body(lines), headers, "file_name").withColumn("cells", cells.split_quoted(_text()))
     line_fault = (
         F.when(F.col("width").isNull(), "bad_header")

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.sources.scratch import fits_broadcast
+
 # Salting the heaviest keys leaves none with more than about 1/HEAVY_KEYS of the rows.
 HEAVY_KEYS = 500
 SAMPLE_FRACTION = 0.01
@@ -46,12 +48,6 @@ def lookup(
     return salted.join(dimension.withColumn(_SALT, F.explode(copies)), [*on, _SALT], how).select(columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within spark.sql.autoBroadcastJoinThreshold."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _heavy_key_test(rows: DataFrame, on: list[str]) -> Column:
     """A condition that holds for the most frequent keys of `rows`, null keys included."""
     # Hashing the text gives a key one fingerprint on both sides, even as int and as bigint.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import materialize
+from storeflow.sources.scratch import materialize, measured
 
 
 def rows_at(
@@ -39,14 +39,14 @@ def rows_at(
         .select((F.col("first_serial") + place).alias("serial"), "pick", F.col("rows_total").alias("size"))
     )
     # Serial numbers are unique, so this join can't be skewed; it is broadcast if `wanted` is small.
-    return ordered.join(materialize(wanted), "serial").drop("serial", "block")
+    return ordered.join(measured(wanted), "serial").drop("serial", "block")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
     """Add each row's `position` from 1, the `running_total` of `value` through it, and the `grand_total`."""
     ordered = _sorted_blocks(rows, order)
-    blocks = materialize(_block_offsets(ordered, (), {"rows": F.count("*"), "value": F.sum(value)}))
-    offsets = blocks.select("block", "first_serial", "rows_before", "value_before", "value_total")
+    blocks = _block_offsets(ordered, (), {"rows": F.count("*"), "value": F.sum(value)})
+    offsets = measured(blocks.select("block", "first_serial", "rows_before", "value_before", "value_total"))
     in_block = Window.partitionBy("block").orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
     return lookup(ordered, offsets, "block", "inner").select(
         *rows.columns,

@@ -7,7 +7,7 @@ A warehouse that lacks a table starts it from the copy in the input folder, or e
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from storeflow.operators import csv_parsing
 from storeflow.operators.admission import admit
 from storeflow.operators.changes import newest_versions
 from storeflow.plans.reports import write_standing_reports
-from storeflow.session import side_by_side
+from storeflow.session import side_by_side, together
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs, summary_table
 from storeflow.sources.scratch import Scratch
@@ -97,7 +97,7 @@ def warehouse_build_and_load(
         lines = parsed.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_unparsed")).first()
         return csv_parsing.accepted(parsed, table), lines.asDict()
 
-    _start(warehouse, data, DIMENSIONS)
+    _start(warehouse, data, DIMENSIONS, empty=FACTS)
     receipts = load_all(warehouse, receive, load_id)
     warehouse.register(database)
     figures = ["lines_read", "lines_unparsed", "rows_accepted"]
@@ -113,7 +113,7 @@ def load_and_report_run(
 ) -> DataFrame:
     """The nightly run: load the deliveries, write the five reports from the loaded tables, return the store report."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    _start(warehouse, data, DIMENSIONS)
+    _start(warehouse, data, DIMENSIONS, empty=FACTS)
     load_all(warehouse, _typed(data), load_id)
     written = write_standing_reports(Inputs(spark, warehouse.location), Outputs(spark, output_dir))
     return written["store_kpis"].orderBy(F.desc("revenue"), "store_id")
@@ -121,7 +121,7 @@ def load_and_report_run(
 
 def load_deliveries(data: Inputs, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """`warehouse_load` for a warehouse that the caller has set up."""
-    _start(warehouse, data, DIMENSIONS)
+    _start(warehouse, data, DIMENSIONS, empty=FACTS)
     receipts = load_all(warehouse, _typed(data), load_id)
     figures = ["rows_read", "rows_accepted", "rows_rejected"]
     return _account(warehouse, receipts, "table_name", lambda table: table.name, figures)
@@ -157,12 +157,14 @@ def load_table(
     with Scratch(warehouse.spark) as scratch:
         delivery, counts = receive(table, scratch)
         admission = admit(delivery, table, scratch, parents)
-        warehouse.quarantine(table.name, admission.rejected, load_id)
-        counts |= admission.counts()
-        if table in FACTS:
-            stored.replace(admission.accepted, load_id=load_id, counts=counts)
-        else:
-            stored.merge(admission.accepted, table.key, load_id=load_id, counts=counts)
+        staged, admitted, _ = together(
+            warehouse.spark,
+            lambda: stored.stage(admission.accepted) if table in FACTS else stored.stage_merge(admission.accepted, table.key),
+            admission.counts,
+            lambda: warehouse.quarantine(table.name, admission.rejected, load_id),
+        )
+    counts |= admitted
+    stored.commit(staged, load_id=load_id, counts=counts)
     log.info("Loaded %s: %s", table.name, counts)
     return counts
 
@@ -183,9 +185,10 @@ def _typed(data: Inputs) -> Receive:
     return lambda table, scratch: (data.delivery(table), {})
 
 
-def _start(warehouse: Warehouse, data: Inputs, tables: Iterable[Table]) -> None:
-    """Create the missing tables, taking the first rows of `tables` from the input folder if it has them."""
-    warehouse.create_missing({table: data.table(table) for table in tables if data.has_stored(table)})
+def _start(warehouse: Warehouse, data: Inputs, tables: Sequence[Table], empty: Sequence[Table] = ()) -> None:
+    """Create what is missing: `tables` with the rows that the input folder has for them, and the `empty` ones."""
+    first_rows = {table: data.table(table) for table in tables if data.has_stored(table)}
+    warehouse.create_missing(first_rows, [*tables, *empty])
 
 
 def _account(

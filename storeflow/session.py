@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -42,12 +46,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Call `job` on each item at once, so that one job's last tasks don't leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run the jobs at once, so that one's last tasks don't leave the cluster idle.
 
-    Returns the results in order. A failure is raised once all the calls have ended.
+    Returns their results in order. A failure is raised once all of them have ended.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [call.result() for call in running]
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run one job on each of the items, all `together`."""
+    return together(spark, *(partial(job, item) for item in items))

@@ -47,7 +47,7 @@ def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     through_split = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shift = through_split - F.col("size") - F.col("first") + 1
-    shifts = scratch.keep(splits.select("file_name", "split", shift.alias("shift")))
+    shifts = scratch.measured(splits.select("file_name", "split", shift.alias("shift")))
     return lookup(lines, shifts, ["file_name", "split"], "inner").select(
         "file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
     )

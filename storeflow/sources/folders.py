@@ -11,7 +11,7 @@ def join(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system that holds `location`, and its path there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 

@@ -39,9 +39,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._system, self._path = folders.hadoop_path(spark, self._folder)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        self._made = None
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and read them back.
@@ -49,18 +47,43 @@ class Scratch:
         Unlike a cache or a checkpoint, a Parquet table tells Spark its true size, which decides
         whether it is broadcast, and lets each later pass read only the columns it needs.
         """
+        if self._made is None:
+            system, path = self._made = folders.hadoop_path(self._spark, self._folder)
+            system.mkdirs(path)
+            system.deleteOnExit(path)
         location = folders.join(self._folder, uuid.uuid4().hex)
         rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
+    def measured(self, rows: DataFrame) -> DataFrame:
+        """The rows, ready to be the small side of a join: kept, unless Spark already knows them to be small.
+
+        Spark sizes a filter or an aggregate by its input. It would shuffle the large side before
+        finding out that the other could have been broadcast.
+        """
+        return rows if fits_broadcast(rows) else self.keep(rows)
+
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)
+        if self._made is not None:
+            system, path = self._made
+            system.cancelDeleteOnExit(path)
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that the caller may read at any later time."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """`Scratch.measured`, for a result that the caller may read at any later time."""
+    return Scratch(rows.sparkSession).measured(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within spark.sql.autoBroadcastJoinThreshold."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeflow.operators.lookup import lookup
 from storeflow.sources import folders
@@ -59,7 +60,7 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class Commit:
+class Version:
     """One version of a table: the slot of every partition, and the writer's notes."""
 
     number: int = 0
@@ -83,23 +84,23 @@ class StoredTable:
     def exists(self) -> bool:
         return self.latest().number > 0
 
-    def latest(self) -> Commit:
+    def latest(self) -> Version:
         log = folders.join(self.location, "_commits")
         names = [name for name in folders.child_names(self.spark, log) if name.endswith(".json")]
         if not names:
-            return Commit()
+            return Version()
         entry = json.loads(folders.read_text(self.spark, folders.join(log, names[-1])))
         slots = {int(partition): slot for partition, slot in entry["slots"].items()}
-        return Commit(entry["number"], Layout(**entry["layout"]), slots, entry["notes"])
+        return Version(entry["number"], Layout(**entry["layout"]), slots, entry["notes"])
 
     def live_folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders of the live rows, relative to the table's location."""
-        commit = self.latest()
-        if commit.layout != self.layout:
+        live = self.latest()
+        if live.layout != self.layout:
             partitions = None
         return [
             f"slot-{slot}/{_PART}={partition}"
-            for partition, slot in sorted(commit.slots.items())
+            for partition, slot in sorted(live.slots.items())
             if partitions is None or partition in partitions
         ]
 
@@ -112,32 +113,45 @@ class StoredTable:
     def create(self) -> None:
         """Commit an empty table, unless there is one already."""
         if not self.exists():
-            self._commit(Commit(1, self.layout))
+            self.commit(Version(1, self.layout))
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, **notes) -> None:
-        """Replace the whole table, or only `partitions`, with `rows`.
+        """`stage` the rows and commit them."""
+        self.commit(self.stage(rows, partitions), **notes)
+
+    def merge(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
+        """`stage_merge` the changes and commit them."""
+        self.commit(self.stage_merge(changes, key, delete))
+
+    def update(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
+        """Replace the partitions that `changes` fall in with `apply(changes, their stored rows)`."""
+        touched = self.layout.partitions_of(changes)
+        self.replace(apply(changes, self.read(touched)), touched, **notes)
+
+    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Version:
+        """Write the next version, with `rows` in place of the whole table or only of `partitions`.
 
         A listed partition that gets no rows is dropped; the files of the others aren't touched.
+        Readers see nothing of it before `commit`.
         """
-        before = self.latest()
+        live = self.latest()
         kept = {}
-        if partitions is not None and before.layout == self.layout:
-            kept = {part: slot for part, slot in before.slots.items() if part not in partitions}
-        elif partitions is not None and before.slots:
-            others = self.read().where(~self.layout.partition.isin(list(partitions)))
-            rows = others.unionByName(rows)
-        used = set(before.slots.values())
+        if partitions is not None and live.layout == self.layout:
+            kept = {part: slot for part, slot in live.slots.items() if part not in partitions}
+        elif partitions is not None and live.slots:
+            rows = self.read().where(~self.layout.partition.isin(list(partitions))).unionByName(rows)
+        used = set(live.slots.values())
         slot = min(set(range(len(used) + 1)) - used)
-        staged = dict.fromkeys(self._stage(rows, slot), slot)
-        if stray := staged.keys() & kept.keys():
+        written = dict.fromkeys(self._write(rows, slot), slot)
+        if stray := written.keys() & kept.keys():
             raise ValueError(f"Rows fall in partitions that weren't to be replaced: {sorted(stray)}")
-        self._commit(Commit(before.number + 1, self.layout, kept | staged, before.notes | notes))
+        return Version(live.number + 1, self.layout, kept | written, live.notes)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None, **notes) -> set[int]:
-        """Put each changed row in place of the stored rows with its key, or add it.
+    def stage_merge(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None) -> Version:
+        """Stage each changed row in place of the stored rows with its key, or added to them.
 
         `changes` has one row per key and is read several times. Those for which `delete` is true
-        only take stored rows away. Rewrites the partitions that change, and returns them.
+        only take stored rows away. Only the partitions that change are rewritten.
         """
         key = list(key)
         touched = self.layout.partitions_of(changes)
@@ -146,26 +160,21 @@ class StoredTable:
         stored = self.read(touched)
         unchanged = lookup(stored, changes.select(key), key, "left_anti")
         arriving = changes if delete is None else changes.where(~delete)
-        self.replace(unchanged.unionByName(arriving.select(stored.columns)), touched, **notes)
-        return touched
+        return self.stage(unchanged.unionByName(arriving.select(stored.columns)), touched)
 
-    def update(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
-        """Replace the partitions that `changes` fall in with `apply(changes, their stored rows)`."""
-        touched = self.layout.partitions_of(changes)
-        self.replace(apply(changes, self.read(touched)), touched, **notes)
+    def commit(self, version: Version, **notes) -> None:
+        """Make a staged version live. Fails if another was committed since it was staged."""
+        entry = asdict(version) | {"notes": version.notes | notes, "schema": self.schema}
+        location = folders.join(self.location, "_commits", f"{version.number:010d}.json")
+        folders.create_text(self.spark, location, json.dumps(entry))
 
-    def _stage(self, rows: DataFrame, slot: int) -> list[int]:
-        """Write the rows into a slot and return the partitions that got any."""
+    def _write(self, rows: DataFrame, slot: int) -> list[int]:
+        """Write the rows into a slot, in the declared types, and return the partitions that got any."""
         target = folders.join(self.location, f"slot-{slot}")
-        declared = self.spark.read.schema(self.schema).parquet().schema
-        rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in declared), self.layout.partition.alias(_PART))
+        rows = rows.to(StructType.fromDDL(self.schema)).withColumn(_PART, self.layout.partition)
         if self.layout.column is not None:
             # Gathers each partition's rows into few files, and splits a heavy one over many tasks.
             rows = rows.hint("rebalance", _PART)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_PART).parquet(target)
         names = folders.child_names(self.spark, target)
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_PART}=")]
-
-    def _commit(self, commit: Commit) -> None:
-        location = folders.join(self.location, "_commits", f"{commit.number:010d}.json")
-        folders.create_text(self.spark, location, json.dumps({**asdict(commit), "schema": self.schema}))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +48,8 @@ class Warehouse:
         """Store one load's refused rows. A repeat of the load replaces them, so none is there twice."""
         return Outputs(self.spark, self.location).quarantine(f"{name}/load={load_id or 'latest'}", rows)
 
-    def create_missing(self, first_rows: Mapping[Table, DataFrame] | None = None) -> None:
-        """Create the tables that don't exist yet, with their `first_rows` or empty. Others stay as they are."""
+    def create_missing(self, first_rows: Mapping[Table, DataFrame] | None = None, tables: Iterable[Table] = TABLES) -> None:
+        """Create the `tables` that don't exist yet, with their `first_rows` or empty. Others stay as they are."""
         first_rows = first_rows or {}
 
         def create(table: Table) -> None:
@@ -59,7 +59,7 @@ class Warehouse:
             else:
                 stored.create()
 
-        side_by_side(self.spark, create, TABLES)
+        side_by_side(self.spark, create, tables)
 
     def register(self, database: str) -> None:
         """Create the catalog database if it is missing, and name the live tables in it for SQL users.
