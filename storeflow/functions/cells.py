@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeflow.model import Field
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The written forms of whole numbers, decimals and dates (years 0001 to 9999).
 _INTEGER = r"\A-?[0-9]+\z"

@@ -1,7 +1,7 @@
 """Money arithmetic whose results don't depend on how the rows are partitioned.
 
-Repriced amounts are summed as whole cents: integer sums are exact in any order, and several times
-faster than sums of wide decimals. They hold totals up to 9e16 in currency units.
+Sales are summed as whole cents: integer sums are exact in any order, and twice as fast as sums of
+wide decimals. They hold totals up to 9e16 in currency units.
 """
 
 from __future__ import annotations
@@ -24,22 +24,23 @@ def line_cents(price: str) -> Column:
     return F.rint(undiscounted * (1 - F.col("discount_pct").cast("double")) * 100)
 
 
-def to_cents(money: Column) -> Column:
-    return (money * 100).cast("bigint")
+def to_cents(column: str) -> Column:
+    """A column with two decimal places, in whole hundredths. Exact up to 15 digits, so for any single sale."""
+    return F.rint(F.col(column).cast("double") * 100).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
     return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
-def total(money: Column | str) -> Column:
-    """Aggregate: the exact sum, null if there are no values."""
-    return F.sum(money).cast(MONEY)
+def charged_cents() -> Column:
+    """What the till took for a sale, in cents."""
+    return to_cents("gross_amount")
 
 
-def total_or_zero(money: Column | str) -> Column:
-    """Aggregate: the exact sum, 0 if there are no values."""
-    return or_zero(F.sum(money))
+def charged_total() -> Column:
+    """Aggregate: what the tills took, null if no amount is known."""
+    return from_cents(F.sum(charged_cents()))
 
 
 def total_of_cents(cents: Column | str) -> Column:
@@ -47,6 +48,11 @@ def total_of_cents(cents: Column | str) -> Column:
     return or_zero(from_cents(F.sum(cents)))
 
 
+def total(money: Column | str) -> Column:
+    """Aggregate: the exact sum of subtotals, null if there are none."""
+    return F.sum(money).cast(MONEY)
+
+
 def or_zero(money: Column | str) -> Column:
     return F.coalesce(money, F.lit(0)).cast(MONEY)
 
@@ -61,6 +67,16 @@ def exact_mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def discount_terms() -> dict[str, Column]:
+    """What to sum per sale, by name, for `mean_discount`. Unlike a mean, these can be summed in stages."""
+    return {"discount_points": to_cents("discount_pct"), "discounted_rows": F.isnotnull("discount_pct").cast("int")}
+
+
+def mean_discount() -> Column:
+    """The unweighted mean discount, from the summed `discount_terms`."""
+    return ratio(F.col("discount_points"), F.col("discounted_rows") * 100)
+
+
 def as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
     """Present exact amounts as doubles, once nothing more is computed from them."""
     return rows.withColumns({name: F.col(name).cast("double") for name in columns})

@@ -8,32 +8,37 @@ the first reason that applies, if:
 * text is longer than its limit (too_long_<column>);
 * an id isn't in its parent dimension (unknown_<column>).
 
-Nearly all rows are in order, so only keys are shuffled to find the suspects, and only the suspects
-are compared whole.
+Nearly all rows are in order, so the suspects are found from the ids alone and only they are compared
+whole. As long as their keys can be broadcast, the other rows reach the table without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.model import Table
-from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import Scratch
+from storeflow.toolkit.distinct import mark_possible_repeats
+from storeflow.toolkit.frames import has_null
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import Scratch, fits_broadcast
 
 
 @dataclass(frozen=True)
 class Admission:
-    """A screened delivery. `suspects` are its distinct doubtful rows, with `copies` and any `reason`."""
+    """A screened delivery.
+
+    `suspects` are its distinct doubtful rows, with their `copies` and any `reason` to refuse them.
+    `shuffled` tells whether the accepted rows have lost the order in which they were delivered.
+    """
 
     delivery: DataFrame
     accepted: DataFrame
     suspects: DataFrame
+    shuffled: bool
 
     @property
     def rejected(self) -> DataFrame:
@@ -54,13 +59,10 @@ def admit(
     """Screen a delivery for `table`. `parents` holds the dimensions that its ids must be in."""
     key = list(table.key)
     delivery = delivery.select(table.columns)
-    rows = mark_repeated_keys(delivery, key, scratch)
-    faults = [row_fault(table)]
+    rows = mark_possible_repeats(delivery, key, scratch).withColumn("fault", row_fault(table))
     for field in table.references:
-        known = parents[field.parent].select(field.name, F.lit(True).alias(f"known_{field.name}"))
-        rows = lookup(rows, known, field.name, keys_like=delivery)
-        faults.append(F.when(F.col(f"known_{field.name}").isNull(), f"unknown_{field.name}"))
-    doubtful = rows.withColumn("fault", F.coalesce(*faults)).where(F.col("repeated") | F.col("fault").isNotNull())
+        rows = _check_reference(rows, delivery, field.name, parents[field.parent], scratch)
+    doubtful = rows.where(F.col("may_repeat") | F.col("fault").isNotNull())
     distinct = scratch.keep(doubtful.groupBy(*table.columns, "fault").agg(F.count("*").alias("copies")))
 
     versions = distinct.where(~has_null(key)).groupBy(key).agg(F.count("*").alias("versions"))
@@ -68,7 +70,7 @@ def admit(
     suspects = lookup(distinct, versions, key).select(*table.columns, reason.alias("reason"), "copies")
     sound = lookup(delivery.where(~has_null(key)), versions, key, "left_anti")
     cleared = suspects.where(F.col("reason").isNull()).select(table.columns)
-    return Admission(delivery, sound.unionByName(cleared), suspects)
+    return Admission(delivery, sound.unionByName(cleared), suspects, shuffled=not fits_broadcast(versions))
 
 
 def row_fault(table: Table) -> Column:
@@ -78,16 +80,17 @@ def row_fault(table: Table) -> Column:
     return F.coalesce(F.when(has_null(table.key), "null_key"), *missing, *too_long)
 
 
-def mark_repeated_keys(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add `repeated`: whether the row's key is free of nulls and occurs more than once."""
-    repeats = key_counts(rows, key).where(F.col("row_count") > 1).select(*key, F.lit(True).alias("repeated"))
-    return lookup(rows, scratch.measured(repeats), key).withColumn("repeated", F.col("repeated").isNotNull())
-
-
-def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `row_count` of every key that is free of nulls."""
-    return rows.where(~has_null(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
-
-
-def has_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(name).isNull() for name in columns))
+def _check_reference(rows: DataFrame, delivery: DataFrame, name: str, parent: DataFrame, scratch: Scratch) -> DataFrame:
+    """Set the `fault` of the rows that have none yet, and whose id in column `name` isn't in `parent`.
+
+    A parent too large to broadcast is compared with the delivered ids alone. The rows then meet
+    only the ids that it lacks, which are usually few.
+    """
+    known = parent.select(name)
+    if fits_broadcast(known):
+        listed, is_unknown = known, F.col("listed").isNull()
+    else:
+        lacking = delivery.select(name).dropna().distinct().join(known, name, "left_anti")
+        listed, is_unknown = scratch.keep(lacking), F.col("listed").isNotNull()
+    checked = lookup(rows, listed.withColumn("listed", F.lit(True)), name, keys_like=delivery)
+    return checked.withColumn("fault", F.coalesce("fault", F.when(is_unknown, f"unknown_{name}"))).drop("listed")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.money import line_cents, total_of_cents
 from storeflow.model import Table
-from storeflow.operators.admission import Admission, has_null
+from storeflow.operators.admission import Admission
 from storeflow.operators.cleaning import valid_sales
-from storeflow.operators.lookup import lookup
+from storeflow.toolkit.frames import has_null
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import materialize
 
 VERSION = ["received_at", "arrival_id"]
 
@@ -52,20 +54,19 @@ def merge_preview(stored: DataFrame, admission: Admission, table: Table) -> Data
 
 def repricing_impact(sales: DataFrame, products: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per product whose price would change: its past valid sales at the old and at the new price."""
-    changes = (
+    changes = materialize(
         accepted.select("product_id", F.col("price").alias("new_price"))
         .join(products.select("product_id", F.col("price").alias("old_price")), "product_id", "left")
         .where(~F.col("new_price").eqNullSafe(F.col("old_price")))
     )
-    # Sales with one quantity and discount have one amount, which leaves few rows even of a best seller.
-    kinds = valid_sales(sales).groupBy("product_id", "quantity", "discount_pct").count()
-    prices = products.select("product_id", F.col("price").alias("old_price"))
-    new_prices = accepted.select("product_id", F.col("price").alias("new_price"))
-    priced = lookup(lookup(kinds, new_prices, "product_id", "inner", sales), prices, "product_id", "left", sales)
-    restated = priced.groupBy("product_id").agg(
-        F.sum("count").alias("sale_rows"),
-        total_of_cents(line_cents("old_price").cast("bigint") * F.col("count")).alias("old_revenue"),
-        total_of_cents(line_cents("new_price").cast("bigint") * F.col("count")).alias("new_revenue"),
+    restated = (
+        lookup(valid_sales(sales), changes, "product_id", "inner")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("sale_rows"),
+            total_of_cents(line_cents("old_price").cast("bigint")).alias("old_revenue"),
+            total_of_cents(line_cents("new_price").cast("bigint")).alias("new_revenue"),
+        )
     )
     return (
         changes.join(restated, "product_id", "left")

@@ -11,21 +11,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.errors import RepeatedProductError
 from storeflow.functions.dates import month_of
-from storeflow.functions.money import MONEY, line_cents, to_cents, total_of_cents, total_or_zero
-from storeflow.operators.admission import key_counts
-from storeflow.operators.lookup import lookup
+from storeflow.functions.money import MONEY, charged_cents, charged_total, line_cents, or_zero, to_cents, total_of_cents
+from storeflow.toolkit.distinct import repeated_keys
+from storeflow.toolkit.lookup import lookup
 
 MAX_DISCOUNT = Decimal("0.90")
 
 
-class RepeatedProductError(ValueError):
-    """The price list has several rows for one product, so a join would multiply its sales."""
-
-
 def price_list(products: DataFrame, *also: str) -> DataFrame:
     """product_id, price and any other wanted columns, after checking that no product repeats."""
-    if repeated := key_counts(products, ["product_id"]).where("row_count > 1").first():
+    if repeated := repeated_keys(products, ["product_id"]).first():
         raise RepeatedProductError(f"The price list has product_id {repeated.product_id} more than once")
     return products.select("product_id", "price", *also)
 
@@ -58,7 +55,7 @@ def clean_sales(sales: DataFrame, prices: DataFrame, keys_like: DataFrame | None
 def dated_with_cents(clean: DataFrame) -> DataFrame:
     """What the analyses start from: the dated clean sales, with their `month` and their amount in `cents`."""
     return clean.where(F.col("transaction_date").isNotNull()).withColumns(
-        {"month": month_of("transaction_date"), "cents": amount_cents()}
+        {"month": month_of("transaction_date"), "cents": to_cents("amount")}
     )
 
 
@@ -68,10 +65,6 @@ def priced_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     return dated_with_cents(clean_sales(dated, price_list(products)))
 
 
-def amount_cents() -> Column:
-    return F.rint(F.col("amount") * 100).cast("bigint")
-
-
 def cleaning_outcomes(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Per month, the rows and charged revenue that each cleaning rule drops, and those kept."""
     outcome = (
@@ -85,7 +78,7 @@ def cleaning_outcomes(sales: DataFrame, prices: DataFrame) -> DataFrame:
     return (
         lookup(sales, prices, "product_id")
         .groupBy(month_of("transaction_date").alias("month"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("row_count"), total_or_zero("gross_amount").alias("gross_amount"))
+        .agg(F.count("*").alias("row_count"), or_zero(charged_total()).alias("gross_amount"))
     )
 
 
@@ -98,7 +91,7 @@ def revenue_bridge(sales: DataFrame, prices: DataFrame) -> DataFrame:
     rows = lookup(sales.where(F.col("transaction_date").isNotNull()), prices, "product_id").select(
         month_of("transaction_date").alias("month"),
         valid.alias("valid"),
-        to_cents(F.col("gross_amount")).alias("charged"),
+        charged_cents().alias("charged"),
         F.when(valid, line_cents("price").cast("bigint")).alias("repriced"),
     )
     charged, repriced = F.col("charged"), F.col("repriced")
@@ -109,7 +102,5 @@ def revenue_bridge(sales: DataFrame, prices: DataFrame) -> DataFrame:
         total_of_cents(repriced).alias("repriced"),
         F.count_if(repriced != charged).alias("differing_rows"),
     )
-    price_gap = repriced - (charged - F.col("dropped") - F.col("unpriced"))
-    return months.select(
-        "month", "charged", "dropped", "unpriced", "repriced", price_gap.cast(MONEY).alias("price_gap"), "differing_rows"
-    )
+    price_gap = (repriced - (charged - F.col("dropped") - F.col("unpriced"))).cast(MONEY).alias("price_gap")
+    return months.select("month", "charged", "dropped", "unpriced", "repriced", price_gap, "differing_rows")

@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day
-from storeflow.functions.money import total_or_zero
+from storeflow.functions.money import charged_cents, total_of_cents
 from storeflow.session import side_by_side
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.scratch import materialize
 
 CLUSTERS = 5
 HORIZON_DAYS = 90
 
 
-def fit_clusters(measures: DataFrame, clusters: int = CLUSTERS, seeds: Sequence[int] = (1, 2, 3)) -> PipelineModel | None:
+def fit_clusters(
+    measures: DataFrame, clusters: int = CLUSTERS, seeds: Sequence[int] = (1, 2, 3)
+) -> PipelineModel | None:
     """k-means on the standardised logarithms of the measures; None without customers.
 
     One start can end in a poor local optimum, so each seed gives a start and the tightest is kept.
@@ -56,7 +58,7 @@ def purchase_snapshots(valid: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[D
 
     The monetary value here is what the tills charged. Both snapshots come from one pass.
     """
-    sales = valid.dropna(subset=["customer_id"])
+    sales = valid.dropna(subset=["customer_id"]).withColumn("cents", charged_cents())
     today = day(sales.agg(F.unix_date(F.max("transaction_date"))).first()[0])
     cutoff = F.date_sub(today, horizon)
     date = F.col("transaction_date")
@@ -67,8 +69,8 @@ def purchase_snapshots(valid: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[D
     orders = sales.groupBy("customer_id", "transaction_id").agg(
         F.max(date).alias("last_date"),
         F.max(by_then("transaction_date")).alias("last_date_then"),
-        F.sum("gross_amount").alias("charged"),
-        F.sum(by_then("gross_amount")).alias("charged_then"),
+        F.sum("cents").alias("cents"),
+        F.sum(by_then("cents")).alias("cents_then"),
     )
 
     def measures(suffix: str, as_of: Column) -> Column:
@@ -76,7 +78,7 @@ def purchase_snapshots(valid: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[D
         return F.struct(
             F.datediff(as_of, F.max(last_date)).alias("recency"),
             F.count(F.when(last_date.isNotNull(), F.col("transaction_id"))).alias("frequency"),
-            total_or_zero(f"charged{suffix}").alias("monetary"),
+            total_of_cents(f"cents{suffix}").alias("monetary"),
         )
 
     both = materialize(

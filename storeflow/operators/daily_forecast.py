@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from storeflow.functions.dates import day
 from storeflow.functions.money import from_cents
 from storeflow.operators import changing_trend
-from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import materialize
 
 # Holidays with a fixed date, as (month, day): New Year's Day, Christmas Eve and Day, New Year's Eve.
 HOLIDAYS = ((1, 1), (12, 24), (12, 25), (12, 31))
@@ -83,9 +83,8 @@ def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -
     own leaning towards that month. It comes with the actual count and a flat one-year baseline.
     """
     categories = products.select("product_id", "category").dropna()
-    daily = materialize(
-        lookup(valid, categories, "product_id", "inner").groupBy("category", F.col("transaction_date").alias("date")).count()
-    )
+    sold = lookup(valid, categories, "product_id", "inner")
+    daily = materialize(sold.groupBy("category", F.col("transaction_date").alias("date")).count())
     first, last = daily.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     cutoff = None if last is None else last - held_out
     date = F.col("date")
@@ -152,9 +151,8 @@ def store_outlook(
         lambda store: project(store, coverage),
         "store_id bigint, ahead int, trend double, season double, forecast_revenue double, lower double, upper double",
     )
-    return outlook.select(
-        "store_id", F.date_add(day(last), "ahead").alias("date"), "forecast_revenue", "lower", "upper", "trend", "season"
-    )
+    dated = outlook.withColumn("date", F.date_add(day(last), "ahead"))
+    return dated.select("store_id", "date", "forecast_revenue", "lower", "upper", "trend", "season")
 
 
 def _days(like: DataFrame, first: int | None, last: int | None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.money import MONEY, exact_mean, total_of_cents
 from storeflow.operators import rfm, segments
-from storeflow.operators.lookup import lookup
-from storeflow.operators.ranking import floor_position
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import floor_position
+from storeflow.toolkit.scratch import materialize
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, and next to none for small counts.
 HLL_BITS = 14
@@ -80,9 +80,8 @@ def sale_percentiles(sales: DataFrame, stores: DataFrame, percentiles: Sequence[
     sketched = sales.dropna(subset=["gross_amount"]).groupBy("store_id").agg(
         F.count("*").alias("sale_rows"), found.alias("found")
     )
-    return sketched.join(stores, "store_id", "left_semi").select(
-        "store_id", "sale_rows", *(F.col("found")[i].alias(f"p{percentile}") for i, percentile in enumerate(percentiles))
-    )
+    named = [F.col("found")[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)]
+    return sketched.join(stores, "store_id", "left_semi").select("store_id", "sale_rows", *named)
 
 
 def customer_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day, month_from_number, month_label, month_number
 from storeflow.functions.money import MONEY, ratio
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.scratch import materialize
 
 LINEAR = "linear_regression"
 NAIVE = "naive_mean_last3"
@@ -45,11 +45,11 @@ def chain_forecast(monthly: DataFrame, trend: bool = True) -> DataFrame:
 
 def revenue_trend(monthly: DataFrame) -> DataFrame:
     """Chart data: the monthly revenue, then the forecast. `is_last_actual` marks where history ends."""
-    history = monthly.select(
+    history = _numbered(monthly, by=()).select(
         "month",
         F.lit("Historical").alias("kind"),
         "revenue",
-        (F.col("month") == F.max("month").over(Window.partitionBy())).alias("is_last_actual"),
+        (F.col("t") == F.col("n") - 1).alias("is_last_actual"),
     )
     ahead = next_month(monthly).select(
         F.add_months("last_month", 1).alias("month"),
@@ -120,7 +120,10 @@ def seasonal(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     fitted = seasons.withColumns({"monthly_trend": slope, "months": F.sum("years").over(series)})
     forecast = F.col("mean_y") + F.col("monthly_trend") * (F.col("ahead") - F.col("mean_t"))
     return fitted.where(F.col("months") >= MIN_SEASONAL_MONTHS).select(
-        *by, month_from_number(last + F.col("ahead")).alias("month"), forecast.alias("forecast_revenue"), "monthly_trend"
+        *by,
+        month_from_number(last + F.col("ahead")).alias("month"),
+        forecast.alias("forecast_revenue"),
+        "monthly_trend",
     )
 
 
@@ -143,8 +146,8 @@ def robust_trend(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
         (HUBER_K * F.sqrt(F.avg(residual * residual))).alias("threshold"),
         F.sort_array(F.collect_list(F.struct("x", residual.alias("y")))).alias("residuals"),
     )
-    correction = _huber_line_at(F.col("residuals"), F.col("threshold"), F.col("next_x"))
-    return lines.select(*by, "months", "linear_forecast", (F.col("linear_forecast") + correction).alias("robust_forecast"))
+    robust = F.col("linear_forecast") + _huber_line_at(F.col("residuals"), F.col("threshold"), F.col("next_x"))
+    return lines.select(*by, "months", "linear_forecast", robust.alias("robust_forecast"))
 
 
 def smoothed_demand(valid: DataFrame, products: DataFrame, alpha: float = 0.3, beta: float = 0.1) -> DataFrame:
@@ -175,9 +178,9 @@ def smoothed_demand(valid: DataFrame, products: DataFrame, alpha: float = 0.3, b
 
 def _numbered(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number each series' n observed months t = 0 to n - 1."""
-    history = Window.partitionBy(*by).orderBy("month")
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return monthly.withColumns({"t": F.row_number().over(history) - 1, "n": F.count("*").over(whole)})
+    series = monthly.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("month", "revenue"))).alias("months"))
+    numbered = series.select(*by, F.size("months").alias("n"), F.posexplode("months").alias("t", "observed"))
+    return numbered.select(*by, "n", "t", "observed.*")
 
 
 def _extend(numbered: DataFrame, by: Sequence[str], value: str, trend: bool = True) -> DataFrame:

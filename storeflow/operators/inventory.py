@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day
-from storeflow.functions.money import MONEY, exact_mean, ratio, total_or_zero
+from storeflow.functions.money import MONEY, charged_cents, exact_mean, ratio, total_of_cents
 from storeflow.model import INVENTORY
-from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import materialize
 
 LOW_STOCK = 10
 COVER_DAYS = 28
@@ -133,13 +133,13 @@ def revenue_exposure(days: DataFrame, products: DataFrame, sales: DataFrame, thr
     """Per known product that ran low: its share of low days and the revenue charged on them, most first."""
     is_low = (F.col("closing_stock") < threshold).alias("is_low")
     tracked = materialize(days.where(F.col("closing_stock").isNotNull()).select(*_KEY, is_low))
-    charged = _sales_during(sales, tracked).groupBy(_KEY).agg(F.sum("gross_amount").alias("charged"))
+    charged = _sales_during(sales, tracked).groupBy(_KEY).agg(F.sum(charged_cents()).alias("cents"))
     exposure = tracked.join(charged, _KEY, "left").groupBy("product_id").agg(
         F.count("*").alias("tracked_days"),
         F.count_if("is_low").alias("low_days"),
         ratio(F.count_if("is_low"), F.count("*")).alias("low_rate"),
-        total_or_zero("charged").alias("tracked_revenue"),
-        total_or_zero(F.when(F.col("is_low"), F.col("charged"))).alias("low_revenue"),
+        total_of_cents("cents").alias("tracked_revenue"),
+        total_of_cents(F.when(F.col("is_low"), F.col("cents"))).alias("low_revenue"),
     )
     troubled = exposure.where(F.col("low_days") > 0).join(products, "product_id", "left_semi")
     return troubled.orderBy(F.desc("low_revenue"), "product_id")

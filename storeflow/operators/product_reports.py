@@ -6,31 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import month_of
-from storeflow.functions.money import MONEY, line_cents, ratio, to_cents, total, total_of_cents
+from storeflow.functions.money import (
+    MONEY,
+    charged_cents,
+    charged_total,
+    from_cents,
+    line_cents,
+    ratio,
+    to_cents,
+    total_of_cents,
+)
 from storeflow.operators.cleaning import dated_valid_sales, price_list, valid_sales
-from storeflow.operators.lookup import lookup
-from storeflow.operators.ranking import with_running_total
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import with_running_total
+
+TOP_PRODUCTS = 10
 
 # A product is in class A, or else B, while better sellers hold less than this percentage of revenue.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+def top_products(sales: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """The known products with the highest charged revenue; ties go to the lower id."""
     named = products.select("product_id", "product_name", "category").join(_revenue(sales), "product_id")
     return named.orderBy(F.desc("revenue"), "product_id").limit(count)
 
 
-def top_products_per_store(sales: DataFrame, stores: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+def top_products_per_store(
+    sales: DataFrame, stores: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS
+) -> DataFrame:
     """`top_products` within every known store, numbered from 1."""
-    pairs = sales.groupBy("store_id", "product_id").agg(total("gross_amount").alias("revenue"))
-    in_known_stores = lookup(pairs, stores.select("store_id"), "store_id", "left_semi", sales)
-    named = lookup(in_known_stores, products.select("product_id", "product_name", "category"), "product_id", "inner", sales)
+    pairs = sales.groupBy("store_id", "product_id").agg(F.sum(charged_cents()).alias("cents"))
+    names = products.select("product_id", "product_name", "category")
+    named = lookup(pairs, names, "product_id", "inner", keys_like=sales)
     # Spark applies the limit on both sides of the shuffle, so a store's task gets few rows per mapper.
-    position = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("revenue"), "product_id"))
-    ranked = named.select("store_id", position.alias("position"), "product_id", "product_name", "category", "revenue")
-    return ranked.where(F.col("position") <= count)
+    position = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("cents"), "product_id"))
+    best = named.withColumn("position", position).where(F.col("position") <= count)
+    return best.join(stores, "store_id", "left_semi").select(
+        "store_id", "position", *names.columns, from_cents(F.col("cents")).alias("revenue")
+    )
 
 
 def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,14 +58,14 @@ def abc_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
         .when(earlier * 100 < whole * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    share = ratio(F.col("running_total"), whole)
-    return ranked.select("product_id", "position", "revenue", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = ratio(F.col("running_total"), whole).alias("cumulative_share")
+    return ranked.select("product_id", "position", "revenue", share, abc_class.alias("abc_class"))
 
 
 def category_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units, repriced revenue, cost and margin per month and category, of products with a price and a cost."""
     costed = price_list(products, "cost", "category").dropna(subset=["price", "cost"])
-    unit_costs = costed.select("product_id", "price", "category", to_cents(F.col("cost")).alias("cost_cents"))
+    unit_costs = costed.select("product_id", "price", "category", to_cents("cost").alias("cost_cents"))
     figures = (
         lookup(dated_valid_sales(sales), unit_costs, "product_id", "inner")
         .groupBy(month_of("transaction_date").alias("month"), "category")
@@ -94,4 +109,4 @@ def discount_response(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def _revenue(sales: DataFrame) -> DataFrame:
     """One row per product before any join, so a best seller can't skew it."""
-    return sales.groupBy("product_id").agg(total("gross_amount").alias("revenue"))
+    return sales.groupBy("product_id").agg(charged_total().alias("revenue"))

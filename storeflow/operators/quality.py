@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.model import Field, Table
-from storeflow.operators.admission import has_null, key_counts, mark_repeated_keys
-from storeflow.sources.scratch import Scratch
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+from storeflow.toolkit.distinct import mark_possible_repeats, repeated_keys
+from storeflow.toolkit.frames import has_null, stack
+from storeflow.toolkit.scratch import Scratch
 
 
 def key_violations(delivery: DataFrame, table: Table) -> DataFrame:
     """Per key that repeats or holds a null: its `row_count`, and the `distinct_rows` among them."""
-    marked = mark_repeated_keys(delivery, table.key, Scratch(delivery.sparkSession))
-    versions = marked.where(F.col("repeated") | has_null(table.key)).groupBy(table.columns).count()
-    return versions.groupBy(*table.key).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    marked = mark_possible_repeats(delivery, table.key, Scratch(delivery.sparkSession))
+    versions = marked.where(F.col("may_repeat") | has_null(table.key)).groupBy(table.columns).count()
+    keys = versions.groupBy(*table.key).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return keys.where((F.col("row_count") > 1) | has_null(table.key))
 
 
 def key_problem(table: Table) -> Column:
@@ -76,9 +73,8 @@ def constraint_counts(deliveries: Mapping[Table, DataFrame], parents: Mapping[Ta
     """
     checks = []
     for table, rows in deliveries.items():
-        repeats = key_counts(rows, table.key).where(F.col("row_count") > 1)
         checks.append(_single_row_checks(rows, table))
-        checks.append(_failing_rows(repeats, table, "unique", ",".join(table.key)))
+        checks.append(_failing_rows(repeated_keys(rows, table.key), table, "unique", ",".join(table.key)))
         for field in table.references:
             unknown = _unknown_ids(rows, field, parents[field.parent])
             checks.append(_failing_rows(unknown, table, "reference", field.name))
@@ -97,7 +93,9 @@ def _single_row_checks(rows: DataFrame, table: Table) -> DataFrame:
     failing = {("not_null", field.name): F.col(field.name).isNull() for field in table.required}
     failing |= {("length", field.name): F.length(field.name) > field.limit for field in table.limited}
     results = [
-        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.count_if(test).alias("violations"))
+        F.struct(
+            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.count_if(test).alias("violations")
+        )
         for (check, column), test in failing.items()
     ]
     totals = rows.agg(F.array(*results).alias("results"), F.count("*").alias("rows_checked"))

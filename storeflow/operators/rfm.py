@@ -16,12 +16,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeflow.errors import RepeatedEdgesWarning
 from storeflow.functions.dates import day, quarter_end
 from storeflow.functions.money import from_cents, total_of_cents
-from storeflow.operators.lookup import lookup
-from storeflow.operators.ranking import ceil_position, floor_position, rows_at
-from storeflow.sources.outputs import summary_table
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.frames import summary_table
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import ceil_position, floor_position, rows_at
+from storeflow.toolkit.scratch import materialize
 
 BINS = 5
 # The spend that one unit of a chart marker's size stands for.
@@ -34,10 +35,6 @@ SCORE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r", "f", "m
 Cut = tuple[Column, Column]
 
 
-class RepeatedEdgesWarning(UserWarning):
-    """So many customers share a value that quintile edges coincide and the bins come out uneven."""
-
-
 def customer_measures(priced: DataFrame) -> DataFrame:
     """Per customer: days from their last sale to the last of all, distinct orders, and spend."""
     return with_recency(
@@ -127,7 +124,7 @@ def score_within(measures: DataFrame, group: str) -> DataFrame:
     slots = [(index, pick) for index in range(len(MEASURES)) for pick in range(BINS - 1)]
     # Wrapped in an array, a null group equals itself in the join.
     group_key = F.array(group).alias("group_key")
-    table = found.groupBy(group_key).agg(*(picked(*slot, column) for slot in slots for column in ("value", "customer_id")))
+    table = found.groupBy(group_key).agg(*(picked(*slot, name) for slot in slots for name in ("value", "customer_id")))
     cuts = {
         name: [(F.col(f"value_{index}_{pick}"), F.col(f"customer_id_{index}_{pick}")) for pick in range(BINS - 1)]
         for index, name in enumerate(MEASURES)
@@ -200,12 +197,14 @@ def customer_spend(priced: DataFrame) -> DataFrame:
 
 def top_customers(spend: DataFrame, count: int = 5) -> DataFrame:
     """The customers with the highest monetary value, numbered from 1; ties go to the lower id."""
-    order = [F.desc("monetary"), "customer_id"]
-    return spend.orderBy(*order).limit(count).select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
-        "customer_id",
-        F.col("customer_id").cast("string").alias("customer_label"),
-        "monetary",
+    standing = F.struct((-F.col("monetary")).alias("falling"), "customer_id", "monetary")
+    best = spend.orderBy(F.desc("monetary"), "customer_id").limit(count)
+    in_order = best.agg(F.sort_array(F.collect_list(standing)).alias("best"))
+    return in_order.select(F.posexplode("best").alias("index", "customer")).select(
+        (F.col("index") + 1).alias("position"),
+        "customer.customer_id",
+        F.col("customer.customer_id").cast("string").alias("customer_label"),
+        "customer.monetary",
     )
 
 

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.errors import BadInputError
 from storeflow.functions.dates import month_from_number, month_number
-from storeflow.functions.money import MONEY, total, total_or_zero
+from storeflow.functions.money import MONEY, charged_cents, charged_total, or_zero, total, total_of_cents
 from storeflow.operators.cleaning import dated_valid_sales
-from storeflow.operators.lookup import lookup
-from storeflow.operators.ranking import ceil_position, rows_at
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import ceil_position, rows_at
+from storeflow.toolkit.scratch import materialize
 
 MEDIUM_PERCENTILE = 33
 HIGH_PERCENTILE = 66
@@ -22,6 +23,8 @@ def customer_segments(
     sales: DataFrame, customers: DataFrame, medium: int = MEDIUM_PERCENTILE, high: int = HIGH_PERCENTILE
 ) -> DataFrame:
     """Every known customer with sales: total spend and segment, biggest spender first."""
+    if not 0 <= medium <= high <= 100:
+        raise BadInputError(f"The percentiles must rise within 0 to 100, unlike {medium} and {high}")
     spend = materialize(customers.select("customer_id", "customer_name").join(spend_by(sales), "customer_id"))
     classed = spend.withColumn("segment", segment(*_overall_bounds(spend, medium, high)))
     return classed.orderBy(F.desc("total_spend"), "customer_id")
@@ -34,7 +37,7 @@ def segment_profile(sales: DataFrame, customers: DataFrame) -> DataFrame:
     bounds = _overall_bounds(spend, MEDIUM_PERCENTILE, HIGH_PERCENTILE)
     spend_segment = F.when(F.col("bought"), segment(*bounds)).otherwise("None")
     return spend.groupBy("stored_segment", spend_segment.alias("spend_segment")).agg(
-        F.count("*").alias("customers"), total_or_zero("total_spend").alias("total_spend")
+        F.count("*").alias("customers"), or_zero(total("total_spend")).alias("total_spend")
     )
 
 
@@ -68,13 +71,13 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     visits = (
         dated_valid_sales(sales)
         .groupBy("customer_id", month_number("transaction_date").alias("month"))
-        .agg(F.sum("gross_amount").alias("charged"))
+        .agg(F.sum(charged_cents()).alias("cents"))
     )
     activity = (
         visits.join(cohorts, "customer_id")
         .where(F.col("month") >= F.col("cohort"))
         .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), total_or_zero("charged").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), total_of_cents("cents").alias("revenue"))
     )
     return activity.join(sizes, "cohort").select(
         month_from_number(F.col("cohort")).alias("cohort_month"),
@@ -88,7 +91,7 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def spend_by(sales: DataFrame, *also: str) -> DataFrame:
     """Charged `total_spend` per customer_id; null if no amount is known."""
-    return sales.groupBy("customer_id", *also).agg(total("gross_amount").alias("total_spend"))
+    return sales.groupBy("customer_id", *also).agg(charged_total().alias("total_spend"))
 
 
 def segment(medium: Column, high: Column) -> Column:

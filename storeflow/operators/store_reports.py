@@ -6,22 +6,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import month_number, month_of
-from storeflow.functions.money import MONEY, exact_mean, ratio, total, total_or_zero
-from storeflow.operators.lookup import lookup
+from storeflow.functions.money import (
+    MONEY,
+    charged_cents,
+    charged_total,
+    discount_terms,
+    from_cents,
+    mean_discount,
+    or_zero,
+    ratio,
+)
+from storeflow.operators.kpis import COUNTED_IDS
+from storeflow.toolkit.distinct import distinct_counts
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import materialize, measured
+
+# The levels of the chain, and the columns of the store dimension that name a place on each.
+LEVELS = {"chain": (), "region": ("region",), "state": ("region", "state"), "store": ("region", "state", "store_id")}
+
+_ORDERS = {"orders": "transaction_id"}
 
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
     """Revenue per calendar month, in order; undated sales come first, under a null month."""
-    months = sales.groupBy(month_of("transaction_date").alias("month")).agg(total("gross_amount").alias("revenue"))
+    months = sales.groupBy(month_of("transaction_date").alias("month")).agg(charged_total().alias("revenue"))
     return months.orderBy("month")
 
 
 def store_kpis(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Distinct orders, revenue and mean discount of every known store with sales, best first."""
-    figures = sales.groupBy("store_id").agg(
-        F.count_distinct("transaction_id").alias("orders"),
-        total("gross_amount").alias("revenue"),
-        exact_mean("discount_pct").alias("avg_discount"),
+    sums = distinct_counts(sales, ["store_id"], _ORDERS, {"cents": charged_cents(), **discount_terms()})
+    figures = sums.select(
+        "store_id", "orders", from_cents(F.col("cents")).alias("revenue"), mean_discount().alias("avg_discount")
     )
     named = stores.select("store_id", "store_name", "city", "region").join(figures, "store_id")
     return named.orderBy(F.desc("revenue"), "store_id")
@@ -32,7 +48,7 @@ def monthly_store_revenue(sales: DataFrame) -> DataFrame:
     return (
         sales.where(F.col("store_id").isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy("store_id", month_of("transaction_date").alias("month"))
-        .agg(total_or_zero("gross_amount").alias("revenue"))
+        .agg(or_zero(charged_total()).alias("revenue"))
     )
 
 
@@ -51,44 +67,57 @@ def revenue_growth(sales: DataFrame) -> DataFrame:
 
 
 def kpi_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Monthly orders, customers and revenue of the chain, each region, each state and each store."""
+    """Monthly orders, customers and revenue of the chain, each region, each state and each store.
+
+    Distinct counts don't add up across places, so each sale is counted on all four levels. While
+    it is, a place goes by the id of its first store, which is far cheaper to group by than its names.
+    """
+    members = stores.select(F.col("store_id").alias("member"), F.inline(F.array(*map(_place, range(len(LEVELS))))))
+    names = ["depth", *LEVELS["store"]]
+    places = members.groupBy(names).agg(F.min("member").alias("first_store"))
+    # Wrapped in a struct, a null region or state equals itself in the join.
+    place = F.struct(*names).alias("place")
+    routes = members.select(F.col("member").alias("store_id"), place).join(
+        places.select(place, "depth", "first_store"), "place"
+    )
     dated = sales.where(F.col("transaction_date").isNotNull()).withColumn("month", month_of("transaction_date"))
-    placed = lookup(dated, stores.select("store_id", "region", "state"), "store_id", "inner")
-    places = ["region", "state", "store_id"]
-    levels = [["month", *places[:depth]] for depth in range(len(places) + 1)]
-    level = F.get(F.lit(["store", "state", "region", "chain"]), F.bit_count(F.grouping_id()))
-    return (
-        placed.groupingSets(levels, "month", *places)
-        .agg(
-            level.alias("level"),
-            F.count_distinct("transaction_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            total_or_zero("gross_amount").alias("revenue"),
-        )
-        .select("month", "level", *places, "orders", "customers", "revenue")
+    counted = lookup(dated.withColumn("cents", charged_cents()), measured(routes.drop("place")), "store_id", "inner")
+    figures = distinct_counts(counted, ["month", "depth", "first_store"], COUNTED_IDS, {"cents": F.col("cents")})
+    return figures.join(places, ["depth", "first_store"]).select(
+        "month",
+        F.get(F.lit(list(LEVELS)), "depth").alias("level"),
+        *LEVELS["store"],
+        *COUNTED_IDS,
+        or_zero(from_cents(F.col("cents"))).alias("revenue"),
     )
 
 
 def payment_method_mix(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows, orders and revenue per known store and payment method, whatever its case and outer spaces."""
-    spelling = F.lower(F.trim("payment_method"))
-    method = F.when(spelling != "", spelling).otherwise("unknown")
-    methods = sales.groupBy("store_id", method.alias("method")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("transaction_id").alias("orders"),
-        total_or_zero("gross_amount").alias("revenue"),
-    )
+    spelling = F.trim("payment_method")
+    paid = sales.withColumn("method", F.when(spelling != "", F.lower(spelling)).otherwise("unknown"))
+    sums = {"row_count": F.lit(1), "cents": charged_cents()}
+    methods = materialize(distinct_counts(paid, ["store_id", "method"], _ORDERS, sums))
     # The method is free text, so a store's methods are unbounded and aren't put in one window.
-    store_rows = sales.groupBy("store_id").count().join(stores, "store_id", "left_semi")
-    shares = methods.join(store_rows, "store_id").withColumn("row_share", F.col("row_count") / F.col("count"))
-    return shares.drop("count")
+    store_rows = methods.groupBy("store_id").agg(F.sum("row_count").alias("store_rows"))
+    return lookup(methods, store_rows.join(stores, "store_id", "left_semi"), "store_id", "inner").select(
+        "store_id",
+        "method",
+        "row_count",
+        "orders",
+        or_zero(from_cents(F.col("cents"))).alias("revenue"),
+        (F.col("row_count") / F.col("store_rows")).alias("row_share"),
+    )
 
 
 def wide_sales(sales: DataFrame, customers: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with the attributes of its customer, store and product; null where one is unknown."""
     dimensions = {
         "customer_id": customers.select(
-            "customer_id", "customer_name", F.col("segment").alias("customer_segment"), F.col("region").alias("customer_region")
+            "customer_id",
+            "customer_name",
+            F.col("segment").alias("customer_segment"),
+            F.col("region").alias("customer_region"),
         ),
         "store_id": stores.select("store_id", "store_name", F.col("region").alias("store_region")),
         "product_id": products.select("product_id", "product_name", "category"),
@@ -105,3 +134,10 @@ def wide_sales(sales: DataFrame, customers: DataFrame, stores: DataFrame, produc
         "discount_pct",
         "gross_amount",
     )
+
+
+def _place(depth: int) -> Column:
+    """A store's place on the level at `depth`, with the names of finer levels left null."""
+    named = list(LEVELS.values())[depth]
+    names = [F.when(F.lit(name in named), F.col(name)).alias(name) for name in LEVELS["store"]]
+    return F.struct(F.lit(depth).alias("depth"), *names)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import CUSTOMERS, SALES, TABLES, Table
-from storeflow.operators import csv_parsing
-from storeflow.operators.quality import stack
 from storeflow.session import side_by_side
+from storeflow.sources import csv_parsing
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
-from storeflow.sources.scratch import Scratch
+from storeflow.toolkit.frames import stack
+from storeflow.toolkit.scratch import Scratch
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,12 @@ def csv_load_transactions(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the sales files by column position into a typed table, and quarantine the lines that don't fit."""
     outputs = Outputs(spark, output_dir)
     with Scratch(spark) as scratch:
-        parsed = scratch.keep(csv_parsing.by_position(Inputs(spark, data_dir).lines(SALES, scratch), SALES))
-        outputs.quarantine(f"{SALES.feed}_lines", csv_parsing.rejected(parsed))
-        return outputs.parquet("typed_transactions", csv_parsing.accepted(parsed, SALES))
+        return outputs.parquet("typed_transactions", Inputs(spark, data_dir, outputs).csv(SALES, "position", scratch))
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the customer files by column name, and quarantine the files and lines that can't be read."""
-    return Inputs(spark, data_dir, Outputs(spark, output_dir)).headed_csv(CUSTOMERS, with_origin=True)
+    return Inputs(spark, data_dir, Outputs(spark, output_dir)).csv(CUSTOMERS, "name")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

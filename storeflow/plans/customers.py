@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from storeflow.functions.money import as_doubles
 from storeflow.operators import customer_models, rfm, segments
 from storeflow.operators.cleaning import dated_valid_sales, priced_sales
+from storeflow.operators.segments import HIGH_PERCENTILE, MEDIUM_PERCENTILE
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
-from storeflow.sources.scratch import materialize
+from storeflow.toolkit.scratch import materialize
 
 _MEASURES = ["recency", "frequency", "monetary"]
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buying customer as High, Medium or Low, by total spend against the 33rd and 66th percentiles."""
+def customer_segments(
+    spark: SparkSession, data_dir: str, medium: int = MEDIUM_PERCENTILE, high: int = HIGH_PERCENTILE
+) -> DataFrame:
+    """Every buying customer as High, Medium or Low, by total spend against two percentiles of all spends."""
     data = Inputs(spark, data_dir)
-    return segments.customer_segments(data.sales, data.customers)
+    return segments.customer_segments(data.sales, data.customers, medium, high)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,8 @@ def rfm_quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers had each RFM score at the end of every past quarter."""
     data = Inputs(spark, data_dir)
     history = materialize(rfm.quarterly_measures(priced_sales(data.sales, data.products)))
-    return rfm.score_within(history, "quarter_end").groupBy("quarter_end", "rfm_score").agg(F.count("*").alias("customers"))
+    scores = rfm.score_within(history, "quarter_end")
+    return scores.groupBy("quarter_end", "rfm_score").agg(F.count("*").alias("customers"))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

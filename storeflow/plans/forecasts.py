@@ -64,13 +64,15 @@ def forecast_daily_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_forecast.category_volume(dated_valid_sales(data.sales), data.products)
 
 
-def forecast_with_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A year of daily repriced revenue per store, with trend changes, holidays and an 80% band."""
+def forecast_with_intervals(spark: SparkSession, data_dir: str, days: int = 365, coverage: float = 0.8) -> DataFrame:
+    """Long-range daily repriced revenue per store, with trend changes, holidays and an uncertainty band."""
     data = Inputs(spark, data_dir)
-    return daily_forecast.store_outlook(priced_sales(data.sales, data.products), data.stores)
+    return daily_forecast.store_outlook(priced_sales(data.sales, data.products), data.stores, days, coverage)
 
 
-def _write_chain_forecast(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, trend: bool) -> DataFrame:
+def _write_chain_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, trend: bool
+) -> DataFrame:
     outputs = Outputs(spark, output_dir)
     data = Inputs(spark, data_dir, outputs)
     monthly = monthly_revenue(priced_sales(data.sales, data.products))

@@ -8,20 +8,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import CUSTOMERS, DIMENSIONS, FACTS, INVENTORY, PRODUCTS, SALES, STORES, Table
-from storeflow.operators import csv_parsing
 from storeflow.operators.admission import admit
 from storeflow.operators.changes import newest_versions
 from storeflow.plans.reports import write_standing_reports
 from storeflow.session import side_by_side, together
+from storeflow.sources import csv_parsing
 from storeflow.sources.inputs import Inputs
-from storeflow.sources.outputs import Outputs, summary_table
-from storeflow.sources.scratch import Scratch
+from storeflow.sources.outputs import Outputs
 from storeflow.sources.warehouse import Warehouse
+from storeflow.toolkit.frames import summary_table
+from storeflow.toolkit.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -84,20 +86,23 @@ def warehouse_build_and_load(
     warehouse_dir: str | None = None,
     load_id: str | None = None,
     database: str = "storeflow",
+    dimensions_dir: str | None = None,
 ) -> DataFrame:
     """Build the warehouse from the five raw CSV feeds, read by position, and account for every line.
 
+    A new warehouse starts from the dimensions in `dimensions_dir`, or else in the input folder.
     The loaded tables can then be queried in SQL under `database`.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
 
     def receive(table: Table, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
         parsed = scratch.keep(csv_parsing.by_position(data.lines(table, scratch), table))
-        warehouse.quarantine(f"{table.feed}_lines", csv_parsing.rejected(parsed), load_id)
-        lines = parsed.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_unparsed")).first()
+        tally = parsed.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_unparsed"))
+        quarantine = partial(warehouse.quarantine, f"{table.feed}_lines", csv_parsing.rejected(parsed), load_id)
+        lines, _ = together(spark, tally.first, quarantine)
         return csv_parsing.accepted(parsed, table), lines.asDict()
 
-    _start(warehouse, data, DIMENSIONS, empty=FACTS)
+    _start(warehouse, Inputs(spark, dimensions_dir or data_dir), DIMENSIONS, empty=FACTS)
     receipts = load_all(warehouse, receive, load_id)
     warehouse.register(database)
     figures = ["lines_read", "lines_unparsed", "rows_accepted"]
@@ -157,12 +162,12 @@ def load_table(
     with Scratch(warehouse.spark) as scratch:
         delivery, counts = receive(table, scratch)
         admission = admit(delivery, table, scratch, parents)
-        staged, admitted, _ = together(
-            warehouse.spark,
-            lambda: stored.stage(admission.accepted) if table in FACTS else stored.stage_merge(admission.accepted, table.key),
-            admission.counts,
-            lambda: warehouse.quarantine(table.name, admission.rejected, load_id),
-        )
+        if table in FACTS:
+            stage = partial(stored.stage, admission.accepted, regroup=admission.shuffled)
+        else:
+            stage = partial(stored.stage_merge, admission.accepted, table.key)
+        quarantine = partial(warehouse.quarantine, table.name, admission.rejected, load_id)
+        staged, admitted, _ = together(warehouse.spark, stage, admission.counts, quarantine)
     counts |= admitted
     stored.commit(staged, load_id=load_id, counts=counts)
     log.info("Loaded %s: %s", table.name, counts)
@@ -196,6 +201,6 @@ def _account(
 ) -> DataFrame:
     """One row per table: the chosen figures of its load, and the rows now stored."""
     stored = side_by_side(warehouse.spark, lambda table: warehouse.read(table).count(), receipts)
-    rows = [(name(table), *(counts[f] for f in figures), after) for (table, counts), after in zip(receipts.items(), stored)]
+    rows = [(name(table), *map(receipts[table].get, figures), after) for table, after in zip(receipts, stored)]
     schema = ", ".join([f"{label} string", *(f"{figure} bigint" for figure in [*figures, "rows_after"])])
     return summary_table(warehouse.spark, rows, schema)

@@ -11,7 +11,7 @@ from storeflow.operators.admission import admit
 from storeflow.operators.cleaning import price_list
 from storeflow.session import side_by_side
 from storeflow.sources.inputs import Inputs
-from storeflow.sources.scratch import Scratch
+from storeflow.toolkit.scratch import Scratch
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,10 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def violations(table: Table) -> DataFrame:
         return quality.key_violations(data.delivery(table), table).select(
-            F.lit(table.delivery).alias("table_name"), F.col(table.key[0]).alias("key_value"), "row_count", "distinct_rows"
+            F.lit(table.delivery).alias("table_name"),
+            F.col(table.key[0]).alias("key_value"),
+            "row_count",
+            "distinct_rows",
         )
 
     return quality.stack(side_by_side(spark, violations, [table for table in TABLES if len(table.key) == 1]))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from storeflow.functions.money import total
 from storeflow.operators import inventory, product_reports, segments, store_reports
-from storeflow.operators.quality import stack
+from storeflow.operators.product_reports import TOP_PRODUCTS
 from storeflow.session import side_by_side
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
+from storeflow.toolkit.frames import stack
 
 # The five standing reports, and the column that each one's control total sums.
 CONTROL_COLUMNS = {
@@ -27,10 +28,10 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.revenue_by_month(Inputs(spark, data_dir).sales)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products that brought in the most."""
+def top_products(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
+    """The products that brought in the most."""
     data = Inputs(spark, data_dir)
-    return product_reports.top_products(data.sales, data.products)
+    return product_reports.top_products(data.sales, data.products, count)
 
 
 def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,10 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_reports.payment_method_mix(data.sales, data.stores)
 
 
-def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every store's own ten best sellers."""
+def top_products_per_store(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
+    """Every store's own best sellers."""
     data = Inputs(spark, data_dir)
-    return product_reports.top_products_per_store(data.sales, data.stores, data.products)
+    return product_reports.top_products_per_store(data.sales, data.stores, data.products, count)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

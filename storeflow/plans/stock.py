@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.operators import inventory
-from storeflow.operators.inventory import usable_days
+from storeflow.operators.inventory import LOW_STOCK, usable_days
 from storeflow.sources.inputs import Inputs
 
 
-def stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product-day that closed with fewer than ten units."""
+def stockouts(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
+    """Every product-day that closed with fewer units than the threshold."""
     data = Inputs(spark, data_dir)
-    return inventory.stockouts(data.inventory, data.products)
+    return inventory.stockouts(data.inventory, data.products, threshold)
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_episodes(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
     """Low-stock days joined into episodes: how long each lasted, how deep it went and whether it goes on."""
     data = Inputs(spark, data_dir)
-    return inventory.stockout_episodes(usable_days(data.inventory), data.products)
+    return inventory.stockout_episodes(usable_days(data.inventory), data.products, threshold)
 
 
-def stockout_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_revenue_exposure(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
     """Which products' low stock matters most, by the revenue that fell on low days."""
     data = Inputs(spark, data_dir)
-    return inventory.revenue_exposure(usable_days(data.inventory), data.products, data.sales)
+    return inventory.revenue_exposure(usable_days(data.inventory), data.products, data.sales, threshold)
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from storeflow.operators.lookup import lookup
-from storeflow.sources import folders
-from storeflow.sources.scratch import Scratch
+from storeflow.toolkit import folders
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import Scratch
 
 ARCHIVE_SCHEMA = "file_name string, line_no int, feed string, line string"
 

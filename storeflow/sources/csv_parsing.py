@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from storeflow.functions import cells
 from storeflow.model import Table
-from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import Scratch
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import Scratch
 
 ORIGIN = ["file_name", "line_no"]
 

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeflow.errors import BadInputError
 from storeflow.model import CUSTOMERS, INVENTORY, PRODUCTS, SALES, STORES, Table
-from storeflow.operators import csv_parsing
-from storeflow.sources import csv_files, folders
+from storeflow.sources import csv_files, csv_parsing
 from storeflow.sources.outputs import Outputs
-from storeflow.sources.scratch import Scratch
+from storeflow.sources.stored_table import StoredTable
 from storeflow.sources.warehouse import Warehouse
-
-
-class BadInputError(ValueError):
-    """The input can't be used as it is."""
+from storeflow.toolkit import folders
+from storeflow.toolkit.scratch import Scratch
 
 
 class Inputs:
@@ -66,8 +65,8 @@ class Inputs:
     def table(self, table: Table) -> DataFrame:
         if self._holds(f"{table.name}.parquet"):
             return self._parquet(table.name, table.schema)
-        stored = Warehouse(self.spark, self.folder).table(table)
-        return stored.read() if stored.exists() else self.headed_csv(table)
+        stored = self._stored(table)
+        return stored.read() if stored.exists() else self.csv(table, "name").select(table.columns)
 
     def delivery(self, table: Table) -> DataFrame:
         """The typed but unchecked rows that were delivered for a table."""
@@ -75,7 +74,7 @@ class Inputs:
 
     def has_stored(self, table: Table) -> bool:
         """Whether the folder holds a typed copy of the table, as opposed to only raw files for it."""
-        return self._holds(f"{table.name}.parquet") or Warehouse(self.spark, self.folder).table(table).exists()
+        return self._holds(f"{table.name}.parquet") or self._stored(table).exists()
 
     def lines(self, table: Table, scratch: Scratch) -> DataFrame:
         """The raw lines of a table's CSV feed: file_name, line_no and line.
@@ -84,25 +83,36 @@ class Inputs:
         archive that holds the files of all feeds line by line.
         """
         for name in (f"{table.feed}.csv", table.feed):
-            if self._holds(name):
+            # A warehouse has folders of the same names, and their Parquet files aren't lines.
+            if self._holds(name) and not (name == table.name and self._stored(table).exists()):
                 return csv_files.read_lines(self.spark, folders.join(self.folder, name), self.folder, scratch)
         if not self._holds("csv_lines.parquet"):
-            raise FileNotFoundError(f"{self.folder} holds neither the table {table.name} nor {table.feed} CSV files")
+            raise BadInputError(f"{self.folder} has no {table.feed} to read")
         archive = self._parquet("csv_lines", csv_files.ARCHIVE_SCHEMA)
         return archive.where(F.col("feed") == table.feed).drop("feed")
 
-    def headed_csv(self, table: Table, with_origin: bool = False) -> DataFrame:
-        """The table's CSV feed read by column name; `with_origin` adds each row's file and line."""
-        with Scratch(self.spark) as scratch:
-            lines = csv_parsing.by_name(self.lines(table, scratch), table, scratch)
-            parsed = Scratch(self.spark).keep(lines)
+    def csv(self, table: Table, match: Literal["name", "position"], scratch: Scratch | None = None) -> DataFrame:
+        """The typed rows of a table's CSV feed, each with its file_name and line_no.
+
+        Cells are matched to columns by the header's names or by position. The rows stay readable
+        as long as `scratch` does, or without one until the application ends.
+        """
+        with Scratch(self.spark) as raw:
+            lines = self.lines(table, raw)
+            if match == "name":
+                parsed = csv_parsing.by_name(lines, table, raw)
+            else:
+                parsed = csv_parsing.by_position(lines, table)
+            parsed = (scratch or Scratch(self.spark)).keep(parsed)
         refused = csv_parsing.rejected(parsed)
         if self._outputs is not None:
             self._outputs.quarantine(f"{table.feed}_lines", refused)
         elif first := refused.head():
             raise BadInputError(f"Can't read line {first.line_no} of {first.file_name}: {first.reason}")
-        accepted = csv_parsing.accepted(parsed, table)
-        return accepted if with_origin else accepted.select(table.columns)
+        return csv_parsing.accepted(parsed, table)
+
+    def _stored(self, table: Table) -> StoredTable:
+        return Warehouse(self.spark, self.folder).table(table)
 
     def _holds(self, name: str) -> bool:
         return folders.exists(self.spark, folders.join(self.folder, name))

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storeflow.sources import folders
-from storeflow.sources.scratch import new_folder
+from storeflow.toolkit import folders
+from storeflow.toolkit.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +30,19 @@ class Outputs:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location) if location else new_folder(spark, "output")
-        log.info("Writing results to %s", self.location)
 
     def path(self, name: str) -> str:
         return folders.join(self.location, name)
 
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(self.path(name))
+        log.info("Wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write headed CSV. Sorted rows stay sorted across the part files, taken in name order."""
         rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(self.path(name))
+        log.info("Wrote %s", self.path(name))
         has_text = any(kind == "string" for _, kind in rows.dtypes)
         reader = self.spark.read.schema(rows.schema).options(**_CSV_DIALECT, multiLine=has_text)
         return reader.csv(self.path(name))
@@ -51,9 +50,3 @@ class Outputs:
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set refused input aside, for someone to repair and deliver again."""
         return self.parquet(f"quarantine/{name}", rows)
-
-
-def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few figures as a DataFrame. Unlike `createDataFrame`, it starts no Python workers."""
-    structs = [F.struct(*(F.lit(value) for value in row)).cast(f"struct<{schema}>") for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))

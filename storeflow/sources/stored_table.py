@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storeflow.operators.lookup import lookup
-from storeflow.sources import folders
+from storeflow.toolkit import folders
+from storeflow.toolkit.frames import parquet_or_empty
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import fits_broadcast
 
 _PART = "part"
 
@@ -93,21 +95,27 @@ class StoredTable:
         slots = {int(partition): slot for partition, slot in entry["slots"].items()}
         return Version(entry["number"], Layout(**entry["layout"]), slots, entry["notes"])
 
-    def live_folders(self, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders of the live rows, relative to the table's location."""
-        live = self.latest()
-        if live.layout != self.layout:
-            partitions = None
-        return [
-            f"slot-{slot}/{_PART}={partition}"
-            for partition, slot in sorted(live.slots.items())
-            if partitions is None or partition in partitions
-        ]
+    def as_sql(self) -> str:
+        """A SELECT of the rows that are live now, with the declared columns and types, to define a view by."""
+        fields = StructType.fromDDL(self.schema)
+        typed = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
+        selects = [f"SELECT {typed} WHERE false"]
+        slots = self.latest().slots
+        for slot in sorted(set(slots.values())):
+            folder = folders.absolute(self.spark, self._slot_folder(slot)).replace("`", "``")
+            live = ", ".join(str(partition) for partition in slots if slots[partition] == slot)
+            selects.append(f"SELECT {', '.join(fields.names)} FROM parquet.`{folder}` WHERE {_PART} IN ({live})")
+        return " UNION ALL ".join(selects)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The live rows, or those of some partitions. They stay readable through the next write."""
-        paths = [folders.join(self.location, name) for name in self.live_folders(partitions)]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        live = self.latest()
+        paths = [
+            folders.join(self._slot_folder(slot), f"{_PART}={partition}")
+            for partition, slot in sorted(live.slots.items())
+            if partitions is None or partition in partitions or live.layout != self.layout
+        ]
+        rows = parquet_or_empty(self.spark, paths, self.schema)
         return rows if partitions is None else rows.where(self.layout.partition.isin(list(partitions)))
 
     def create(self) -> None:
@@ -128,11 +136,12 @@ class StoredTable:
         touched = self.layout.partitions_of(changes)
         self.replace(apply(changes, self.read(touched)), touched, **notes)
 
-    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Version:
+    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None, regroup: bool = True) -> Version:
         """Write the next version, with `rows` in place of the whole table or only of `partitions`.
 
         A listed partition that gets no rows is dropped; the files of the others aren't touched.
-        Readers see nothing of it before `commit`.
+        Readers see nothing of it before `commit`. Regrouping is a shuffle that gathers each
+        partition into few files; rows that already lie roughly by partition can do without.
         """
         live = self.latest()
         kept = {}
@@ -140,9 +149,10 @@ class StoredTable:
             kept = {part: slot for part, slot in live.slots.items() if part not in partitions}
         elif partitions is not None and live.slots:
             rows = self.read().where(~self.layout.partition.isin(list(partitions))).unionByName(rows)
+            regroup = True
         used = set(live.slots.values())
         slot = min(set(range(len(used) + 1)) - used)
-        written = dict.fromkeys(self._write(rows, slot), slot)
+        written = dict.fromkeys(self._write(rows, slot, regroup), slot)
         if stray := written.keys() & kept.keys():
             raise ValueError(f"Rows fall in partitions that weren't to be replaced: {sorted(stray)}")
         return Version(live.number + 1, self.layout, kept | written, live.notes)
@@ -153,14 +163,15 @@ class StoredTable:
         `changes` has one row per key and is read several times. Those for which `delete` is true
         only take stored rows away. Only the partitions that change are rewritten.
         """
-        key = list(key)
+        keys = changes.select(*key)
         touched = self.layout.partitions_of(changes)
         if self.layout.column not in (None, *key):
-            touched |= self.layout.partitions_of(lookup(self.read(), changes.select(key), key, "left_semi"))
+            touched |= self.layout.partitions_of(lookup(self.read(), keys, key, "left_semi"))
         stored = self.read(touched)
-        unchanged = lookup(stored, changes.select(key), key, "left_anti")
         arriving = changes if delete is None else changes.where(~delete)
-        return self.stage(unchanged.unionByName(arriving.select(stored.columns)), touched)
+        merged = lookup(stored, keys, key, "left_anti").unionByName(arriving.select(stored.columns))
+        # A broadcast join leaves the stored rows grouped as they were read.
+        return self.stage(merged, touched, regroup=not fits_broadcast(keys))
 
     def commit(self, version: Version, **notes) -> None:
         """Make a staged version live. Fails if another was committed since it was staged."""
@@ -168,12 +179,15 @@ class StoredTable:
         location = folders.join(self.location, "_commits", f"{version.number:010d}.json")
         folders.create_text(self.spark, location, json.dumps(entry))
 
-    def _write(self, rows: DataFrame, slot: int) -> list[int]:
+    def _slot_folder(self, slot: int) -> str:
+        return folders.join(self.location, f"slot-{slot}")
+
+    def _write(self, rows: DataFrame, slot: int, regroup: bool) -> list[int]:
         """Write the rows into a slot, in the declared types, and return the partitions that got any."""
-        target = folders.join(self.location, f"slot-{slot}")
+        target = self._slot_folder(slot)
         rows = rows.to(StructType.fromDDL(self.schema)).withColumn(_PART, self.layout.partition)
-        if self.layout.column is not None:
-            # Gathers each partition's rows into few files, and splits a heavy one over many tasks.
+        if regroup and self.layout.column is not None:
+            # Unlike `repartition`, this splits a heavy partition over many tasks.
             rows = rows.hint("rebalance", _PART)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_PART).parquet(target)
         names = folders.child_names(self.spark, target)

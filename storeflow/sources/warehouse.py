@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.model import TABLES, Table
 from storeflow.session import side_by_side
-from storeflow.sources import folders
 from storeflow.sources.outputs import Outputs
-from storeflow.sources.scratch import new_folder
 from storeflow.sources.stored_table import Layout, StoredTable
+from storeflow.toolkit import folders
+from storeflow.toolkit.scratch import new_folder
 
 
 class Warehouse:
@@ -48,40 +48,34 @@ class Warehouse:
         """Store one load's refused rows. A repeat of the load replaces them, so none is there twice."""
         return Outputs(self.spark, self.location).quarantine(f"{name}/load={load_id or 'latest'}", rows)
 
-    def create_missing(self, first_rows: Mapping[Table, DataFrame] | None = None, tables: Iterable[Table] = TABLES) -> None:
+    def create_missing(
+        self, first_rows: Mapping[Table, DataFrame] | None = None, tables: Iterable[Table] = TABLES
+    ) -> None:
         """Create the `tables` that don't exist yet, with their `first_rows` or empty. Others stay as they are."""
         first_rows = first_rows or {}
 
         def create(table: Table) -> None:
             stored = self.table(table)
             if table in first_rows and not stored.exists():
-                stored.replace(first_rows[table])
+                # Facts come roughly in date order, so their months need no regrouping.
+                stored.commit(stored.stage(first_rows[table], regroup=table.date is None))
             else:
                 stored.create()
 
         side_by_side(self.spark, create, tables)
 
-    def register(self, database: str) -> None:
-        """Create the catalog database if it is missing, and name the live tables in it for SQL users.
+    def register(self, database: str, make_current: bool = False) -> None:
+        """Create the catalog database if it is missing, and name the five live tables in it for SQL users.
 
-        Each name is a view of one committed version, so it too changes all at once.
+        Each name is a view of one committed version, so it too changes all at once. Register again
+        after a load. With `make_current`, the session's SQL can leave the database's name out.
         """
-        root = folders.absolute(self.spark, self.location)
-        name = _quoted(database)
+        name = "`" + database.replace("`", "``") + "`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
         def point(table: Table) -> None:
-            live = self.table(table).live_folders()
-            if live:
-                files = folders.join(root, table.name, "{" + ",".join(live) + "}")
-                rows = f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(files)}"
-            else:
-                typed_nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-                rows = f"SELECT {typed_nulls} WHERE false"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name}.{table.name} AS {rows}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name}.{table.name} AS {self.table(table).as_sql()}")
 
         side_by_side(self.spark, point, TABLES)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        if make_current:
+            self.spark.catalog.setCurrentDatabase(name)

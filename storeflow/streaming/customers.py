@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from storeflow.model import CUSTOMERS
 from storeflow.operators.admission import row_fault
 from storeflow.operators.changes import newest_versions
-from storeflow.sources.scratch import Scratch
 from storeflow.streaming.runtime import StreamJob
+from storeflow.toolkit.scratch import Scratch
 
 
 class CustomerUpdates(StreamJob):

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from storeflow.session import session_settings
-from storeflow.sources import folders
 from storeflow.sources.inputs import Inputs
-from storeflow.sources.scratch import Scratch
 from storeflow.sources.stored_table import StoredTable
 from storeflow.sources.warehouse import Warehouse
+from storeflow.toolkit import folders
+from storeflow.toolkit.frames import parquet_or_empty
+from storeflow.toolkit.scratch import Scratch
 
 # State that no watermark ever clears outgrows the heap, so it is kept in RocksDB.
 STATE_SETTINGS = {
@@ -107,7 +108,8 @@ class StreamJob(ABC):
 
         After a stop Spark replays the last batch, which a table of running sums must not get twice.
         """
-        stream_id = json.loads(folders.read_text(self.spark, folders.join(self._checkpoint(self.name), "metadata")))["id"]
+        metadata = folders.read_text(self.spark, folders.join(self._checkpoint(self.name), "metadata"))
+        stream_id = json.loads(metadata)["id"]
         notes = table.latest().notes
         if notes.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"{table.location} was built from another checkpoint; start both afresh or neither")
@@ -134,7 +136,7 @@ class AppendLog:
 
     def with_batch_ids(self) -> DataFrame:
         paths = [self.location] if folders.exists(self.spark, self.location) else []
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+        return parquet_or_empty(self.spark, paths, f"{self.schema}, batch_id bigint")
 
     def read(self) -> DataFrame:
         return self.with_batch_ids().drop(F.col("batch_id"))

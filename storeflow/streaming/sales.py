@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storeflow.functions.dates import month_of
-from storeflow.functions.money import exact_mean, total_of_cents, total_or_zero
 from storeflow.model import SALES
-from storeflow.operators import rfm
-from storeflow.operators.changes import VERSION, newest_versions
+from storeflow.operators import kpis, rfm
 from storeflow.operators.cleaning import clean_sales, dated_with_cents, price_list
-from storeflow.operators.kpis import KPI_SCHEMA
-from storeflow.operators.lookup import lookup
-from storeflow.sources import folders
-from storeflow.sources.scratch import Scratch, materialize
-from storeflow.sources.stored_table import Layout, StoredTable
+from storeflow.sources.stored_table import StoredTable
 from storeflow.streaming.runtime import AppendLog, StreamJob
 from storeflow.streaming.sightings import Tally, sightings
+from storeflow.toolkit import folders
+from storeflow.toolkit.frames import parquet_or_empty
+from storeflow.toolkit.scratch import Scratch, materialize
 
 
 class PricingJob(StreamJob):
@@ -44,7 +40,8 @@ class CleanSales(PricingJob):
     def result(self) -> DataFrame:
         location = self.warehouse.path(self.name)
         paths = [location] if folders.exists(self.spark, location) else []
-        return self.spark.read.schema(f"arrival_id bigint, {SALES.schema}, unit_price double, amount double").parquet(*paths)
+        schema = f"arrival_id bigint, {SALES.schema}, unit_price double, amount double"
+        return parquet_or_empty(self.spark, paths, schema)
 
 
 class DistinctSales(StreamJob):
@@ -60,7 +57,8 @@ class DistinctSales(StreamJob):
         def append(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
             self.log.append(batch.where("is_new").select(SALES.columns), batch_id)
 
-        return {self.name: self.each_batch(sightings(self.arrivals(SALES.arrival_schema), SALES.columns), append)}
+        sales = self.arrivals(SALES.arrival_schema).select(SALES.columns)
+        return {self.name: self.each_batch(sightings(sales), append)}
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -95,18 +93,15 @@ class MonthlyKpis(TallyJob):
 
     @property
     def table(self) -> StoredTable:
-        return self.warehouse.derived(self.name, KPI_SCHEMA)
+        figures = ", ".join(f"{name} bigint" for name in [*kpis.COUNTED_IDS, *kpis.summed_terms()])
+        return self.warehouse.derived(self.name, f"month date, {figures}")
 
     def tally(self) -> Tally:
-        return Tally(
-            by="month",
-            distinct={"orders": "transaction_id", "customers": "customer_id"},
-            values=["cents", "discount_pct"],
-            totals={"revenue": total_of_cents("cents"), "avg_discount": exact_mean("discount_pct")},
-        )
+        totals = {name: (F.sum, term) for name, term in kpis.summed_terms().items()}
+        return Tally("month", kpis.COUNTED_IDS, totals, ids_per_key=16)
 
     def result(self) -> DataFrame:
-        return self.table.read().orderBy("month")
+        return kpis.from_sums(self.table.read()).orderBy("month")
 
 
 class CustomerActivity(TallyJob):
@@ -123,101 +118,9 @@ class CustomerActivity(TallyJob):
         return self.warehouse.derived(self.name, schema, self.warehouse.by_id("customer_id"))
 
     def tally(self) -> Tally:
-        return Tally(
-            by="customer_id",
-            distinct={"frequency": "transaction_id"},
-            values=["cents", "transaction_date"],
-            totals={"cents": F.coalesce(F.sum("cents"), F.lit(0)), "last_date": F.max("transaction_date")},
-        )
+        totals = {"cents": (F.sum, F.coalesce("cents", F.lit(0))), "last_date": (F.max, F.col("transaction_date"))}
+        return Tally("customer_id", {"frequency": "transaction_id"}, totals)
 
     def result(self) -> DataFrame:
-        return rfm.with_recency(self.table.read()).select("customer_id", "last_date", "recency", "frequency", "monetary")
-
-
-class LateArrivals(StreamJob):
-    """Count, per day of receipt, the stamped sales that arrive for a month that is already over."""
-
-    name = "late_arrivals"
-
-    @property
-    def table(self) -> StoredTable:
-        return self.warehouse.derived(
-            self.name,
-            "received_date date, arrivals bigint, undated bigint, late_rows bigint, late_revenue decimal(38,2), "
-            "max_delay_days int",
-        )
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        received, sold = F.to_date("received_at"), F.col("transaction_date")
-        is_late = sold < month_of(received)
-        days = self.arrivals(SALES.arrival_schema).groupBy(received.alias("received_date")).agg(
-            F.count("*").alias("arrivals"),
-            F.count_if(sold.isNull()).alias("undated"),
-            F.count_if(is_late).alias("late_rows"),
-            total_or_zero(F.when(is_late, F.col("gross_amount"))).alias("late_revenue"),
-            F.max(F.datediff(received, sold)).alias("max_delay_days"),
-        )
-
-        def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-            self.table.merge(scratch.keep(batch), ["received_date"])
-
-        return {self.name: self.each_batch(days, update)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class StoreDailyRevenue(StreamJob):
-    """Keep each store's daily orders and charged revenue right while corrections replace stamped sales.
-
-    A correction must take back what the earlier version added, maybe to another store or day.
-    Each batch's versions are appended to a log; for the batch's sales, the log gives the version
-    that counted before and the one that counts now, and the table gets the difference.
-    """
-
-    name = "store_daily_revenue"
-    _KEY = ["store_id", "transaction_date"]
-    _VERSIONS = (
-        "arrival_id bigint, received_at timestamp_ntz, transaction_id bigint, store_id bigint, "
-        "transaction_date date, gross_amount decimal(12,2)"
-    )
-
-    @property
-    def table(self) -> StoredTable:
-        schema = "store_id bigint, transaction_date date, orders bigint, revenue decimal(38,2)"
-        return self.warehouse.derived(self.name, schema, Layout.by_month("transaction_date"))
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-            table = self.table
-
-            def add(**notes) -> None:
-                differences = scratch.keep(self._differences(batch, batch_id))
-                table.update(differences, self._applied, **notes)
-
-            self.add_once(table, batch_id, add)
-
-        return {self.name: self.each_batch(self.arrivals(self._VERSIONS), update)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def _differences(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        log = AppendLog(self.spark, self.warehouse.path(f"{self.name}_versions"), self._VERSIONS)
-        ids = log.append(newest_versions(batch, SALES.key), batch_id).select("transaction_id")
-        # Ids mostly rise, so their range lets the scan skip the log's older files.
-        lowest, highest = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-        nearby = log.with_batch_ids().where(F.col("transaction_id").between(lowest, highest))
-        version = F.struct(*VERSION, *self._KEY, "gross_amount")
-        sales = lookup(nearby, ids, "transaction_id", "left_semi").groupBy("transaction_id").agg(
-            F.max(F.when(F.col("batch_id") < batch_id, version)).alias("before"), F.max(version).alias("now")
-        )
-        signed = [F.col(side).withField("sign", F.lit(sign)) for side, sign in (("before", -1), ("now", 1))]
-        moves = sales.where(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(F.array(*signed)))
-        return moves.dropna(subset=self._KEY).groupBy(self._KEY).agg(
-            F.sum("sign").alias("orders"), total_or_zero(F.col("sign") * F.col("gross_amount")).alias("revenue")
-        )
-
-    def _applied(self, differences: DataFrame, stored: DataFrame) -> DataFrame:
-        days = stored.unionByName(differences).groupBy(self._KEY)
-        return days.agg(F.sum("orders").alias("orders"), total_or_zero("revenue").alias("revenue")).where("orders > 0")
+        measures = rfm.with_recency(self.table.read())
+        return measures.select("customer_id", "last_date", "recency", "frequency", "monetary")

@@ -2,58 +2,70 @@
 
 `dropDuplicates` shuffles every row to its key's task, so a sale resent a million times, or the
 house account, would swamp one task. A streaming aggregate combines equal keys before the shuffle.
+
+An aggregate doesn't say what is new in a batch, so the state notes when each thing was first seen.
+The current timestamp serves for that: it is one value per batch, and a replay repeats it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """In update mode, each batch's keys with their running `aggregates`, and whether each `is_new`.
-
-    The current timestamp is one value per batch, which a replay repeats. A key that has only
-    ever been seen under one is therefore in its first batch.
-    """
+def sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each batch's distinct rows, and whether each `is_new` to the stream."""
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
+    return stamped.groupBy(stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Running figures per `by`: `distinct` counts of ids, and `totals` over the columns in `values`.
+    """Running figures per `by`: `distinct` counts of id columns, and `totals` given as (aggregate, value).
 
-    Spark has no exact distinct count on a stream. Here each id is a key in the state beside its
-    group's totals, and a batch adds the ids that are new to the stored count.
+    Spark has no exact distinct count on a stream. Here the ids are keys in the state beside their
+    group's totals, and a batch adds those that are new to the stored count. Where a group's ids
+    are mostly neighbours, letting `ids_per_key` of them share a key saves most visits to the state.
     """
 
     by: str
     distinct: Mapping[str, str]
-    values: Sequence[str]
-    totals: Mapping[str, Column]
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]]
+    ids_per_key: int = 1
 
     def track(self, stream: DataFrame) -> DataFrame:
-        entries = [F.struct(F.lit(name).alias("kind"), F.col(ids).alias("id")) for name, ids in self.distinct.items()]
-        totals_entry = F.struct(F.lit("").alias("kind"), F.lit(0).cast("bigint").alias("id"))
-        rows = stream.select(self.by, *self.values, F.inline(F.array(totals_entry, *entries))).dropna(subset=["id"])
-        rows = rows.withColumns({name: F.when(F.col("kind") == "", F.col(name)) for name in self.values})
-        return sightings(rows, [self.by, "kind", "id"], *(total.alias(name) for name, total in self.totals.items()))
+        """The streaming aggregate. Its `kind` is 0 for a group's totals, and numbers the id columns from 1."""
+        entries = stream.select(
+            self.by,
+            *(value.alias(name) for name, (_, value) in self.totals.items()),
+            F.current_timestamp().alias("batch_time"),
+            F.posexplode(F.array(F.lit(0).cast("bigint"), *self.distinct.values())).alias("kind", "id"),
+        ).dropna(subset=["id"])
+        place, batch_time = F.pmod("id", F.lit(self.ids_per_key)), F.col("batch_time")
+        first_seen = [F.min(F.when(place == number, batch_time)) for number in range(self.ids_per_key)]
+        not_new = F.array_remove(F.array(*first_seen), F.max(batch_time))
+        return entries.groupBy(self.by, "kind", (F.col("id") - place).alias("first_id")).agg(
+            (self.ids_per_key - F.size(not_new)).alias("new_ids"),
+            *(total(_of_kind(0, name)).alias(name) for name, (total, _) in self.totals.items()),
+        )
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """Per group in a batch of `track`: its new ids, and its totals so far."""
-        return batch.groupBy(self.by).agg(
-            *(F.count_if((F.col("kind") == name) & F.col("is_new")).alias(name) for name in self.distinct),
-            *(F.max(F.when(F.col("kind") == "", F.col(name))).alias(name) for name in self.totals),
-        )
+        new_ids = [F.sum(_of_kind(kind, "new_ids")).alias(name) for kind, name in enumerate(self.distinct, 1)]
+        totals = [F.max(_of_kind(0, name)).alias(name) for name in self.totals]
+        return batch.groupBy(self.by).agg(*new_ids, *totals).fillna(0, list(self.distinct))
 
     def applied(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
         """The stored groups after the changes: counts are added up and totals replaced."""
-        both = stored.withColumn("turn", F.lit(0)).unionByName(changes.withColumn("turn", F.lit(1)))
+        both = stored.select(changes.columns).withColumn("turn", F.lit(0)).union(changes.withColumn("turn", F.lit(1)))
         return both.groupBy(self.by).agg(
             *(F.sum(name).alias(name) for name in self.distinct),
             *(F.max_by(name, "turn").alias(name) for name in self.totals),
         )
+
+
+def _of_kind(kind: int, column: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col(column))

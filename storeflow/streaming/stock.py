@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storeflow.model import INVENTORY
-from storeflow.operators import csv_parsing
 from storeflow.operators.inventory import LOW_STOCK
-from storeflow.operators.lookup import lookup
-from storeflow.sources import csv_files
-from storeflow.sources.scratch import Scratch, materialize
+from storeflow.sources import csv_files, csv_parsing
 from storeflow.sources.stored_table import StoredTable
 from storeflow.streaming.runtime import AppendLog, StreamJob
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import Scratch, materialize
 
 
 class StockFileIngest(StreamJob):
@@ -26,7 +25,8 @@ class StockFileIngest(StreamJob):
 
     @property
     def loaded(self) -> AppendLog:
-        return AppendLog(self.spark, self.warehouse.path(self.name), f"file_name string, line_no int, {INVENTORY.schema}")
+        schema = f"file_name string, line_no int, {INVENTORY.schema}"
+        return AppendLog(self.spark, self.warehouse.path(self.name), schema)
 
     @property
     def refused(self) -> AppendLog:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.sources.scratch import fits_broadcast
+from storeflow.toolkit.scratch import fits_broadcast
 
 # Salting the heaviest keys leaves none with more than about 1/HEAVY_KEYS of the rows.
 HEAVY_KEYS = 500

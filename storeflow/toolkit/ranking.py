@@ -15,8 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.operators.lookup import lookup
-from storeflow.sources.scratch import materialize, measured
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import materialize, measured
 
 
 def rows_at(
@@ -72,7 +72,8 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Range boundaries are sampled anew on every run of a plan, so the blocks are written once.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    numbered = ordered.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    return materialize(numbered)
 
 
 def _block_offsets(ordered: DataFrame, by: Sequence[str], sums: dict[str, Column]) -> DataFrame:

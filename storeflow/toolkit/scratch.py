@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeflow.sources import folders
+from storeflow.toolkit import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
