@@ -1,9 +1,10 @@
-"""Helpers for the tests: the data folders, DuckDB over them, made-up tables and comparing results."""
+"""Helpers for the tests: the data folders, DuckDB over them, small tables and comparing results."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -29,39 +30,49 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
-    **{f"decimal({digits},2)": pa.decimal128(digits, 2) for digits in (5, 10, 12)},
+    **{f"decimal({digits},2)": pa.decimal128(digits, 2) for digits in (5, 10, 12, 38)},
 }
 
+Rows = Iterable[Sequence | dict]
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each input table in the folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
-    return connection
+def query(folder: str | Path, sql: str) -> pa.Table:
+    """Run SQL in DuckDB, with a view of each input table in the folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(folder) / f"{name}.parquet"
+            if path.exists():
+                connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
+        return connection.sql(sql).to_arrow_table()
+
+
+def sale(transaction_id: int | None, day: str | date | None = "2024-01-15", **other) -> dict:
+    """A sound sale of one unit of product 1 to customer 1 in store 1, but for the `other` values."""
+    usual = {"customer_id": 1, "store_id": 1, "product_id": 1, "quantity": 1, "discount_pct": 0, "gross_amount": 10}
+    return {"transaction_id": transaction_id, "transaction_date": day, "payment_method": "cash", **usual, **other}
+
+
+def arrival(arrival_id: int, received_at: str, row: dict) -> dict:
+    return {"arrival_id": arrival_id, "received_at": received_at, **row}
 
 
-def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows as tuples, or as dicts that leave other columns null. Dates and decimals may be written as text."""
-    fields = [column.split(" ") for column in schema.split(", ")]
-    records = [row if isinstance(row, dict) else dict(zip((name for name, _ in fields), row)) for row in rows]
-    columns = {
-        name: pa.array([_typed(record.get(name), kind) for record in records], _ARROW_TYPES[kind]) for name, kind in fields
-    }
-    return pa.table(columns)
+    kinds = dict(column.split(" ") for column in schema.split(", "))
+    records = [row if isinstance(row, dict) else dict(zip(kinds, row)) for row in rows]
+    values = {name: [_typed(record.get(name), kind) for record in records] for name, kind in kinds.items()}
+    return pa.table({name: pa.array(values[name], _ARROW_TYPES[kind]) for name, kind in kinds.items()})
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
+def write_tables(folder: Path, **tables: Rows) -> str:
     """An input folder with the given rows. The tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet", row_group_size=200)
     return str(folder)
 
 
@@ -70,6 +81,17 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def unordered(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
+    """The rows as a multiset, to compare regardless of order."""
+    return Counter(tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows)
+
+
+def csv_text(folder: Path) -> list[str]:
+    """A written CSV dataset as one list of lines: the header, then the rows of each part file in order."""
+    parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted(folder.glob("*.csv"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
     """The same columns and rows. Doubles may differ in their last digits; all else must be equal."""
     names = [rows.columns if isinstance(rows, DataFrame) else rows.column_names for rows in (actual, expected)]
@@ -91,8 +113,10 @@ def _typed(value: object, kind: str) -> object:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-    return [[value is None or isinstance(value, float) for value in row], exact, [v for v in row if isinstance(v, float)]]
+    """Sorts by the exact values first, so that a double's last digits can't reorder the rows."""
+    inexact = [value is None or isinstance(value, float) for value in row]
+    exact = [value for value, skipped in zip(row, inexact) if not skipped]
+    return [inexact, exact, [value for value in row if isinstance(value, float)]]
 
 
 def _same_value(value: object, other: object) -> bool:
