@@ -67,8 +67,9 @@ def admit(
 
     versions = distinct.where(~has_null(key)).groupBy(key).agg(F.count("*").alias("versions"))
     reason = F.when(F.col("versions") > 1, "conflicting_key").otherwise(F.col("fault"))
-    suspects = lookup(distinct, versions, key).select(*table.columns, reason.alias("reason"), "copies")
-    sound = lookup(delivery.where(~has_null(key)), versions, key, "left_anti")
+    judged = lookup(distinct, versions, key, spread_by=table.columns)
+    suspects = judged.select(*table.columns, reason.alias("reason"), "copies")
+    sound = lookup(delivery.where(~has_null(key)), versions, key, "left_anti", spread_by=table.columns)
     cleared = suspects.where(F.col("reason").isNull()).select(table.columns)
     return Admission(delivery, sound.unionByName(cleared), suspects, shuffled=not fits_broadcast(versions))
 
@@ -92,5 +93,6 @@ def _check_reference(rows: DataFrame, delivery: DataFrame, name: str, parent: Da
     else:
         lacking = delivery.select(name).dropna().distinct().join(known, name, "left_anti")
         listed, is_unknown = scratch.keep(lacking), F.col("listed").isNotNull()
-    checked = lookup(rows, listed.withColumn("listed", F.lit(True)), name, keys_like=delivery)
+    flags = listed.withColumn("listed", F.lit(True))
+    checked = lookup(rows, flags, name, keys_like=delivery, spread_by=delivery.columns)
     return checked.withColumn("fault", F.coalesce("fault", F.when(is_unknown, f"unknown_{name}"))).drop("listed")

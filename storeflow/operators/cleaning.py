@@ -42,7 +42,8 @@ def dated_valid_sales(sales: DataFrame) -> DataFrame:
 
 def clean_sales(sales: DataFrame, prices: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """The valid sales with unit_price, computed_amount and amount. Sales without a price stay, unpriced."""
-    priced = lookup(valid_sales(sales), prices.select("product_id", "price"), "product_id", keys_like=keys_like)
+    prices = prices.select("product_id", "price")
+    priced = lookup(valid_sales(sales), prices, "product_id", keys_like=keys_like, spread_by=["transaction_id"])
     amount = line_cents("price") / 100
     return priced.select(
         *sales.columns,

@@ -1,4 +1,4 @@
-"""Daily forecasts from a learned calendar: trend, month of the year, weekday and holidays.
+"""Daily forecasts per category and per store.
 
 One store or category sells too little in a day to show the calendar's pattern, so the pattern is
 learned from the whole chain and each series adds only what is its own.
@@ -7,26 +7,21 @@ learned from the whole chain and each series adds only what is its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day
-from storeflow.functions.money import from_cents
+from storeflow.functions.money import total_of_cents
 from storeflow.operators import changing_trend
+from storeflow.operators.trading_calendar import HISTORY_DAYS, HOLIDAYS, Calendar
+from storeflow.session import shuffle_partitions
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import materialize
 
-# Holidays with a fixed date, as (month, day): New Year's Day, Christmas Eve and Day, New Year's Eve.
-HOLIDAYS = ((1, 1), (12, 24), (12, 25), (12, 31))
 BASELINE_DAYS = 364
 
-# The ridge penalty leaves effects that the history doesn't show, such as unseen months, at 0.
-_CALENDAR_PENALTY = 1e-3
 # A category's own season counts for half once a month of the year has this many of its sales.
 _SEASON_PRIOR_ROWS = 50
 
@@ -34,111 +29,78 @@ _SEASON_PRIOR_ROWS = 50
 cloudpickle.register_pickle_by_value(changing_trend)
 
 
-@dataclass(frozen=True)
-class Calendar:
-    """A Poisson regression of the chain's daily total on the calendar, as column expressions."""
-
-    last_day: int | None
-    holidays: Sequence[tuple[int, int]]
-    intercept: float = 0.0
-    yearly_growth: float = 0.0
-    effects: Sequence[float] = ()
-
-    @staticmethod
-    def learn(totals: DataFrame, first_day: int | None, last_day: int | None, holidays=HOLIDAYS) -> Calendar:
-        """Fit to (date, total) from the first to the last day, a day without a row counting as 0."""
-        flat = Calendar(last_day, holidays)
-        if first_day is None or first_day >= last_day:
-            return flat
-        date = F.col("date")
-        inputs = {f"x{i}": term for i, term in enumerate([flat._years(date), *flat._indicators(date)])}
-        days = _days(totals, first_day, last_day).join(totals, "date", "left")
-        examples = days.select(F.greatest("total", F.lit(0)).cast("double").alias("label"), "date").withColumns(inputs)
-        examples = materialize(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples))
-        fit = GeneralizedLinearRegression(family="poisson", regParam=_CALENDAR_PENALTY, tol=1e-3).fit(examples)
-        growth, *effects = (float(weight) for weight in fit.coefficients)
-        return Calendar(last_day, holidays, fit.intercept, growth, effects)
-
-    def season(self, date: Column) -> Column:
-        """How many times an ordinary day's sales the date brings, trend aside."""
-        return F.exp(sum((effect * term for effect, term in zip(self.effects, self._indicators(date))), F.lit(0.0)))
-
-    def expected(self, date: Column) -> Column:
-        return F.exp(self.intercept + self.yearly_growth * self._years(date)) * self.season(date)
-
-    def _years(self, date: Column) -> Column:
-        return F.datediff(date, day(self.last_day)) / 365.25
-
-    def _indicators(self, date: Column) -> list[Column]:
-        weekdays = [F.weekday(date) == weekday for weekday in range(7)]
-        months = [F.month(date) == month for month in range(1, 13)]
-        holidays = [(F.month(date) == month) & (F.dayofmonth(date) == number) for month, number in self.holidays]
-        return [test.cast("double") for test in weekdays + months + holidays]
-
-
 def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -> DataFrame:
     """Predict each category's daily sale rows over the last `held_out` days from the days before.
 
     The prediction is the chain's calendar, times the category's share of the last year, times its
     own leaning towards that month. It comes with the actual count and a flat one-year baseline.
     """
-    categories = products.select("product_id", "category").dropna()
-    sold = lookup(valid, categories, "product_id", "inner")
+    sold = lookup(valid, products.select("product_id", "category").dropna(), "product_id", "inner")
     daily = materialize(sold.groupBy("category", F.col("transaction_date").alias("date")).count())
     first, last = daily.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     cutoff = None if last is None else last - held_out
     date = F.col("date")
     age = F.datediff(day(cutoff), date)
-    chain = daily.where(age >= 0).groupBy("date").agg(F.sum("count").alias("total"))
-    calendar = Calendar.learn(chain, first, cutoff)
-
-    def history(value: Column) -> list[Column]:
-        """Sums over the days before the cutoff: all, the last year's, and those of each month of the year."""
-        by_month = [F.sum(F.when((age >= 0) & (F.month(date) == month), value).otherwise(0)) for month in range(1, 13)]
-        return [
-            F.sum(F.when(age >= 0, value)).alias("ever"),
-            F.sum(F.when(age.between(0, BASELINE_DAYS - 1), value).otherwise(0)).alias("lately"),
-            F.array(*by_month).alias("by_month"),
-        ]
-
-    fitted = _days(daily, first, cutoff).withColumn("fitted", calendar.expected(date))
-    model = fitted.agg(*history(F.col("fitted"))).first()
-    actuals = [F.sum(F.when(age == -ahead, F.col("count")).otherwise(0)) for ahead in range(1, held_out + 1)]
-    series = daily.groupBy("category").agg(*history(F.col("count")), F.array(*actuals).alias("actuals"))
-    days = series.where(F.col("ever") > 0).select("*", F.posexplode("actuals").alias("ahead", "actual"))
+    totals = daily.groupBy("date").agg(F.sum("count").alias("total"), F.sum("count").alias("sales"))
+    expected = Calendar.learn(totals, cutoff).expected(date)
+
+    def rows_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
+
+    ever = rows_where(age >= 0).alias("ever")
+    by_month = F.array(*(rows_where((age >= 0) & (F.month(date) == month)) for month in range(1, 13))).alias("by_month")
+    actuals = F.array(*(rows_where(age == -ahead) for ahead in range(1, held_out + 1))).alias("actuals")
+    lately = rows_where(age.between(0, BASELINE_DAYS - 1)).alias("lately")
+    series = daily.groupBy("category").agg(ever, by_month, lately, actuals).where(F.col("ever") > 0)
+    days = series.select("*", F.posexplode("actuals").alias("ahead", "actual"))
+
+    last_year = daily.sparkSession.range(BASELINE_DAYS, numPartitions=1)
+    last_year = last_year.select(F.date_sub(day(cutoff), F.col("id").cast("int")).alias("date"))
+    expected_lately = last_year.where(date >= day(first)).agg(F.sum(expected)).scalar().alias("expected_lately")
+    chain = daily.agg(ever, by_month, expected_lately).first()
 
     month = F.month(date) - 1
-    usual = F.col("ever") / F.lit(model.ever) * F.get(F.lit(model.by_month).cast("array<double>"), month)
+    usual = F.col("ever") / F.lit(chain.ever) * F.get(F.lit(chain.by_month).cast("array<double>"), month)
     leaning = (F.get("by_month", month) + _SEASON_PRIOR_ROWS) / (usual + _SEASON_PRIOR_ROWS)
     return days.withColumn("date", F.date_add(day(cutoff), F.col("ahead") + 1)).select(
         "category",
         "date",
         "actual",
         (F.col("lately") / BASELINE_DAYS).alias("baseline"),
-        (calendar.expected(date) * F.col("lately") / F.lit(model.lately) * leaning).alias("predicted"),
+        (expected * F.col("lately") / F.lit(chain.expected_lately) * leaning).alias("predicted"),
     )
 
 
 def store_outlook(
-    priced: DataFrame, stores: DataFrame, horizon: int = 365, coverage: float = 0.8, holidays=HOLIDAYS
+    priced: DataFrame,
+    stores: DataFrame,
+    horizon: int = 365,
+    coverage: float = 0.8,
+    holidays: Sequence[tuple[int, int]] = HOLIDAYS,
 ) -> DataFrame:
     """Each known store's daily repriced revenue for `horizon` days, with a band meant to hold `coverage` of them.
 
-    The forecast is the store's own changing trend times the chain's calendar. A store's series is
-    bounded by the calendar, so each is fitted in one task.
+    The forecast is the store's own changing trend times the chain's calendar. A store's series has
+    one row per day of the last five years at most, so each is fitted in one task.
     """
     date = F.col("date")
-    sums = priced.groupBy("store_id", F.col("transaction_date").alias("date")).agg(F.sum("cents").alias("cents"))
-    revenue = F.coalesce(from_cents(F.col("cents")).cast("double"), F.lit(0.0)).alias("revenue")
-    daily = materialize(sums.join(stores, "store_id", "left_semi").select("store_id", "date", revenue))
-    first, last = daily.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
-    calendar = Calendar.learn(daily.groupBy("date").agg(F.sum("revenue").alias("total")), first, last, holidays)
+    sums = priced.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
+        total_of_cents("cents").cast("double").alias("revenue"), F.count("*").alias("sales")
+    )
+    daily = materialize(sums.join(stores, "store_id", "left_semi"))
+    last = daily.agg(F.unix_date(F.max("date"))).first()[0]
+    totals = daily.groupBy("date").agg(F.sum("revenue").alias("total"), F.sum("sales").alias("sales"))
+    calendar = Calendar.learn(totals, last, holidays)
 
     next_sale = F.lead("date").over(Window.partitionBy("store_id").orderBy("date"))
+    since = F.greatest(date, F.date_sub(day(last), HISTORY_DAYS))
     until = F.coalesce(F.date_sub(next_sale, 1), F.date_add(day(last), horizon))
+    # A fit costs far more than its few rows suggest, so the number of tasks isn't left to their size.
+    by_store = daily.repartition(shuffle_partitions(daily.sparkSession), "store_id")
     series = (
-        daily.select("store_id", "revenue", date.alias("sold_on"), until.alias("until"))
-        .withColumn("date", F.explode(F.sequence("sold_on", "until")))
+        by_store.select("store_id", "revenue", date.alias("sold_on"), since.alias("since"), until.alias("until"))
+        .where(F.col("since") <= F.col("until"))
+        .withColumn("date", F.explode(F.sequence("since", "until")))
         .select(
             "store_id",
             F.datediff(date, day(last)).alias("ahead"),
@@ -153,8 +115,3 @@ def store_outlook(
     )
     dated = outlook.withColumn("date", F.date_add(day(last), "ahead"))
     return dated.select("store_id", "date", "forecast_revenue", "lower", "upper", "trend", "season")
-
-
-def _days(like: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    numbers = like.sparkSession.range(0) if first is None else like.sparkSession.range(first, max(first, last + 1))
-    return numbers.select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))

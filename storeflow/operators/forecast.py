@@ -25,6 +25,8 @@ MIN_SEASONAL_MONTHS = 24
 HUBER_K = 1.345
 _HUBER_ROUNDS = 1000
 _HUBER_TOLERANCE = 1e-11
+# Even the largest 64-bit count of units adds nothing at this weight.
+_FADED_WEIGHT = 1e-40
 
 
 def next_month(monthly: DataFrame, by: Sequence[str] = (), trend: bool = True) -> DataFrame:
@@ -159,15 +161,16 @@ def smoothed_demand(valid: DataFrame, products: DataFrame, alpha: float = 0.3, b
     """
     first, last = valid.agg(F.unix_date(F.min("transaction_date")), F.unix_date(F.max("transaction_date"))).first()
     oldest = (last - first) // 7 if last is not None else 0
+    smoothed_in = _holt_weights((alpha, alpha * beta), oldest, alpha, beta)
+    # The first week sets the level outright instead of being smoothed in.
+    set_outright = _holt_weights((1.0, 0.0), oldest, alpha, beta)
     age = F.floor(F.datediff(day(last), "transaction_date") / 7).cast("int").alias("age")
     weekly = valid.groupBy("product_id", age).agg(F.sum("quantity").alias("units"))
 
     def final(part: int) -> Column:
-        usual = _holt_weights((alpha, alpha * beta), oldest, alpha, beta)[part]
-        opening = _holt_weights((1.0, 0.0), oldest, alpha, beta)[part]
-        as_usual = F.sum(F.col("units") * F.get(usual, F.col("age")))
-        # The first week sets the level outright instead of being smoothed in.
-        return as_usual + F.max_by("units", "age") * (F.get(opening, F.max("age")) - F.get(usual, F.max("age")))
+        usual, opening, first_week = smoothed_in[part], set_outright[part], F.max("age")
+        as_usual = F.sum(F.col("units") * _weight_at(usual, F.col("age")))
+        return as_usual + F.max_by("units", "age") * (_weight_at(opening, first_week) - _weight_at(usual, first_week))
 
     smoothed = weekly.groupBy("product_id").agg(
         (F.max("age") + 1).alias("weeks"), final(0).alias("level"), final(1).alias("trend")
@@ -236,10 +239,15 @@ def _huber_line_at(points: Column, threshold: Column, x: Column) -> Column:
 
 
 def _holt_weights(start: tuple[float, float], weeks: int, alpha: float, beta: float) -> list[Column]:
-    """What is left of a (level, trend) after 0 to `weeks` weeks without sales, as two arrays."""
+    """What is left of a (level, trend) after 0 to `weeks` weeks without sales, as two arrays that end once it fades."""
     states = [start]
-    for _ in range(weeks):
+    while len(states) <= weeks and max(map(abs, states[-1])) > _FADED_WEIGHT:
         level, trend = states[-1]
         next_level = (1 - alpha) * (level + trend)
         states.append((next_level, beta * (next_level - level) + (1 - beta) * trend))
-    return [F.expr("array(" + ", ".join(f"{weight!r}D" for weight in part) + ")") for part in zip(*states)]
+    # As one string, an array reaches the JVM in one call instead of one per number.
+    return [F.split(F.lit(",".join(map(repr, part))), ",").cast("array<double>") for part in zip(*states)]
+
+
+def _weight_at(weights: Column, age: Column) -> Column:
+    return F.coalesce(F.get(weights, age), F.lit(0.0))

@@ -129,8 +129,8 @@ def score_within(measures: DataFrame, group: str) -> DataFrame:
         name: [(F.col(f"value_{index}_{pick}"), F.col(f"customer_id_{index}_{pick}")) for pick in range(BINS - 1)]
         for index, name in enumerate(MEASURES)
     }
-    scored = with_scores(lookup(measures.select("*", group_key), materialize(table), "group_key", "inner"), cuts)
-    return scored.select(*measures.columns, "r", "f", "m", "rfm_score")
+    placed = lookup(measures.select("*", group_key), materialize(table), "group_key", spread_by=["customer_id"])
+    return with_scores(placed, cuts).select(*measures.columns, "r", "f", "m", "rfm_score")
 
 
 def with_scores(measures: DataFrame, cuts: Mapping[str, Sequence[Cut]]) -> DataFrame:

@@ -46,7 +46,8 @@ def segment_migration(sales: DataFrame, customers: DataFrame) -> DataFrame:
     dated = sales.where(F.col("transaction_date").isNotNull()).withColumn("year", F.year("transaction_date"))
     spend = materialize(spend_by(dated, "year").join(customers, "customer_id", "left_semi"))
     bounds = materialize(_bounds(spend, MEDIUM_PERCENTILE, HIGH_PERCENTILE, by=["year"]))
-    classed = lookup(spend, bounds, "year").withColumn("segment", segment(F.col("medium"), F.col("high")))
+    bounded = lookup(spend, bounds, "year", spread_by=["customer_id"])
+    classed = bounded.withColumn("segment", segment(F.col("medium"), F.col("high")))
 
     # A year's segment is where that year's move ends, and where the next year's starts.
     starts = F.explode(F.array(F.lit(False), F.lit(True))).alias("starts")

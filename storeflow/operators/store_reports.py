@@ -124,7 +124,7 @@ def wide_sales(sales: DataFrame, customers: DataFrame, stores: DataFrame, produc
     }
     wide = sales
     for key, dimension in dimensions.items():
-        wide = lookup(wide, dimension, key, keys_like=sales)
+        wide = lookup(wide, dimension, key, keys_like=sales, spread_by=["transaction_id"])
     return wide.select(
         "transaction_id",
         "transaction_date",

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.functions.money import as_doubles
-from storeflow.operators import customer_models, rfm, segments
+from storeflow.operators import clusters, repeat_purchase, rfm, segments
 from storeflow.operators.cleaning import dated_valid_sales, priced_sales
 from storeflow.operators.segments import HIGH_PERCENTILE, MEDIUM_PERCENTILE
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
 from storeflow.toolkit.scratch import materialize
 
-_MEASURES = ["recency", "frequency", "monetary"]
-
 
 def customer_segments(
     spark: SparkSession, data_dir: str, medium: int = MEDIUM_PERCENTILE, high: int = HIGH_PERCENTILE
@@ -64,7 +61,7 @@ def rfm_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     placed = materialize(_measures(data).join(data.customers.select("customer_id", "region"), "customer_id"))
     scores = rfm.score_within(placed, "region")
-    return as_doubles(scores.select("customer_id", "region", *_MEASURES, "rfm_score"), "monetary")
+    return as_doubles(scores.select("customer_id", "region", *rfm.MEASURES, "rfm_score"), "monetary")
 
 
 def rfm_quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +75,22 @@ def rfm_quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five groups of like customers, and store the model with its scaling as rfm_clusters_model."""
     outputs = Outputs(spark, output_dir)
-    measures = _measures(Inputs(spark, data_dir, outputs)).select("customer_id", *_MEASURES)
-    model = customer_models.fit_clusters(measures)
-    _store(model, outputs, "rfm_clusters_model")
-    return as_doubles(customer_models.assign_clusters(measures, model), "monetary")
+    measures = _measures(Inputs(spark, data_dir, outputs)).select("customer_id", *rfm.MEASURES)
+    model = clusters.fit(measures)
+    if model is not None:
+        model.write().overwrite().save(outputs.path("rfm_clusters_model"))
+    return as_doubles(clusters.assign(measures, model), "monetary")
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each customer's chance of buying within 90 days, and store the model as repeat_purchase_model."""
     outputs = Outputs(spark, output_dir)
-    training, today = customer_models.purchase_snapshots(dated_valid_sales(Inputs(spark, data_dir, outputs).sales))
-    model = customer_models.fit_repeat_purchase(training)
-    _store(model, outputs, "repeat_purchase_model")
-    return customer_models.repeat_probability(today, model)
+    training, today = repeat_purchase.snapshots(dated_valid_sales(Inputs(spark, data_dir, outputs).sales))
+    model = repeat_purchase.fit(training)
+    if model is not None:
+        outputs.parquet("repeat_purchase_model", model.table(spark))
+    return repeat_purchase.score(today, model)
 
 
 def _measures(data: Inputs) -> DataFrame:
     return rfm.customer_measures(priced_sales(data.sales, data.products))
-
-
-def _store(model: PipelineModel | None, outputs: Outputs, name: str) -> None:
-    if model is not None:
-        model.write().overwrite().save(outputs.path(name))

@@ -1,7 +1,7 @@
 """The plain-SQL statement of each result, in DuckDB's dialect, over views named for the input tables.
 
-`sql/<name>.sql` says what the job of that name returns. `{name}` in a statement stands for the text
-of `sql/shared/<name>.sql` or `sql/<name>.sql`.
+`sql/<name>.sql`, here or in the streaming package, says what the job of that name returns. `{name}`
+in a statement stands for the text of another, or of `sql/shared/<name>.sql`. Only tests run them.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import re
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
+STREAM_SQL_FOLDER = Path(__file__).parents[1] / "streaming" / "sql"
 
 
 def names(folder: Path = SQL_FOLDER) -> list[str]:
@@ -17,7 +18,7 @@ def names(folder: Path = SQL_FOLDER) -> list[str]:
 
 
 def statement(name: str, folder: Path = SQL_FOLDER) -> str:
-    places = [folder, SQL_FOLDER / "shared", SQL_FOLDER]
+    places = [folder, SQL_FOLDER / "shared", SQL_FOLDER, STREAM_SQL_FOLDER]
     path = next((path for place in places if (path := place / f"{name}.sql").exists()), None)
     if path is None:
         raise KeyError(f"No SQL is named {name}")

@@ -48,6 +48,6 @@ def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     through_split = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shift = through_split - F.col("size") - F.col("first") + 1
     shifts = scratch.measured(splits.select("file_name", "split", shift.alias("shift")))
-    return lookup(lines, shifts, ["file_name", "split"], "inner").select(
+    return lookup(lines, shifts, ["file_name", "split"], "inner", spread_by=["serial"]).select(
         "file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
     )

@@ -35,7 +35,8 @@ def by_name(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     once, stray_quote, cell_count, or malformed or out_of_range for the first failing column.
     """
     headers = scratch.measured(_usable_headers(lines, table))
-    split = lookup(_body(lines), headers, "file_name").withColumn("cells", cells.split_quoted(_text()))
+    headed = lookup(_body(lines), headers, "file_name", spread_by=["line_no"])
+    split = headed.withColumn("cells", cells.split_quoted(_text()))
     line_fault = (
         F.when(F.col("width").isNull(), "bad_header")
         .when(F.col("cells").isNull(), "stray_quote")

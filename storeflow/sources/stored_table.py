@@ -169,7 +169,9 @@ class StoredTable:
             touched |= self.layout.partitions_of(lookup(self.read(), keys, key, "left_semi"))
         stored = self.read(touched)
         arriving = changes if delete is None else changes.where(~delete)
-        merged = lookup(stored, keys, key, "left_anti").unionByName(arriving.select(stored.columns))
+        # A scan always numbers its rows alike, and the numbers part even identical rows.
+        unchanged = lookup(stored, keys, key, "left_anti", spread_by=[F.monotonically_increasing_id()])
+        merged = unchanged.unionByName(arriving.select(stored.columns))
         # A broadcast join leaves the stored rows grouped as they were read.
         return self.stage(merged, touched, regroup=not fits_broadcast(keys))
 

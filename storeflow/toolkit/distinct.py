@@ -61,7 +61,8 @@ def mark_possible_repeats(rows: DataFrame, key: Sequence[str], scratch: Scratch)
     marks = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
     marked_words = placed.where(~has_null(key)).groupBy(on).agg(marks.alias("_marks")).where("_marks != 0")
     may_repeat = F.coalesce(F.col("_marks").bitwiseAND(_bit(value)) != 0, F.lit(False))
-    return lookup(placed, scratch.measured(marked_words), on).select(*rows.columns, may_repeat.alias("may_repeat"))
+    marked = lookup(placed, scratch.measured(marked_words), on, spread_by=rows.columns)
+    return marked.select(*rows.columns, may_repeat.alias("may_repeat"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

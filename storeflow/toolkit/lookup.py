@@ -6,17 +6,21 @@ rows to one task, and rows without an id to another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.session import shuffle_partitions
 from storeflow.toolkit.scratch import fits_broadcast
 
-# Salting the heaviest keys leaves none with more than about 1/HEAVY_KEYS of the rows.
-HEAVY_KEYS = 500
+# Salting the heaviest keys leaves none with more than about 1/MAX_SALTED_KEYS of the rows.
+MAX_SALTED_KEYS = 2000
 SAMPLE_FRACTION = 0.01
 
+# Salts are hashed to tasks, so it takes several per task for the tasks to come out even.
+_SALTS_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -25,35 +29,45 @@ def lookup(
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
+    *,
     keys_like: DataFrame | None = None,
+    spread_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """`facts.join(dimension, on, how)` for a left, inner, semi or anti join, keeping column order.
 
-    A dimension under Spark's broadcast threshold is broadcast. Otherwise the heaviest keys are
-    found in a sample, their fact rows are spread over all tasks, and only their dimension rows
-    are copied. The sample steers the join and has no effect on its result. It is drawn from
-    `keys_like` if given: a cheaper table with the same keys, for a stream or a costly `facts`.
+    A dimension under Spark's broadcast threshold is broadcast. Otherwise the heavy keys are found
+    in a sample, their fact rows are spread over many tasks, and only their dimension rows are
+    copied. The sample steers the join and has no effect on its result.
+
+    `keys_like` is a cheaper table with the same keys to draw the sample from, for a stream or a
+    costly `facts`. A heavy key's rows are parted by their input partition, and more finely by
+    `spread_by`: values that vary among them and that a retried task would see again.
     """
     on = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("left_semi", "left_anti") else [name for name in dimension.columns if name not in on]
     columns = facts.columns + added
-    if fits_broadcast(dimension):
+    heavy = {} if fits_broadcast(dimension) else _heavy_keys(facts if keys_like is None else keys_like, on)
+    if not heavy:
         return facts.join(dimension, on, how).select(columns)
 
-    is_heavy = _heavy_key_test(facts if keys_like is None else keys_like, on)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition is a salt that also parts identical rows, and a retried task repeats it.
-    salted = facts.withColumn(_SALT, F.when(is_heavy, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
+    is_heavy = F.expr(f"{_fingerprint(on)} IN ({', '.join(f'{key}L' for key in heavy)})")
+    salts = math.ceil(max(heavy.values()) * _SALTS_PER_TASK)
+    # Unlike a random salt, this one is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)
+    salted = facts.withColumn(_SALT, F.when(is_heavy, salt).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     return salted.join(dimension.withColumn(_SALT, F.explode(copies)), [*on, _SALT], how).select(columns)
 
 
-def _heavy_key_test(rows: DataFrame, on: list[str]) -> Column:
-    """A condition that holds for the most frequent keys of `rows`, null keys included."""
-    # Hashing the text gives a key one fingerprint on both sides, even as int and as bigint.
-    fingerprint = "xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")"
-    counts = rows.select(on).sample(SAMPLE_FRACTION, seed=1).groupBy(F.expr(fingerprint)).count()
-    heaviest = counts.where("count > 1").orderBy(F.desc("count")).limit(HEAVY_KEYS).collect()
-    if not heaviest:
-        return F.lit(False)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in heaviest)})")
+def _heavy_keys(rows: DataFrame, on: list[str]) -> dict[int, float]:
+    """By fingerprint, the keys that would fill half a task or more, and how many tasks' worth of rows each has."""
+    sample = rows.select(on).sample(SAMPLE_FRACTION, seed=1).selectExpr(f"{_fingerprint(on)} AS key")
+    # The rollup's total, under a null key, comes along as the largest count.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
+    per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return {key: count / per_task for key, count in counts.items() if count > max(per_task / 2, 1)}
+
+
+def _fingerprint(on: list[str]) -> str:
+    """Hashing the text gives a key, null or not, one fingerprint on both sides, even as int and as bigint."""
+    return "xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")"

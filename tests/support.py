@@ -45,7 +45,7 @@ def query(folder: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+            if path.is_file():
                 connection.sql(f"CREATE VIEW {name} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
