@@ -164,14 +164,17 @@ class StoredTable:
         only take stored rows away. Only the partitions that change are rewritten.
         """
         keys = changes.select(*key)
+
+        def meet_keys(scan: DataFrame, how: str) -> DataFrame:
+            # A scan always numbers its rows alike, and the numbers part even identical rows.
+            return lookup(scan, keys, key, how, spread_by=[F.monotonically_increasing_id()])
+
         touched = self.layout.partitions_of(changes)
         if self.layout.column not in (None, *key):
-            touched |= self.layout.partitions_of(lookup(self.read(), keys, key, "left_semi"))
+            touched |= self.layout.partitions_of(meet_keys(self.read(), "left_semi"))
         stored = self.read(touched)
         arriving = changes if delete is None else changes.where(~delete)
-        # A scan always numbers its rows alike, and the numbers part even identical rows.
-        unchanged = lookup(stored, keys, key, "left_anti", spread_by=[F.monotonically_increasing_id()])
-        merged = unchanged.unionByName(arriving.select(stored.columns))
+        merged = meet_keys(stored, "left_anti").unionByName(arriving.select(stored.columns))
         # A broadcast join leaves the stored rows grouped as they were read.
         return self.stage(merged, touched, regroup=not fits_broadcast(keys))
 
