@@ -21,6 +21,7 @@ _OPTION_HELP = {
     "output_dir": "where the job writes its datasets; by default a new folder under spark.checkpoint.dir",
     "warehouse_dir": "the warehouse to change; by default a new one under spark.checkpoint.dir",
     "dimensions_dir": "where the stored dimensions are, if not in the input folder",
+    "max_refused_share": "stop, and leave a table as it was, if more than this share of its delivery is refused",
     "load_id": "names the load, so that a second run finishes it if the first was stopped",
 }
 

@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 
 from storeflow.errors import RepeatedProductError
 from storeflow.functions.dates import month_of
-from storeflow.functions.money import MONEY, charged_cents, charged_total, line_cents, or_zero, to_cents, total_of_cents
+from storeflow.functions.money import (
+    MONEY,
+    charged_cents,
+    charged_total,
+    from_cents,
+    line_cents,
+    or_zero,
+    to_cents,
+    total_of_cents,
+)
 from storeflow.toolkit.distinct import repeated_keys
 from storeflow.toolkit.lookup import lookup
 
 MAX_DISCOUNT = Decimal("0.90")
+# Far beyond any price change, and well short of the tenfold that a slipped decimal point gives.
+MISTYPED_FACTOR = 5
 
 
 def price_list(products: DataFrame, *also: str) -> DataFrame:
@@ -105,3 +116,18 @@ def revenue_bridge(sales: DataFrame, prices: DataFrame) -> DataFrame:
     )
     price_gap = (repriced - (charged - F.col("dropped") - F.col("unpriced"))).cast(MONEY).alias("price_gap")
     return months.select("month", "charged", "dropped", "unpriced", "repriced", price_gap, "differing_rows")
+
+
+def mistyped_amounts(clean: DataFrame, factor: int = MISTYPED_FACTOR) -> DataFrame:
+    """The clean sales that were charged at least `factor` times their list value, or at most that fraction of it."""
+    charged, listed = charged_cents(), to_cents("amount")
+    far_off = clean.where((listed > 0) & ((charged >= listed * factor) | (charged * factor <= listed)))
+    return far_off.select(
+        "transaction_id",
+        "transaction_date",
+        "store_id",
+        "product_id",
+        "gross_amount",
+        from_cents(listed).alias("list_amount"),
+        from_cents(charged - listed).alias("overcharge"),
+    )

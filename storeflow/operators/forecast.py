@@ -79,6 +79,17 @@ def backtest(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
     return replayed.where(t >= MIN_TREND_MONTHS).drop("t").withColumns(errors)
 
 
+def accuracy(replayed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per series of a `backtest`: each method's mean error, and its bias, which is positive if it overshoots."""
+    methods = ("linear", "naive")
+    return replayed.groupBy(*by).agg(
+        F.count("*").alias("months_tested"),
+        F.avg("actual").alias("mean_actual"),
+        *(F.avg(f"{method}_error").alias(f"{method}_error") for method in methods),
+        *(F.avg(F.col(f"{method}_forecast") - F.col("actual")).alias(f"{method}_bias") for method in methods),
+    )
+
+
 def product_units(valid: DataFrame, products: DataFrame) -> DataFrame:
     """Next month's units of every known product in the dated, valid sales.
 

@@ -17,6 +17,7 @@ from storeflow.toolkit.scratch import materialize
 
 LOW_STOCK = 10
 COVER_DAYS = 28
+REORDER_DAYS = 14
 
 _KEY = list(INVENTORY.key)
 # Stands for null while figures are compared; no 32-bit figure can equal it.
@@ -129,6 +130,15 @@ def days_of_cover(days: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def reorder_list(cover: DataFrame, days: int = REORDER_DAYS, threshold: int = LOW_STOCK) -> DataFrame:
+    """Of `days_of_cover`, the products that need units to stay at the threshold for `days` more days."""
+    # Rounded first, so that a mean such as 29 / 28 can't add a unit through its last binary digit.
+    demand = F.ceil(F.round(F.greatest("daily_sold", F.lit(0.0)) * days, 6))
+    needed = demand + threshold - F.greatest("closing_stock", F.lit(0))
+    listed = cover.select("product_id", "as_of", "closing_stock", "daily_sold", needed.alias("order_units"))
+    return listed.where(F.col("order_units") > 0)
+
+
 def revenue_exposure(days: DataFrame, products: DataFrame, sales: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
     """Per known product that ran low: its share of low days and the revenue charged on them, most first."""
     is_low = (F.col("closing_stock") < threshold).alias("is_low")

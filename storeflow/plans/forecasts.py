@@ -36,6 +36,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(_repriced_store_months(Inputs(spark, data_dir)), _STORE)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which forecast method to trust for each store: the mean error and bias of both over its backtest."""
+    return forecast.accuracy(forecast_backtest(spark, data_dir), _STORE)
+
+
 def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of charged revenue, with the yearly pattern, for each store with two years' history."""
     return forecast.seasonal(_charged_store_months(Inputs(spark, data_dir)), _STORE)

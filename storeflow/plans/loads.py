@@ -1,63 +1,76 @@
-"""Loading the warehouse: dimensions are merged, facts are replaced, and refused rows are quarantined.
+"""The jobs that load the warehouse.
 
-Every table changes all at once or not at all, so a stopped load loses nothing and can be run again.
-A warehouse that lacks a table starts it from the copy in the input folder, or empty.
+Identical delivered rows count once. Rows with a null or disputed key, a missing required value,
+overlong text or an unknown id go to the warehouse's quarantine, with the reason. A warehouse that
+lacks a table starts it from the copy in the input folder, or empty.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import CUSTOMERS, DIMENSIONS, FACTS, INVENTORY, PRODUCTS, SALES, STORES, Table
-from storeflow.operators.admission import admit
 from storeflow.operators.changes import newest_versions
+from storeflow.operators.loading import Counts, CsvLoad, Load
 from storeflow.plans.reports import write_standing_reports
-from storeflow.session import side_by_side, together
-from storeflow.sources import csv_parsing
+from storeflow.session import side_by_side
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
 from storeflow.sources.warehouse import Warehouse
 from storeflow.toolkit.frames import summary_table
 from storeflow.toolkit.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
-# Gives a table's delivered rows, and any counts to keep with the load's own.
-Receive = Callable[[Table, Scratch], tuple[DataFrame, dict[str, int]]]
-
 
 def upsert_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the delivered customers: known ones are overwritten, with nulls too, and new ones added."""
+    """Merge the delivered customers into the stored ones, and return the table.
+
+    Known customers are overwritten, with nulls too, and new ones added. None is deleted.
+    """
     return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), CUSTOMERS)
 
 
 def upsert_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the delivered products, with their new costs and prices."""
+    """Merge the delivered products, with their new costs and prices, and return the table.
+
+    Known products are overwritten, with nulls too, and new ones added. None is deleted.
+    """
     return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), PRODUCTS)
 
 
 def upsert_stores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the delivered stores."""
+    """Merge the delivered stores into the stored ones, and return the table.
+
+    Known stores are overwritten, with nulls too, and new ones added. None is deleted.
+    """
     return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), STORES)
 
 
 def reload_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored sales with the delivered ones that meet the constraints and the input's dimensions."""
+    """Replace the stored sales with the delivered ones that meet the constraints, and return the table.
+
+    A sale needs an id of its own, a date, and a customer, store and product that the input folder's
+    dimensions hold. Quantities, discounts and amounts aren't judged; that is left to cleaning.
+    """
     return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES)
 
 
 def reload_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored stock with the delivered rows that have a key of their own and a known product."""
+    """Replace the stored stock with the delivered rows that meet the constraints, and return the table.
+
+    A row needs a known product and a date that no different row has for it. Its figures aren't judged.
+    """
     return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), INVENTORY)
 
 
 def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply new, late and corrected sales to the stored ones, rewriting only the months they touch."""
+    """Apply new, late and corrected sales to the stored ones without a full reload, and return the table.
+
+    The last row received for an id replaces all stored rows with that id; rows without an id are
+    quarantined, and nothing else is checked. Only the months that change are rewritten.
+    """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     _start(warehouse, data, [SALES])
     feed = data.transaction_feed
@@ -70,14 +83,18 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load_id: str | None = None,
+    max_refused_share: float = 1.0,
 ) -> DataFrame:
     """Load all five typed deliveries, and return the rows read, accepted, rejected and stored per table.
 
     Run again with the `load_id` of a stopped load, it finishes that load: tables that are done are
     passed over, and the figures describe the whole.
     """
-    return load_deliveries(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), load_id)
+    return load_deliveries(Load(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), load_id, max_refused_share))
 
 
 def warehouse_build_and_load(
@@ -85,28 +102,20 @@ def warehouse_build_and_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     load_id: str | None = None,
+    max_refused_share: float = 1.0,
     database: str = "storeflow",
     dimensions_dir: str | None = None,
 ) -> DataFrame:
     """Build the warehouse from the five raw CSV feeds, read by position, and account for every line.
 
-    A new warehouse starts from the dimensions in `dimensions_dir`, or else in the input folder.
-    The loaded tables can then be queried in SQL under `database`.
+    Missing tables are created, the dimensions from those in `dimensions_dir` or the input folder.
+    Then dimensions are merged and facts replaced, and SQL can query them under `database`.
     """
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def receive(table: Table, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
-        parsed = scratch.keep(csv_parsing.by_position(data.lines(table, scratch), table))
-        tally = parsed.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_unparsed"))
-        quarantine = partial(warehouse.quarantine, f"{table.feed}_lines", csv_parsing.rejected(parsed), load_id)
-        lines, _ = together(spark, tally.first, quarantine)
-        return csv_parsing.accepted(parsed, table), lines.asDict()
-
+    warehouse = Warehouse(spark, warehouse_dir)
     _start(warehouse, Inputs(spark, dimensions_dir or data_dir), DIMENSIONS, empty=FACTS)
-    receipts = load_all(warehouse, receive, load_id)
+    counts = CsvLoad(Inputs(spark, data_dir), warehouse, load_id, max_refused_share).all_tables()
     warehouse.register(database)
-    figures = ["lines_read", "lines_unparsed", "rows_accepted"]
-    return _account(warehouse, receipts, "feed", lambda table: table.feed, figures)
+    return _account(warehouse, counts, ["lines_read", "lines_unparsed", "rows_accepted"]).drop("table_name")
 
 
 def load_and_report_run(
@@ -115,92 +124,45 @@ def load_and_report_run(
     warehouse_dir: str | None = None,
     output_dir: str | None = None,
     load_id: str | None = None,
+    max_refused_share: float = 1.0,
 ) -> DataFrame:
-    """The nightly run: load the deliveries, write the five reports from the loaded tables, return the store report."""
+    """The nightly run: load the five typed deliveries, then write the five standing reports.
+
+    The reports see only the rows that were loaded. Returns the store report.
+    """
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     _start(warehouse, data, DIMENSIONS, empty=FACTS)
-    load_all(warehouse, _typed(data), load_id)
+    Load(data, warehouse, load_id, max_refused_share).all_tables()
     written = write_standing_reports(Inputs(spark, warehouse.location), Outputs(spark, output_dir))
     return written["store_kpis"].orderBy(F.desc("revenue"), "store_id")
 
 
-def load_deliveries(data: Inputs, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
-    """`warehouse_load` for a warehouse that the caller has set up."""
-    _start(warehouse, data, DIMENSIONS, empty=FACTS)
-    receipts = load_all(warehouse, _typed(data), load_id)
-    figures = ["rows_read", "rows_accepted", "rows_rejected"]
-    return _account(warehouse, receipts, "table_name", lambda table: table.name, figures)
-
-
-def load_all(warehouse: Warehouse, receive: Receive, load_id: str | None = None) -> dict[Table, dict[str, int]]:
-    """Load the dimensions side by side, and then the facts, whose ids are checked against the merged dimensions."""
-    receipts = {}
-    for tables in (DIMENSIONS, FACTS):
-        loaded = side_by_side(warehouse.spark, lambda table: load_table(warehouse, table, receive, load_id), tables)
-        receipts |= dict(zip(tables, loaded))
-    return receipts
-
-
-def load_table(
-    warehouse: Warehouse,
-    table: Table,
-    receive: Receive,
-    load_id: str | None = None,
-    parents: Mapping[Table, DataFrame] | None = None,
-) -> dict[str, int]:
-    """Screen one delivery, quarantine what is refused, store the rest, and return the counts.
-
-    The load's id and counts are committed together with the rows, which is how a restart knows
-    that the table is done. Ids are checked against `parents`, or else the warehouse's dimensions.
-    """
-    stored = warehouse.table(table)
-    notes = stored.latest().notes
-    if load_id is not None and notes.get("load_id") == load_id:
-        log.info("%s already holds load %s", table.name, load_id)
-        return notes["counts"]
-    parents = parents or {field.parent: warehouse.read(field.parent) for field in table.references}
-    with Scratch(warehouse.spark) as scratch:
-        delivery, counts = receive(table, scratch)
-        admission = admit(delivery, table, scratch, parents)
-        if table in FACTS:
-            stage = partial(stored.stage, admission.accepted, regroup=admission.shuffled)
-        else:
-            stage = partial(stored.stage_merge, admission.accepted, table.key)
-        quarantine = partial(warehouse.quarantine, table.name, admission.rejected, load_id)
-        staged, admitted, _ = together(warehouse.spark, stage, admission.counts, quarantine)
-    counts |= admitted
-    stored.commit(staged, load_id=load_id, counts=counts)
-    log.info("Loaded %s: %s", table.name, counts)
-    return counts
+def load_deliveries(load: Load) -> DataFrame:
+    """`warehouse_load` for a load that the caller has set up."""
+    _start(load.warehouse, load.data, DIMENSIONS, empty=FACTS)
+    return _account(load.warehouse, load.all_tables(), ["rows_read", "rows_accepted", "rows_rejected"]).drop("feed")
 
 
 def _upsert(data: Inputs, warehouse: Warehouse, table: Table) -> DataFrame:
     _start(warehouse, data, [table])
-    load_table(warehouse, table, _typed(data))
+    Load(data, warehouse).table(table)
     return warehouse.read(table)
 
 
 def _reload(data: Inputs, warehouse: Warehouse, table: Table) -> DataFrame:
-    parents = {field.parent: data.table(field.parent) for field in table.references}
-    load_table(warehouse, table, _typed(data), parents=parents)
+    Load(data, warehouse).table(table, parents={field.parent: data.table(field.parent) for field in table.references})
     return warehouse.read(table)
 
 
-def _typed(data: Inputs) -> Receive:
-    return lambda table, scratch: (data.delivery(table), {})
-
-
 def _start(warehouse: Warehouse, data: Inputs, tables: Sequence[Table], empty: Sequence[Table] = ()) -> None:
     """Create what is missing: `tables` with the rows that the input folder has for them, and the `empty` ones."""
     first_rows = {table: data.table(table) for table in tables if data.has_stored(table)}
     warehouse.create_missing(first_rows, [*tables, *empty])
 
 
-def _account(
-    warehouse: Warehouse, receipts: Mapping[Table, dict], label: str, name: Callable[[Table], str], figures: list[str]
-) -> DataFrame:
+def _account(warehouse: Warehouse, counts: Mapping[Table, Counts], figures: Sequence[str]) -> DataFrame:
     """One row per table: the chosen figures of its load, and the rows now stored."""
-    stored = side_by_side(warehouse.spark, lambda table: warehouse.read(table).count(), receipts)
-    rows = [(name(table), *map(receipts[table].get, figures), after) for table, after in zip(receipts, stored)]
-    schema = ", ".join([f"{label} string", *(f"{figure} bigint" for figure in [*figures, "rows_after"])])
-    return summary_table(warehouse.spark, rows, schema)
+    stored = side_by_side(warehouse.spark, lambda table: warehouse.read(table).count(), counts)
+    rows = [(table.name, table.feed, *map(counts[table].get, figures), after) for table, after in zip(counts, stored)]
+    numbers = ", ".join(f"{figure} bigint" for figure in [*figures, "rows_after"])
+    return summary_table(warehouse.spark, rows, f"table_name string, feed string, {numbers}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import CUSTOMERS, DIMENSIONS, FACTS, INVENTORY, PRODUCTS, TABLES, Table
-from storeflow.operators import changes, quality
+from storeflow.operators import changes, loading, quality
 from storeflow.operators.admission import admit
 from storeflow.operators.cleaning import price_list
 from storeflow.session import side_by_side
@@ -58,6 +58,15 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stack(quality.overlong_values(data.delivery(table), table) for table in TABLES if table.limited)
 
 
+def warehouse_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the nightly load: how many rows of each table it would refuse, by reason.
+
+    Unlike in `constraint_report`, a row counts under its first fault only, mere copies are no
+    fault, and an id is known if the same night's delivery brings it. No table is changed.
+    """
+    return loading.preview(Inputs(spark, data_dir))
+
+
 def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the customer delivery would insert, change, blank out or refuse, before it is run."""
     data = Inputs(spark, data_dir)

@@ -33,6 +33,17 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.days_of_cover(usable_days(data.inventory), data.products)
 
 
+def stock_reorder_list(
+    spark: SparkSession, data_dir: str, days: int = inventory.REORDER_DAYS, threshold: int = LOW_STOCK
+) -> DataFrame:
+    """How many units to order so that no product is low within the coming days.
+
+    Each known product starts from its latest stock, or 0 if that is negative, and goes on selling
+    at its rate of the 28 days up to then. Products that need nothing are left out.
+    """
+    return inventory.reorder_list(stock_days_of_cover(spark, data_dir), days, threshold)
+
+
 def inventory_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock rows that don't add up, or don't carry over from the day before."""
     return inventory.balance_gaps(usable_days(Inputs(spark, data_dir).inventory))

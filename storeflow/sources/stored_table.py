@@ -24,9 +24,11 @@ from pyspark.sql.types import StructType
 from storeflow.toolkit import folders
 from storeflow.toolkit.frames import parquet_or_empty
 from storeflow.toolkit.lookup import lookup
-from storeflow.toolkit.scratch import fits_broadcast
+from storeflow.toolkit.scratch import estimated_bytes, fits_broadcast
 
 _PART = "part"
+_SMALL_FILE_BYTES = 16 << 20
+_SMALL_FILES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -84,16 +86,22 @@ class StoredTable:
         self.layout = layout or self.latest().layout
 
     def exists(self) -> bool:
-        return self.latest().number > 0
+        return folders.exists(self.spark, self._commit_file(1))
 
     def latest(self) -> Version:
-        log = folders.join(self.location, "_commits")
-        names = [name for name in folders.child_names(self.spark, log) if name.endswith(".json")]
-        if not names:
+        """The live version. It is found by halving, since a stream leaves far too many commits to list."""
+        number, step = 0, 1
+        while folders.exists(self.spark, self._commit_file(step)):
+            number, step = step, step * 2
+        if not number:
             return Version()
-        entry = json.loads(folders.read_text(self.spark, folders.join(log, names[-1])))
+        step = number
+        while step := step // 2:
+            if folders.exists(self.spark, self._commit_file(number + step)):
+                number += step
+        entry = json.loads(folders.read_text(self.spark, self._commit_file(number)))
         slots = {int(partition): slot for partition, slot in entry["slots"].items()}
-        return Version(entry["number"], Layout(**entry["layout"]), slots, entry["notes"])
+        return Version(number, Layout(**entry["layout"]), slots, entry["notes"])
 
     def as_sql(self) -> str:
         """A SELECT of the rows that are live now, with the declared columns and types, to define a view by."""
@@ -125,7 +133,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, **notes) -> None:
         """`stage` the rows and commit them."""
-        self.commit(self.stage(rows, partitions), **notes)
+        self.commit(self.stage(rows, partitions, regroup=self.layout.column is not None), **notes)
 
     def merge(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None) -> None:
         """`stage_merge` the changes and commit them."""
@@ -136,7 +144,7 @@ class StoredTable:
         touched = self.layout.partitions_of(changes)
         self.replace(apply(changes, self.read(touched)), touched, **notes)
 
-    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None, regroup: bool = True) -> Version:
+    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None, regroup: bool = False) -> Version:
         """Write the next version, with `rows` in place of the whole table or only of `partitions`.
 
         A listed partition that gets no rows is dropped; the files of the others aren't touched.
@@ -175,14 +183,17 @@ class StoredTable:
         stored = self.read(touched)
         arriving = changes if delete is None else changes.where(~delete)
         merged = meet_keys(stored, "left_anti").unionByName(arriving.select(stored.columns))
-        # A broadcast join leaves the stored rows grouped as they were read.
-        return self.stage(merged, touched, regroup=not fits_broadcast(keys))
+        # A broadcast join leaves the stored rows grouped as they were read, but every merge adds small files.
+        tolerated = len(touched) * _SMALL_FILES_PER_PARTITION + estimated_bytes(stored) // _SMALL_FILE_BYTES
+        return self.stage(merged, touched, regroup=not fits_broadcast(keys) or len(stored.inputFiles()) > tolerated)
 
     def commit(self, version: Version, **notes) -> None:
         """Make a staged version live. Fails if another was committed since it was staged."""
         entry = asdict(version) | {"notes": version.notes | notes, "schema": self.schema}
-        location = folders.join(self.location, "_commits", f"{version.number:010d}.json")
-        folders.create_text(self.spark, location, json.dumps(entry))
+        folders.create_text(self.spark, self._commit_file(version.number), json.dumps(entry))
+
+    def _commit_file(self, number: int) -> str:
+        return folders.join(self.location, "_commits", f"{number:010d}.json")
 
     def _slot_folder(self, slot: int) -> str:
         return folders.join(self.location, f"slot-{slot}")
@@ -191,9 +202,9 @@ class StoredTable:
         """Write the rows into a slot, in the declared types, and return the partitions that got any."""
         target = self._slot_folder(slot)
         rows = rows.to(StructType.fromDDL(self.schema)).withColumn(_PART, self.layout.partition)
-        if regroup and self.layout.column is not None:
+        if regroup:
             # Unlike `repartition`, this splits a heavy partition over many tasks.
-            rows = rows.hint("rebalance", _PART)
+            rows = rows.hint("rebalance", _PART) if self.layout.column else rows.hint("rebalance")
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_PART).parquet(target)
         names = folders.child_names(self.spark, target)
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_PART}=")]

@@ -57,8 +57,8 @@ class Warehouse:
         def create(table: Table) -> None:
             stored = self.table(table)
             if table in first_rows and not stored.exists():
-                # Facts come roughly in date order, so their months need no regrouping.
-                stored.commit(stored.stage(first_rows[table], regroup=table.date is None))
+                # Only buckets need regrouping: facts come roughly in date order.
+                stored.commit(stored.stage(first_rows[table], regroup=stored.layout.column == table.key[0]))
             else:
                 stored.create()
 
@@ -71,7 +71,8 @@ class Warehouse:
         after a load. With `make_current`, the session's SQL can leave the database's name out.
         """
         name = "`" + database.replace("`", "``") + "`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+        home = folders.absolute(self.spark, self.path("catalog"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :home", args={"home": home})
 
         def point(table: Table) -> None:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name}.{table.name} AS {self.table(table).as_sql()}")

@@ -69,17 +69,23 @@ class TallyJob(PricingJob):
 
     @property
     @abstractmethod
-    def table(self) -> StoredTable: ...
+    def table(self) -> StoredTable:
+        """The table that holds the figures."""
 
     @abstractmethod
-    def tally(self) -> Tally: ...
+    def tally(self) -> Tally:
+        """What is counted and summed, and per what."""
+
+    def as_stored(self, changes: DataFrame) -> DataFrame:
+        """The tally's changes in the table's columns."""
+        return changes
 
     def writers(self) -> dict[str, DataStreamWriter]:
         tally = self.tally()
 
         def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
             # Computed even for a batch that the table has: that is what moves Spark's state on.
-            changes, table = scratch.keep(tally.changes(batch)), self.table
+            changes, table = scratch.keep(self.as_stored(tally.changes(batch))), self.table
             self.add_once(table, batch_id, lambda **notes: table.update(changes, tally.applied, **notes))
 
         priced = dated_with_cents(self.clean_arrivals(SALES.schema))
@@ -93,15 +99,17 @@ class MonthlyKpis(TallyJob):
 
     @property
     def table(self) -> StoredTable:
-        figures = ", ".join(f"{name} bigint" for name in [*kpis.COUNTED_IDS, *kpis.summed_terms()])
-        return self.warehouse.derived(self.name, f"month date, {figures}")
+        return self.warehouse.derived(self.name, kpis.KPI_SCHEMA)
 
     def tally(self) -> Tally:
         totals = {name: (F.sum, term) for name, term in kpis.summed_terms().items()}
         return Tally("month", kpis.COUNTED_IDS, totals, ids_per_key=16)
 
+    def as_stored(self, changes: DataFrame) -> DataFrame:
+        return kpis.from_sums(changes)
+
     def result(self) -> DataFrame:
-        return kpis.from_sums(self.table.read()).orderBy("month")
+        return self.table.read().orderBy("month")
 
 
 class CustomerActivity(TallyJob):

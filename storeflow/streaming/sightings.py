@@ -59,11 +59,12 @@ class Tally:
         return batch.groupBy(self.by).agg(*new_ids, *totals).fillna(0, list(self.distinct))
 
     def applied(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored groups after the changes: counts are added up and totals replaced."""
+        """The stored groups after the changes: distinct counts are added up, and other figures replaced."""
         both = stored.select(changes.columns).withColumn("turn", F.lit(0)).union(changes.withColumn("turn", F.lit(1)))
+        replaced = [name for name in changes.columns if name not in (self.by, *self.distinct)]
         return both.groupBy(self.by).agg(
             *(F.sum(name).alias(name) for name in self.distinct),
-            *(F.max_by(name, "turn").alias(name) for name in self.totals),
+            *(F.max_by(name, "turn").alias(name) for name in replaced),
         )
 
 

@@ -83,7 +83,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).measured(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which for a scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within spark.sql.autoBroadcastJoinThreshold."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the estimated size is within spark.sql.autoBroadcastJoinThreshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

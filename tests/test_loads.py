@@ -142,6 +142,16 @@ def test_csv_files_build_a_warehouse_that_sql_and_the_reports_can_read(spark, tm
     assert tuples(buyers) == [("Bo",)]
 
 
+def test_a_mostly_broken_delivery_can_be_kept_from_replacing_the_facts(spark, tmp_path):
+    house = tmp_path / "house"
+    loads.warehouse_build_and_load(spark, write_feeds(tmp_path / "first", {}), str(house), max_refused_share=0)
+    broken = write_feeds(tmp_path / "second", {SALES: "2,2024-02-01,1,1,1,1,0,card,4\n3;2024-02-01\n4,,1,1,1,1,0,,4"})
+    with pytest.raises(BadInputError, match="2 of 3 rows for pos_transactions"):
+        loads.warehouse_build_and_load(spark, broken, str(house), max_refused_share=0.5)
+    assert tuples(Warehouse(spark, house).read(SALES).select("transaction_id")) == [(1,)]
+    assert quarantined(spark, house, "transactions_lines").count() == 1
+
+
 def test_a_warehouse_given_as_the_csv_input_is_refused_and_stays_whole(spark, frame, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.create_missing({SALES: frame(SALES.schema, [sale(1)])})

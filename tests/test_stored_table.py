@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from storeflow.session import session_settings
 from storeflow.sources.stored_table import Layout, StoredTable
 from tests.support import assert_same, tuples, unordered
 
@@ -59,6 +60,16 @@ def test_a_reader_survives_the_next_write_and_space_is_reused_after_that(table,
     assert len(list(tmp_path.glob("slot-*"))) == 2
 
 
+def test_many_small_merges_all_count_and_do_not_pile_up_files(spark, frame, tmp_path):
+    table = StoredTable(spark, tmp_path, SCHEMA)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1000"}):
+        for number in range(1, 12):
+            table.merge(frame(SCHEMA, [(number, MARCH, "new")]), ["id"])
+            assert table.latest().number == number
+    assert table.read().count() == 11
+    assert len(table.read().inputFiles()) <= 5
+
+
 def test_rows_outside_the_partitions_to_replace_are_refused(table, frame):
     with pytest.raises(ValueError, match="202403"):
         table.replace(frame(SCHEMA, [(5, MARCH, "stray")]), partitions=[202401])
