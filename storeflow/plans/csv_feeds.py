@@ -19,25 +19,40 @@ from storeflow.toolkit.scratch import Scratch
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each file's header matches its feed's columns, which a load by position never looks at."""
+    """Whether each file's header matches its feed's columns, which a load by position never looks at.
+
+    One row per file. The status is ok, no_header, missing_columns, extra_columns or reordered.
+    """
     data, scratch = Inputs(spark, data_dir), Scratch(spark)
     return stack(csv_parsing.header_status(data.lines(table, scratch), table) for table in TABLES)
 
 
 def csv_load_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the sales files by column position into a typed table, and quarantine the lines that don't fit."""
+    """Load the sales files by column position into a typed table, and quarantine the lines that don't fit.
+
+    The header is skipped unread, quotes are ordinary text and an empty cell is null. Each row keeps its
+    file and line; keys and references are left to the warehouse load.
+    """
     outputs = Outputs(spark, output_dir)
     with Scratch(spark) as scratch:
         return outputs.parquet("typed_transactions", Inputs(spark, data_dir, outputs).csv(SALES, "position", scratch))
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the customer files by column name, and quarantine the files and lines that can't be read."""
+    """Read the customer files by column name, and quarantine the files and lines that can't be read.
+
+    Columns may come in any order and among others, and cells may be quoted. Each row keeps its file and
+    line; text limits and keys aren't checked.
+    """
     return Inputs(spark, data_dir, Outputs(spark, output_dir)).csv(CUSTOMERS, "name")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Why a load by position refuses each bad line of the five feeds. The stored copy has the raw text too."""
+    """Why a load by position refuses each bad line of the five feeds. The stored copy has the raw text too.
+
+    The reason is cell_count, or else malformed, out_of_range or too_long for the leftmost failing
+    column.
+    """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
     def refused(table: Table) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Customer analysis: spend segments, RFM scores, cohorts and learned models."""
+"""Customer analysis: spend segments, RFM scores, cohorts and learned models.
+
+Segments go by what the tills charged known customers. RFM goes by the dated, valid sales of any
+customer_id: recency is the days from their last sale to the last of all, frequency their distinct
+orders, and monetary value their repriced spend.
+"""
 
 from __future__ import annotations
 
@@ -17,25 +22,40 @@ from storeflow.toolkit.scratch import materialize
 def customer_segments(
     spark: SparkSession, data_dir: str, medium: int = MEDIUM_PERCENTILE, high: int = HIGH_PERCENTILE
 ) -> DataFrame:
-    """Every buying customer as High, Medium or Low, by total spend against two percentiles of all spends."""
+    """Every buying customer as High, Medium or Low, by total spend against two percentiles of all spends.
+
+    The percentiles are exact and interpolated, and a spend on a percentile reaches it. A customer whose
+    amounts are all missing is Low. The biggest spender comes first.
+    """
     data = Inputs(spark, data_dir)
     return segments.customer_segments(data.sales, data.customers, medium, high)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the account types that staff enter line up with what the customers really spend."""
+    """How the account types that staff enter line up with what the customers really spend.
+
+    Counts the customers and their spend per pair of stored and computed segment; the latter is None for
+    those who never bought.
+    """
     data = Inputs(spark, data_dir)
     return segments.segment_profile(data.sales, data.customers)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers move up, move down, arrive or leave from one year's segments to the next."""
+    """How many customers move up, move down, arrive or leave from one year's segments to the next.
+
+    Each calendar year has its own percentiles. A customer without sales in a year is None for it.
+    """
     data = Inputs(spark, data_dir)
     return segments.segment_migration(data.sales, data.customers)
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each signup month's customers still buy in later months, and for how much."""
+    """How many of each signup month's customers still buy in later months, and for how much.
+
+    One row per signup month and calendar months since, with valid sales; `retention` is the share of
+    the cohort that bought. Revenue is what the tills charged.
+    """
     data = Inputs(spark, data_dir)
     return segments.cohort_retention(data.sales, data.customers)
 
@@ -43,7 +63,8 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every customer 1 to 5 on recency, frequency and monetary value, and write the scores as CSV.
 
-    Issues a `RepeatedEdgesWarning` if ties make quintile edges coincide.
+    The scores are exact quintiles, 5 being best, and `rfm_score` sets the three side by side. Issues a
+    `RepeatedEdgesWarning` if ties make quintile edges coincide.
     """
     outputs = Outputs(spark, output_dir)
     scores = rfm.score(_measures(Inputs(spark, data_dir, outputs))).select(rfm.SCORE_COLUMNS)
@@ -52,12 +73,18 @@ def rfm_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the quintiles of each RFM measure lie, and which edges coincide."""
+    """Where the quintiles of each RFM measure lie, and which edges coincide.
+
+    Edge 0 is the minimum and edge 5 the maximum. Edges that coincide mean uneven or empty bins.
+    """
     return rfm.quintile_edges(_measures(Inputs(spark, data_dir)))
 
 
 def rfm_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores among the customers of one's own home region, so that each region has its best."""
+    """RFM scores among the customers of one's own home region, so that each region has its best.
+
+    One row per known customer. Regions are kept as spelt, and null is one too.
+    """
     data = Inputs(spark, data_dir)
     placed = materialize(_measures(data).join(data.customers.select("customer_id", "region"), "customer_id"))
     scores = rfm.score_within(placed, "region")
@@ -65,7 +92,10 @@ def rfm_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers had each RFM score at the end of every past quarter."""
+    """How many customers had each RFM score at the end of every past quarter.
+
+    Each quarter is scored on all sales up to its last day, and recency is counted to that day.
+    """
     data = Inputs(spark, data_dir)
     history = materialize(rfm.quarterly_measures(priced_sales(data.sales, data.products)))
     scores = rfm.score_within(history, "quarter_end")
@@ -73,7 +103,11 @@ def rfm_quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn five groups of like customers, and store the model with its scaling as rfm_clusters_model."""
+    """Learn five groups of like customers, and store the model with its scaling as rfm_clusters_model.
+
+    Returns each customer's measures and `cluster`, from 0 to 4 in no particular order. The stored MLlib
+    pipeline assigns new customers.
+    """
     outputs = Outputs(spark, output_dir)
     measures = _measures(Inputs(spark, data_dir, outputs)).select("customer_id", *rfm.MEASURES)
     model = clusters.fit(measures)
@@ -83,7 +117,11 @@ def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn each customer's chance of buying within 90 days, and store the model as repeat_purchase_model."""
+    """Learn each customer's chance of buying within 90 days, and store the model as repeat_purchase_model.
+
+    Trains on the measures as they stood 90 days before the last sale, with spend as charged, and scores
+    them as they stand now. The probability is null unless some customers came back and some didn't.
+    """
     outputs = Outputs(spark, output_dir)
     training, today = repeat_purchase.snapshots(dated_valid_sales(Inputs(spark, data_dir, outputs).sales))
     model = repeat_purchase.fit(training)

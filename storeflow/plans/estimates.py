@@ -1,4 +1,7 @@
-"""Cheaper, estimated versions of the costly reports, and reports that only sketches make affordable."""
+"""Cheaper, estimated versions of the costly reports, and reports that only sketches make affordable.
+
+Sums and row counts are exact; each job says how far its estimates may be off.
+"""
 
 from __future__ import annotations
 
@@ -18,30 +21,46 @@ def approx_kpis_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High, Medium and Low spenders against estimated percentiles."""
+    """High, Medium and Low spenders against estimated percentiles.
+
+    Every row carries the bounds used, which lie within 1% of their true rank.
+    """
     data = Inputs(spark, data_dir)
     return estimates.customer_segments(data.sales, data.customers)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores against estimated quintiles, without sorting the customers."""
+    """RFM scores against estimated quintiles, without sorting the customers.
+
+    The measures are exact, and each cut lies within 1% of its true rank.
+    """
     data = Inputs(spark, data_dir)
     scores = estimates.rfm_scores(rfm.customer_measures(priced_sales(data.sales, data.products)))
     return as_doubles(scores.select(rfm.SCORE_COLUMNS), "monetary")
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day and store region, about how many customers bought in the last 30 days."""
+    """For every day and store region, about how many customers bought in the last 30 days.
+
+    Takes the valid sales with a customer in known stores. The estimates are within 5%.
+    """
     data = Inputs(spark, data_dir)
     return estimates.active_customers(dated_valid_sales(data.sales), data.stores)
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, stores and products with 1% or more of all sales, such as a house account."""
+    """The customers, stores and products with 1% or more of all sales, such as a house account.
+
+    No id below 0.5% is listed, and the estimated rows are off by less than 0.25% of all sales.
+    """
     return estimates.dominant_keys(Inputs(spark, data_dir).sales, [field.name for field in SALES.references])
 
 
 def approx_sale_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of the amount per sale in every store."""
+    """The median, 90th and 99th percentile of the amount per sale in every store.
+
+    Takes every charged amount of a known store, returns included. Each estimate lies within 0.5% of its
+    true rank.
+    """
     data = Inputs(spark, data_dir)
     return estimates.sale_percentiles(data.sales, data.stores)

@@ -16,7 +16,11 @@ _STORE = ["store_id"]
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write next month's repriced revenue as CSV: by a linear trend, or a three-month mean if history is short."""
+    """Write next month's repriced revenue as CSV: by a linear trend, or a three-month mean if history is short.
+
+    The trend takes six months with sales or more. Months without any are skipped, and no months give no
+    row.
+    """
     return _write_chain_forecast(spark, data_dir, output_dir, "forecast_next_month", trend=True)
 
 
@@ -26,13 +30,21 @@ def forecast_naive_last3(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def forecast_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next-month forecast for every store, from its own history."""
+    """The next-month forecast for every store, from its own history.
+
+    One row per store_id, known or not, for the month after its own last one. The revenue is repriced,
+    unrounded and may be negative.
+    """
     ahead = forecast.next_month(_repriced_store_months(Inputs(spark, data_dir)), _STORE)
     return ahead.drop("last_month").withColumnRenamed("forecast", "forecast_revenue")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the trend and the three-month mean would have forecast for each store's past months."""
+    """What the trend and the three-month mean would have forecast for each store's past months.
+
+    One row per store and month that has six observed months before it. Both forecasts use earlier
+    months only, and their errors are absolute.
+    """
     return forecast.backtest(_repriced_store_months(Inputs(spark, data_dir)), _STORE)
 
 
@@ -42,35 +54,59 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve months of charged revenue, with the yearly pattern, for each store with two years' history."""
+    """Twelve months of charged revenue, with the yearly pattern, for each store with two years' history.
+
+    Fits one slope and twelve monthly levels per known store. Its months without sales count as 0, up to
+    the last month of all stores.
+    """
     return forecast.seasonal(_charged_store_months(Inputs(spark, data_dir)), _STORE)
 
 
 def forecast_robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's next month of charged revenue by a trend that peaks and mistyped amounts can't pull far."""
+    """Each store's next month of charged revenue by a trend that peaks and mistyped amounts can't pull far.
+
+    One row per known store with six months of sales or more, with the least-squares forecast beside the
+    robust one.
+    """
     return forecast.robust_trend(_charged_store_months(Inputs(spark, data_dir)), _STORE)
 
 
 def forecast_units_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's units of every product, for purchasing."""
+    """Next month's units of every product, for purchasing.
+
+    Uses the trend or the three-month mean on a known product's valid sales, from its first month on.
+    Months without sales count as 0, and no forecast is negative.
+    """
     data = Inputs(spark, data_dir)
     return forecast.product_units(dated_valid_sales(data.sales), data.products)
 
 
 def forecast_smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's units of every product, following recent demand more than old."""
+    """Next week's units of every product, following recent demand more than old.
+
+    Smooths a level and a trend over a known product's weekly valid units, weeks being counted back from
+    the last sale. No forecast is negative.
+    """
     data = Inputs(spark, data_dir)
     return forecast.smoothed_demand(dated_valid_sales(data.sales), data.products)
 
 
 def forecast_daily_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sales per category from trend, season and weekday, shown against four weeks that the model never saw."""
+    """Daily sales per category from trend, season and weekday, shown against four weeks that the model never saw.
+
+    One row per category and held-out day: the `actual` number of valid sales, the `predicted` one, and
+    the daily mean of the year before as a `baseline`.
+    """
     data = Inputs(spark, data_dir)
     return daily_forecast.category_volume(dated_valid_sales(data.sales), data.products)
 
 
 def forecast_with_intervals(spark: SparkSession, data_dir: str, days: int = 365, coverage: float = 0.8) -> DataFrame:
-    """Long-range daily repriced revenue per store, with trend changes, holidays and an uncertainty band."""
+    """Long-range daily repriced revenue per store, with trend changes, holidays and an uncertainty band.
+
+    One row per known store with sales and coming day. The forecast is `trend` times `season`, and
+    `lower` to `upper` is meant to hold at least `coverage` of the days. A store that has closed gets 0.
+    """
     data = Inputs(spark, data_dir)
     return daily_forecast.store_outlook(priced_sales(data.sales, data.products), data.stores, days, coverage)
 

@@ -15,14 +15,22 @@ from storeflow.toolkit.scratch import Scratch
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many delivered rows break each declared key, required value, reference and text limit."""
+    """How many delivered rows break each declared key, required value, reference and text limit.
+
+    One row per check, even if nothing fails it. The checks are independent, so a row may count under
+    several.
+    """
     data = Inputs(spark, data_dir)
     deliveries = {table: data.delivery(table) for table in TABLES}
     return quality.constraint_counts(deliveries, {table: data.table(table) for table in DIMENSIONS})
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated ids in the deliveries with a one-column key. One distinct row means mere copies."""
+    """Null and repeated ids in the deliveries with a one-column key. One distinct row means mere copies.
+
+    One row per table and repeated id, and one with a null `key_value` for all of a table's rows without
+    an id.
+    """
     data = Inputs(spark, data_dir)
 
     def violations(table: Table) -> DataFrame:
@@ -37,13 +45,20 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-days that the stock file leaves unidentified, repeats or contradicts."""
+    """Product-days that the stock file leaves unidentified, repeats or contradicts.
+
+    The `problem` is null_key, copies or conflict.
+    """
     violations = quality.key_violations(Inputs(spark, data_dir).delivery(INVENTORY), INVENTORY)
     return violations.withColumn("problem", quality.key_problem(INVENTORY))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that the facts use but the dimensions lack, and whether the pending delivery brings them."""
+    """Ids that the facts use but the dimensions lack, and whether the pending delivery brings them.
+
+    One row per referring column and unknown id, with its rows and their first and last date. A null id
+    is no orphan.
+    """
     data = Inputs(spark, data_dir)
     return quality.stack(
         quality.orphans(data.delivery(table), table, field, data.table(field.parent), data.delivery(field.parent))
@@ -53,7 +68,10 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered text that is too long for its warehouse column."""
+    """Delivered text that is too long for its warehouse column.
+
+    One row per value, with the id of its row. Lengths are in Unicode code points, spaces included.
+    """
     data = Inputs(spark, data_dir)
     return quality.stack(quality.overlong_values(data.delivery(table), table) for table in TABLES if table.limited)
 
@@ -68,13 +86,21 @@ def warehouse_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging the customer delivery would insert, change, blank out or refuse, before it is run."""
+    """What merging the customer delivery would insert, change, blank out or refuse, before it is run.
+
+    One row per delivered customer_id. An update names its `changed_columns` and counts those that would
+    lose their value.
+    """
     data = Inputs(spark, data_dir)
     return changes.merge_preview(data.customers, admit(data.delivery(CUSTOMERS), CUSTOMERS, Scratch(spark)), CUSTOMERS)
 
 
 def repricing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the delivered prices would restate each product's past repriced revenue."""
+    """How far the delivered prices would restate each product's past repriced revenue.
+
+    One row per acceptable delivered product whose price differs from the stored one, with its valid
+    sales valued at both.
+    """
     data = Inputs(spark, data_dir)
     accepted = admit(data.delivery(PRODUCTS), PRODUCTS, Scratch(spark)).accepted
     return changes.repricing_impact(data.sales, price_list(data.products), accepted)

@@ -1,4 +1,8 @@
-"""The warehouse reports on charged revenue, by month, store and product."""
+"""The warehouse reports on charged revenue, by month, store and product.
+
+Unless a report says otherwise, it takes the sales as they are: repeated rows and returns count, and
+revenue is the exact sum of gross_amount. An id is known if its dimension holds it.
+"""
 
 from __future__ import annotations
 
@@ -24,72 +28,118 @@ CONTROL_COLUMNS = {
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the tills charged in each calendar month."""
+    """What the tills charged in each calendar month.
+
+    Undated sales come first under a null month, so the months add up to the whole table.
+    """
     return store_reports.revenue_by_month(Inputs(spark, data_dir).sales)
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
-    """The products that brought in the most."""
+    """The products that brought in the most.
+
+    Only known products with sales take part. Ties go to the lower id.
+    """
     data = Inputs(spark, data_dir)
     return product_reports.top_products(data.sales, data.products, count)
 
 
 def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's orders, revenue and mean discount, to compare stores."""
+    """Each store's orders, revenue and mean discount, to compare stores.
+
+    One row per known store with sales, highest revenue first. Orders are distinct transaction ids, and
+    the mean discount is unweighted.
+    """
     data = Inputs(spark, data_dir)
     return store_reports.store_kpis(data.sales, data.stores)
 
 
 def store_kpis_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders, customers and revenue at every level from the chain to the store, for drill-down."""
+    """Monthly orders, customers and revenue at every level from the chain to the store, for drill-down.
+
+    Takes the dated sales of known stores. Columns finer than a row's `level` are null, and only the
+    level tells such a subtotal from a place without a name. Revenue adds up across levels; the distinct
+    counts don't.
+    """
     data = Inputs(spark, data_dir)
     return store_reports.kpi_rollup(data.sales, data.stores)
 
 
 def store_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's month against the month before and the year before, with its year to date."""
+    """Each store's month against the month before and the year before, with its year to date.
+
+    One row per store_id, known or not, and month with sales. Growth is a fraction, and null if the
+    earlier month has no sales or no positive revenue.
+    """
     return store_reports.revenue_growth(Inputs(spark, data_dir).sales)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each store's customers pay, with the tills' spellings merged."""
+    """How each store's customers pay, with the tills' spellings merged.
+
+    One row per known store and method, in lower case without outer spaces; a missing one is 'unknown'.
+    A store's `row_share`s add up to 1.
+    """
     data = Inputs(spark, data_dir)
     return store_reports.payment_method_mix(data.sales, data.stores)
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
-    """Every store's own best sellers."""
+    """Every store's own best sellers.
+
+    Only known stores and products take part. Ties go to the lower product_id.
+    """
     data = Inputs(spark, data_dir)
     return product_reports.top_products_per_store(data.sales, data.stores, data.products, count)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range split into the few products that earn 80% of revenue, the next 15% and the tail."""
+    """The range split into the few products that earn 80% of revenue, the next 15% and the tail.
+
+    One row per known product with positive revenue. Its class follows the share of the better sellers
+    alone, so the first is always A.
+    """
     data = Inputs(spark, data_dir)
     return product_reports.abc_classes(data.sales, data.products)
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly margin at today's prices and costs."""
+    """Each category's monthly margin at today's prices and costs.
+
+    Takes the dated, valid sales of products with both a price and a cost, and reprices them. Categories
+    are kept as spelt; null is one too.
+    """
     data = Inputs(spark, data_dir)
     return product_reports.category_margin(data.sales, data.products)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every product, whether and how much a discount raises the units per sale."""
+    """For every product, whether and how much a discount raises the units per sale.
+
+    Fits a line of quantity on discount to the valid sales of each known product that sold at two or
+    more discounts. `r_squared` is null if its quantities never vary.
+    """
     data = Inputs(spark, data_dir)
     return product_reports.discount_response(data.sales, data.products)
 
 
 def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the sales with their customer, store and product attributes, so dashboards need no joins."""
+    """Publish the sales with their customer, store and product attributes, so dashboards need no joins.
+
+    Every sale gives exactly one row, with nulls for a dimension that doesn't know its id. The table
+    replaces sales_wide in the output folder.
+    """
     data = Inputs(spark, data_dir)
     wide = store_reports.wide_sales(data.sales, data.customers, data.stores, data.products)
     return Outputs(spark, output_dir).parquet("sales_wide", wide)
 
 
 def warehouse_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the five standing reports, and return each one's rows and control total as written."""
+    """Write the five standing reports, and return each one's rows and control total as written.
+
+    Revenue by month, top products, customer segments, stockouts and store KPIs are each written as
+    Parquet in their own order, replacing those of an earlier run.
+    """
     written = write_standing_reports(Inputs(spark, data_dir), Outputs(spark, output_dir))
     return stack(
         written[name].agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total(column).alias("total"))

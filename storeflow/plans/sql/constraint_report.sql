@@ -1,44 +1,58 @@
-SELECT * FROM (
-    SELECT 'customers_staging', 'not_null', 'customer_id', count(*) - count(customer_id), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'unique', 'customer_id', count(*) FILTER (customer_id IS NOT NULL AND n > 1), count(*)
-        FROM (SELECT *, count(*) OVER (PARTITION BY customer_id) AS n FROM customers_staging)
-    UNION ALL SELECT 'customers_staging', 'length', 'customer_name', count(*) FILTER (length(customer_name) > 100), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'length', 'gender', count(*) FILTER (length(gender) > 1), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'length', 'city', count(*) FILTER (length(city) > 100), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'length', 'state', count(*) FILTER (length(state) > 100), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'length', 'region', count(*) FILTER (length(region) > 50), count(*) FROM customers_staging
-    UNION ALL SELECT 'customers_staging', 'length', 'segment', count(*) FILTER (length(segment) > 20), count(*) FROM customers_staging
-    UNION ALL SELECT 'products_staging', 'not_null', 'product_id', count(*) - count(product_id), count(*) FROM products_staging
-    UNION ALL SELECT 'products_staging', 'unique', 'product_id', count(*) FILTER (product_id IS NOT NULL AND n > 1), count(*)
-        FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM products_staging)
-    UNION ALL SELECT 'products_staging', 'length', 'category', count(*) FILTER (length(category) > 100), count(*) FROM products_staging
-    UNION ALL SELECT 'products_staging', 'length', 'subcategory', count(*) FILTER (length(subcategory) > 100), count(*) FROM products_staging
-    UNION ALL SELECT 'products_staging', 'length', 'product_name', count(*) FILTER (length(product_name) > 150), count(*) FROM products_staging
-    UNION ALL SELECT 'stores_staging', 'not_null', 'store_id', count(*) - count(store_id), count(*) FROM stores_staging
-    UNION ALL SELECT 'stores_staging', 'unique', 'store_id', count(*) FILTER (store_id IS NOT NULL AND n > 1), count(*)
-        FROM (SELECT *, count(*) OVER (PARTITION BY store_id) AS n FROM stores_staging)
-    UNION ALL SELECT 'stores_staging', 'length', 'store_name', count(*) FILTER (length(store_name) > 100), count(*) FROM stores_staging
-    UNION ALL SELECT 'stores_staging', 'length', 'city', count(*) FILTER (length(city) > 100), count(*) FROM stores_staging
-    UNION ALL SELECT 'stores_staging', 'length', 'state', count(*) FILTER (length(state) > 100), count(*) FROM stores_staging
-    UNION ALL SELECT 'stores_staging', 'length', 'region', count(*) FILTER (length(region) > 50), count(*) FROM stores_staging
-    UNION ALL SELECT 'pos_transactions', 'not_null', 'transaction_id', count(*) - count(transaction_id), count(*) FROM pos_transactions
-    UNION ALL SELECT 'pos_transactions', 'not_null', 'transaction_date', count(*) - count(transaction_date), count(*) FROM pos_transactions
-    UNION ALL SELECT 'pos_transactions', 'not_null', 'customer_id', count(*) - count(customer_id), count(*) FROM pos_transactions
-    UNION ALL SELECT 'pos_transactions', 'not_null', 'store_id', count(*) - count(store_id), count(*) FROM pos_transactions
-    UNION ALL SELECT 'pos_transactions', 'not_null', 'product_id', count(*) - count(product_id), count(*) FROM pos_transactions
-    UNION ALL SELECT 'pos_transactions', 'unique', 'transaction_id', count(*) FILTER (transaction_id IS NOT NULL AND n > 1), count(*)
-        FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS n FROM pos_transactions)
-    UNION ALL SELECT 'pos_transactions', 'reference', 'customer_id', count(f.customer_id) - count(d.customer_id), count(*)
-        FROM pos_transactions f LEFT JOIN customers d ON f.customer_id = d.customer_id
-    UNION ALL SELECT 'pos_transactions', 'reference', 'store_id', count(f.store_id) - count(d.store_id), count(*)
-        FROM pos_transactions f LEFT JOIN stores d ON f.store_id = d.store_id
-    UNION ALL SELECT 'pos_transactions', 'reference', 'product_id', count(f.product_id) - count(d.product_id), count(*)
-        FROM pos_transactions f LEFT JOIN products d ON f.product_id = d.product_id
-    UNION ALL SELECT 'pos_transactions', 'length', 'payment_method', count(*) FILTER (length(payment_method) > 50), count(*) FROM pos_transactions
-    UNION ALL SELECT 'inventory', 'not_null', 'product_id', count(*) - count(product_id), count(*) FROM inventory
-    UNION ALL SELECT 'inventory', 'not_null', 'date', count(*) - count(date), count(*) FROM inventory
-    UNION ALL SELECT 'inventory', 'unique', 'product_id,date', count(*) FILTER (product_id IS NOT NULL AND date IS NOT NULL AND n > 1), count(*)
-        FROM (SELECT *, count(*) OVER (PARTITION BY product_id,date) AS n FROM inventory)
-    UNION ALL SELECT 'inventory', 'reference', 'product_id', count(f.product_id) - count(d.product_id), count(*)
-        FROM inventory f LEFT JOIN products d ON f.product_id = d.product_id
-) AS checks(table_name, check_name, column_name, violations, rows_checked)
+WITH delivered AS (
+    SELECT 'customers_staging' AS table_name, 'customer_id' AS key_name, customer_id::VARCHAR AS key,
+           MAP {'customer_id': customer_id IS NULL} AS missing, NULL AS unknown
+    FROM customers_staging
+    UNION ALL
+    SELECT 'products_staging', 'product_id', product_id::VARCHAR, MAP {'product_id': product_id IS NULL}, NULL
+    FROM products_staging
+    UNION ALL
+    SELECT 'stores_staging', 'store_id', store_id::VARCHAR, MAP {'store_id': store_id IS NULL}, NULL
+    FROM stores_staging
+    UNION ALL
+    SELECT 'pos_transactions', 'transaction_id', transaction_id::VARCHAR,
+           MAP {'transaction_id': transaction_id IS NULL, 'transaction_date': transaction_date IS NULL,
+                'customer_id': customer_id IS NULL, 'store_id': store_id IS NULL, 'product_id': product_id IS NULL},
+           MAP {'customer_id': customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers),
+                'store_id': store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores),
+                'product_id': product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)}
+    FROM pos_transactions
+    UNION ALL
+    SELECT 'inventory', 'product_id,date', product_id || ' ' || date,
+           MAP {'product_id': product_id IS NULL, 'date': date IS NULL},
+           MAP {'product_id': product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)}
+    FROM inventory
+), failures AS (
+    SELECT table_name, 'not_null' AS check_name, unnest(map_keys(missing)) AS column_name,
+           unnest(map_values(missing)) AS fails
+    FROM delivered
+    UNION ALL
+    SELECT table_name, 'reference', unnest(map_keys(unknown)), unnest(map_values(unknown)) FROM delivered
+    UNION ALL
+    SELECT table_name, 'unique', key_name, count(key) OVER (PARTITION BY table_name, key) > 1 FROM delivered
+    UNION ALL
+    SELECT table_name, 'length', column_name, value_length > max_length FROM ({text_values})
+), checks AS (
+    SELECT table_name, check_name, unnest(column_names) AS column_name FROM (VALUES
+        ('customers_staging', 'not_null', ['customer_id']),
+        ('customers_staging', 'unique', ['customer_id']),
+        ('customers_staging', 'length', ['customer_name', 'gender', 'city', 'state', 'region', 'segment']),
+        ('products_staging', 'not_null', ['product_id']),
+        ('products_staging', 'unique', ['product_id']),
+        ('products_staging', 'length', ['category', 'subcategory', 'product_name']),
+        ('stores_staging', 'not_null', ['store_id']),
+        ('stores_staging', 'unique', ['store_id']),
+        ('stores_staging', 'length', ['store_name', 'city', 'state', 'region']),
+        ('pos_transactions', 'not_null', ['transaction_id', 'transaction_date']),
+        ('pos_transactions', 'not_null', ['customer_id', 'store_id', 'product_id']),
+        ('pos_transactions', 'unique', ['transaction_id']),
+        ('pos_transactions', 'reference', ['customer_id', 'store_id', 'product_id']),
+        ('pos_transactions', 'length', ['payment_method']),
+        ('inventory', 'not_null', ['product_id', 'date']),
+        ('inventory', 'unique', ['product_id,date']),
+        ('inventory', 'reference', ['product_id'])
+    ) AS declared(table_name, check_name, column_names)
+)
+SELECT table_name, check_name, column_name, count(*) FILTER (fails) AS violations,
+       (SELECT count(*) FROM delivered WHERE delivered.table_name = checks.table_name) AS rows_checked
+FROM checks LEFT JOIN failures USING (table_name, check_name, column_name)
+GROUP BY table_name, check_name, column_name

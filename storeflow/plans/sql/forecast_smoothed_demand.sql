@@ -1,9 +1,11 @@
 WITH RECURSIVE sales AS ({priced_sales}),
 weekly AS (
-    SELECT product_id, ((SELECT max(transaction_date) FROM sales) - transaction_date) // 7 AS age, sum(quantity)::DOUBLE AS units
+    SELECT product_id, ((SELECT max(transaction_date) FROM sales) - transaction_date) // 7 AS age,
+           sum(quantity)::DOUBLE AS units
     FROM sales SEMI JOIN products USING (product_id) GROUP BY ALL
 ), state AS (
-    SELECT product_id, max(age) AS age, 1 AS weeks, arg_max(units, age) AS level, 0::DOUBLE AS trend FROM weekly GROUP BY product_id
+    SELECT product_id, max(age) AS age, 1 AS weeks, arg_max(units, age) AS level, 0::DOUBLE AS trend FROM weekly
+    GROUP BY product_id
     UNION ALL
     SELECT s.product_id, s.age - 1, s.weeks + 1, 0.3 * coalesce(w.units, 0) + 0.7 * (s.level + s.trend) AS next_level,
            0.1 * (next_level - s.level) + 0.9 * s.trend

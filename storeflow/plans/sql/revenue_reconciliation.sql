@@ -5,6 +5,8 @@ WITH sales AS (
     FROM pos_transactions LEFT JOIN products USING (product_id) WHERE transaction_date IS NOT NULL
 )
 SELECT month, coalesce(sum(gross_amount), 0) AS charged, coalesce(sum(gross_amount) FILTER (NOT clean), 0) AS dropped,
-       coalesce(sum(gross_amount) FILTER (clean AND amount IS NULL), 0) AS unpriced, coalesce(sum(amount), 0) AS repriced,
-       repriced - (charged - dropped - unpriced) AS price_gap, count(*) FILTER (amount <> gross_amount) AS differing_rows
+       coalesce(sum(gross_amount) FILTER (clean AND amount IS NULL), 0) AS unpriced,
+       coalesce(sum(amount), 0) AS repriced,
+       repriced - (charged - dropped - unpriced) AS price_gap,
+       count(*) FILTER (amount <> gross_amount) AS differing_rows
 FROM sales GROUP BY month

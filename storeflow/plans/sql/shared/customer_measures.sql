@@ -1,3 +1,4 @@
+-- Each customer's recency, frequency and monetary value.
 WITH priced AS ({priced_sales})
 SELECT customer_id, max(transaction_date) AS last_date,
        ((SELECT max(transaction_date) FROM priced) - max(transaction_date))::INT AS recency,

@@ -1,3 +1,4 @@
+-- Whether all of a customer's text is within its limits.
 NOT coalesce(
     length(customer_name) > 100
     OR length(gender) > 1

@@ -1,3 +1,4 @@
+-- The columns of each CSV feed, with their place, type and limit.
 SELECT * FROM (VALUES
     ('customers', 1, 'customer_id', 'BIGINT', NULL),
     ('customers', 2, 'customer_name', 'VARCHAR', 100),

@@ -2,7 +2,8 @@
 WITH declared AS (SELECT * REPLACE (NULL::INT AS max_length) FROM ({feed_columns})),
 split AS (
     SELECT file_name, line_no, feed,
-           [if(c LIKE '"%', replace(c[2:-2], '""', '"'), c) FOR c IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS found
+           [if(c LIKE '"%', replace(c[2:-2], '""', '"'), c)
+            FOR c IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS found
     FROM (SELECT *, {line_text} AS text FROM csv_lines)
     WHERE regexp_full_match(text || ',', '(("(?:[^"]|"")*"|[^",]*),)+')
 ), checked AS (

@@ -1,3 +1,4 @@
+-- Every line below a header, with its cells and any reason to refuse it.
 WITH declared AS ({feed_columns}),
 split AS (SELECT file_name, line_no, feed, string_split({line_text}, ',') AS cells FROM csv_lines WHERE line_no <> 1),
 checked AS (SELECT *, cells[place] AS cell, {cell_fault} AS fault FROM split JOIN declared USING (feed))

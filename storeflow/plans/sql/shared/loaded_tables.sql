@@ -1,3 +1,4 @@
+-- The five tables after a full load, as a list for WITH.
 known_customers AS ({upsert_customers}),
 known_products AS ({upsert_products}),
 known_stores AS ({upsert_stores}),

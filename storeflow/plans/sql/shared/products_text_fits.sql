@@ -1,3 +1,4 @@
+-- Whether all of a product's text is within its limits.
 NOT coalesce(
     length(category) > 100
     OR length(subcategory) > 100

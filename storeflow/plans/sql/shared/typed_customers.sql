@@ -1,3 +1,4 @@
+-- The `cells` of a line of the customers feed, as typed columns.
 try_cast(nullif(cells[1], '') AS BIGINT) AS customer_id,
 try_cast(nullif(cells[2], '') AS VARCHAR) AS customer_name,
 try_cast(nullif(cells[3], '') AS VARCHAR) AS gender,

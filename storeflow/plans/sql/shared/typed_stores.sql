@@ -1,3 +1,4 @@
+-- The `cells` of a line of the stores feed, as typed columns.
 try_cast(nullif(cells[1], '') AS BIGINT) AS store_id,
 try_cast(nullif(cells[2], '') AS VARCHAR) AS store_name,
 try_cast(nullif(cells[3], '') AS VARCHAR) AS city,

@@ -1,3 +1,4 @@
+-- The `cells` of a line of the transactions feed, as typed columns.
 try_cast(nullif(cells[1], '') AS BIGINT) AS transaction_id,
 try_cast(nullif(cells[2], '') AS DATE) AS transaction_date,
 try_cast(nullif(cells[3], '') AS BIGINT) AS customer_id,

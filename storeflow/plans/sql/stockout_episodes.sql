@@ -5,4 +5,5 @@ low AS (
 )
 SELECT product_id, min(date) AS start_date, max(date) AS end_date, count(*)::INT AS days,
        min(closing_stock) AS lowest_stock, max(date) = max(last_date) AS ongoing
-FROM (SELECT *, sum(starts) OVER (PARTITION BY product_id ORDER BY date) AS episode FROM low) GROUP BY product_id, episode
+FROM (SELECT *, sum(starts) OVER (PARTITION BY product_id ORDER BY date) AS episode FROM low)
+GROUP BY product_id, episode

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT customer_id, CASE WHEN a.customer_id IS NULL THEN 'reject' WHEN c.customer_id IS NULL THEN 'insert' END AS settled,
+    SELECT customer_id,
+           CASE WHEN a.customer_id IS NULL THEN 'reject' WHEN c.customer_id IS NULL THEN 'insert' END AS settled,
            concat_ws(',',
                CASE WHEN a.customer_name IS DISTINCT FROM c.customer_name THEN 'customer_name' END,
                CASE WHEN a.gender IS DISTINCT FROM c.gender THEN 'gender' END,

@@ -1,4 +1,8 @@
-"""Reports on the daily stock file."""
+"""Reports on the daily stock file.
+
+A day is low if it closes with fewer units than the threshold. All but `stockouts` use one row per
+product and date: copies count once, and days with conflicting rows or an incomplete key are left out.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +14,40 @@ from storeflow.sources.inputs import Inputs
 
 
 def stockouts(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
-    """Every product-day that closed with fewer units than the threshold."""
+    """Every product-day that closed with fewer units than the threshold.
+
+    One row per delivered row of a known product, repeats included; newest first, then lowest.
+    """
     data = Inputs(spark, data_dir)
     return inventory.stockouts(data.inventory, data.products, threshold)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
-    """Low-stock days joined into episodes: how long each lasted, how deep it went and whether it goes on."""
+    """Low-stock days joined into episodes: how long each lasted, how deep it went and whether it goes on.
+
+    One row per run of a known product's low days on consecutive dates. A missing day or figure ends a
+    run.
+    """
     data = Inputs(spark, data_dir)
     return inventory.stockout_episodes(usable_days(data.inventory), data.products, threshold)
 
 
 def stockout_revenue_exposure(spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK) -> DataFrame:
-    """Which products' low stock matters most, by the revenue that fell on low days."""
+    """Which products' low stock matters most, by the revenue that fell on low days.
+
+    One row per known product with a low day, comparing its low days with all days that have a closing
+    stock. Revenue is what the tills charged; the highest on low days comes first.
+    """
     data = Inputs(spark, data_dir)
     return inventory.revenue_exposure(usable_days(data.inventory), data.products, data.sales, threshold)
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's latest stock, its worth at cost and the days it will last."""
+    """Each product's latest stock, its worth at cost and the days it will last.
+
+    One row per known product, as of its last day with a closing stock. The rate is the mean sold over
+    the 28 days up to then; without a positive rate, the cover is null.
+    """
     data = Inputs(spark, data_dir)
     return inventory.days_of_cover(usable_days(data.inventory), data.products)
 
@@ -45,16 +64,28 @@ def stock_reorder_list(
 
 
 def inventory_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock rows that don't add up, or don't carry over from the day before."""
+    """Stock rows that don't add up, or don't carry over from the day before.
+
+    `balance_gap` is closing less (opening + purchased - sold), and `carry_gap` is opening less
+    yesterday's closing. Either is null where a figure or the day before is missing.
+    """
     return inventory.balance_gaps(usable_days(Inputs(spark, data_dir).inventory))
 
 
 def inventory_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book stock rebuilt from purchases and sales, and how far the reported stock has drifted from it."""
+    """Book stock rebuilt from purchases and sales, and how far the reported stock has drifted from it.
+
+    One row per product and day, starting from the product's first opening stock. Book stock stops at 0,
+    and `shortfall` is what was sold beyond it that day.
+    """
     return inventory.roll_forward(usable_days(Inputs(spark, data_dir).inventory))
 
 
 def inventory_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-days on which the stock file and the tills disagree about the units sold."""
+    """Product-days on which the stock file and the tills disagree about the units sold.
+
+    Covers the stock file's period; the tills' units are their positive quantities. The status is
+    no_stock_row, sold_missing or mismatch.
+    """
     data = Inputs(spark, data_dir)
     return inventory.sales_mismatches(usable_days(data.inventory), data.sales)
