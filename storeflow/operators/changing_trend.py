@@ -20,6 +20,8 @@ FADE_YEARS = 1.0
 # A store is shut during a gap of more than this many days, and this many times its usual gap.
 SHUT_DAYS = 28
 SHUT_GAPS = 15
+# A day that sells more than this many times what it should is a fault in the data, such as resent sales.
+FREAK_FACTOR = 4
 
 
 def project(store: pd.DataFrame, coverage: float) -> pd.DataFrame:
@@ -30,6 +32,7 @@ def project(store: pd.DataFrame, coverage: float) -> pd.DataFrame:
     if not trading[-1]:
         return future.assign(trend=0.0, forecast_revenue=0.0, lower=0.0, upper=0.0)
     days, revenue, season = (past[name].to_numpy(float)[trading] for name in ("ahead", "revenue", "season"))
+    revenue = np.clip(revenue, 0, FREAK_FACTOR * np.quantile(revenue[revenue > 0], 0.95))
 
     mean = revenue.sum() / season.sum()
     changes = np.arange(-CHANGE_EVERY_DAYS, days[0], -CHANGE_EVERY_DAYS)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day
-from storeflow.functions.money import total_of_cents
+from storeflow.functions.money import ratio, total_of_cents
 from storeflow.operators import changing_trend
 from storeflow.operators.trading_calendar import HISTORY_DAYS, HOLIDAYS, Calendar
 from storeflow.session import shuffle_partitions
@@ -40,34 +40,38 @@ def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -
     first, last = daily.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
     cutoff = None if last is None else last - held_out
     date = F.col("date")
-    age = F.datediff(day(cutoff), date)
     totals = daily.groupBy("date").agg(F.sum("count").alias("total"), F.sum("count").alias("sales"))
     expected = Calendar.learn(totals, cutoff).expected(date)
-
-    def rows_where(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("count")).otherwise(0))
-
-    ever = rows_where(age >= 0).alias("ever")
-    by_month = F.array(*(rows_where((age >= 0) & (F.month(date) == month)) for month in range(1, 13))).alias("by_month")
-    actuals = F.array(*(rows_where(age == -ahead) for ahead in range(1, held_out + 1))).alias("actuals")
-    lately = rows_where(age.between(0, BASELINE_DAYS - 1)).alias("lately")
-    series = daily.groupBy("category").agg(ever, by_month, lately, actuals).where(F.col("ever") > 0)
-    days = series.select("*", F.posexplode("actuals").alias("ahead", "actual"))
-
+    # A day with a flood of resent sales is scaled down to what the calendar makes credible.
+    credible = F.least(F.lit(1.0), changing_trend.FREAK_FACTOR * expected / F.col("total"))
+    weighed = daily.join(totals, "date").withColumn("weight", F.col("count") * credible)
+
+    def summed(column: str, test: Column) -> Column:
+        return F.sum(F.when(test, F.col(column)).otherwise(0))
+
+    age, month = F.datediff(day(cutoff), date), F.month(date) - 1
+    in_last_year = age.between(0, BASELINE_DAYS - 1)
+    ever = summed("weight", age >= 0).alias("ever")
+    by_month = F.array(*(summed("weight", (age >= 0) & (month == number)) for number in range(12))).alias("by_month")
+    series = weighed.groupBy("category").agg(
+        F.max(age).alias("oldest"),
+        ever,
+        by_month,
+        summed("weight", in_last_year).alias("lately"),
+        (summed("count", in_last_year) / BASELINE_DAYS).alias("baseline"),
+        F.array(*(summed("count", age == -ahead) for ahead in range(1, held_out + 1))).alias("actuals"),
+    )
     last_year = daily.sparkSession.range(BASELINE_DAYS, numPartitions=1)
     last_year = last_year.select(F.date_sub(day(cutoff), F.col("id").cast("int")).alias("date"))
     expected_lately = last_year.where(date >= day(first)).agg(F.sum(expected)).scalar().alias("expected_lately")
-    chain = daily.agg(ever, by_month, expected_lately).first()
+    chain = weighed.agg(ever, by_month, expected_lately).first()
 
-    month = F.month(date) - 1
-    usual = F.col("ever") / F.lit(chain.ever) * F.get(F.lit(chain.by_month).cast("array<double>"), month)
+    usual = ratio(F.col("ever"), F.lit(chain.ever)) * F.get(F.lit(chain.by_month).cast("array<double>"), month)
     leaning = (F.get("by_month", month) + _SEASON_PRIOR_ROWS) / (usual + _SEASON_PRIOR_ROWS)
+    predicted = expected * ratio(F.col("lately"), F.lit(chain.expected_lately)) * leaning
+    days = series.where(F.col("oldest") >= 0).select("*", F.posexplode("actuals").alias("ahead", "actual"))
     return days.withColumn("date", F.date_add(day(cutoff), F.col("ahead") + 1)).select(
-        "category",
-        "date",
-        "actual",
-        (F.col("lately") / BASELINE_DAYS).alias("baseline"),
-        (expected * F.col("lately") / F.lit(chain.expected_lately) * leaning).alias("predicted"),
+        "category", "date", "actual", "baseline", predicted.alias("predicted")
     )
 
 

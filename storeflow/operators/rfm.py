@@ -116,20 +116,17 @@ def score_within(measures: DataFrame, group: str) -> DataFrame:
         lambda size: [floor_position(size, cut, BINS) for cut in range(1, BINS)],
         by=[group, "measure"],
     )
-
-    def picked(index: int, pick: int, column: str) -> Column:
-        is_cut = (F.col("measure") == index) & (F.col("pick") == pick)
-        return F.max(F.when(is_cut, F.col(column))).alias(f"{column}_{index}_{pick}")
-
-    slots = [(index, pick) for index in range(len(MEASURES)) for pick in range(BINS - 1)]
     # Wrapped in an array, a null group equals itself in the join.
     group_key = F.array(group).alias("group_key")
-    table = found.groupBy(group_key).agg(*(picked(*slot, name) for slot in slots for name in ("value", "customer_id")))
-    cuts = {
-        name: [(F.col(f"value_{index}_{pick}"), F.col(f"customer_id_{index}_{pick}")) for pick in range(BINS - 1)]
+    entry = F.struct("pick", "value", "customer_id")
+    cut_lists = [
+        F.sort_array(F.collect_list(F.when(F.col("measure") == index, entry))).alias(f"{name}_cuts")
         for index, name in enumerate(MEASURES)
-    }
-    placed = lookup(measures.select("*", group_key), materialize(table), "group_key", spread_by=["customer_id"])
+    ]
+    groups = materialize(found.groupBy(group_key).agg(*cut_lists))
+    placed = lookup(measures.select("*", group_key), groups, "group_key", spread_by=["customer_id"])
+    listed = {name: [F.col(f"{name}_cuts")[pick] for pick in range(BINS - 1)] for name in MEASURES}
+    cuts = {name: [(cut["value"], cut["customer_id"]) for cut in listed[name]] for name in MEASURES}
     return with_scores(placed, cuts).select(*measures.columns, "r", "f", "m", "rfm_score")
 
 

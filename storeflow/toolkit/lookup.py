@@ -53,7 +53,7 @@ def lookup(
     is_heavy = F.expr(f"{_fingerprint(on)} IN ({', '.join(f'{key}L' for key in heavy)})")
     salts = math.ceil(max(heavy.values()) * _SALTS_PER_TASK)
     # Unlike a random salt, this one is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)
+    salt = F.pmod(F.spark_partition_id().cast("bigint") + (F.hash(*spread_by) if spread_by else 0), salts)
     salted = facts.withColumn(_SALT, F.when(is_heavy, salt).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     return salted.join(dimension.withColumn(_SALT, F.explode(copies)), [*on, _SALT], how).select(columns)

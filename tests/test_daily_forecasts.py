@@ -60,11 +60,17 @@ def test_held_out_sales_do_not_change_the_prediction(spark):
     assert_same(doubled.drop("actual"), usual.drop("actual"))
 
 
-def test_a_sale_misdated_by_a_century_does_not_spoil_the_calendar(spark, frame):
+@pytest.mark.parametrize(("sold_on", "copies"), [("1924-05-01", 1), ("0001-01-01", 1), ("2024-06-05", 20_000)])
+def test_a_misdated_or_endlessly_resent_sale_hardly_moves_the_prediction(spark, frame, sold_on, copies):
     data = Inputs(spark, data_dir("sf0.01"))
     product = data.products.dropna(subset=["category"]).first().product_id
-    sales = data.sales.unionByName(frame(SALES.schema, [sale(1, "1924-05-01", product_id=product)]))
-    assert error_against_baseline(daily_forecast.category_volume(dated_valid_sales(sales), data.products)) <= 0.9
+
+    def squared_error(sales: DataFrame) -> float:
+        days = daily_forecast.category_volume(dated_valid_sales(sales), data.products)
+        return days.agg(F.sum((F.col("predicted") - F.col("actual")) ** 2)).first()[0]
+
+    faulty = frame(SALES.schema, [sale(1, sold_on, product_id=product)] * copies)
+    assert squared_error(data.sales.unionByName(faulty)) == pytest.approx(squared_error(data.sales), rel=0.05)
 
 
 @pytest.mark.parametrize("days", [[], ["2024-12-31"], ["2024-12-03", "2024-12-31"], ["2020-01-01", "2024-12-31"]])
@@ -126,6 +132,12 @@ def test_a_trend_that_turned_is_followed_and_its_band_widens():
     assert width.iloc[-1] > width.iloc[0]
 
 
+def test_one_freak_day_hardly_moves_a_store():
+    revenue = np.full(700, 80.0)
+    revenue[-40] = 1e6
+    assert changing_trend.project(daily_series(revenue), 0.8)["trend"].iloc[0] == pytest.approx(80, rel=0.05)
+
+
 def test_a_refit_does_not_lower_a_store_but_a_closure_ends_it():
     trading, shut = np.full(300, 80.0), np.zeros(90)
     reopened = changing_trend.project(daily_series(np.concatenate([trading, shut, trading[:20]])), 0.8)

@@ -82,7 +82,7 @@ def stages_by_job(request, spark, skewed_dir, event_log_dir):
         BATCH_JOBS[name](session, skewed_dir).write.format("noop").mode("overwrite").save()
 
     selected = [item.callspec.params["name"] for item in request.session.items if "stages_by_job" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         list(pool.map(run, selected))
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
 
