@@ -14,8 +14,9 @@ whole. As long as their keys can be broadcast, the other rows reach the table wi
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +60,8 @@ def admit(
     """Screen a delivery for `table`. `parents` holds the dimensions that its ids must be in."""
     key = list(table.key)
     delivery = delivery.select(table.columns)
-    rows = mark_possible_repeats(delivery, key, scratch).withColumn("fault", row_fault(table))
-    for field in table.references:
-        rows = _check_reference(rows, delivery, field.name, parents[field.parent], scratch)
-    doubtful = rows.where(F.col("may_repeat") | F.col("fault").isNotNull())
+    references = [_Reference.of(delivery, field.name, parents[field.parent], scratch) for field in table.references]
+    doubtful = _doubtful_rows(delivery, table, references, scratch)
     distinct = scratch.keep(doubtful.groupBy(*table.columns, "fault").agg(F.count("*").alias("copies")))
 
     versions = distinct.where(~has_null(key)).groupBy(key).agg(F.count("*").alias("versions"))
@@ -81,18 +80,53 @@ def row_fault(table: Table) -> Column:
     return F.coalesce(F.when(has_null(table.key), "null_key"), *missing, *too_long)
 
 
-def _check_reference(rows: DataFrame, delivery: DataFrame, name: str, parent: DataFrame, scratch: Scratch) -> DataFrame:
-    """Set the `fault` of the rows that have none yet, and whose id in column `name` isn't in `parent`.
+@dataclass(frozen=True)
+class _Reference:
+    """The check of one id column, against a list of either the `known` ids or the unknown ones."""
+
+    column: str
+    ids: DataFrame
+    known: bool
+
+    @staticmethod
+    def of(delivery: DataFrame, column: str, parent: DataFrame, scratch: Scratch) -> _Reference:
+        """A parent too large to broadcast gives way to the delivered ids that it lacks, which are usually few."""
+        flagged = [column, F.lit(True).alias("listed")]
+        if fits_broadcast(parent.select(flagged)):
+            return _Reference(column, parent.select(flagged), known=True)
+        lacking = delivery.select(column).dropna().distinct().join(parent, column, "left_anti")
+        return _Reference(column, scratch.keep(lacking).select(flagged), known=False)
+
+    @property
+    def reason(self) -> str:
+        return f"unknown_{self.column}"
+
+    def check(self, rows: DataFrame, keys_like: DataFrame) -> DataFrame:
+        """Add a column named for the `reason`, which holds it where the id is unknown."""
+        checked = lookup(rows, self.ids, self.column, keys_like=keys_like, spread_by=rows.columns)
+        is_unknown = F.col("listed").isNull() if self.known else F.col("listed").isNotNull()
+        return checked.withColumn(self.reason, F.when(is_unknown, self.reason)).drop("listed")
+
+
+def _doubtful_rows(delivery: DataFrame, table: Table, references: Sequence[_Reference], scratch: Scratch) -> DataFrame:
+    """The rows that have a `fault`, or whose key may repeat.
 
-    A parent too large to broadcast is compared with the delivered ids alone. The rows then meet
-    only the ids that it lacks, which are usually few.
+    A list of ids too long to broadcast is met by the rows' keys alone, and by whole rows only
+    once the sound ones are gone.
     """
-    known = parent.select(name)
-    if fits_broadcast(known):
-        listed, is_unknown = known, F.col("listed").isNull()
-    else:
-        lacking = delivery.select(name).dropna().distinct().join(known, name, "left_anti")
-        listed, is_unknown = scratch.keep(lacking), F.col("listed").isNotNull()
-    flags = listed.withColumn("listed", F.lit(True))
-    checked = lookup(rows, flags, name, keys_like=delivery, spread_by=delivery.columns)
-    return checked.withColumn("fault", F.coalesce("fault", F.when(is_unknown, f"unknown_{name}"))).drop("listed")
+    broadcast, shuffled, failing_keys = [], [], []
+    for reference in references:
+        (broadcast if fits_broadcast(reference.ids) else shuffled).append(reference)
+    for reference in shuffled:
+        narrow = delivery.select([name for name in table.columns if name in (*table.key, reference.column)])
+        failing_keys.append(scratch.keep(reference.check(narrow, delivery).dropna()))
+
+    def checked(rows: DataFrame, due: Sequence[_Reference]) -> DataFrame:
+        return reduce(lambda so_far, reference: reference.check(so_far, delivery), due, rows)
+
+    def fault(done: Sequence[_Reference]) -> Column:
+        return F.coalesce(row_fault(table), *(reference.reason for reference in done))
+
+    rows = checked(mark_possible_repeats(delivery, table.key, scratch, also_in=failing_keys), broadcast)
+    doubtful = rows.where(F.col("may_repeat") | fault(broadcast).isNotNull())
+    return checked(doubtful, shuffled).withColumn("fault", fault(references))

@@ -6,12 +6,13 @@ neither the data's size nor its skew matters. Sums and row counts stay exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.functions.money import MONEY, exact_mean, total_of_cents
+from storeflow.functions.money import charged_cents, exact_mean, from_cents, total_of_cents
 from storeflow.operators import rfm, segments
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.ranking import floor_position
@@ -19,12 +20,12 @@ from storeflow.toolkit.scratch import materialize
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8%, and next to none for small counts.
 HLL_BITS = 14
-# Greenwald-Khanna percentiles are within 1/2000 of the rank asked for.
-PERCENTILE_ACCURACY = 2000
 # KLL quantiles are exact up to this many values, and within about 0.1% of the rank beyond.
 KLL_SIZE = 4096
 # Frequent-item counts are within 3.5/4096 of the rows, under 0.1%.
 TRACKED_ITEMS = 4096
+# Large sketches are first merged in this many groups, so that no task merges one from every input partition.
+MERGE_GROUPS = 64
 
 
 def monthly_kpis(priced: DataFrame) -> DataFrame:
@@ -57,40 +58,37 @@ def active_customers(valid: DataFrame, stores: DataFrame, days: int = 30) -> Dat
 
 def dominant_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Per column, every value that holds `share` of the rows, and none that holds less than half that."""
-    # No more than 2 / share values can hold half the share each.
-    candidates = int(2 / share) + 1
-    tracked = max(TRACKED_ITEMS, 20 * candidates)
+    # A value that a merge group leaves off its list has at most a twentieth of `share` there.
+    listed = math.ceil(20 / share)
+    tracked = max(TRACKED_ITEMS, 2 * listed)
     frequent = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked)).alias("items"),
+            F.call_function("approx_top_k", F.col(name), F.lit(listed), F.lit(tracked)).alias("items"),
         )
         for name in columns
     ]
-    sketched = rows.agg(F.count("*").alias("all_rows"), F.array(*frequent).alias("columns"))
-    items = sketched.select("all_rows", F.inline("columns")).select("all_rows", "column_name", F.inline("items"))
-    dominant = items.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("all_rows")))
-    return dominant.select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+    lists = rows.groupBy(_merge_group()).agg(F.array(*frequent).alias("columns")).select(F.inline("columns"))
+    items = lists.select("column_name", F.inline("items")).dropna()
+    counts = items.groupBy("column_name", F.col("item").alias("key_value")).agg(F.sum("count").alias("estimated_rows"))
+    return counts.where(F.col("estimated_rows") >= 0.75 * share * rows.agg(F.count("*")).scalar())
 
 
 def sale_percentiles(sales: DataFrame, stores: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per known store, percentiles of the amount charged per sale."""
-    amount = F.col("gross_amount").cast("double")
-    found = F.percentile_approx(amount, [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
-    sketched = sales.dropna(subset=["gross_amount"]).groupBy("store_id").agg(
-        F.count("*").alias("sale_rows"), found.alias("found")
-    )
-    named = [F.col("found")[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)]
-    return sketched.join(stores, "store_id", "left_semi").select("store_id", "sale_rows", *named)
+    wanted = {"cents": (charged_cents(), [percentile / 100 for percentile in percentiles])}
+    found = _quantiles(sales.dropna(subset=["gross_amount"]), wanted, by=["store_id"])
+    named = [(F.col("cents")[index] / 100).alias(f"p{percentile}") for index, percentile in enumerate(percentiles)]
+    return found.join(stores, "store_id", "left_semi").select("store_id", F.col("rows").alias("sale_rows"), *named)
 
 
 def customer_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Spend segments against estimated bounds, which every row carries as p33 and p66."""
     spend = materialize(segments.spend_by(sales).join(customers, "customer_id", "left_semi"))
-    wanted = [segments.MEDIUM_PERCENTILE / 100, segments.HIGH_PERCENTILE / 100]
+    ranks = [segments.MEDIUM_PERCENTILE / 100, segments.HIGH_PERCENTILE / 100]
     # Taken once: an estimate made again on a retry could differ, and class equal customers apart.
-    bounds = spend.agg(F.percentile_approx("total_spend", wanted, PERCENTILE_ACCURACY)).first()[0] or [None, None]
-    medium, high = (F.lit(bound).cast(MONEY) for bound in bounds)
+    bounds = _quantiles(spend, {"cents": (F.col("total_spend") * 100, ranks)}).first().cents or [None, None]
+    medium, high = (from_cents(F.lit(bound)) for bound in bounds)
     return spend.withColumns({"p33": medium, "p66": high, "segment": segments.segment(medium, high)})
 
 
@@ -104,12 +102,11 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     if not places:
         return rfm.with_scores(measures, dict.fromkeys(rfm.MEASURES, []))
     ranks = [place.rank for place in places]
-    ids = [F.when(F.col("frequency") == place.frequency, F.col("customer_id")) for place in places]
-    recency, cents, *holders = measures.agg(
-        _quantiles(F.col("recency"), ranks),
-        _quantiles(F.col("cents"), ranks),
-        *(_quantiles(among, [place.rank_among_equals]) for among, place in zip(ids, places)),
-    ).first()
+    wanted = {name: (F.col(name), ranks) for name in ("recency", "cents")}
+    for number, place in enumerate(places):
+        equals = F.when(F.col("frequency") == place.frequency, F.col("customer_id"))
+        wanted[f"holder_{number}"] = (equals, [place.rank_among_equals])
+    recency, cents, *holders = _quantiles(measures, wanted).select(*wanted).first()
     anyone = F.lit(None)
     cuts = {
         "recency": [(F.lit(cut), anyone) for cut in recency],
@@ -141,5 +138,23 @@ def _frequency_cut_places(measures: DataFrame) -> list:
     ).collect()
 
 
-def _quantiles(value: Column, ranks: list[float]) -> Column:
-    return F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value.cast("bigint"), KLL_SIZE), F.lit(ranks))
+def _quantiles(rows: DataFrame, wanted: Mapping[str, tuple[Column, list[float]]], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: its number of `rows`, and under each name the quantiles of a whole-numbered value at some ranks.
+
+    They come as an array, which is null if the value always is.
+    """
+
+    def merged(name: str, ranks: list[float]) -> Column:
+        sketch = F.kll_merge_agg_bigint(name, KLL_SIZE)
+        return F.when(F.kll_sketch_get_n_bigint(sketch) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(ranks)))
+
+    sketches = rows.groupBy(*by, _merge_group()).agg(
+        F.count("*").alias("rows"),
+        *(F.kll_sketch_agg_bigint(value.cast("bigint"), KLL_SIZE).alias(name) for name, (value, _) in wanted.items()),
+    )
+    quantiles = [merged(name, ranks).alias(name) for name, (_, ranks) in wanted.items()]
+    return sketches.groupBy(*by).agg(F.sum("rows").alias("rows"), *quantiles)
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -118,4 +118,6 @@ class Inputs:
         return folders.exists(self.spark, folders.join(self.folder, name))
 
     def _parquet(self, name: str, schema: str) -> DataFrame:
+        if not self._holds(f"{name}.parquet"):
+            raise BadInputError(f"{self.folder} has no {name}.parquet to read")
         return self.spark.read.schema(schema).parquet(folders.join(self.folder, f"{name}.parquet"))

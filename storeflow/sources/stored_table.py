@@ -8,7 +8,7 @@ folder that the live table doesn't use, and go live when one small commit file n
     <table>/_commits/0000000002.json        {"slots": {"202401": 1, ...}, ...}
 
 A write always takes the lowest unused slot. That discards what a stopped write staged there, and
-reuses the space of superseded rows. A table takes one writer at a time.
+reuses the space of superseded rows. A table takes one writer at a time, and needs all its commit files.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeflow.toolkit import folders
+from storeflow.toolkit.distinct import groups_with_keys
 from storeflow.toolkit.frames import parquet_or_empty
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import estimated_bytes, fits_broadcast
@@ -77,13 +78,22 @@ class StoredTable:
     """A table at `location`. Notes passed to a write are committed with it and kept by later ones.
 
     Without a `layout` the table keeps the one it has. With another, the next write converts it.
+    `on_commit` is called with the table after each change.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        layout: Layout | None = None,
+        on_commit: Callable[[StoredTable], None] | None = None,
+    ):
         self.spark = spark
         self.location = str(location)
         self.schema = schema
         self.layout = layout or self.latest().layout
+        self._on_commit = on_commit
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self._commit_file(1))
@@ -172,17 +182,14 @@ class StoredTable:
         only take stored rows away. Only the partitions that change are rewritten.
         """
         keys = changes.select(*key)
-
-        def meet_keys(scan: DataFrame, how: str) -> DataFrame:
-            # A scan always numbers its rows alike, and the numbers part even identical rows.
-            return lookup(scan, keys, key, how, spread_by=[F.monotonically_increasing_id()])
-
         touched = self.layout.partitions_of(changes)
         if self.layout.column not in (None, *key):
-            touched |= self.layout.partitions_of(meet_keys(self.read(), "left_semi"))
+            touched |= {row.group for row in groups_with_keys(self.read(), self.layout.partition, keys).collect()}
         stored = self.read(touched)
         arriving = changes if delete is None else changes.where(~delete)
-        merged = meet_keys(stored, "left_anti").unionByName(arriving.select(stored.columns))
+        # A scan always numbers its rows alike, and the numbers part even identical rows.
+        unchanged = lookup(stored, keys, key, "left_anti", spread_by=[F.monotonically_increasing_id()])
+        merged = unchanged.unionByName(arriving.select(stored.columns))
         # A broadcast join leaves the stored rows grouped as they were read, but every merge adds small files.
         tolerated = len(touched) * _SMALL_FILES_PER_PARTITION + estimated_bytes(stored) // _SMALL_FILE_BYTES
         return self.stage(merged, touched, regroup=not fits_broadcast(keys) or len(stored.inputFiles()) > tolerated)
@@ -191,6 +198,8 @@ class StoredTable:
         """Make a staged version live. Fails if another was committed since it was staged."""
         entry = asdict(version) | {"notes": version.notes | notes, "schema": self.schema}
         folders.create_text(self.spark, self._commit_file(version.number), json.dumps(entry))
+        if self._on_commit:
+            self._on_commit(self)
 
     def _commit_file(self, number: int) -> str:
         return folders.join(self.location, "_commits", f"{number:010d}.json")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeflow.errors import BadInputError
 from storeflow.model import TABLES, Table
 from storeflow.session import side_by_side
 from storeflow.sources.outputs import Outputs
@@ -29,7 +32,7 @@ class Warehouse:
 
     def table(self, table: Table) -> StoredTable:
         layout = Layout.by_month(table.date) if table.date else self.by_id(table.key[0])
-        return self.derived(table.name, table.schema, layout)
+        return StoredTable(self.spark, self.path(table.name), table.schema, layout, partial(self._point_views, table))
 
     def derived(self, name: str, schema: str, layout: Layout | None = None) -> StoredTable:
         """A further table that a job maintains beside the five."""
@@ -67,16 +70,20 @@ class Warehouse:
     def register(self, database: str, make_current: bool = False) -> None:
         """Create the catalog database if it is missing, and name the five live tables in it for SQL users.
 
-        Each name is a view of one committed version, so it too changes all at once. Register again
-        after a load. With `make_current`, the session's SQL can leave the database's name out.
+        Each name is a view of the committed version, and follows later commits. With
+        `make_current`, the session's SQL can leave the database's name out.
         """
-        name = "`" + database.replace("`", "``") + "`"
-        home = folders.absolute(self.spark, self.path("catalog"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :home", args={"home": home})
-
-        def point(table: Table) -> None:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name}.{table.name} AS {self.table(table).as_sql()}")
-
-        side_by_side(self.spark, point, TABLES)
+        if not re.fullmatch(r"\w+", database):
+            raise BadInputError(f"A database's name has only letters, digits and underscores, unlike {database!r}")
+        home = folders.absolute(self.spark, self.path(f"catalog/{database}"))
+        folders.make_folder(self.spark, home)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :home", args={"home": home})
+        side_by_side(self.spark, lambda table: self._point_views(table, self.table(table)), TABLES)
         if make_current:
-            self.spark.catalog.setCurrentDatabase(name)
+            self.spark.catalog.setCurrentDatabase(database)
+
+    def _point_views(self, table: Table, stored: StoredTable) -> None:
+        """Point the table's view at its live rows, in each registered database that this session's catalog has."""
+        for database in folders.child_names(self.spark, self.path("catalog")):
+            if self.spark.catalog.databaseExists(database):
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table.name} AS {stored.as_sql()}")

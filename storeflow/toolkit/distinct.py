@@ -12,9 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.toolkit.frames import has_null
+from storeflow.toolkit.frames import has_null, stack
 from storeflow.toolkit.lookup import lookup
-from storeflow.toolkit.scratch import Scratch
+from storeflow.toolkit.scratch import Scratch, fits_broadcast
 
 _WORD_SHIFT = 6
 _WORD_SIZE = 1 << _WORD_SHIFT
@@ -45,24 +45,35 @@ def distinct_counts(
     )
 
 
-def mark_possible_repeats(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+def mark_possible_repeats(
+    rows: DataFrame, key: Sequence[str], scratch: Scratch, also_in: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Add `may_repeat`: true for every row whose key is free of nulls and occurs again, and for few others.
 
-    The key must end in an integer or a date. A bit that is set in a word's OR but not in its XOR
-    was seen an even number of times. If pairs of those explain all the word's rows, they are its
-    only repeats; if not, all its keys are marked.
+    Occurring in one of the tables `also_in` counts as occurring again.
+
+    A bit that is set in a word's OR but not in its XOR was seen an even number of times. If pairs
+    of those explain all the word's rows, they are its only repeats; if not, all its keys are marked.
     """
-    *leading, last = key
-    value = F.unix_date(last) if dict(rows.dtypes)[last] == "date" else F.col(last)
-    placed = rows.withColumn("_word", _word(value))
-    on = [*leading, "_word"]
-    seen = F.bit_or(_bit(value))
-    paired = seen.bitwiseXOR(F.bit_xor(_bit(value)))
+    on = _word_key(key)
+    occurrences = _with_bits(stack(table.select(*key) for table in (rows, *also_in)).where(~has_null(key)), key)
+    seen = F.bit_or("_bit")
+    paired = seen.bitwiseXOR(F.bit_xor("_bit"))
     marks = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
-    marked_words = placed.where(~has_null(key)).groupBy(on).agg(marks.alias("_marks")).where("_marks != 0")
-    may_repeat = F.coalesce(F.col("_marks").bitwiseAND(_bit(value)) != 0, F.lit(False))
-    marked = lookup(placed, scratch.measured(marked_words), on, spread_by=rows.columns)
-    return marked.select(*rows.columns, may_repeat.alias("may_repeat"))
+    marked_words = scratch.measured(occurrences.groupBy(on).agg(marks.alias("_marks")).where("_marks != 0"))
+    marked = lookup(_with_bits(rows, key), marked_words, on, spread_by=rows.columns)
+    return marked.select(*rows.columns, F.coalesce(_overlap("_marks", "_bit"), F.lit(False)).alias("may_repeat"))
+
+
+def groups_with_keys(rows: DataFrame, group: Column, keys: DataFrame) -> DataFrame:
+    """The distinct values of `group` among the rows that have one of the `keys`, which name the key's columns."""
+    key, on = keys.columns, _word_key(keys.columns)
+    grouped = rows.select(group.alias("group"), *key)
+    if fits_broadcast(keys):
+        return grouped.join(keys, key, "left_semi").select("group").distinct()
+    held = _with_bits(grouped, key).groupBy("group", *on).agg(F.bit_or("_bit").alias("_held"))
+    wanted = _with_bits(keys, key).groupBy(on).agg(F.bit_or("_bit").alias("_wanted"))
+    return held.join(wanted, on).where(_overlap("_held", "_wanted")).select("group").distinct()
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -70,6 +81,20 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(~has_null(key)).groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def _with_bits(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the `_word` and `_bit` of the key's last column, which must be an integer or a date."""
+    value = F.unix_date(key[-1]) if dict(rows.dtypes)[key[-1]] == "date" else F.col(key[-1])
+    return rows.withColumns({"_word": _word(value), "_bit": _bit(value)})
+
+
+def _word_key(key: Sequence[str]) -> list[str]:
+    return [*key[:-1], "_word"]
+
+
+def _overlap(bits: str, other_bits: str) -> Column:
+    return F.col(bits).bitwiseAND(F.col(other_bits)) != 0
+
+
 def _word(value: Column) -> Column:
     return F.shiftright(value.cast("bigint"), _WORD_SHIFT)
 

@@ -141,6 +141,14 @@ def test_csv_files_build_a_warehouse_that_sql_and_the_reports_can_read(spark, tm
     buyers = analyst.sql("SELECT customer_name FROM pos_transactions JOIN customers USING (customer_id)")
     assert tuples(buyers) == [("Bo",)]
 
+    loads.upsert_stores(spark, write_tables(tmp_path / "third", stores_staging=[(1, "Renamed")]), str(house))
+    assert tuples(analyst.sql("SELECT store_name FROM stores")) == [("Renamed",)]
+
+
+def test_a_database_name_that_sql_could_misread_is_refused(spark, tmp_path):
+    with pytest.raises(BadInputError):
+        Warehouse(spark, tmp_path).register("shop`.other")
+
 
 def test_a_mostly_broken_delivery_can_be_kept_from_replacing_the_facts(spark, tmp_path):
     house = tmp_path / "house"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storeflow.session import session_settings, together
 from storeflow.toolkit import folders
-from storeflow.toolkit.distinct import distinct_counts, mark_possible_repeats
+from storeflow.toolkit.distinct import distinct_counts, groups_with_keys, mark_possible_repeats
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.ranking import floor_position, rows_at, with_running_total
 from storeflow.toolkit.scratch import Scratch, fits_broadcast, materialize, shared_folder
@@ -88,6 +88,13 @@ def test_a_key_sent_twice_does_not_mark_its_neighbours(spark, frame):
         assert tuples(marked) == [(2, days[5], True)] * 2
 
 
+def test_a_group_is_found_by_its_own_keys_and_not_by_their_neighbours(either_scale):
+    rows = [("near", 4), ("near", 6), ("hit", 5), ("negative", -64), ("wrapped", 69), ("keyless", None), (None, 5)]
+    held = either_scale.createDataFrame(arrow_table("name string, id bigint", rows))
+    keys = either_scale.createDataFrame(arrow_table("id bigint", [(5,), (-64,), (None,)]))
+    assert unordered(groups_with_keys(held, F.col("name"), keys)) == unordered([("hit",), ("negative",), (None,)])
+
+
 def test_rows_at_finds_positions_across_blocks_in_tied_data(either_scale):
     generator = random.Random(3)
     rows = [(generator.choice(["a", "a", "b", None]), generator.choice([5, 5, id % 40]), id) for id in range(700)]
