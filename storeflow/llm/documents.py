@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.toolkit import folders
+from storeflow.toolkit.bit_filter import FILTER_BITS, flag_possible_matches
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import Scratch, fits_broadcast
 
-# The filter in `attach` has at most this many 64-bit words: 4 MB with their keys.
-_FILTER_WORDS = 1 << 18
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(folders.join(data_dir, f"{name}.parquet"))
@@ -49,13 +47,8 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left", scratch: Scr
     """
     scratch = scratch or Scratch(docs.sparkSession)
     rows, findings = packed(docs, document_key()), scratch.keep(findings)
-    if fits_broadcast(findings) or findings.count() > _FILTER_WORDS * 64:
+    if fits_broadcast(findings) or findings.count() > FILTER_BITS:
         return lookup(rows, findings, "document", how)
-    word = F.pmod(F.shiftright(F.xxhash64("document"), 6), F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(xxhash64(document) & 63))")
-    bit_filter = scratch.keep(findings.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    probed = rows.select("*", word).join(F.broadcast(bit_filter), "word", "left")
-    hit = F.zeroifnull("bits").bitwiseAND(bit) != 0
-    joined = lookup(probed.where(hit).select(rows.columns), findings, "document", how)
-    missed = probed.where(~hit).select(rows.columns)
-    return joined if how == "inner" else joined.unionByName(missed, allowMissingColumns=True)
+    probed = flag_possible_matches(rows, findings, "document", "hit", scratch)
+    joined = lookup(probed.where("hit").drop("hit"), findings, "document", how)
+    return joined if how == "inner" else joined.unionByName(probed.where("!hit").drop("hit"), allowMissingColumns=True)
