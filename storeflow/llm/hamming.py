@@ -22,6 +22,7 @@ from storeflow.toolkit.scratch import materialize
 # Bucket sizes are estimated from one fingerprint in so many. They steer the search, but not its result.
 _SAMPLE_ONE_IN = 8
 _COMPARISONS_AT_ONCE = 1 << 20
+_PAIR = "low bigint, high bigint"
 
 _Matches = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -39,7 +40,7 @@ class HammingSearch:
 
     def __init__(self, prints: DataFrame, masks: Sequence[int], radius: int, crowded: int = 48, tile_rows: int = 8192):
         self._radius = radius
-        self._masks = [f"{mask - (mask >> 63 << 64)}L" for mask in masks]
+        self._masks = np.array(masks, np.uint64).view(np.int64)
         sample = prints.where(F.pmod(F.hash("fingerprint"), F.lit(_SAMPLE_ONE_IN)) == 0)
         sizes = self._entries(sample).groupBy("table", "bucket").agg((F.count("*") * _SAMPLE_ONE_IN).alias("size"))
         parts = F.ceil(F.col("size") / tile_rows).cast("int").alias("parts")
@@ -50,12 +51,11 @@ class HammingSearch:
 
     def pairs(self) -> DataFrame:
         """Every pair within the radius, once: `low` and `high`, the smaller and the greater as signed numbers."""
-        tiled = self._from_tiles(_all_pairs, "table int, low bigint, high bigint", "table").where(self._first_meeting())
-        return self._joined().select("low", "high").unionByName(tiled.drop("table"))
+        return self._joined().select("low", "high").unionByName(self._from_tiles(_all_pairs, _PAIR))
 
     def links(self) -> DataFrame:
-        """Enough of the `pairs` to connect all that they connect; some may come twice."""
-        return self._joined().select("low", "high").unionByName(self._from_tiles(_forest, "low bigint, high bigint"))
+        """Pairs that connect exactly what all the `pairs` connect, but far fewer in a dense cluster."""
+        return self._joined().select("low", "high").unionByName(self._from_tiles(_forest, _PAIR))
 
     def neighbours(self) -> DataFrame:
         """Per `fingerprint` with others in the radius: `neighbours`, the sum of their `copies` in `prints`."""
@@ -68,12 +68,13 @@ class HammingSearch:
         return counts.groupBy("fingerprint").agg(F.sum("neighbours").alias("neighbours"))
 
     def _entries(self, prints: DataFrame) -> DataFrame:
-        tables = prints.selectExpr("*", f"posexplode(array({', '.join(self._masks)})) AS (table, mask)")
+        masks = ", ".join(f"{mask}L" for mask in self._masks)
+        tables = prints.selectExpr("*", f"posexplode(array({masks})) AS (table, mask)")
         return tables.withColumn("bucket", F.expr("fingerprint & mask")).drop("mask")
 
     def _first_meeting(self) -> str:
         """A pair may share a bucket in several tables, and counts in the first."""
-        cases = " ".join(f"WHEN (low ^ high) & {mask} = 0 THEN {table}" for table, mask in enumerate(self._masks))
+        cases = " ".join(f"WHEN (low ^ high) & {mask}L = 0 THEN {table}" for table, mask in enumerate(self._masks))
         return f"table = CASE {cases} END"
 
     def _joined(self) -> DataFrame:
@@ -86,36 +87,41 @@ class HammingSearch:
 
     def _from_tiles(self, reduce: Callable[[pa.Table, _Matches], dict], schema: str, *columns: str) -> DataFrame:
         """Compare each part of a crowded bucket with itself and every other, and `reduce` each tile's matches."""
-        radius = self._radius
+        radius, masks = self._radius, self._masks
 
         def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+            table, _, *parts = (value.as_py() for value in key)
             tile = tile.sort_by("fingerprint")
-            rows, others = (np.flatnonzero(tile["part"].to_numpy() == part.as_py()) for part in key[-2:])
-            return pa.table(reduce(tile, _matches(tile["fingerprint"].to_numpy(), rows, others, radius)))
+            rows, others = (np.flatnonzero(tile["part"].to_numpy() == part) for part in parts)
+            return pa.table(reduce(tile, _matches(tile["fingerprint"].to_numpy(), rows, others, radius, masks[:table])))
 
         dealt = self._crowded.select(
-            *dict.fromkeys(["table", "bucket", "fingerprint", *columns]),
+            *("table", "bucket", "fingerprint", *columns),
             F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"),
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
         ).withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
         return dealt.groupBy("table", "bucket", "first", "second").applyInArrow(search, schema)
 
 
-def _matches(prints: np.ndarray, rows: np.ndarray, others: np.ndarray, radius: int) -> _Matches:
-    """The near pairs of one of `rows` and one of `others`, each once with the lower index first, in batches."""
+def _matches(prints: np.ndarray, rows: np.ndarray, others: np.ndarray, radius: int, earlier: np.ndarray) -> _Matches:
+    """The near pairs of one of `rows` and one of `others` that met under none of the `earlier` masks.
+
+    They come in batches, each pair once with its lower index first.
+    """
     bits, same_part = prints.view(np.uint64), np.array_equal(rows, others)
     other_bits, at_once = bits[others], _COMPARISONS_AT_ONCE // (len(others) + 1) + 1
     for some in np.split(rows, range(at_once, len(rows), at_once)):
         left, right = np.nonzero(np.bitwise_count(bits[some, None] ^ other_bits) <= radius)
         left, right = some[left], others[right]
-        wanted = left < right if same_part else slice(None)
-        yield np.minimum(left, right)[wanted], np.maximum(left, right)[wanted]
+        differences, new = prints[left] ^ prints[right], np.flatnonzero((left < right) | (not same_part))
+        for mask in earlier:
+            new = new[differences[new] & mask != 0]
+        yield np.minimum(left, right)[new], np.maximum(left, right)[new]
 
 
 def _all_pairs(tile: pa.Table, matches: _Matches) -> dict:
     low, high = map(np.concatenate, zip(*matches))
-    prints = tile["fingerprint"]
-    return {"table": tile["table"].take(low), "low": prints.take(low), "high": prints.take(high)}
+    return {"low": tile["fingerprint"].take(low), "high": tile["fingerprint"].take(high)}
 
 
 def _forest(tile: pa.Table, matches: _Matches) -> dict:
