@@ -7,15 +7,23 @@ folder that the live table doesn't use, and go live when one small commit file n
     <table>/slot-1/part=202401/*.parquet
     <table>/_commits/0000000002.json        {"slots": {"202401": 1, ...}, ...}
 
-A write always takes the lowest unused slot. That discards what a stopped write staged there, and
-reuses the space of superseded rows. A table takes one writer at a time, and needs all its commit files.
+Each write first claims a slot for itself alone, so a commit publishes only its own rows; of two that
+compete, the second to commit is refused. Superseded and abandoned slots stay untouched for
+`retention_seconds`, for the sake of running readers, and later writes then reuse their space.
+
+A stream's small batches are added as patches, which hide the older rows with their keys, and are folded
+into the table now and then. A table needs all its commit files.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +31,17 @@ from pyspark.sql.types import StructType
 
 from storeflow.toolkit import folders
 from storeflow.toolkit.distinct import groups_with_keys
-from storeflow.toolkit.frames import parquet_or_empty
+from storeflow.toolkit.frames import parquet_or_empty, stack
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import estimated_bytes, fits_broadcast
 
+RETENTION_SECONDS = 6 * 3600
+# Beyond this many patches they are combined; and folded in, if they have reached this share of the table.
+MAX_PATCHES = 24
+FOLDED_SHARE = 0.25
+
 _PART = "part"
+_GONE = "gone"
 _SMALL_FILE_BYTES = 16 << 20
 _SMALL_FILES_PER_PARTITION = 4
 
@@ -66,12 +80,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One version of a table: the slot of every partition, and the writer's notes."""
+    """One version of a table: the slot of every partition, and the writer's notes.
+
+    `patches` are further slots, oldest first, whose rows replace earlier ones by `key`. `retired`
+    says since when each slot has been out of use, in seconds since 1970.
+    """
 
     number: int = 0
     layout: Layout = Layout()
     slots: dict[int, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    patches: Sequence[int] = ()
+    key: Sequence[str] = ()
+    retired: dict[int, float] = field(default_factory=dict)
+
+    @property
+    def used_slots(self) -> set[int]:
+        return {*self.slots.values(), *self.patches}
 
 
 class StoredTable:
@@ -88,12 +113,14 @@ class StoredTable:
         schema: str,
         layout: Layout | None = None,
         on_commit: Callable[[StoredTable], None] | None = None,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         self.spark = spark
         self.location = str(location)
         self.schema = schema
         self.layout = layout or self.latest().layout
         self._on_commit = on_commit
+        self._retention_seconds = retention_seconds
 
     def exists(self) -> bool:
         return folders.exists(self.spark, self._commit_file(1))
@@ -111,29 +138,39 @@ class StoredTable:
                 number += step
         entry = json.loads(folders.read_text(self.spark, self._commit_file(number)))
         slots = {int(partition): slot for partition, slot in entry["slots"].items()}
-        return Version(number, Layout(**entry["layout"]), slots, entry["notes"])
+        retired = {int(slot): since for slot, since in entry.get("retired", {}).items()}
+        patches, key = tuple(entry.get("patches", ())), tuple(entry.get("key", ()))
+        return Version(number, Layout(**entry["layout"]), slots, entry["notes"], patches, key, retired)
 
     def as_sql(self) -> str:
         """A SELECT of the rows that are live now, with the declared columns and types, to define a view by."""
         fields = StructType.fromDDL(self.schema)
         typed = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in fields)
         selects = [f"SELECT {typed} WHERE false"]
-        slots = self.latest().slots
-        for slot in sorted(set(slots.values())):
-            folder = folders.absolute(self.spark, self._slot_folder(slot)).replace("`", "``")
-            live = ", ".join(str(partition) for partition in slots if slots[partition] == slot)
-            selects.append(f"SELECT {', '.join(fields.names)} FROM parquet.`{folder}` WHERE {_PART} IN ({live})")
-        return " UNION ALL ".join(selects)
+        live, columns = self.latest(), ", ".join(fields.names)
+
+        def files(slot: int) -> str:
+            return f"parquet.`{folders.absolute(self.spark, self._slot_folder(slot)).replace('`', '``')}`"
+
+        for slot in sorted(set(live.slots.values())):
+            held = ", ".join(str(partition) for partition in live.slots if live.slots[partition] == slot)
+            selects.append(f"SELECT {columns} FROM {files(slot)} WHERE {_PART} IN ({held})")
+        stored = " UNION ALL ".join(selects)
+        if not live.patches:
+            return stored
+        patches = [f"SELECT *, {turn} AS turn FROM {files(slot)}" for turn, slot in enumerate(live.patches)]
+        turns, key = " UNION ALL ".join(patches), ", ".join(live.key)
+        return f"""
+            WITH patch AS (SELECT it.* FROM (SELECT max_by(struct(*), turn) it FROM ({turns}) GROUP BY {key}))
+            SELECT {columns} FROM ({stored}) ANTI JOIN (SELECT struct({key}) it FROM patch) ON struct({key}) = it
+            UNION ALL SELECT {columns} FROM patch WHERE NOT {_GONE}"""
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The live rows, or those of some partitions. They stay readable through the next write."""
+        """The live rows, or those of some partitions. Once superseded, they stay readable for the retention time."""
         live = self.latest()
-        paths = [
-            folders.join(self._slot_folder(slot), f"{_PART}={partition}")
-            for partition, slot in sorted(live.slots.items())
-            if partitions is None or partition in partitions or live.layout != self.layout
-        ]
-        rows = parquet_or_empty(self.spark, paths, self.schema)
+        rows = self._unpatched(live, partitions if live.layout == self.layout else None)
+        if live.patches:
+            rows = _patched(rows, _newest(self._patches(live), live.key), live.key)
         return rows if partitions is None else rows.where(self.layout.partition.isin(list(partitions)))
 
     def create(self) -> None:
@@ -154,34 +191,60 @@ class StoredTable:
         touched = self.layout.partitions_of(changes)
         self.replace(apply(changes, self.read(touched)), touched, **notes)
 
-    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None, regroup: bool = False) -> Version:
+    def patch(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None, **notes) -> None:
+        """Like `merge`, but usually without reading or rewriting a stored row, so that it costs what it changes."""
+        if changes.isEmpty():
+            return
+        live, gone = self.latest(), F.lit(False) if delete is None else delete
+        changes, earlier = changes.withColumn(_GONE, gone).to(StructType.fromDDL(self._patch_schema)), live.patches
+        if earlier and tuple(key) != live.key:
+            raise ValueError(f"The table's patches are keyed by {live.key}")
+        if len(earlier) >= MAX_PATCHES:
+            stored, patches = self._unpatched(live), self._patches(live)
+            changes, earlier = _newest([*patches, changes], key), ()
+            if sum(map(estimated_bytes, patches)) >= FOLDED_SHARE * estimated_bytes(stored):
+                folded = self.stage(_patched(stored, changes, key), regroup=True)
+                return self.commit(replace(folded, number=live.number + 1), **notes)
+        slot = self._claim(live)
+        changes.write.mode("overwrite").parquet(self._slot_folder(slot))
+        self.commit(replace(live, number=live.number + 1, patches=(*earlier, slot), key=tuple(key)), **notes)
+
+    def stage(
+        self,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        regroup: bool = False,
+        owner: str | None = None,
+    ) -> Version:
         """Write the next version, with `rows` in place of the whole table or only of `partitions`.
 
         A listed partition that gets no rows is dropped; the files of the others aren't touched.
         Readers see nothing of it before `commit`. Regrouping is a shuffle that gathers each
         partition into few files; rows that already lie roughly by partition can do without.
+        A write that names an `owner` takes the place of what a stopped write of that name staged.
         """
         live = self.latest()
         kept = {}
-        if partitions is not None and live.layout == self.layout:
+        if partitions is not None and live.layout == self.layout and not live.patches:
             kept = {part: slot for part, slot in live.slots.items() if part not in partitions}
-        elif partitions is not None and live.slots:
+        elif partitions is not None and live.used_slots:
             rows = self.read().where(~self.layout.partition.isin(list(partitions))).unionByName(rows)
             regroup = True
-        used = set(live.slots.values())
-        slot = min(set(range(len(used) + 1)) - used)
+        slot = self._claim(live, owner)
         written = dict.fromkeys(self._write(rows, slot, regroup), slot)
         if stray := written.keys() & kept.keys():
             raise ValueError(f"Rows fall in partitions that weren't to be replaced: {sorted(stray)}")
         return Version(live.number + 1, self.layout, kept | written, live.notes)
 
-    def stage_merge(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None) -> Version:
+    def stage_merge(
+        self, changes: DataFrame, key: Sequence[str], delete: Column | None = None, owner: str | None = None
+    ) -> Version:
         """Stage each changed row in place of the stored rows with its key, or added to them.
 
         `changes` has one row per key and is read several times. Those for which `delete` is true
         only take stored rows away. Only the partitions that change are rewritten.
         """
-        keys = changes.select(*key)
+        keys, number = changes.select(*key), self.latest().number + 1
         touched = self.layout.partitions_of(changes)
         if self.layout.column not in (None, *key):
             touched |= {row.group for row in groups_with_keys(self.read(), self.layout.partition, keys).collect()}
@@ -192,15 +255,53 @@ class StoredTable:
         merged = unchanged.unionByName(arriving.select(stored.columns))
         # A broadcast join leaves the stored rows grouped as they were read, but every merge adds small files.
         tolerated = len(touched) * _SMALL_FILES_PER_PARTITION + estimated_bytes(stored) // _SMALL_FILE_BYTES
-        return self.stage(merged, touched, regroup=not fits_broadcast(keys) or len(stored.inputFiles()) > tolerated)
+        regroup = not fits_broadcast(keys) or len(stored.inputFiles()) > tolerated
+        return replace(self.stage(merged, touched, regroup, owner), number=number)
 
     def commit(self, version: Version, **notes) -> None:
         """Make a staged version live. Fails if another was committed since it was staged."""
-        entry = asdict(version) | {"notes": version.notes | notes, "schema": self.schema}
+        live = self.latest()
+        retired = live.retired | dict.fromkeys([*live.used_slots, *self._claims(version.number)], time.time())
+        retired = {slot: since for slot, since in retired.items() if slot not in version.used_slots}
+        entry = asdict(version) | {"notes": version.notes | notes, "schema": self.schema, "retired": retired}
         folders.create_text(self.spark, self._commit_file(version.number), json.dumps(entry))
         if self._on_commit:
             self._on_commit(self)
 
+    def _claim(self, live: Version, owner: str | None = None) -> int:
+        """A slot for the version after `live`: the one that `owner` claimed before, or the lowest free one."""
+        for slot, claim in self._claims(live.number + 1).items():
+            if folders.read_text(self.spark, claim) == owner:
+                return slot
+        retained = {slot for slot, since in live.retired.items() if time.time() - since < self._retention_seconds}
+        taken = live.used_slots | retained
+        for slot in (slot for slot in count() if slot not in taken):
+            with suppress(FileExistsError):
+                claim = folders.join(self._claim_folder(live.number + 1), str(slot))
+                folders.create_text(self.spark, claim, owner or uuid.uuid4().hex)
+                return slot
+
+    def _claims(self, number: int) -> dict[int, str]:
+        """The slots that writers have claimed for a version, and the file that names each one's owner."""
+        folder = self._claim_folder(number)
+        names = folders.child_names(self.spark, folder)
+        return {int(name): folders.join(folder, name) for name in names if name.isdigit()}
+
+    def _unpatched(self, live: Version, partitions: Collection[int] | None = None) -> DataFrame:
+        wanted = [(part, slot) for part, slot in sorted(live.slots.items()) if partitions is None or part in partitions]
+        paths = [folders.join(self._slot_folder(slot), f"{_PART}={part}") for part, slot in wanted]
+        return parquet_or_empty(self.spark, paths, self.schema)
+
+    def _patches(self, live: Version) -> list[DataFrame]:
+        return [self.spark.read.schema(self._patch_schema).parquet(self._slot_folder(slot)) for slot in live.patches]
+
+    @property
+    def _patch_schema(self) -> str:
+        return f"{self.schema}, {_GONE} boolean"
+
+    def _claim_folder(self, number: int) -> str:
+        return folders.join(self.location, "_claims", f"{number:010d}")
+
     def _commit_file(self, number: int) -> str:
         return folders.join(self.location, "_commits", f"{number:010d}.json")
 
@@ -217,3 +318,16 @@ class StoredTable:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_PART).parquet(target)
         names = folders.child_names(self.spark, target)
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{_PART}=")]
+
+
+def _newest(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Per key, its row in the last of the patches that has one."""
+    turns = stack(patch.withColumn("turn", F.lit(turn)) for turn, patch in enumerate(patches))
+    return turns.groupBy(*key).agg(F.max_by(F.struct(*patches[0].columns), "turn").alias("it")).select("it.*")
+
+
+def _patched(stored: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
+    # In a struct, a null key matches itself.
+    keys = patch.select(F.struct(*key).alias("patched"))
+    unchanged = stored.join(keys, F.struct(*key) == F.col("patched"), "left_anti")
+    return unchanged.unionByName(patch.where(~F.col(_GONE)).drop(_GONE))

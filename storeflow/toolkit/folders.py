@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,11 +53,12 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a new small file appear whole or not at all. Fails if it exists."""
     system, path = hadoop_path(spark, location)
-    draft = path.suffix(".draft")
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
+        system.delete(draft, False)
         raise FileExistsError(f"{location} was written by another job")

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from storeflow.session import session_settings
+from storeflow.sources import stored_table
 from storeflow.sources.stored_table import Layout, StoredTable
 from tests.support import assert_same, tuples, unordered
 
@@ -31,10 +32,10 @@ def test_a_write_that_fails_midway_changes_nothing(table, frame):
     assert unordered(table.read()) == unordered(FIRST_ROWS)
 
 
-def test_staged_rows_stay_unseen_and_the_next_write_discards_them(table, frame, tmp_path):
-    table.stage(frame(SCHEMA, [(8, "2030-01-01", "abandoned")]))
+def test_staged_rows_stay_unseen_and_a_restart_of_their_write_discards_them(table, frame, tmp_path):
+    table.stage(frame(SCHEMA, [(8, "2030-01-01", "abandoned")]), owner="night")
     assert unordered(table.read()) == unordered(FIRST_ROWS)
-    table.replace(frame(SCHEMA, [(9, MARCH, "z")]))
+    table.commit(table.stage(frame(SCHEMA, [(9, MARCH, "z")]), owner="night"))
     assert tuples(table.read()) == [(9, MARCH, "z")]
     assert not list(tmp_path.rglob("part=203001"))
 
@@ -51,13 +52,44 @@ def test_a_merge_can_take_rows_away(table, frame):
     assert unordered(table.read()) == unordered(FIRST_ROWS[1:])
 
 
-def test_a_reader_survives_the_next_write_and_space_is_reused_after_that(table, frame, tmp_path):
+def test_a_reader_outlives_several_commits(table, frame):
     earlier = table.read()
-    table.replace(frame(SCHEMA, []))
+    for rows in ([], FIRST_ROWS[:1], FIRST_ROWS[1:], []):
+        table.replace(frame(SCHEMA, rows))
     assert unordered(earlier) == unordered(FIRST_ROWS) and table.read().isEmpty()
+
+
+def test_superseded_and_abandoned_space_is_reused_after_the_retention_time(spark, table, frame, tmp_path):
+    table = StoredTable(spark, table.location, SCHEMA, retention_seconds=0)
     for _ in range(3):
         table.replace(frame(SCHEMA, FIRST_ROWS))
     assert len(list(tmp_path.glob("slot-*"))) == 2
+    table.stage(frame(SCHEMA, [(8, "2030-01-01", "abandoned")]))
+    for _ in range(2):
+        table.replace(frame(SCHEMA, FIRST_ROWS))
+    assert not list(tmp_path.rglob("part=203001"))
+
+
+def test_a_commit_publishes_its_own_rows_though_another_writer_staged_later(table, frame):
+    first, second = (table.stage(frame(SCHEMA, [(number, MARCH, "z")])) for number in (10, 20))
+    table.commit(first)
+    with pytest.raises(FileExistsError):
+        table.commit(second)
+    assert tuples(table.read()) == [(10, MARCH, "z")]
+
+
+@pytest.mark.parametrize("folded_share", [0, 1000], ids=["folded", "combined"])
+def test_patches_give_what_merges_would_and_do_not_pile_up(spark, table, frame, monkeypatch, folded_share):
+    monkeypatch.setattr(stored_table, "MAX_PATCHES", 2)
+    monkeypatch.setattr(stored_table, "FOLDED_SHARE", folded_share)
+    first_files = set(table.read().inputFiles())
+    for change in ((1, MARCH, "x"), (2, MARCH, "gone"), (1, FEBRUARY, "y"), (5, MARCH, "new")):
+        table.patch(frame(SCHEMA, [change]), ["id"], delete=F.col("note") == "gone")
+    expected = [(1, FEBRUARY, "y"), (5, MARCH, "new"), *FIRST_ROWS[2:]]
+    assert unordered(table.read()) == unordered(spark.sql(table.as_sql())) == unordered(expected)
+    assert len(table.latest().patches) <= 2 and (first_files < set(table.read().inputFiles())) == (folded_share > 0)
+    table.merge(frame(SCHEMA, [(1, FEBRUARY, "merged")]), ["id"])
+    assert unordered(table.read()) == unordered([(1, FEBRUARY, "merged"), *expected[1:]])
 
 
 def test_many_small_merges_all_count_and_do_not_pile_up_files(spark, frame, tmp_path):
