@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from storeflow.toolkit import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_by_job: ContextVar[list[Scratch]] = ContextVar("made_by_job")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in spark.checkpoint.dir. Only a local session may do without the setting."""
@@ -32,14 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 class Scratch:
     """A private folder for a job's intermediate tables.
 
-    Used in a `with` block, it is removed at the end of the block; otherwise when the application
-    ends. It only ever removes the folder that it made.
+    Used in a `with` block, it is removed at the end of the block; otherwise at the end of a job that
+    `leaves_no_scratch`, or else of the application. It only ever removes the folder that it made.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._made = None
+        _made_by_job.get([]).append(self)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and read them back.
@@ -67,12 +73,31 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
         if self._made is not None:
-            system, path = self._made
+            (system, path), self._made = self._made, None
             system.cancelDeleteOnExit(path)
             system.delete(path, True)
 
 
+def leaves_no_scratch(job: Callable) -> Callable:
+    """For a job whose result reads only what it wrote: the scratch tables that it made go when it returns."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        token = _made_by_job.set(made := [])
+        try:
+            return job(*arguments, **options)
+        finally:
+            _made_by_job.reset(token)
+            for scratch in made:
+                scratch.close()
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that the caller may read at any later time."""
     return Scratch(rows.sparkSession).keep(rows)
