@@ -9,7 +9,8 @@ the first reason that applies, if:
 * an id isn't in its parent dimension (unknown_<column>).
 
 Nearly all rows are in order, so the suspects are found from the ids alone and only they are compared
-whole. As long as their keys can be broadcast, the other rows reach the table without a shuffle.
+whole. The other rows are shuffled once to meet the list of repeated keys, or not at all if it can be
+broadcast. They meet the unknown ids by broadcast, or through a bit filter of fixed size.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.model import Table
-from storeflow.toolkit.distinct import mark_possible_repeats
+from storeflow.toolkit.bit_filter import flag_possible_matches
+from storeflow.toolkit.distinct import repeat_marks, with_repeat_marks
 from storeflow.toolkit.frames import has_null
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import Scratch, fits_broadcast
@@ -61,16 +63,26 @@ def admit(
     key = list(table.key)
     delivery = delivery.select(table.columns)
     references = [_Reference.of(delivery, field.name, parents[field.parent], scratch) for field in table.references]
-    doubtful = _doubtful_rows(delivery, table, references, scratch)
-    distinct = scratch.keep(doubtful.groupBy(*table.columns, "fault").agg(F.count("*").alias("copies")))
+    marks = repeat_marks(delivery, key, scratch)
+    shuffled = not fits_broadcast(marks)
+    sifted, pending = _sift(with_repeat_marks(delivery, key, marks), table, references, scratch)
+    if shuffled:
+        sifted = scratch.keep(sifted)
+    doubtful = sifted.where("doubtful").drop("doubtful")
+    distinct = scratch.keep(doubtful.groupBy(doubtful.columns).agg(F.count("*").alias("copies")))
 
     versions = distinct.where(~has_null(key)).groupBy(key).agg(F.count("*").alias("versions"))
-    reason = F.when(F.col("versions") > 1, "conflicting_key").otherwise(F.col("fault"))
     judged = lookup(distinct, versions, key, spread_by=table.columns)
+    if pending:
+        judged = scratch.keep(reduce(lambda rows, reference: reference.check(rows, distinct), pending, judged))
+    conflict = F.when(F.col("versions") > 1, "conflicting_key")
+    reason = F.coalesce(conflict, row_fault(table), *(reference.reason for reference in references))
     suspects = judged.select(*table.columns, reason.alias("reason"), "copies")
-    sound = lookup(delivery.where(~has_null(key)), versions, key, "left_anti", spread_by=table.columns)
+    # One small anti-join costs less than sifting the delivery again.
+    few_suspects = not shuffled and fits_broadcast(versions)
+    sound = delivery.dropna(subset=key).join(versions, key, "left_anti") if few_suspects else sifted.where("!doubtful")
     cleared = suspects.where(F.col("reason").isNull()).select(table.columns)
-    return Admission(delivery, sound.unionByName(cleared), suspects, shuffled=not fits_broadcast(versions))
+    return Admission(delivery, sound.select(table.columns).unionByName(cleared), suspects, shuffled)
 
 
 def row_fault(table: Table) -> Column:
@@ -101,32 +113,27 @@ class _Reference:
     def reason(self) -> str:
         return f"unknown_{self.column}"
 
-    def check(self, rows: DataFrame, keys_like: DataFrame) -> DataFrame:
+    def check(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
         """Add a column named for the `reason`, which holds it where the id is unknown."""
         checked = lookup(rows, self.ids, self.column, keys_like=keys_like, spread_by=rows.columns)
         is_unknown = F.col("listed").isNull() if self.known else F.col("listed").isNotNull()
         return checked.withColumn(self.reason, F.when(is_unknown, self.reason)).drop("listed")
 
 
-def _doubtful_rows(delivery: DataFrame, table: Table, references: Sequence[_Reference], scratch: Scratch) -> DataFrame:
-    """The rows that have a `fault`, or whose key may repeat.
+def _sift(
+    marked: DataFrame, table: Table, references: Sequence[_Reference], scratch: Scratch
+) -> tuple[DataFrame, list[_Reference]]:
+    """Flag as `doubtful` the rows that may repeat or have a fault, without a shuffle.
 
-    A list of ids too long to broadcast is met by the rows' keys alone, and by whole rows only
-    once the sound ones are gone.
+    Also returns the references whose ids were too many to broadcast, and are still to be checked exactly.
     """
-    broadcast, shuffled, failing_keys = [], [], []
+    pending, flags, doubtful = [], ["may_repeat"], row_fault(table).isNotNull()
     for reference in references:
-        (broadcast if fits_broadcast(reference.ids) else shuffled).append(reference)
-    for reference in shuffled:
-        narrow = delivery.select([name for name in table.columns if name in (*table.key, reference.column)])
-        failing_keys.append(scratch.keep(reference.check(narrow, delivery).dropna()))
-
-    def checked(rows: DataFrame, due: Sequence[_Reference]) -> DataFrame:
-        return reduce(lambda so_far, reference: reference.check(so_far, delivery), due, rows)
-
-    def fault(done: Sequence[_Reference]) -> Column:
-        return F.coalesce(row_fault(table), *(reference.reason for reference in done))
-
-    rows = checked(mark_possible_repeats(delivery, table.key, scratch, also_in=failing_keys), broadcast)
-    doubtful = rows.where(F.col("may_repeat") | fault(broadcast).isNotNull())
-    return checked(doubtful, shuffled).withColumn("fault", fault(references))
+        if fits_broadcast(reference.ids):
+            marked = reference.check(marked)
+            doubtful |= F.col(reference.reason).isNotNull()
+        else:
+            pending.append(reference)
+            flags.append(f"maybe_{reference.reason}")
+            marked = flag_possible_matches(marked, reference.ids, reference.column, flags[-1], scratch)
+    return marked.withColumn("doubtful", F.greatest(doubtful, *flags)).drop(*flags), pending

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.toolkit.frames import has_null, stack
+from storeflow.toolkit.frames import has_null
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import Scratch, fits_broadcast
 
@@ -45,23 +45,28 @@ def distinct_counts(
     )
 
 
-def mark_possible_repeats(
-    rows: DataFrame, key: Sequence[str], scratch: Scratch, also_in: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Add `may_repeat`: true for every row whose key is free of nulls and occurs again, and for few others.
+def mark_possible_repeats(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add `may_repeat`: true for every row whose key is free of nulls and occurs again, and for few others."""
+    return with_repeat_marks(rows, key, repeat_marks(rows, key, scratch))
+
 
-    Occurring in one of the tables `also_in` counts as occurring again.
+def repeat_marks(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The keys that may repeat, packed into words.
 
     A bit that is set in a word's OR but not in its XOR was seen an even number of times. If pairs
     of those explain all the word's rows, they are its only repeats; if not, all its keys are marked.
     """
     on = _word_key(key)
-    occurrences = _with_bits(stack(table.select(*key) for table in (rows, *also_in)).where(~has_null(key)), key)
+    occurrences = _with_bits(rows.select(*key).where(~has_null(key)), key)
     seen = F.bit_or("_bit")
     paired = seen.bitwiseXOR(F.bit_xor("_bit"))
     marks = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
-    marked_words = scratch.measured(occurrences.groupBy(on).agg(marks.alias("_marks")).where("_marks != 0"))
-    marked = lookup(_with_bits(rows, key), marked_words, on, spread_by=rows.columns)
+    return scratch.measured(occurrences.groupBy(on).agg(marks.alias("_marks")).where("_marks != 0"))
+
+
+def with_repeat_marks(rows: DataFrame, key: Sequence[str], marks: DataFrame) -> DataFrame:
+    """Add `may_repeat` by the rows' `repeat_marks`. The rows are shuffled unless the marks can be broadcast."""
+    marked = lookup(_with_bits(rows, key), marks, _word_key(key), spread_by=rows.columns)
     return marked.select(*rows.columns, F.coalesce(_overlap("_marks", "_bit"), F.lit(False)).alias("may_repeat"))
 
 
