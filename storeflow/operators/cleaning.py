@@ -51,10 +51,10 @@ def dated_valid_sales(sales: DataFrame) -> DataFrame:
     return valid_sales(sales).where(F.col("transaction_date").isNotNull())
 
 
-def clean_sales(sales: DataFrame, prices: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def clean_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """The valid sales with unit_price, computed_amount and amount. Sales without a price stay, unpriced."""
     prices = prices.select("product_id", "price")
-    priced = lookup(valid_sales(sales), prices, "product_id", keys_like=keys_like, spread_by=["transaction_id"])
+    priced = lookup(valid_sales(sales), prices, "product_id", spread_by=["transaction_id"])
     amount = line_cents("price") / 100
     return priced.select(
         *sales.columns,

@@ -28,7 +28,7 @@ class CustomerUpdates(StreamJob):
         refused = arrivals.where(F.col("reason").isNotNull()).writeStream.format("parquet")
 
         def merge(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-            self.warehouse.table(CUSTOMERS).merge(scratch.keep(batch.select(CUSTOMERS.columns)), CUSTOMERS.key)
+            self.warehouse.table(CUSTOMERS).patch(scratch.keep(batch.select(CUSTOMERS.columns)), CUSTOMERS.key)
 
         return {
             self.name: self.each_batch(winners, merge),

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from storeflow.functions.dates import month_of
 from storeflow.functions.money import charged_cents, or_zero, total, total_of_cents
 from storeflow.model import SALES
-from storeflow.operators.changes import VERSION, newest_versions
 from storeflow.sources.stored_table import Layout, StoredTable
-from storeflow.streaming.runtime import AppendLog, StreamJob
-from storeflow.toolkit.lookup import lookup
+from storeflow.streaming.corrections import sale_moves
+from storeflow.streaming.runtime import StreamJob
 from storeflow.toolkit.scratch import Scratch
 
 
@@ -53,8 +52,8 @@ class StoreDailyRevenue(StreamJob):
     """Keep each store's daily orders and charged revenue right while corrections replace stamped sales.
 
     A correction must take back what the earlier version added, maybe to another store or day.
-    Each batch's versions are appended to a log; for the batch's sales, the log gives the version
-    that counted before and the one that counts now, and the table gets the difference.
+    Spark's state holds each sale's current version, so a batch visits only its own sales, and the
+    table gets the difference.
     """
 
     name = "store_daily_revenue"
@@ -71,35 +70,16 @@ class StoreDailyRevenue(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-            table = self.table
+            sums = F.sum("orders").alias("orders"), total_of_cents("cents").alias("revenue")
+            # Computed even for a batch that the table has: that is what moves Spark's state on.
+            differences, table = scratch.keep(batch.groupBy(self._KEY).agg(*sums)), self.table
+            self.add_once(table, batch_id, lambda **notes: table.update(differences, self._applied, **notes))
 
-            def add(**notes) -> None:
-                differences = scratch.keep(self._differences(batch, batch_id))
-                table.update(differences, self._applied, **notes)
-
-            self.add_once(table, batch_id, add)
-
-        return {self.name: self.each_batch(self.arrivals(self._VERSIONS), update)}
+        return {self.name: self.each_batch(sale_moves(self.arrivals(self._VERSIONS)), update)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _differences(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        log = AppendLog(self.spark, self.warehouse.path(f"{self.name}_versions"), self._VERSIONS)
-        ids = log.append(newest_versions(batch, SALES.key), batch_id).select("transaction_id")
-        # Ids mostly rise, so their range lets the scan skip the log's older files.
-        lowest, highest = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-        nearby = log.with_batch_ids().where(F.col("transaction_id").between(lowest, highest))
-        version = F.struct(*VERSION, *self._KEY, "gross_amount")
-        sales = lookup(nearby, ids, "transaction_id", "left_semi").groupBy("transaction_id").agg(
-            F.max(F.when(F.col("batch_id") < batch_id, version)).alias("before"), F.max(version).alias("now")
-        )
-        signed = [F.col(side).withField("sign", F.lit(sign)) for side, sign in (("before", -1), ("now", 1))]
-        moves = sales.where(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(F.array(*signed)))
-        return moves.dropna(subset=self._KEY).groupBy(self._KEY).agg(
-            F.sum("sign").alias("orders"), or_zero(total(F.col("sign") * F.col("gross_amount"))).alias("revenue")
-        )
-
     def _applied(self, differences: DataFrame, stored: DataFrame) -> DataFrame:
         days = stored.unionByName(differences).groupBy(self._KEY)
         return days.agg(F.sum("orders").alias("orders"), or_zero(total("revenue")).alias("revenue")).where("orders > 0")

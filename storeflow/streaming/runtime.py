@@ -90,10 +90,6 @@ class StreamJob(ABC):
         """The landing Parquet files as a stream."""
         return self.reader().schema(schema).parquet(self.feed.landing_dir)
 
-    def landed(self, schema: str) -> DataFrame:
-        """What has landed so far, as a table: a guide to which keys are heavy."""
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.feed.landing_dir)
-
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int, Scratch], None]) -> DataStreamWriter:
         """Hand `handle` each batch's new or changed rows, its id, and a scratch folder for that batch."""
 

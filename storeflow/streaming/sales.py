@@ -13,7 +13,7 @@ from storeflow.operators import kpis, rfm
 from storeflow.operators.cleaning import clean_sales, dated_with_cents, price_list
 from storeflow.sources.stored_table import StoredTable
 from storeflow.streaming.runtime import AppendLog, StreamJob
-from storeflow.streaming.sightings import Tally, sightings
+from storeflow.streaming.sightings import Tally, first_sightings
 from storeflow.toolkit import folders
 from storeflow.toolkit.frames import parquet_or_empty
 from storeflow.toolkit.scratch import Scratch, materialize
@@ -25,7 +25,7 @@ class PricingJob(StreamJob):
     def clean_arrivals(self, schema: str) -> DataFrame:
         # A private copy, since nightly loads replace the product table while the stream runs.
         prices = materialize(price_list(self.dimensions.products))
-        return clean_sales(self.arrivals(schema), prices, keys_like=self.landed(schema))
+        return clean_sales(self.arrivals(schema), prices)
 
 
 class CleanSales(PricingJob):
@@ -55,10 +55,10 @@ class DistinctSales(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def append(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-            self.log.append(batch.where("is_new").select(SALES.columns), batch_id)
+            self.log.append(batch, batch_id)
 
         sales = self.arrivals(SALES.arrival_schema).select(SALES.columns)
-        return {self.name: self.each_batch(sightings(sales), append)}
+        return {self.name: self.each_batch(first_sightings(sales), append)}
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -76,17 +76,17 @@ class TallyJob(PricingJob):
     def tally(self) -> Tally:
         """What is counted and summed, and per what."""
 
-    def as_stored(self, changes: DataFrame) -> DataFrame:
-        """The tally's changes in the table's columns."""
-        return changes
+    def as_stored(self, figures: DataFrame) -> DataFrame:
+        """The tally's figures in the table's columns."""
+        return figures
 
     def writers(self) -> dict[str, DataStreamWriter]:
         tally = self.tally()
 
         def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
             # Computed even for a batch that the table has: that is what moves Spark's state on.
-            changes, table = scratch.keep(self.as_stored(tally.changes(batch))), self.table
-            self.add_once(table, batch_id, lambda **notes: table.update(changes, tally.applied, **notes))
+            changes, table = scratch.keep(self.as_stored(batch)), self.table
+            self.add_once(table, batch_id, lambda **notes: table.patch(changes, [tally.by], **notes))
 
         priced = dated_with_cents(self.clean_arrivals(SALES.schema))
         return {self.name: self.each_batch(tally.track(priced), update)}
@@ -103,10 +103,10 @@ class MonthlyKpis(TallyJob):
 
     def tally(self) -> Tally:
         totals = {name: (F.sum, term) for name, term in kpis.summed_terms().items()}
-        return Tally("month", kpis.COUNTED_IDS, totals, ids_per_key=16)
+        return Tally("month", kpis.COUNTED_IDS, totals)
 
-    def as_stored(self, changes: DataFrame) -> DataFrame:
-        return kpis.from_sums(changes)
+    def as_stored(self, figures: DataFrame) -> DataFrame:
+        return kpis.from_sums(figures)
 
     def result(self) -> DataFrame:
         return self.table.read().orderBy("month")

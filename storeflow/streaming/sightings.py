@@ -1,72 +1,46 @@
-"""Exact duplicate removal and distinct counts on a stream.
-
-`dropDuplicates` shuffles every row to its key's task, so a sale resent a million times, or the
-house account, would swamp one task. A streaming aggregate combines equal keys before the shuffle.
-
-An aggregate doesn't say what is new in a batch, so the state notes when each thing was first seen.
-The current timestamp serves for that: it is one value per batch, and a replay repeats it.
-"""
+"""Exact duplicate removal and distinct counts on a stream, in Spark's state store."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each batch's distinct rows, and whether each `is_new` to the stream."""
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    `dropDuplicates` alone would send a sale that is resent a million times to one task, so every
+    task first drops the copies among its own rows.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema.toNullable()).dropDuplicates()
 
 
 @dataclass(frozen=True)
 class Tally:
     """Running figures per `by`: `distinct` counts of id columns, and `totals` given as (aggregate, value).
 
-    Spark has no exact distinct count on a stream. Here the ids are keys in the state beside their
-    group's totals, and a batch adds those that are new to the stored count. Where a group's ids
-    are mostly neighbours, letting `ids_per_key` of them share a key saves most visits to the state.
+    Spark has no exact distinct count on a stream, so the aggregate counts each id's first sighting.
     """
 
     by: str
     distinct: Mapping[str, str]
-    totals: Mapping[str, tuple[Callable[[Column], Column], Column]]
-    ids_per_key: int = 1
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]]
 
     def track(self, stream: DataFrame) -> DataFrame:
-        """The streaming aggregate. Its `kind` is 0 for a group's totals, and numbers the id columns from 1."""
-        entries = stream.select(
-            self.by,
-            *(value.alias(name) for name, (_, value) in self.totals.items()),
-            F.current_timestamp().alias("batch_time"),
-            F.posexplode(F.array(F.lit(0).cast("bigint"), *self.distinct.values())).alias("kind", "id"),
-        ).dropna(subset=["id"])
-        place, batch_time = F.pmod("id", F.lit(self.ids_per_key)), F.col("batch_time")
-        first_seen = [F.min(F.when(place == number, batch_time)) for number in range(self.ids_per_key)]
-        not_new = F.array_remove(F.array(*first_seen), F.max(batch_time))
-        return entries.groupBy(self.by, "kind", (F.col("id") - place).alias("first_id")).agg(
-            (self.ids_per_key - F.size(not_new)).alias("new_ids"),
-            *(total(_of_kind(0, name)).alias(name) for name, (total, _) in self.totals.items()),
+        """In update mode, the figures so far of each group that a batch has rows for."""
+        ids = stream.select(self.by, F.posexplode(F.array(*self.distinct.values())).alias("kind", "id"))
+        values = stream.select(self.by, *(value.alias(name) for name, (_, value) in self.totals.items()))
+        entries = first_sightings(ids.dropna(subset=["id"])).unionByName(values, allowMissingColumns=True)
+        return entries.groupBy(self.by).agg(
+            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(self.distinct)),
+            *(total(name).alias(name) for name, (total, _) in self.totals.items()),
         )
-
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """Per group in a batch of `track`: its new ids, and its totals so far."""
-        new_ids = [F.sum(_of_kind(kind, "new_ids")).alias(name) for kind, name in enumerate(self.distinct, 1)]
-        totals = [F.max(_of_kind(0, name)).alias(name) for name in self.totals]
-        return batch.groupBy(self.by).agg(*new_ids, *totals).fillna(0, list(self.distinct))
-
-    def applied(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored groups after the changes: distinct counts are added up, and other figures replaced."""
-        both = stored.select(changes.columns).withColumn("turn", F.lit(0)).union(changes.withColumn("turn", F.lit(1)))
-        replaced = [name for name in changes.columns if name not in (self.by, *self.distinct)]
-        return both.groupBy(self.by).agg(
-            *(F.sum(name).alias(name) for name in self.distinct),
-            *(F.max_by(name, "turn").alias(name) for name in replaced),
-        )
-
-
-def _of_kind(kind: int, column: str) -> Column:
-    return F.when(F.col("kind") == kind, F.col(column))

@@ -71,7 +71,7 @@ class StockoutAlerts(StreamJob):
 
         def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
             known = lookup(scratch.keep(batch), names, "product_id", "inner")
-            self.table.merge(known, ["product_id"], delete=F.col("closing_stock") >= LOW_STOCK)
+            self.table.patch(known, ["product_id"], delete=F.col("closing_stock") >= LOW_STOCK)
 
         return {self.name: self.each_batch(newest, update)}
 

@@ -18,6 +18,8 @@ from storeflow.toolkit.scratch import fits_broadcast
 # Salting the heaviest keys leaves none with more than about 1/MAX_SALTED_KEYS of the rows.
 MAX_SALTED_KEYS = 2000
 SAMPLE_FRACTION = 0.01
+# A stream can't be sampled, and its heavy keys change, so each of its keys is spread over this many salts.
+STREAM_SALTS = 64
 
 # Salts are hashed to tasks, so it takes several per task for the tasks to come out even.
 _SALTS_PER_TASK = 4
@@ -37,21 +39,24 @@ def lookup(
 
     A dimension under Spark's broadcast threshold is broadcast. Otherwise the heavy keys are found
     in a sample, their fact rows are spread over many tasks, and only their dimension rows are
-    copied. The sample steers the join and has no effect on its result.
+    copied. The sample steers the join and has no effect on its result. In a stream, all keys count as heavy.
 
-    `keys_like` is a cheaper table with the same keys to draw the sample from, for a stream or a
+    `keys_like` is a cheaper table with the same keys to draw the sample from, for a
     costly `facts`. A heavy key's rows are parted by their input partition, and more finely by
     `spread_by`: values that vary among them and that a retried task would see again.
     """
     on = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("left_semi", "left_anti") else [name for name in dimension.columns if name not in on]
     columns = facts.columns + added
-    heavy = {} if fits_broadcast(dimension) else _heavy_keys(facts if keys_like is None else keys_like, on)
-    if not heavy:
+    shuffled = not fits_broadcast(dimension)
+    if shuffled and facts.isStreaming:
+        is_heavy, salts = F.lit(True), STREAM_SALTS
+    elif shuffled and (heavy := _heavy_keys(facts if keys_like is None else keys_like, on)):
+        is_heavy = F.expr(f"{_fingerprint(on)} IN ({', '.join(f'{key}L' for key in heavy)})")
+        salts = math.ceil(max(heavy.values()) * _SALTS_PER_TASK)
+    else:
         return facts.join(dimension, on, how).select(columns)
 
-    is_heavy = F.expr(f"{_fingerprint(on)} IN ({', '.join(f'{key}L' for key in heavy)})")
-    salts = math.ceil(max(heavy.values()) * _SALTS_PER_TASK)
     # Unlike a random salt, this one is the same when a task is retried.
     salt = F.pmod(F.spark_partition_id().cast("bigint") + (F.hash(*spread_by) if spread_by else 0), salts)
     salted = facts.withColumn(_SALT, F.when(is_heavy, salt).otherwise(0))
