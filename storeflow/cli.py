@@ -10,19 +10,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from storeflow.errors import BadInputError
-from storeflow.jobs import BATCH_JOBS, STREAM_JOBS
+from storeflow.jobs import BATCH_JOBS, STREAM_JOBS, WAREHOUSE_JOBS
 from storeflow.session import build_session
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
 from storeflow.sources.warehouse import Warehouse
 from storeflow.streaming.runtime import Feed
 
+_RUNNABLE = BATCH_JOBS | WAREHOUSE_JOBS
 _OPTION_HELP = {
     "output_dir": "where the job writes its datasets; by default a new folder under spark.checkpoint.dir",
     "warehouse_dir": "the warehouse to change; by default a new one under spark.checkpoint.dir",
     "dimensions_dir": "where the stored dimensions are, if not in the input folder",
     "max_refused_share": "stop, and leave a table as it was, if more than this share of its delivery is refused",
-    "load_id": "names the load, so that a second run finishes it if the first was stopped",
+    "load_id": "names the load's quarantine, and lets a second run finish the load if the first was stopped",
+    "as_of": "the last day of history, as yyyy-mm-dd; by default the last day of regular trading",
 }
 
 
@@ -41,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storeflow", description="Retail warehouse loads and analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, summary, jobs, add_options in (
-        ("run", "run a batch job or report", BATCH_JOBS, _add_batch_options),
+        ("run", "run a batch job or report", _RUNNABLE, _add_batch_options),
         ("stream", "keep a table current as files land", STREAM_JOBS, _add_stream_options),
     ):
         choices = commands.add_parser(command, help=summary).add_subparsers(dest="job", required=True, metavar="JOB")
@@ -81,7 +83,7 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = BATCH_JOBS[options.job]
+    job = _RUNNABLE[options.job]
     result = job(spark, options.data_dir, **{name: getattr(options, name) for name in _parameters(job)})
     if options.save:
         outputs = Outputs(spark, options.save)

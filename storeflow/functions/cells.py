@@ -6,6 +6,8 @@ integer, passes over blank lines, and can't tell which cell of a line failed or
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What ordinary exports add to a date and to a whole number, and a type that holds every digit of their decimals.
+_TIME_OF_DAY = r"(?<=[0-9])[ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+_ZERO_FRACTION = r"(?<=[0-9])\.0*\z"
+_LONG_DECIMAL = "decimal(38,24)"
+
 # A cell is wrapped in quotes, with inner quotes doubled, or holds none. The quantifiers are
 # possessive so that a long line neither backtracks nor overflows the stack.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -49,6 +56,16 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
+def without_surplus(cell: Column, field: Field) -> Column:
+    """A date without its time of day, or a whole number without its zero fraction. Other cells stay as they are."""
+    surplus = {"date": _TIME_OF_DAY, "int": _ZERO_FRACTION, "bigint": _ZERO_FRACTION}.get(field.type)
+    return F.regexp_replace(cell, surplus, "") if surplus else cell
+
+
+def with_all_places(field: Field) -> Field:
+    return replace(field, type=_LONG_DECIMAL) if field.type.startswith("decimal") else field
+
+
 def typed_value(cell: Column, field: Field) -> Column:
     """The cell as the field's type; null if it is empty or doesn't fit.
 

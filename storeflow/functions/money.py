@@ -67,9 +67,13 @@ def exact_mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
-def discount_terms() -> dict[str, Column]:
-    """What to sum per sale, by name, for `mean_discount`. Unlike a mean, these can be summed in stages."""
-    return {"discount_points": to_cents("discount_pct"), "discounted_rows": F.isnotnull("discount_pct").cast("int")}
+def discount_terms(whole_points: bool = True) -> dict[str, Column]:
+    """What to sum per sale, by name, for `mean_discount`. Unlike a mean, these can be summed in stages.
+
+    Discounts with more than two places aren't `whole_points`, and are summed as decimals.
+    """
+    points = to_cents("discount_pct") if whole_points else (F.col("discount_pct") * 100).cast("decimal(28,18)")
+    return {"discount_points": points, "discounted_rows": F.isnotnull("discount_pct").cast("int")}
 
 
 def mean_discount() -> Column:

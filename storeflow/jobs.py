@@ -26,6 +26,8 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 BATCH_JOBS = _jobs_in(loads, csv_feeds, quality, reports, stock, analysis, customers, forecasts, estimates)
+# These take a loaded warehouse, and no other input.
+WAREHOUSE_JOBS = {"replay_quarantine": loads.replay_quarantine}
 
 STREAM_JOBS = {
     job.name: job

@@ -1,4 +1,4 @@
-"""Changes to stored rows: the newest version in a feed, and previews of what a merge would do."""
+"""Changes to stored rows: the newest version in a feed, all versions over time, and previews of a merge."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from storeflow.operators.admission import Admission
 from storeflow.operators.cleaning import valid_sales
 from storeflow.toolkit.frames import has_null
 from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import with_adjacent
 from storeflow.toolkit.scratch import materialize
 
 VERSION = ["received_at", "arrival_id"]
+HISTORY_COLUMNS = "version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
 
 def newest_versions(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,6 +31,21 @@ def newest_versions(arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     return newest.select(*key, "newest.*").select(arrivals.columns)
 
 
+def history(stored: DataFrame, arrivals: DataFrame, table: Table) -> DataFrame:
+    """Every version of each key, with the `HISTORY_COLUMNS`: first the stored row, then each arrival that differs.
+
+    A version holds from its receipt until that of the next. The stored row has no start, and the last no end.
+    """
+    key, values = list(table.key), F.struct(*table.attributes)
+    moments = arrivals.groupBy(*key, F.col("received_at").alias("valid_from"))
+    received = moments.agg(F.max_by(values, "arrival_id").alias("values"))
+    states = received.unionByName(stored.select(*key, values.alias("values")), allowMissingColumns=True)
+    changed = with_adjacent(states, key, ["valid_from"], "values").where(~F.col("values").eqNullSafe(F.col("previous")))
+    return with_adjacent(changed.select(states.columns), key, ["valid_from"], "valid_from").select(
+        *key, "values.*", F.col("position").cast("int").alias("version"), "valid_from", F.col("next").alias("valid_to")
+    )
+
+
 def merge_preview(stored: DataFrame, admission: Admission, table: Table) -> DataFrame:
     """Per delivered key, what a merge would do: reject, insert, update or leave it unchanged.
 

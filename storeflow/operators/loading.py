@@ -20,8 +20,9 @@ from storeflow.session import side_by_side, together
 from storeflow.sources import csv_parsing
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.warehouse import Warehouse
-from storeflow.toolkit.frames import stack
-from storeflow.toolkit.scratch import Scratch
+from storeflow.toolkit.frames import has_null, stack
+from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,8 @@ class Load:
 
     The `id` and the counts are committed together with each table's rows, which is how a restart
     knows that the table is done. A delivery of which more than `max_refused_share` is refused
-    leaves its table as it was, so that one broken file can't wipe out the facts.
+    leaves its table as it was, so that one broken file can't wipe out the facts. With a share below 1,
+    so does an empty delivery for a fact table that has rows.
     """
 
     data: Inputs
@@ -64,14 +66,14 @@ class Load:
             delivery, counts = self.receive(table, scratch)
             admission = admit(delivery, table, scratch, parents)
             if table in FACTS:
-                stage = partial(stored.stage, admission.accepted, regroup=admission.shuffled)
+                stage = partial(stored.stage, admission.accepted, regroup=admission.shuffled, owner=self.id)
             else:
-                stage = partial(stored.stage_merge, admission.accepted, table.key)
+                stage = partial(stored.stage_merge, admission.accepted, table.key, owner=self.id)
             quarantine = partial(self.warehouse.quarantine, table.name, admission.rejected, self.id)
-            staged, admitted, _ = together(self.warehouse.spark, stage, admission.counts, quarantine)
+            staged, admitted, quarantine_id = together(self.warehouse.spark, stage, admission.counts, quarantine)
         counts |= admitted
         self._check_refusals(table, counts)
-        stored.commit(staged, load_id=self.id, counts=counts)
+        stored.commit(staged, load_id=self.id, counts=counts, quarantine_id=quarantine_id)
         log.info("Loaded %s: %s", table.name, counts)
         return counts
 
@@ -84,19 +86,52 @@ class Load:
         judged = refused + counts["rows_accepted"]
         if refused > self.max_refused_share * judged:
             raise BadInputError(f"{refused} of {judged} rows for {table.name} were refused; the table is unchanged")
+        guards_facts = self.max_refused_share < 1 and table in FACTS
+        if guards_facts and not judged and self.warehouse.table(table).latest().used_slots:
+            raise BadInputError(f"The delivery for {table.name} is empty; the table is unchanged")
 
 
 class CsvLoad(Load):
     """A load of the raw CSV feeds, read by column position. Lines that don't fit are quarantined too."""
 
     def receive(self, table: Table, scratch: Scratch) -> tuple[DataFrame, Counts]:
-        parsed = scratch.keep(csv_parsing.by_position(self.data.lines(table, scratch), table))
+        parsed = self.data.parsed(table, "position", scratch)
         tally = parsed.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_unparsed"))
         quarantine = partial(self.warehouse.quarantine, f"{table.feed}_lines", csv_parsing.rejected(parsed), self.id)
         lines, _ = together(self.warehouse.spark, tally.first, quarantine)
         return csv_parsing.accepted(parsed, table), lines.asDict()
 
 
+def replay(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Check again what the last load of a fact table refused, and add the rows whose ids have become known.
+
+    Returns each refused row with its `outcome`. A key that the table holds already keeps its row,
+    which may be a later correction.
+    """
+    stored, key = warehouse.table(table), list(table.key)
+    if (load_id := stored.latest().notes.get("quarantine_id")) is None:
+        raise BadInputError(f"{warehouse.location} holds no load of {table.name} to replay")
+    refused = checked = warehouse.quarantined(table, load_id)
+    for field in table.references:
+        known = warehouse.read(field.parent).select(field.name, F.lit(True).alias(f"known_{field.name}"))
+        checked = lookup(checked, known, field.name, keys_like=refused, spread_by=table.columns)
+    reason = F.col("reason")
+    outcome = (
+        F.when(reason.startswith("missing_"), "missing_value")
+        .when(reason.startswith("too_long_"), "too_long")
+        .when(~reason.startswith("unknown_"), reason)
+        .when(has_null([f"known_{field.name}" for field in table.references]), "still_orphan")
+        .otherwise("admitted")
+    )
+    outcomes = materialize(checked.select(*table.columns, outcome.alias("outcome")))
+    with Scratch(warehouse.spark) as scratch:
+        admitted = scratch.keep(outcomes.where("outcome = 'admitted'").drop("outcome"))
+        present = lookup(stored.read().select(key), admitted.select(key), key, "left_semi").distinct()
+        if not (new := scratch.keep(admitted.join(present, key, "left_anti"))).isEmpty():
+            stored.update(new, lambda added, held: held.unionByName(added))
+    return outcomes
+
+
 def preview(data: Inputs) -> DataFrame:
     """Per table and reason, the rows that loading the typed deliveries into the folder's dimensions would refuse."""
     scratch, merged_ids, refusals = Scratch(data.spark), {}, []

@@ -1,8 +1,9 @@
 """The jobs that load the warehouse.
 
 Identical delivered rows count once. Rows with a null or disputed key, a missing required value,
-overlong text or an unknown id go to the warehouse's quarantine, with the reason. A warehouse that
-lacks a table starts it from the copy in the input folder, or empty.
+overlong text or an unknown id go to the warehouse's quarantine, with the reason, where each load
+keeps its own under its `load_id`. A warehouse that lacks a table starts it from the copy in the input
+folder, or empty.
 """
 
 from __future__ import annotations
@@ -13,59 +14,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.model import CUSTOMERS, DIMENSIONS, FACTS, INVENTORY, PRODUCTS, SALES, STORES, Table
-from storeflow.operators.changes import newest_versions
-from storeflow.operators.loading import Counts, CsvLoad, Load
-from storeflow.plans.reports import write_standing_reports
+from storeflow.operators.admission import row_fault
+from storeflow.operators.changes import HISTORY_COLUMNS, history, newest_versions
+from storeflow.operators.loading import Counts, CsvLoad, Load, replay
+from storeflow.plans.reports import report_rows, write_standing_reports
 from storeflow.session import side_by_side
-from storeflow.sources.inputs import Inputs
+from storeflow.sources.inputs import CatalogInputs, Inputs
 from storeflow.sources.outputs import Outputs
 from storeflow.sources.warehouse import Warehouse
 from storeflow.toolkit.frames import summary_table
-from storeflow.toolkit.scratch import Scratch
+from storeflow.toolkit.scratch import Scratch, leaves_no_scratch
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Merge the delivered customers into the stored ones, and return the table.
 
     Known customers are overwritten, with nulls too, and new ones added. None is deleted.
     """
-    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), CUSTOMERS)
+    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), CUSTOMERS, load_id)
 
 
-def upsert_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Merge the delivered products, with their new costs and prices, and return the table.
 
     Known products are overwritten, with nulls too, and new ones added. None is deleted.
     """
-    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), PRODUCTS)
+    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), PRODUCTS, load_id)
 
 
-def upsert_stores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_stores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Merge the delivered stores into the stored ones, and return the table.
 
     Known stores are overwritten, with nulls too, and new ones added. None is deleted.
     """
-    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), STORES)
+    return _upsert(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), STORES, load_id)
 
 
-def reload_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def reload_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Replace the stored sales with the delivered ones that meet the constraints, and return the table.
 
     A sale needs an id of its own, a date, and a customer, store and product that the input folder's
     dimensions hold. Quantities, discounts and amounts aren't judged; that is left to cleaning.
     """
-    return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES)
+    return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), SALES, load_id)
 
 
-def reload_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def reload_inventory(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Replace the stored stock with the delivered rows that meet the constraints, and return the table.
 
     A row needs a known product and a date that no different row has for it. Its figures aren't judged.
     """
-    return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), INVENTORY)
+    return _reload(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir), INVENTORY, load_id)
 
 
-def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def merge_transaction_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
     """Apply new, late and corrected sales to the stored ones without a full reload, and return the table.
 
     The last row received for an id replaces all stored rows with that id; rows without an id are
@@ -75,13 +89,55 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse_dir: st
     _start(warehouse, data, [SALES])
     feed = data.transaction_feed
     unidentified = feed.where(F.col("transaction_id").isNull()).withColumn("reason", F.lit("null_key"))
-    warehouse.quarantine("transaction_feed", unidentified)
+    warehouse.quarantine("transaction_feed", unidentified, load_id)
     with Scratch(spark) as scratch:
         winners = scratch.keep(newest_versions(feed, SALES.key).select(SALES.columns))
         warehouse.table(SALES).merge(winners, SALES.key)
     return warehouse.read(SALES)
 
 
+def replay_quarantine(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Add the quarantined sales whose customer, store and product the warehouse has come to know.
+
+    Reads what the last load of the sales refused, not the delivery. Returns each such sale with its
+    outcome: null_key, conflicting_key, missing_value, too_long, still_orphan or admitted. A second
+    replay adds nothing.
+    """
+    return replay(Warehouse(spark, warehouse_dir), SALES)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load sales that came before their dimensions, merge the late dimensions, and recover the sales set aside.
+
+    The stored sales then equal a full reload against the merged dimensions. Returns what
+    `replay_quarantine` does.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    _start(warehouse, data, DIMENSIONS)
+    load = Load(data, warehouse)
+    load.table(SALES)
+    side_by_side(spark, load.table, DIMENSIONS)
+    return replay_quarantine(spark, warehouse.location)
+
+
+@leaves_no_scratch
+def customer_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Store every version of each customer with the period in which it held, and return that table.
+
+    A customer's versions are their row in the input folder, then their arrivals in the feed, which must
+    hold all since that row. Of arrivals received at once the highest arrival_id counts, and one that
+    changes nothing is no new version. Arrivals without an id or with overlong text are quarantined.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    arrivals = data.customer_feed.withColumn("reason", row_fault(CUSTOMERS))
+    warehouse.quarantine("customer_history", arrivals.where(F.col("reason").isNotNull()), load_id)
+    stored = warehouse.derived("customer_history", f"{CUSTOMERS.schema}, {HISTORY_COLUMNS}")
+    stored.replace(history(data.customers, arrivals.where(F.col("reason").isNull()), CUSTOMERS))
+    return stored.read()
+
+
 def warehouse_load(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +174,30 @@ def warehouse_build_and_load(
     return _account(warehouse, counts, ["lines_read", "lines_unparsed", "rows_accepted"]).drop("table_name")
 
 
+@leaves_no_scratch
+def csv_to_reports_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+    load_id: str | None = None,
+    max_refused_share: float = 1.0,
+    database: str = "reporting",
+    dimensions_dir: str | None = None,
+) -> DataFrame:
+    """From the five raw CSV feeds to the five written reports, in one run. Returns every row of every report.
+
+    Loads the warehouse as `warehouse_build_and_load` does, and leaves `database` as the session's
+    current one. The reports read its tables by their plain names, as any SQL user now can.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    _start(warehouse, Inputs(spark, dimensions_dir or data_dir), DIMENSIONS, empty=FACTS)
+    CsvLoad(Inputs(spark, data_dir), warehouse, load_id, max_refused_share).all_tables()
+    warehouse.register(database, make_current=True)
+    return report_rows(write_standing_reports(CatalogInputs(spark, warehouse.location), Outputs(spark, output_dir)))
+
+
+@leaves_no_scratch
 def load_and_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -143,14 +223,16 @@ def load_deliveries(load: Load) -> DataFrame:
     return _account(load.warehouse, load.all_tables(), ["rows_read", "rows_accepted", "rows_rejected"]).drop("feed")
 
 
-def _upsert(data: Inputs, warehouse: Warehouse, table: Table) -> DataFrame:
+def _upsert(data: Inputs, warehouse: Warehouse, table: Table, load_id: str | None) -> DataFrame:
     _start(warehouse, data, [table])
-    Load(data, warehouse).table(table)
+    Load(data, warehouse, load_id).table(table)
     return warehouse.read(table)
 
 
-def _reload(data: Inputs, warehouse: Warehouse, table: Table) -> DataFrame:
-    Load(data, warehouse).table(table, parents={field.parent: data.table(field.parent) for field in table.references})
+@leaves_no_scratch
+def _reload(data: Inputs, warehouse: Warehouse, table: Table, load_id: str | None) -> DataFrame:
+    parents = {field.parent: data.table(field.parent) for field in table.references}
+    Load(data, warehouse, load_id).table(table, parents)
     return warehouse.read(table)
 
 

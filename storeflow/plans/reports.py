@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeflow.functions.money import total
 from storeflow.operators import inventory, product_reports, segments, store_reports
@@ -16,6 +17,7 @@ from storeflow.session import side_by_side
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
 from storeflow.toolkit.frames import stack
+from storeflow.toolkit.scratch import leaves_no_scratch
 
 # The five standing reports, and the column that each one's control total sums.
 CONTROL_COLUMNS = {
@@ -25,6 +27,18 @@ CONTROL_COLUMNS = {
     "stockouts": "closing_stock",
     "store_kpis": "revenue",
 }
+# The columns in which the standing reports can be listed together, and what each report puts in them.
+LISTING_SCHEMA = (
+    "report string, id bigint, date date, name string, amount decimal(38,2), segment string, "
+    "closing_stock int, orders bigint, avg_discount double"
+)
+LISTED_COLUMNS = {
+    "revenue_by_month": ["month AS date", "revenue AS amount"],
+    "top_products": ["product_id AS id", "product_name AS name", "revenue AS amount"],
+    "customer_segments": ["customer_id AS id", "customer_name AS name", "total_spend AS amount", "segment"],
+    "stockouts": ["product_id AS id", "product_name AS name", "date", "closing_stock"],
+    "store_kpis": ["store_id AS id", "store_name AS name", "revenue AS amount", "orders", "avg_discount"],
+}
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +137,7 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_reports.discount_response(data.sales, data.products)
 
 
+@leaves_no_scratch
 def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the sales with their customer, store and product attributes, so dashboards need no joins.
 
@@ -134,6 +149,7 @@ def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return Outputs(spark, output_dir).parquet("sales_wide", wide)
 
 
+@leaves_no_scratch
 def warehouse_reports_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the five standing reports, and return each one's rows and control total as written.
 
@@ -159,3 +175,10 @@ def write_standing_reports(data: Inputs, outputs: Outputs) -> dict[str, DataFram
     }
     written = side_by_side(data.spark, lambda name: outputs.parquet(name, reports[name]()), reports)
     return dict(zip(reports, written))
+
+
+def report_rows(written: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all the standing reports in `LISTING_SCHEMA`, with nulls where a report has no such column."""
+    schema = StructType.fromDDL(LISTING_SCHEMA)
+    named = (written[name].selectExpr(f"'{name}' AS report", *columns) for name, columns in LISTED_COLUMNS.items())
+    return stack(rows.to(schema) for rows in named)

@@ -5,7 +5,7 @@ Keeping the raw text and its place lets a load account for every line and say wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -27,27 +27,54 @@ def scan_lines(
 ) -> DataFrame:
     """Lines as a batch or a stream, each with its file's name and the offset of its input split."""
     text = reader.schema("line string").options(lineSep="\n", recursiveFileLookup=True).format("text").load(location)
-    # File paths come percent-encoded, but a plus sign in them is not a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root = folders.join(folders.absolute(spark, names_from), "")
-    return text.select(
-        F.substr(path, F.lit(len(root) + 1)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "line",
-    )
+    return _with_origin(spark, text, F.col("line"), names_from)
+
+
+def scan_records(spark: SparkSession, location: str, names_from: str) -> DataFrame:
+    """Like `scan_lines`, but a line break inside quotes doesn't end the `line`, and blank lines are passed over.
+
+    Only a reader that starts at the top knows whether it is inside quotes, so each file is one split.
+    """
+    # Against a schema of one cell, Spark's reader finds every longer record corrupt, and keeps its raw text.
+    dialect = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "record"}
+    reader = spark.read.schema("only_cell string, record string").options(**dialect, recursiveFileLookup=True)
+    return _with_origin(spark, reader.csv(location), F.coalesce("record", "only_cell", F.lit("")), names_from)
+
+
+def first_lines(scanned: DataFrame) -> DataFrame:
+    """The file_name and `line` of each scanned file's header."""
+    tops = with_serials(scanned.where(F.col("split") == 0))
+    return tops.groupBy("file_name").agg(F.min_by("line", "serial").alias("line"))
+
+
+def with_serials(scanned: DataFrame) -> DataFrame:
+    """Add a `serial` number that rises by 1 within a split. It must be taken before any shuffle."""
+    return scanned if "serial" in scanned.columns else scanned.withColumn("serial", F.monotonically_increasing_id())
 
 
 def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     """Number each file's lines from 1 without bringing a file into one task.
 
     A task reads a split in order, so a line's number is its place in the split plus the lengths
-    of the file's earlier splits.
+    of the file's earlier splits. The lines may be parsed already; their other columns are kept.
     """
-    lines = scratch.keep(scanned.withColumn("serial", F.monotonically_increasing_id()))
+    lines = scratch.keep(with_serials(scanned))
     splits = lines.groupBy("file_name", "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     through_split = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
     shift = through_split - F.col("size") - F.col("first") + 1
     shifts = scratch.measured(splits.select("file_name", "split", shift.alias("shift")))
+    others = [name for name in lines.columns if name not in ("file_name", "split", "serial")]
     return lookup(lines, shifts, ["file_name", "split"], "inner", spread_by=["serial"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line"
+        "file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), *others
+    )
+
+
+def _with_origin(spark: SparkSession, files: DataFrame, line: Column, names_from: str) -> DataFrame:
+    # File paths come percent-encoded, but a plus sign in them is not a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = folders.join(folders.absolute(spark, names_from), "")
+    return files.select(
+        F.substr(path, F.lit(len(root) + 1)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        line.alias("line"),
     )

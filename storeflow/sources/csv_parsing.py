@@ -1,16 +1,20 @@
 """Turning raw CSV lines (file_name, line_no, line) into typed rows, by position or by column name.
 
 A parser returns one row per line below the header: its origin, the table's typed columns, and, if
-the line is refused, the `reason`, the `column_name` at fault and the raw `line`.
+the line is refused, the `reason`, the `column_name` at fault and the raw `line`. Lines fresh from a scan
+have no numbers yet; their header is parsed like any other line, for the caller to drop.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions import cells
 from storeflow.model import Table
+from storeflow.sources import csv_files
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import Scratch
 
@@ -28,11 +32,12 @@ def by_position(lines: DataFrame, table: Table) -> DataFrame:
     return _typed(split, table, picked, line_fault, check_limits=True)
 
 
-def by_name(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+def by_name(lines: DataFrame, table: Table, scratch: Scratch, tolerant: bool = False) -> DataFrame:
     """Find each file's columns by its header, in any order and among others, honouring quotes.
 
     Reasons are bad_header for every line of a file whose header doesn't name each column exactly
     once, stray_quote, cell_count, or malformed or out_of_range for the first failing column.
+    If `tolerant`, dates may have a time of day, whole numbers a zero fraction, and decimals keep their places.
     """
     headers = scratch.measured(_usable_headers(lines, table))
     headed = lookup(_body(lines), headers, "file_name", spread_by=["line_no"])
@@ -43,6 +48,9 @@ def by_name(lines: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
         .when(F.size("cells") != F.col("width"), "cell_count")
     )
     picked = [cells.unquoted(F.get("cells", F.get("places", index))) for index in range(len(table.fields))]
+    if tolerant:
+        picked = [cells.without_surplus(cell, field) for cell, field in zip(picked, table.fields)]
+        table = replace(table, fields=tuple(map(cells.with_all_places, table.fields)))
     return _typed(split, table, picked, line_fault, check_limits=False)
 
 
@@ -82,7 +90,7 @@ def header_status(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def _body(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") != 1)
+    return lines.where(F.col("line_no") != 1) if "line_no" in lines.columns else csv_files.with_serials(lines)
 
 
 def _text() -> Column:
@@ -91,9 +99,8 @@ def _text() -> Column:
 
 def _usable_headers(lines: DataFrame, table: Table) -> DataFrame:
     """Per file with a usable header: its `width`, and the `places` of the table's columns."""
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_name", cells.without_byte_order_mark(_text()).alias("text")
-    )
+    tops = lines.where(F.col("line_no") == 1) if "line_no" in lines.columns else csv_files.first_lines(lines)
+    header = tops.select("file_name", cells.without_byte_order_mark(_text()).alias("text"))
     named = header.select("file_name", F.transform(cells.split_quoted(F.col("text")), cells.unquoted).alias("names"))
     declared = F.lit(table.columns)
     each_once = F.forall(declared, lambda name: F.size("names") - F.size(F.array_remove("names", name)) == 1)
@@ -104,8 +111,9 @@ def _usable_headers(lines: DataFrame, table: Table) -> DataFrame:
 def _typed(split: DataFrame, table: Table, picked: list[Column], line_fault: Column, check_limits: bool) -> DataFrame:
     """Type the picked cells and name the first fault. Each step is computed once per line."""
     raw = {field: F.col(f"raw_{field.name}") for field in table.fields}
+    origin = [name for name in (*ORIGIN, "split", "serial") if name in split.columns]
     texts = split.select(
-        *ORIGIN,
+        *origin,
         "line",
         line_fault.alias("line_fault"),
         *(cell.alias(f"raw_{field.name}") for field, cell in zip(table.fields, picked)),
@@ -117,7 +125,7 @@ def _typed(split: DataFrame, table: Table, picked: list[Column], line_fault: Col
     reason = F.coalesce("line_fault", *(f"fault_{name}" for name in table.columns))
     column_name = F.coalesce(*(F.when(F.col(f"fault_{name}").isNotNull(), name) for name in table.columns))
     return faults.select(
-        *ORIGIN,
+        *origin,
         *table.columns,
         reason.alias("reason"),
         F.when(F.col("line_fault").isNull(), column_name).alias("column_name"),

@@ -17,6 +17,10 @@ from storeflow.sources.warehouse import Warehouse
 from storeflow.toolkit import folders
 from storeflow.toolkit.scratch import Scratch
 
+# Cells are matched to columns by position, or by the header's names. An "export" is read by name too, but
+# tolerantly, and its line_no counts records, which may span lines.
+Match = Literal["position", "name", "export"]
+
 
 class Inputs:
     """The tables in a folder, each taken from the first of these that is there:
@@ -31,6 +35,7 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder)
         self._outputs = outputs
+        self.quarantined: list[DataFrame] = []
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -82,35 +87,49 @@ class Inputs:
         They come from the files `<feed>.csv` or `<feed>/`, or else from `csv_lines.parquet`, an
         archive that holds the files of all feeds line by line.
         """
-        for name in (f"{table.feed}.csv", table.feed):
-            # A warehouse has folders of the same names, and their Parquet files aren't lines.
-            if self._holds(name) and not (name == table.name and self._stored(table).exists()):
-                return csv_files.read_lines(self.spark, folders.join(self.folder, name), self.folder, scratch)
+        if location := self._feed_files(table):
+            return csv_files.read_lines(self.spark, location, self.folder, scratch)
         if not self._holds("csv_lines.parquet"):
             raise BadInputError(f"{self.folder} has no {table.feed} to read")
         archive = self._parquet("csv_lines", csv_files.ARCHIVE_SCHEMA)
         return archive.where(F.col("feed") == table.feed).drop("feed")
 
-    def csv(self, table: Table, match: Literal["name", "position"], scratch: Scratch | None = None) -> DataFrame:
+    def parsed(self, table: Table, match: Match, scratch: Scratch) -> DataFrame:
+        """A table's `lines` as `csv_parsing` returns them. Files are parsed as they are read, and kept once."""
+
+        def parse(lines: DataFrame) -> DataFrame:
+            if match == "position":
+                return csv_parsing.by_position(lines, table)
+            return csv_parsing.by_name(lines, table, scratch, tolerant=match == "export")
+
+        if not (location := self._feed_files(table)):
+            return scratch.keep(parse(self.lines(table, scratch)))
+        if match == "export":
+            scanned = csv_files.scan_records(self.spark, location, self.folder)
+        else:
+            scanned = csv_files.scan_lines(self.spark, self.spark.read, location, self.folder)
+        return csv_files.number_lines(parse(scanned), scratch).where(F.col("line_no") != 1)
+
+    def csv(self, table: Table, match: Match, scratch: Scratch | None = None) -> DataFrame:
         """The typed rows of a table's CSV feed, each with its file_name and line_no.
 
-        Cells are matched to columns by the header's names or by position. The rows stay readable
-        as long as `scratch` does, or without one until the application ends.
+        The rows stay readable as long as `scratch` does, or a new `Scratch` would.
         """
-        with Scratch(self.spark) as raw:
-            lines = self.lines(table, raw)
-            if match == "name":
-                parsed = csv_parsing.by_name(lines, table, raw)
-            else:
-                parsed = csv_parsing.by_position(lines, table)
-            parsed = (scratch or Scratch(self.spark)).keep(parsed)
+        parsed = self.parsed(table, match, scratch or Scratch(self.spark))
         refused = csv_parsing.rejected(parsed)
         if self._outputs is not None:
-            self._outputs.quarantine(f"{table.feed}_lines", refused)
+            self.quarantined.append(self._outputs.quarantine(f"{table.feed}_lines", refused))
         elif first := refused.head():
             raise BadInputError(f"Can't read line {first.line_no} of {first.file_name}: {first.reason}")
         return csv_parsing.accepted(parsed, table)
 
+    def _feed_files(self, table: Table) -> str | None:
+        for name in (f"{table.feed}.csv", table.feed):
+            # A warehouse has folders of the same names, and their Parquet files aren't lines.
+            if self._holds(name) and not (name == table.name and self._stored(table).exists()):
+                return folders.join(self.folder, name)
+        return None
+
     def _stored(self, table: Table) -> StoredTable:
         return Warehouse(self.spark, self.folder).table(table)
 
@@ -121,3 +140,10 @@ class Inputs:
         if not self._holds(f"{name}.parquet"):
             raise BadInputError(f"{self.folder} has no {name}.parquet to read")
         return self.spark.read.schema(schema).parquet(folders.join(self.folder, f"{name}.parquet"))
+
+
+class CatalogInputs(Inputs):
+    """Takes the five tables from the session's current database, by their plain names."""
+
+    def table(self, table: Table) -> DataFrame:
+        return self.spark.table(table.name)

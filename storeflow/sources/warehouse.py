@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeflow.errors import BadInputError
 from storeflow.model import TABLES, Table
@@ -47,9 +49,22 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
 
-    def quarantine(self, name: str, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Store one load's refused rows. A repeat of the load replaces them, so none is there twice."""
-        return Outputs(self.spark, self.location).quarantine(f"{name}/load={load_id or 'latest'}", rows)
+    def quarantine(self, name: str, rows: DataFrame, load_id: str | None = None) -> str:
+        """Store one load's refused rows beside those of other loads, and return the id that they are filed under.
+
+        A repeat of the load replaces them, so none is there twice. A load without an id is known by a
+        digest of the rows that it refused.
+        """
+        if load_id is None:
+            digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+            load_id = f"unnamed-{int(rows.agg(digest).first()[0] or 0) % (1 << 64):016x}"
+        Outputs(self.spark, self.location).quarantine(_filed_as(name, load_id), rows)
+        return load_id
+
+    def quarantined(self, table: Table, load_id: str) -> DataFrame:
+        """The rows that one load refused for a table, each with its `reason` and the `copies` delivered."""
+        reader = self.spark.read.schema(f"{table.schema}, reason string, copies bigint")
+        return reader.parquet(self.path(f"quarantine/{_filed_as(table.name, load_id)}"))
 
     def create_missing(
         self, first_rows: Mapping[Table, DataFrame] | None = None, tables: Iterable[Table] = TABLES
@@ -87,3 +102,7 @@ class Warehouse:
         for database in folders.child_names(self.spark, self.path("catalog")):
             if self.spark.catalog.databaseExists(database):
                 self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table.name} AS {stored.as_sql()}")
+
+
+def _filed_as(name: str, load_id: str) -> str:
+    return f"{name}/load={quote(load_id, safe='')}"

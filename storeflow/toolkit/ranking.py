@@ -56,6 +56,34 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
     )
 
 
+def with_adjacent(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `value` of the `previous` and `next` row there.
+
+    The `by` columns must be free of nulls.
+    """
+    ordered, piece = _sorted_blocks(rows, [*by, *order]), [*by, "block"]
+    # Only a block's first and last group can go on in another block.
+    ends = F.array_distinct(F.array(*(end(F.struct(*piece), "serial") for end in (F.min_by, F.max_by))))
+    outer = measured(ordered.groupBy("block").agg(ends.alias("ends")).select(F.inline("ends")))
+    pieces = lookup(ordered, outer, piece, "inner").groupBy(piece).agg(
+        F.count("*").alias("rows"), F.min_by(value, "serial").alias("first"), F.max_by(value, "serial").alias("last")
+    )
+    across, within = Window.partitionBy(*by).orderBy("block"), Window.partitionBy(piece).orderBy("serial")
+    seams = pieces.select(
+        *piece,
+        (F.sum("rows").over(across) - F.col("rows")).alias("rows_before"),
+        F.lag("last").over(across).alias("before"),
+        F.lead("first").over(across).alias("after"),
+    )
+    number, is_last = F.row_number().over(within), F.lead("serial").over(within).isNull()
+    return lookup(ordered, measured(seams), piece).select(
+        *rows.columns,
+        (F.zeroifnull("rows_before") + number).alias("position"),
+        F.when(number == 1, F.col("before")).otherwise(F.lag(value).over(within)).alias("previous"),
+        F.when(is_last, F.col("after")).otherwise(F.lead(value).over(within)).alias("next"),
+    )
+
+
 def floor_position(size: Column, numerator: int, denominator: int) -> Column:
     """floor((size - 1) * numerator / denominator), in integers."""
     return F.call_function("div", (size - 1) * numerator, F.lit(denominator))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.model import CUSTOMERS, SALES, TABLES
 from storeflow.sources.csv_files import ARCHIVE_SCHEMA
@@ -28,6 +30,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     **{f"decimal({digits},2)": pa.decimal128(digits, 2) for digits in (5, 10, 12, 38)},
@@ -37,6 +40,8 @@ Rows = Iterable[Sequence | dict]
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -86,6 +91,31 @@ def unordered(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(tuples(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows)
 
 
+def task_metrics(spark: SparkSession, event_log_dir: Path, tag: str) -> dict[str, list[list[dict]]]:
+    """By each value of the local property `tag`: for every stage that ran under it, the metrics of its tasks."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    stages, tasks = defaultdict(set), defaultdict(list)
+    with next(event_log_dir.glob("[!.]*")).open() as log:
+        for line in log:
+            if line.startswith('{"Event":"SparkListenerJobStart"') and tag in line and line.endswith("\n"):
+                event = json.loads(line)
+                stages[event["Properties"].get(tag)].update(event["Stage IDs"])
+            elif stages and line.startswith('{"Event":"SparkListenerTaskEnd"') and line.endswith("\n"):
+                if "Task Metrics" in (event := json.loads(line)):
+                    tasks[event["Stage ID"]].append(event["Task Metrics"])
+    return {value: [tasks[stage] for stage in sorted(ids)] for value, ids in stages.items()}
+
+
+@contextmanager
+def tagged(spark: SparkSession, tag: str, value: str) -> Iterator[None]:
+    """Mark the Spark jobs that the block starts, for `task_metrics`."""
+    spark.sparkContext.setLocalProperty(tag, value)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(tag, None)
+
+
 def csv_text(folder: Path) -> list[str]:
     """A written CSV dataset as one list of lines: the header, then the rows of each part file in order."""
     parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted(folder.glob("*.csv"))]

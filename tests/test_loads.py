@@ -17,7 +17,7 @@ from storeflow.sources.inputs import Inputs
 from storeflow.sources.stored_table import StoredTable, Version
 from storeflow.sources.warehouse import Warehouse
 from storeflow.toolkit.scratch import shared_folder
-from tests.support import assert_same, query, sale, tuples, unordered, write_tables
+from tests.support import arrival, assert_same, query, sale, tuples, unordered, write_tables
 
 PARENTS = {table.name: [{table.key[0]: 1}] for table in DIMENSIONS}
 # One sound line per feed, made up for the tests.
@@ -166,3 +166,65 @@ def test_a_warehouse_given_as_the_csv_input_is_refused_and_stays_whole(spark, fr
     with pytest.raises(BadInputError):
         loads.warehouse_build_and_load(spark, warehouse.location, warehouse.location)
     assert warehouse.read(SALES).count() == 1
+
+
+def test_the_guard_keeps_an_empty_delivery_from_wiping_the_facts(spark, tmp_path):
+    house, empty = str(tmp_path / "house"), write_tables(tmp_path / "empty", **PARENTS)
+    loads.reload_transactions(spark, write_tables(tmp_path / "in", pos_transactions=[sale(1)], **PARENTS), house)
+    with pytest.raises(BadInputError, match="pos_transactions is empty"):
+        loads.warehouse_load(spark, empty, house, max_refused_share=0.1)
+    assert Warehouse(spark, house).read(SALES).count() == 1
+    assert loads.reload_transactions(spark, empty, house).isEmpty()
+
+
+@pytest.mark.parametrize("load_ids", [(None, None), ("2025/01/01", "2025/01/02")])
+def test_each_night_keeps_its_own_quarantine(spark, tmp_path, load_ids):
+    for night, load_id in enumerate(load_ids):
+        folder = write_tables(tmp_path / f"in{night}", stores_staging=[(None, f"Night {night}")])
+        loads.upsert_stores(spark, folder, str(tmp_path / "house"), load_id)
+    names = quarantined(spark, tmp_path / "house", "stores").select("store_name")
+    assert sorted(tuples(names)) == [("Night 0",), ("Night 1",)]
+
+
+def test_a_replay_admits_sales_whose_dimensions_came_late_and_a_second_adds_nothing(spark, tmp_path):
+    sales = [sale(1), sale(2, store_id=2), sale(2, store_id=2), sale(3, store_id=3), sale(4, None, store_id=2)]
+    folder = write_tables(tmp_path / "in", pos_transactions=sales, stores_staging=[(2,), (None,)], **PARENTS)
+    warehouse = Warehouse(spark, tmp_path / "house")
+    first = loads.quarantine_replay(spark, folder, warehouse.location)
+    version = warehouse.table(SALES).latest()
+    for outcomes in (first, loads.replay_quarantine(spark, warehouse.location)):
+        expected = [(2, "admitted"), (3, "still_orphan"), (4, "missing_value")]
+        assert sorted(tuples(outcomes.select("transaction_id", "outcome"))) == expected
+    assert sorted(tuples(warehouse.read(SALES).select("transaction_id"))) == [(1,), (2,)]
+    assert warehouse.table(SALES).latest() == version
+    assert [quarantined(spark, tmp_path / "house", name).count() for name in (SALES.name, "stores")] == [3, 1]
+
+
+def test_raw_files_become_the_five_reports_through_the_current_database(spark, tmp_path):
+    session = spark.newSession()
+    sales = "1,2024-01-15,1,1,1,2,0.10,cash,7.20\n2,2024-02-01,1,1,1,1,0.30,card,4\n3,2024-02-01,1,9,1,1,0,card,99"
+    feeds = write_feeds(tmp_path / "in", {SALES: sales})
+    rows = loads.csv_to_reports_run(session, feeds, str(tmp_path / "house"), str(tmp_path / "out"), database="nightly")
+    figures = rows.selectExpr("report", "id", "string(date)", "double(amount)", "segment", "closing_stock", "orders")
+    assert sorted(tuples(figures)) == [
+        ("customer_segments", 1, None, 11.2, "High", None, None),
+        ("revenue_by_month", None, "2024-01-01", 7.2, None, None, None),
+        ("revenue_by_month", None, "2024-02-01", 4.0, None, None, None),
+        ("stockouts", 1, "2024-01-15", None, None, 7, None),
+        ("store_kpis", 1, None, 11.2, None, None, 2),
+        ("top_products", 1, None, 11.2, None, None, None),
+    ]
+    assert session.catalog.currentDatabase() == "nightly" and session.table("pos_transactions").count() == 2
+    assert {path.name for path in (tmp_path / "out").iterdir()} == set(reports.CONTROL_COLUMNS)
+
+
+def test_a_history_skips_resends_and_keeps_a_return_to_older_values(either_scale, tmp_path):
+    cities = [("2025-01-01", "Ayr"), ("2025-01-02", "Rye"), ("2025-01-02", "Ely"), ("2025-01-03", "Ely")]
+    cities += [("2025-01-04", "x" * 101), ("2025-01-05", "Ayr")]
+    feed = [arrival(number, day, {"customer_id": 1, "city": city}) for number, (day, city) in enumerate(cities)]
+    folder = write_tables(tmp_path / "in", customers=[{"customer_id": 1, "city": "Ayr"}], customer_feed=feed)
+    history = loads.customer_history(either_scale, folder, str(tmp_path / "house"))
+    periods = history.selectExpr("version", "city", "day(valid_from)", "day(valid_to)")
+    assert sorted(tuples(periods)) == [(1, "Ayr", None, 2), (2, "Ely", 2, 5), (3, "Ayr", 5, None)]
+    refused = quarantined(either_scale, tmp_path / "house", "customer_history")
+    assert tuples(refused.select("arrival_id", "reason")) == [(4, "too_long_city")]

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
-from storeflow.jobs import BATCH_JOBS
+from storeflow.jobs import BATCH_JOBS, STREAM_JOBS
 from storeflow.model import SALES
-from storeflow.plans import reports, stock
-from tests.support import query
+from storeflow.plans import loads, reports, stock
+from storeflow.sources.inputs import Inputs
+from storeflow.sources.warehouse import Warehouse
+from storeflow.streaming.runtime import Feed
+from tests.support import query, tagged, task_metrics
 
 ROWS = 48_000
 INPUT_FILES = 16
@@ -44,6 +45,7 @@ SKEWED_TABLES = {
     "inventory": (STOCK, ROWS),
     "customers": ("i AS customer_id, 'region ' || least(i % 5, 1) AS region, DATE '2022-01-01' AS signup_date", 11_003),
     "customers_staging": (CUSTOMER, ROWS),
+    "customer_feed": (f"i AS arrival_id, TIMESTAMP '2025-01-01' + to_seconds(i) AS received_at, {CUSTOMER}", ROWS),
     "products": ("i AS product_id, 'all' AS category, 1::DECIMAL(10, 2) AS cost, 2::DECIMAL(10, 2) AS price", 1999),
     "products_staging": ("i AS product_id, 3::DECIMAL(10, 2) AS price", 1999),
     "stores": ("i AS store_id", 199),
@@ -67,8 +69,8 @@ def skewed_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def stages_by_job(request, spark, skewed_dir, event_log_dir):
-    """Per selected job and stage, the shuffled rows that each task read. Spark's own remedies for skew are off."""
+def session(spark):
+    """A session in which Spark's own remedies for skew are off."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
@@ -76,6 +78,12 @@ def stages_by_job(request, spark, skewed_dir, event_log_dir):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.files.minPartitionNum", INPUT_FILES)
     session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
+    return session
+
+
+@pytest.fixture(scope="module")
+def stages_by_job(request, session, skewed_dir, event_log_dir):
+    """Per selected job and stage, the metrics of each task."""
 
     def run(name: str) -> None:
         session.sparkContext.setLocalProperty("skewed.job", name)
@@ -84,25 +92,82 @@ def stages_by_job(request, spark, skewed_dir, event_log_dir):
     selected = [item.callspec.params["name"] for item in request.session.items if "stages_by_job" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=3) as pool:
         list(pool.map(run, selected))
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return task_metrics(session, event_log_dir, "skewed.job")
+
+
+def assert_spread(stages: list[list[dict]]) -> None:
+    assert stages
+    for tasks in stages:
+        rows = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+        assert sum(rows) < LARGE_STAGE_ROWS or max(rows) <= LARGEST_SHARE * sum(rows)
+
 
-    jobs, rows_read = defaultdict(set), defaultdict(list)
-    with next(event_log_dir.glob("[!.]*")).open() as log:
-        for event in map(json.loads, (line for line in log if line.endswith("\n"))):
-            if event["Event"] == "SparkListenerJobStart":
-                jobs[event["Properties"].get("skewed.job")].update(event["Stage IDs"])
-            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                rows_read[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    return {name: [rows_read[stage] for stage in sorted(jobs[name])] for name in selected}
+def summed(stages: list[list[dict]], group: str, metric: str) -> int:
+    return sum(task[group][metric] for tasks in stages for task in tasks)
 
 
 @pytest.mark.filterwarnings("ignore::storeflow.errors.RepeatedEdgesWarning")
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_task_gets_the_rows_of_a_hot_key(stages_by_job, name):
-    assert stages_by_job[name]
-    for tasks in stages_by_job[name]:
-        heaviest, all_rows = max(tasks, default=0), sum(tasks)
-        assert all_rows < LARGE_STAGE_ROWS or heaviest <= LARGEST_SHARE * all_rows
+    assert_spread(stages_by_job[name])
+
+
+@pytest.mark.parametrize("name", ["clean_sales", "live_kpis_monthly", "customer_activity"])
+def test_a_stream_started_on_an_empty_folder_spreads_a_hot_product(session, skewed_dir, event_log_dir, tmp_path, name):
+    feed = Feed(str(tmp_path / "landing"), every="0 seconds")
+    job = STREAM_JOBS[name](feed, Warehouse(session, tmp_path / "house"), Inputs(session, skewed_dir))
+    with tagged(session, "skewed.stream", name):
+        (running,) = job.start()
+    try:
+        (tmp_path / "landing" / "drop").symlink_to(f"{skewed_dir}/transaction_feed.parquet")
+        while not any(progress["numInputRows"] for progress in running.recentProgress):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_spread(task_metrics(session, event_log_dir, "skewed.stream")[name])
+
+
+@pytest.mark.parametrize("name", ["store_daily_revenue", "customer_activity", "customer_updates", "stockout_alerts"])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, skewed_dir, event_log_dir, tmp_path, name):
+    columns = """
+        i AS transaction_id, i AS customer_id, i AS product_id, i % 5 AS store_id, 1 AS quantity, 3 AS closing_stock,
+        0::DECIMAL(5, 2) AS discount_pct, DATE '2024-01-01' + night AS transaction_date, transaction_date AS date,
+        2 * i + night AS arrival_id, transaction_date::TIMESTAMP AS received_at
+    """
+    session, sizes = spark.newSession(), (2000, 20_000)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    for size in sizes:
+        (landing := tmp_path / f"landing{size}").mkdir()
+        warehouse = Warehouse(session, tmp_path / str(size))
+        job = STREAM_JOBS[name](Feed(str(landing)), warehouse, Inputs(session, skewed_dir))
+        # The second night corrects the oldest row and the newest.
+        for night, step in enumerate((1, size - 1)):
+            rows = query(tmp_path, f"SELECT {columns} FROM range(0, {size}, {step}) ids(i), (SELECT {night} AS night)")
+            pq.write_table(rows, landing / f"{night}.parquet")
+            with tagged(session, f"history.{name}", f"{size}/{night}"):
+                job.run()
+    stages = task_metrics(session, event_log_dir, f"history.{name}")
+    for metric in (("Input Metrics", "Records Read"), ("Output Metrics", "Records Written")):
+        short, long = (summed(stages[f"{size}/1"], *metric) for size in sizes)
+        assert 0 < long <= short + 10
+    assert long < 50
+
+
+def test_a_load_without_broadcasts_shuffles_its_sound_rows_once_to_screen_and_once_to_lay_out(
+    session, skewed_dir, event_log_dir, tmp_path
+):
+    sales = f"""
+        SELECT if(i % 500 = 0, i + 1, i) AS transaction_id, DATE '2024-01-01' + (i % 300)::INT AS transaction_date,
+               if(i % 700 = 0, -1, i % 97) AS customer_id, i % 7 AS store_id, i % 31 AS product_id
+        FROM range({ROWS}) numbers(i)
+    """
+    pq.write_table(query(tmp_path, sales), tmp_path / "pos_transactions.parquet")
+    for table in ("customers", "stores", "products"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{skewed_dir}/{table}.parquet")
+    with tagged(session, "large.load", "sales"):
+        loads.reload_transactions(session, str(tmp_path))
+    stages = task_metrics(session, event_log_dir, "large.load")["sales"]
+    assert summed(stages, "Shuffle Write Metrics", "Shuffle Records Written") < 2.2 * ROWS
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(spark, messy_dir, capsys):

@@ -12,6 +12,7 @@ import pytest
 from storeflow.model import DIMENSIONS, PRODUCTS, SALES
 from storeflow.plans import analysis, loads, reports
 from storeflow.plans.statements import statement
+from storeflow.toolkit.scratch import shared_folder
 from tests.support import arrival, arrow_table, assert_same, csv_text, data_dir, query, sale, tuples, write_tables
 
 PRICED = [{"product_id": 1, "price": 10}]
@@ -91,3 +92,36 @@ def test_a_kpi_refresh_rewrites_touched_months_drops_emptied_ones_and_can_be_rep
         kpis = analysis.kpis_incremental_refresh(spark, folder, house)
         assert tuples(kpis) == [(date(2024, 2, 1), 2, 30, 0, 2, True), (date(2024, 3, 1), 1, 30, 0, 1, False)]
         assert [Path(path).parent.name for path in first_files & set(kpis.inputFiles())] == ["part=202403"]
+
+
+def test_kpis_stay_right_as_a_sale_moves_from_month_to_month(spark, tmp_path):
+    feed, nights = [], [
+        ("2024-01-20", [(1, 2, 20, True), (2, 1, 20, False), (3, 1, 30, False)]),
+        ("2024-05-20", [(1, 1, 10, False), (2, 1, 20, False), (3, 1, 30, False), (5, 1, 10, True)]),
+        ("2024-03-20", [(1, 1, 10, False), (2, 1, 20, False), (3, 2, 40, True)]),
+    ]
+    for night, (sold_on, expected) in enumerate(nights, 1):
+        feed.append(arrival(night, f"2024-06-0{night}", sale(9, sold_on)))
+        tables = {"pos_transactions": THREE_MONTHS, "products": PRICED, "transaction_feed": feed}
+        kpis = analysis.kpis_incremental_refresh(spark, write_tables(tmp_path / sold_on, **tables), str(tmp_path))
+        assert tuples(kpis.selectExpr("month(month)", "orders", "revenue", "refreshed")) == expected
+
+
+def test_ordinary_exports_are_read_tolerantly_and_leave_no_scratch(either_scale, tmp_path):
+    # Made-up exports; the last two sales are deliberately broken.
+    header = ",".join(SALES.columns)
+    wordy = '3,2024-01-17,1,1,1,two,0,"gift\ncard",1'
+    (files := tmp_path / "transactions").mkdir()
+    (files / "a.csv").write_text(f'\ufeff{header}\r\n1,2024-01-15 23:45:00,1.0,1,1,3.0,0.125,"gift\n""card""",9\r\n')
+    (files / "b.csv").write_text(f"note,{header}\n,2,2024-01-16T08:00,1,1,1,1,0,,1\n\n,{wordy}\noops")
+    (tmp_path / "products.csv").write_text(f'{",".join(PRODUCTS.columns)}\n1,Toys,,"Red\nracer",1,10.004\n')
+    scratch_before, out = set(Path(shared_folder(either_scale)).iterdir()), tmp_path / "out"
+
+    totals = tuples(analysis.sales_etl_tolerant_csv(either_scale, str(tmp_path), str(out)))
+    assert {("clean_transactions", 2, 36.26), ("refused_records", 2, 0)} < set(totals)
+    clean = either_scale.read.parquet(str(out / "clean_transactions")).where("transaction_id = 1")
+    assert tuples(clean.select("quantity", "discount_pct", "payment_method")) == [(3, 0.125, 'gift\n"card"')]
+    assert csv_text(out / "kpis_monthly")[1] == "2024-01-01,2,36.26,0.0625,1"
+    refused = in_file_order(out / "quarantine" / "transactions_lines").select(["reason", "line"])
+    assert sorted(tuples(refused)) == [("cell_count", "oops"), ("malformed", f",{wordy}")]
+    assert set(Path(shared_folder(either_scale)).iterdir()) == scratch_before
