@@ -6,20 +6,27 @@ learned from the whole chain and each series adds only what is its own.
 
 from __future__ import annotations
 
+import datetime
+import logging
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.functions.dates import day
 from storeflow.functions.money import ratio, total_of_cents
 from storeflow.operators import changing_trend
-from storeflow.operators.trading_calendar import HISTORY_DAYS, HOLIDAYS, Calendar
+from storeflow.operators.changing_trend import Settings
+from storeflow.operators.trading_calendar import HOLIDAYS, Calendar, DailyTotals
 from storeflow.session import shuffle_partitions
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BASELINE_DAYS = 364
 
 # A category's own season counts for half once a month of the year has this many of its sales.
@@ -29,7 +36,9 @@ _SEASON_PRIOR_ROWS = 50
 cloudpickle.register_pickle_by_value(changing_trend)
 
 
-def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -> DataFrame:
+def category_volume(
+    valid: DataFrame, products: DataFrame, held_out: int = 28, settings: Settings = Settings()
+) -> DataFrame:
     """Predict each category's daily sale rows over the last `held_out` days from the days before.
 
     The prediction is the chain's calendar, times the category's share of the last year, times its
@@ -37,14 +46,11 @@ def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -
     """
     sold = lookup(valid, products.select("product_id", "category").dropna(), "product_id", "inner")
     daily = materialize(sold.groupBy("category", F.col("transaction_date").alias("date")).count())
-    first, last = daily.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
-    cutoff = None if last is None else last - held_out
-    date = F.col("date")
-    totals = daily.groupBy("date").agg(F.sum("count").alias("total"), F.sum("count").alias("sales"))
-    expected = Calendar.learn(totals, cutoff).expected(date)
-    # A day with a flood of resent sales is scaled down to what the calendar makes credible.
-    credible = F.least(F.lit(1.0), changing_trend.FREAK_FACTOR * expected / F.col("total"))
-    weighed = daily.join(totals, "date").withColumn("weight", F.col("count") * credible)
+    totals = DailyTotals.of(daily, "count", "count")
+    first, cutoff = (int(totals.days[0]), int(totals.days[-1]) - held_out) if len(totals.days) else (0, 0)
+    history, date = totals.through(cutoff), F.col("date")
+    calendar = Calendar.learn(history, settings)
+    weighed = daily.withColumn("weight", F.col("count") * _trust(history, calendar, settings))
 
     def summed(column: str, test: Column) -> Column:
         return F.sum(F.when(test, F.col(column)).otherwise(0))
@@ -61,14 +67,13 @@ def category_volume(valid: DataFrame, products: DataFrame, held_out: int = 28) -
         (summed("count", in_last_year) / BASELINE_DAYS).alias("baseline"),
         F.array(*(summed("count", age == -ahead) for ahead in range(1, held_out + 1))).alias("actuals"),
     )
-    last_year = daily.sparkSession.range(BASELINE_DAYS, numPartitions=1)
-    last_year = last_year.select(F.date_sub(day(cutoff), F.col("id").cast("int")).alias("date"))
-    expected_lately = last_year.where(date >= day(first)).agg(F.sum(expected)).scalar().alias("expected_lately")
-    chain = weighed.agg(ever, by_month, expected_lately).first()
+    expected_lately = float(calendar.expected(np.arange(max(first, cutoff - BASELINE_DAYS + 1), cutoff + 1)).sum())
+    expected = F.get(F.lit(calendar.expected(cutoff + np.arange(1, held_out + 1)).tolist()), F.col("ahead"))
+    chain = weighed.agg(ever, by_month).first()
 
     usual = ratio(F.col("ever"), F.lit(chain.ever)) * F.get(F.lit(chain.by_month).cast("array<double>"), month)
     leaning = (F.get("by_month", month) + _SEASON_PRIOR_ROWS) / (usual + _SEASON_PRIOR_ROWS)
-    predicted = expected * ratio(F.col("lately"), F.lit(chain.expected_lately)) * leaning
+    predicted = expected * ratio(F.col("lately"), F.lit(expected_lately)) * leaning
     days = series.where(F.col("oldest") >= 0).select("*", F.posexplode("actuals").alias("ahead", "actual"))
     return days.withColumn("date", F.date_add(day(cutoff), F.col("ahead") + 1)).select(
         "category", "date", "actual", "baseline", predicted.alias("predicted")
@@ -81,41 +86,50 @@ def store_outlook(
     horizon: int = 365,
     coverage: float = 0.8,
     holidays: Sequence[tuple[int, int]] = HOLIDAYS,
+    as_of: datetime.date | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Each known store's daily repriced revenue for `horizon` days, with a band meant to hold `coverage` of them.
 
-    The forecast is the store's own changing trend times the chain's calendar. A store's series has
-    one row per day of the last five years at most, so each is fitted in one task.
+    History ends on `as_of`, by default the last day of regular trading; sales dated later lie in the
+    forecast's own future. The forecast is the store's own changing trend times the chain's calendar.
+    A store's series has at most one row per date, so each is fitted in one task.
     """
-    date = F.col("date")
     sums = priced.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
         total_of_cents("cents").cast("double").alias("revenue"), F.count("*").alias("sales")
     )
     daily = materialize(sums.join(stores, "store_id", "left_semi"))
-    last = daily.agg(F.unix_date(F.max("date"))).first()[0]
-    totals = daily.groupBy("date").agg(F.sum("revenue").alias("total"), F.sum("sales").alias("sales"))
-    calendar = Calendar.learn(totals, last, holidays)
-
-    next_sale = F.lead("date").over(Window.partitionBy("store_id").orderBy("date"))
-    since = F.greatest(date, F.date_sub(day(last), HISTORY_DAYS))
-    until = F.coalesce(F.date_sub(next_sale, 1), F.date_add(day(last), horizon))
+    totals = DailyTotals.of(daily, "revenue", "sales")
+    today = totals.last_regular_day() if as_of is None else (as_of - datetime.date(1970, 1, 1)).days
+    if later := int(totals.sales[totals.days > today].sum()):
+        log.warning("%d sales are dated after %s, where the history ends", later, np.datetime64(today, "D"))
+    history = totals.through(today)
+    days = np.append(history.days, today + np.arange(1, horizon + 1))
+    calendar = pd.DataFrame({"ahead": days - today, "season": Calendar.learn(history, settings, holidays).season(days)})
+
+    past = daily.select("store_id", F.datediff("date", day(today)).alias("ahead"), "revenue").where("ahead <= 0")
     # A fit costs far more than its few rows suggest, so the number of tasks isn't left to their size.
-    by_store = daily.repartition(shuffle_partitions(daily.sparkSession), "store_id")
-    series = (
-        by_store.select("store_id", "revenue", date.alias("sold_on"), since.alias("since"), until.alias("until"))
-        .where(F.col("since") <= F.col("until"))
-        .withColumn("date", F.explode(F.sequence("since", "until")))
-        .select(
-            "store_id",
-            F.datediff(date, day(last)).alias("ahead"),
-            F.when(date == F.col("sold_on"), F.col("revenue")).otherwise(0.0).alias("revenue"),
-            calendar.season(date).alias("season"),
-        )
+    by_store = past.repartition(shuffle_partitions(daily.sparkSession), "store_id").groupBy("store_id")
+    project = changing_trend.project_sales
+    outlook = by_store.applyInPandas(
+        lambda store: project(store, calendar, coverage, settings),
+        "store_id bigint, ahead int, forecast_revenue double, lower double, upper double, trend double, "
+        "season double, status string, open_probability double",
     )
-    project = changing_trend.project
-    outlook = series.groupBy("store_id").applyInPandas(
-        lambda store: project(store, coverage),
-        "store_id bigint, ahead int, trend double, season double, forecast_revenue double, lower double, upper double",
+    return outlook.select("store_id", F.date_add(day(today), "ahead").alias("date"), *outlook.columns[2:])
+
+
+def _trust(history: DailyTotals, calendar: Calendar, settings: Settings) -> Column:
+    """The Huber weight of each `date`, by how far its total lies from the calendar's, as after a flood of resends."""
+    if not len(history.days):
+        return F.lit(1.0)
+    # Far from the last days the trend can overflow; such a day is then simply all residual.
+    with np.errstate(over="ignore"):
+        residuals = np.abs((history.totals + 1) / (calendar.expected(history.days) + 1) - 1)
+    bend = settings.outlier_scatters * max(np.quantile(residuals, 0.9), 0.1)
+    far = residuals > bend
+    weights = F.map_from_arrays(
+        F.lit(history.days[far].tolist()).cast("array<int>"),
+        F.lit((bend / residuals[far]).tolist()).cast("array<double>"),
     )
-    dated = outlook.withColumn("date", F.date_add(day(last), "ahead"))
-    return dated.select("store_id", "date", "forecast_revenue", "lower", "upper", "trend", "season")
+    return F.coalesce(F.try_element_at(weights, F.unix_date("date")), F.lit(1.0))

@@ -1,79 +1,117 @@
-"""How the chain's daily sales follow the calendar: trend, month of the year, weekday and holidays."""
+"""How the chain's daily sales follow the calendar: trend, month of the year, weekday and holidays.
+
+Spark reduces the sales to one total per date. Those few numbers are fitted here; days count from 1970.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.functions.dates import day
-from storeflow.toolkit.scratch import materialize
+from storeflow.operators.changing_trend import YEAR, Settings
 
 # Holidays with a fixed date, as (month, day): New Year's Day, Christmas Eve and Day, New Year's Eve.
 HOLIDAYS = ((1, 1), (12, 24), (12, 25), (12, 31))
-# Older sales say little about next year, and are often just misdated.
-HISTORY_DAYS = 5 * 365
-# A longer run of days without any sale means missing data, not missing demand.
-LONGEST_LULL_DAYS = 28
 
 # The ridge penalty leaves effects that the history doesn't show, such as unseen months, at 0.
-_PENALTY = 1e-3
+_PENALTY = 2e-3
+_WEEK = 7
+
+
+@dataclass(frozen=True)
+class DailyTotals:
+    """The days on which the chain traded, in order, with each one's total and number of sales."""
+
+    days: np.ndarray
+    totals: np.ndarray
+    sales: np.ndarray
+
+    @staticmethod
+    def of(daily: DataFrame, total: str, sales: str) -> DailyTotals:
+        """Sum two columns per `date`. The calendar bounds the number of rows that are collected."""
+        sums = daily.groupBy(F.unix_date("date")).agg(F.sum(total), F.sum(sales))
+        days, totals, counts = np.array(sorted(sums.collect()), float).reshape(-1, 3).T
+        return DailyTotals(days.astype(np.int64), totals, counts)
+
+    def through(self, last_day: int) -> DailyTotals:
+        return DailyTotals(*(values[self.days <= last_day] for values in (self.days, self.totals, self.sales)))
+
+    def last_regular_day(self) -> int:
+        """The last day that follows the one before it, and a week's worth before it, about as closely as is usual.
+
+        A few sales misdated into the future don't move it. Without any sales it is 0.
+        """
+        regular = np.ones(len(self.days), bool)
+        for back in range(1, min(_WEEK, len(self.days) - 1) + 1):
+            spans = self.days[back:] - self.days[:-back]
+            regular[back:] &= spans <= np.quantile(spans, 0.95, method="lower")
+        return int(self.days[regular][-1]) if len(self.days) else 0
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """A regression of the logarithm of the chain's daily total on the calendar, as column expressions."""
+    """A weighted regression of the logarithm of the chain's daily total on the calendar."""
 
-    last_day: int | None
+    last_day: int
     holidays: Sequence[tuple[int, int]]
-    intercept: float = 0.0
-    yearly_growth: float = 0.0
-    effects: Sequence[float] = ()
+    intercept: float
+    yearly_growth: float
+    effects: np.ndarray
 
     @staticmethod
-    def learn(totals: DataFrame, last_day: int | None, holidays: Sequence[tuple[int, int]] = HOLIDAYS) -> Calendar:
-        """Fit to each date's `total` and number of `sales`, up to `last_day`. No history gives a flat calendar."""
-        flat, date = Calendar(last_day, holidays), F.col("date")
-        recent = totals.where(F.datediff(day(last_day), date).between(0, HISTORY_DAYS) & (F.col("total") > 0))
-        per_sale = recent.agg(F.sum("total") / F.sum("sales")).first()[0]
-        if per_sale is None:
-            return flat
+    def learn(history: DailyTotals, settings: Settings, holidays: Sequence[tuple[int, int]] = HOLIDAYS) -> Calendar:
+        """Fit to all the history, older days counting less. No history gives a flat calendar."""
+        earning = history.totals > 0
+        days, totals, credence = _with_lulls(history.days[earning], history.totals[earning], settings.lull_days)
+        indicators = _indicators(days, holidays)
+        if not len(days):
+            return Calendar(0, holidays, 0.0, 0.0, np.zeros(indicators.shape[1]))
         # Half a sale keeps an empty day's logarithm finite, and that of a small count unbiased.
-        label = F.log(F.col("total") + per_sale / 2).alias("label")
-        features = array_to_vector(F.array(flat._years(date), *flat._indicators(date))).alias("features")
-        regression = LinearRegression(solver="normal", regParam=_PENALTY, standardization=False)
-        fit = regression.fit(materialize(_with_lulls(recent).select(label, features)))
-        growth, *effects = fit.coefficients.toArray().tolist()
-        return Calendar(last_day, holidays, fit.intercept, growth, effects)
-
-    def season(self, date: Column) -> Column:
-        """How many times an ordinary day's sales the date brings, trend aside."""
-        return F.exp(sum((effect * term for effect, term in zip(self.effects, self._indicators(date))), F.lit(0.0)))
-
-    def expected(self, date: Column) -> Column:
-        return F.exp(self.intercept + self.yearly_growth * self._years(date)) * self.season(date)
-
-    def _years(self, date: Column) -> Column:
-        return F.datediff(date, day(self.last_day)) / 365.25
-
-    def _indicators(self, date: Column) -> list[Column]:
-        weekday, month, day_of_month = F.weekday(date), F.month(date), F.dayofmonth(date)
-        tests = [weekday == number for number in range(7)] + [month == number for number in range(1, 13)]
-        tests += [(month == in_month) & (day_of_month == number) for in_month, number in self.holidays]
-        return [test.cast("double") for test in tests]
-
-
-def _with_lulls(totals: DataFrame) -> DataFrame:
-    """The (date, total) rows, and a total of 0 for each day of a lull between two of them."""
-    series = totals.agg(F.sort_array(F.collect_list(F.struct("date", "total"))).alias("days"))
-    days = series.select("days", F.posexplode("days").alias("index", "sold"))
-    lull = F.datediff(F.get("days", F.col("index") + 1)["date"], "sold.date") - 1
-    offset = F.explode(F.sequence(F.lit(0), F.when(lull <= LONGEST_LULL_DAYS, lull).otherwise(0)))
-    return days.select("sold", offset.alias("offset")).select(
-        F.date_add("sold.date", "offset").alias("date"),
-        F.when(F.col("offset") == 0, F.col("sold.total")).otherwise(0).alias("total"),
+        logs = np.log(totals + totals.sum() / history.sales[earning].sum() / 2)
+        last_day = int(days.max())
+        years = (days - last_day) / YEAR
+        design = np.column_stack([np.ones(len(days)), years, indicators])
+        relevance = credence * 2 ** (years / settings.half_life_years)
+        weighted = design.T * relevance / relevance.sum()
+        penalty = np.diag([0.0] + [_PENALTY] * (design.shape[1] - 1))
+        intercept, growth, *effects = np.linalg.solve(weighted @ design + penalty, weighted @ logs)
+        return Calendar(last_day, holidays, intercept, growth, np.array(effects))
+
+    def season(self, days: np.ndarray) -> np.ndarray:
+        """How many times an ordinary day's sales each day brings, trend aside."""
+        return np.exp(_indicators(days, self.holidays) @ self.effects)
+
+    def expected(self, days: np.ndarray) -> np.ndarray:
+        """The chain's total on each day. Beyond the history, the growth fades out within about a year."""
+        years = (days - self.last_day) / YEAR
+        reach = np.where(years > 0, np.tanh(years), years)
+        return np.exp(self.intercept + self.yearly_growth * reach) * self.season(days)
+
+
+def _indicators(days: np.ndarray, holidays: Sequence[tuple[int, int]]) -> np.ndarray:
+    dates = days.astype("datetime64[D]")
+    month_starts = dates.astype("datetime64[M]")
+    months, day_of_month = month_starts.astype(np.int64) % 12 + 1, (dates - month_starts).astype(np.int64) + 1
+    tests = [days % _WEEK == number for number in range(_WEEK)] + [months == number for number in range(1, 13)]
+    tests += [(months == month) & (day_of_month == number) for month, number in holidays]
+    return np.column_stack(tests).astype(float)
+
+
+def _with_lulls(days: np.ndarray, totals: np.ndarray, lull_days: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The days and totals with zeros for the lulls between them, and a weight for each.
+
+    A lull's first week stands for all of it, so a gap of centuries takes seven rows. The longer a
+    lull, the likelier that only the data is missing, and the less it weighs.
+    """
+    lengths = np.diff(days) - 1
+    lull, offset = np.nonzero(np.arange(_WEEK) < lengths[:, None])
+    weights = lengths[lull] / np.minimum(lengths[lull], _WEEK) / (1 + (lengths[lull] / lull_days) ** 4)
+    return (
+        np.append(days, days[lull] + offset + 1),
+        np.append(totals, np.zeros(len(lull))),
+        np.append(np.ones(len(days)), weights),
     )

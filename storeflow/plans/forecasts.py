@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storeflow.functions.money import as_doubles
 from storeflow.operators import daily_forecast, forecast
+from storeflow.operators.changing_trend import Settings
 from storeflow.operators.cleaning import dated_valid_sales, priced_sales
 from storeflow.operators.kpis import monthly_revenue
 from storeflow.operators.store_reports import monthly_store_revenue
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
+from storeflow.toolkit.scratch import leaves_no_scratch
 
 _STORE = ["store_id"]
+_ASSUMED = Settings()
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,26 +96,45 @@ def forecast_smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.smoothed_demand(dated_valid_sales(data.sales), data.products)
 
 
-def forecast_daily_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_daily_learned(
+    spark: SparkSession,
+    data_dir: str,
+    half_life_years: float = _ASSUMED.half_life_years,
+    outlier_scatters: float = _ASSUMED.outlier_scatters,
+    lull_days: float = _ASSUMED.lull_days,
+) -> DataFrame:
     """Daily sales per category from trend, season and weekday, shown against four weeks that the model never saw.
 
     One row per category and held-out day: the `actual` number of valid sales, the `predicted` one, and
-    the daily mean of the year before as a `baseline`.
+    the daily mean of the year before as a `baseline`. All earlier days count, weighed by `Settings`.
     """
-    data = Inputs(spark, data_dir)
-    return daily_forecast.category_volume(dated_valid_sales(data.sales), data.products)
-
-
-def forecast_with_intervals(spark: SparkSession, data_dir: str, days: int = 365, coverage: float = 0.8) -> DataFrame:
+    data, settings = Inputs(spark, data_dir), Settings(half_life_years, outlier_scatters, lull_days=lull_days)
+    return daily_forecast.category_volume(dated_valid_sales(data.sales), data.products, settings=settings)
+
+
+def forecast_with_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 365,
+    coverage: float = 0.8,
+    as_of: str | None = None,
+    half_life_years: float = _ASSUMED.half_life_years,
+    outlier_scatters: float = _ASSUMED.outlier_scatters,
+    closure_odds: float = _ASSUMED.closure_odds,
+    lull_days: float = _ASSUMED.lull_days,
+) -> DataFrame:
     """Long-range daily repriced revenue per store, with trend changes, holidays and an uncertainty band.
 
-    One row per known store with sales and coming day. The forecast is `trend` times `season`, and
-    `lower` to `upper` is meant to hold at least `coverage` of the days. A store that has closed gets 0.
+    One row per known store with sales and day after `as_of`. The forecast is `trend` times `season` times
+    `open_probability`, and `lower` to `upper` is meant to hold at least `coverage` of the days. `status`
+    is open, doubtful, closed or no_revenue; the last two get 0. All history counts, weighed by `Settings`.
     """
-    data = Inputs(spark, data_dir)
-    return daily_forecast.store_outlook(priced_sales(data.sales, data.products), data.stores, days, coverage)
+    data, settings = Inputs(spark, data_dir), Settings(half_life_years, outlier_scatters, closure_odds, lull_days)
+    priced, last_day = priced_sales(data.sales, data.products), date.fromisoformat(as_of) if as_of else None
+    return daily_forecast.store_outlook(priced, data.stores, days, coverage, as_of=last_day, settings=settings)
 
 
+@leaves_no_scratch
 def _write_chain_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str, trend: bool
 ) -> DataFrame:

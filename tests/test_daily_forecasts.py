@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeflow.model import SALES
+from storeflow.model import PRODUCTS, SALES, STORES
 from storeflow.operators import changing_trend, daily_forecast
 from storeflow.operators.cleaning import dated_valid_sales, priced_sales
 from storeflow.plans import forecasts
@@ -144,3 +144,44 @@ def test_a_refit_does_not_lower_a_store_but_a_closure_ends_it():
     closed = changing_trend.project(daily_series(np.concatenate([trading, shut])), 0.8)
     assert list(reopened["forecast_revenue"]) == pytest.approx([80] * 60)
     assert not closed["upper"].any()
+    assert set(reopened["status"]) == {"open"} and set(closed["status"]) == {"closed"}
+
+
+def test_a_seasonal_peak_is_not_taken_for_a_fault():
+    series = daily_series(np.full(700, 80.0))
+    series.loc[series["ahead"] % 50 == 0, ["revenue", "season"]] *= 12
+    assert list(changing_trend.project(series, 0.8)["trend"]) == pytest.approx([80] * 60)
+
+
+def test_sales_misdated_into_the_future_or_the_past_close_no_store(spark, frame):
+    data = Inputs(spark, data_dir("sf0.01"))
+    ids = {"store_id": data.stores.first().store_id, "product_id": data.products.dropna().first().product_id}
+
+    def outlook(*misdates: str) -> tuple:
+        sales = data.sales.unionByName(frame(SALES.schema, [sale(1, day, **ids) for day in misdates]))
+        days = daily_forecast.store_outlook(priced_sales(sales, data.products), data.stores)
+        return tuple(days.agg(F.sum("forecast_revenue"), F.min("date"), F.expr("count_if(status != 'open')")).first())
+
+    total, *start_and_closures = outlook()
+    for misdates in (["2025-12-15"], ["2042-06-05", "2042-06-06", "0001-01-01"]):
+        assert outlook(*misdates) == (pytest.approx(total, rel=0.01), *start_and_closures)
+
+
+def test_the_oldest_of_eight_years_still_counts(spark, frame):
+    days = pd.date_range("2017-01-01", "2024-12-31").date
+    products, stores = frame(PRODUCTS.schema, [(1, "Toys", "", "", 1, 10)]), frame(STORES.schema, [(1,)])
+
+    def busiest_days(sold_on: list) -> tuple[float, float]:
+        sales = frame(SALES.schema, [sale(1, day) for day in sold_on])
+        outlook = daily_forecast.store_outlook(priced_sales(sales, products), stores, 7)
+        volume = daily_forecast.category_volume(sales, products)
+        return outlook.agg(F.max("forecast_revenue")).first()[0], volume.agg(F.max("predicted")).first()[0]
+
+    mondays_of_2017 = list(days[1:365:7])
+    for flat, peaked in zip(busiest_days(list(days)), busiest_days([*days, *mondays_of_2017 * 3])):
+        assert peaked > 1.02 * flat
+
+
+def test_the_forecast_can_start_on_a_chosen_day(spark, messy_dir):
+    outlook = forecasts.forecast_with_intervals(spark, messy_dir, days=1, as_of="2024-03-31")
+    assert tuples(outlook.selectExpr("string(date)").distinct()) == [("2024-04-01",)]
