@@ -19,6 +19,8 @@ from storeflow.session import side_by_side
 
 CLUSTERS = 5
 
+_MAX_PASSES = 300
+
 
 def fit(measures: DataFrame, clusters: int = CLUSTERS, seeds: Sequence[int] = (1, 2, 3)) -> PipelineModel | None:
     """k-means on the standardised ln(1 + x) of the measures, a negative x counting as 0. None without customers.
@@ -35,13 +37,16 @@ def fit(measures: DataFrame, clusters: int = CLUSTERS, seeds: Sequence[int] = (1
     ]
     scaling = Pipeline(stages=steps).fit(measures)
     points = scaling.transform(measures).select("point")
-    k_means = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, initSteps=4, maxIter=100, tol=0.01)
+    k_means = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, initSteps=4, tol=0.01)
+    k_means.setMaxIter(_MAX_PASSES)
     fits = side_by_side(measures.sparkSession, lambda seed: k_means.copy().setSeed(seed).fit(points), seeds)
+    if any(start.summary.numIter >= _MAX_PASSES for start in fits):
+        raise ArithmeticError(f"The customer groups didn't settle in {_MAX_PASSES} passes")
     return PipelineModel([*scaling.stages, min(fits, key=lambda start: start.summary.trainingCost)])
 
 
 def assign(measures: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add each customer's `cluster`."""
-    if model is None:
+    if model is None or not model.stages:
         return measures.withColumn("cluster", F.lit(None).cast("int"))
     return model.transform(measures).select(*measures.columns, "cluster")

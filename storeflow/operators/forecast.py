@@ -23,7 +23,7 @@ MIN_SEASONAL_MONTHS = 24
 
 # Huber's constant, which keeps 95% of least squares' efficiency on normal errors.
 HUBER_K = 1.345
-_HUBER_ROUNDS = 1000
+_HUBER_PASSES = 1000
 _HUBER_TOLERANCE = 1e-11
 # Even the largest 64-bit count of units adds nothing at this weight.
 _FADED_WEIGHT = 1e-40
@@ -241,11 +241,15 @@ def _huber_line_at(points: Column, threshold: Column, x: Column) -> Column:
 
         return F.aggregate(points, F.array_repeat(F.lit(0.0), 5), add, solve)
 
+    def settled(current: Column) -> Column:
+        return current["moved"] <= threshold * _HUBER_TOLERANCE
+
+    unsettled = F.raise_error(f"A robust trend didn't settle in {_HUBER_PASSES} passes")
     return F.aggregate(
-        F.array_repeat(F.lit(0), _HUBER_ROUNDS),
+        F.array_repeat(F.lit(0), _HUBER_PASSES),
         line(F.lit(0.0), F.lit(0.0), threshold),
-        lambda current, _: F.when(current["moved"] <= threshold * _HUBER_TOLERANCE, current).otherwise(refit(current)),
-        lambda settled: settled["level"] + settled["slope"] * x,
+        lambda current, _: F.when(settled(current), current).otherwise(refit(current)),
+        lambda last: F.when(~settled(last), unsettled).otherwise(last["level"] + last["slope"] * x),
     )
 
 

@@ -36,9 +36,10 @@ class Model:
     monetary: float = 0.0
 
     @staticmethod
-    def load(spark: SparkSession, location: str) -> Model:
-        """Read a model whose `table` was written as Parquet."""
-        return Model(**spark.read.parquet(location).first().asDict())
+    def load(spark: SparkSession, location: str) -> Model | None:
+        """Read a model whose `table` was written as Parquet. An empty table says that none could be fitted."""
+        weights = spark.read.parquet(location).first()
+        return Model(**weights.asDict()) if weights else None
 
     def table(self, spark: SparkSession) -> DataFrame:
         return summary_table(spark, [astuple(self)], ", ".join(f"{weight.name} double" for weight in fields(self)))

@@ -7,6 +7,7 @@ orders, and monetary value their repriced spend.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +107,12 @@ def rfm_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Learn five groups of like customers, and store the model with its scaling as rfm_clusters_model.
 
     Returns each customer's measures and `cluster`, from 0 to 4 in no particular order. The stored MLlib
-    pipeline assigns new customers.
+    pipeline assigns new customers. Without customers, an empty pipeline replaces any earlier one.
     """
     outputs = Outputs(spark, output_dir)
     measures = _measures(Inputs(spark, data_dir, outputs)).select("customer_id", *rfm.MEASURES)
     model = clusters.fit(measures)
-    if model is not None:
-        model.write().overwrite().save(outputs.path("rfm_clusters_model"))
+    (model or PipelineModel([])).write().overwrite().save(outputs.path("rfm_clusters_model"))
     return as_doubles(clusters.assign(measures, model), "monetary")
 
 
@@ -120,13 +120,13 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn each customer's chance of buying within 90 days, and store the model as repeat_purchase_model.
 
     Trains on the measures as they stood 90 days before the last sale, with spend as charged, and scores
-    them as they stand now. The probability is null unless some customers came back and some didn't.
+    them as they stand now. The probability is null unless some customers came back and some didn't;
+    an empty table then replaces any earlier model.
     """
     outputs = Outputs(spark, output_dir)
     training, today = repeat_purchase.snapshots(dated_valid_sales(Inputs(spark, data_dir, outputs).sales))
     model = repeat_purchase.fit(training)
-    if model is not None:
-        outputs.parquet("repeat_purchase_model", model.table(spark))
+    outputs.parquet("repeat_purchase_model", (model or repeat_purchase.Model()).table(spark).limit(1 if model else 0))
     return repeat_purchase.score(today, model)
 
 

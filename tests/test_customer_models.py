@@ -96,3 +96,11 @@ def test_repeat_purchase_probabilities_equal_a_newton_fit(spark, folder, tmp_pat
 def test_there_is_no_probability_unless_both_outcomes_were_seen(spark, tmp_path, days):
     folder = write_tables(tmp_path, pos_transactions=[sale(id, day) for id, day in enumerate(days)])
     assert tuples(customers.repeat_purchase_model(spark, folder)) == ([(1, None)] if days else [])
+
+
+def test_a_run_that_fits_no_model_leaves_no_stale_one(spark, empty_dir, tmp_path):
+    repeat_purchase.Model().table(spark).write.parquet(str(tmp_path / "repeat_purchase_model"))
+    customers.repeat_purchase_model(spark, empty_dir, str(tmp_path))
+    customers.rfm_clusters(spark, empty_dir, str(tmp_path))
+    assert repeat_purchase.Model.load(spark, str(tmp_path / "repeat_purchase_model")) is None
+    assert PipelineModel.load(str(tmp_path / "rfm_clusters_model")).stages == []
