@@ -16,6 +16,8 @@ from storeflow.toolkit.scratch import Scratch, materialize
 
 BRANCH = ["tree_id", "branch", "leaf_id", "branch_score"]
 
+_FEW_BRANCHES = 1000
+
 
 def format_branches(messages: DataFrame, branches: int | None = 1, template: Template = Template()) -> DataFrame:
     """One row per chosen path: the `BRANCH` columns of `best_paths`, and those of `Template.format`."""
@@ -45,14 +47,13 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     with Scratch(messages.sparkSession) as scratch:
         best = F.max(F.struct("score", "version", "parent")).alias("best")
         nodes = scratch.keep(known.groupBy("node").agg(best).select("node", "best.*"))
-        parents = nodes.select(F.col("parent").alias("node")).distinct()
-        jumps = _jump_tables(nodes, scratch.keep(parents.join(nodes, "node", "left_semi")), scratch)
-        leaves = jumps.pop().where(F.col("above").isNull()).join(parents, "node", "left_anti")
-        steps = scratch.keep(_ranked(leaves, branches))
+        *jumps, whole = _jump_tables(nodes, scratch)
+        answered = nodes.select(F.col("parent").alias("node")).distinct()
+        steps = _ranked(whole.where(F.col("above").isNull()).join(answered, "node", "left_anti"), branches)
         for level, jump in reversed(list(enumerate(jumps))):
-            steps = scratch.keep(_with_ancestors(steps, jump, 1 << level))
-        steps = materialize(lookup(steps, nodes.select("node", "version"), "node", "inner", spread_by=["branch"]))
-    texts = known.select("node", "version", "role", "text").distinct()
+            steps = _with_ancestors(_by_node(steps, jump.select("node", "above"), branches, scratch), 1 << level)
+        steps = materialize(_by_node(steps, nodes.select("node", "version"), branches, scratch))
+    texts = known.select("node", "version", "role", "text").dropDuplicates(["node", "version"])
     return lookup(steps, texts, ["node", "version"], "inner", spread_by=["branch"]).drop("node", "version")
 
 
@@ -60,26 +61,23 @@ def _node(message_id: Column) -> Column:
     return F.struct("tree_id", message_id.alias("message_id"))
 
 
-def _jump_tables(nodes: DataFrame, answered: DataFrame, scratch: Scratch) -> list[DataFrame]:
+def _jump_tables(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For k = 0, 1, ...: the node 2^k steps `above` each, or null, and the `length` and `total` score below that.
 
     The last table reaches the root from every node that has one.
     """
-    existing = answered.select(F.col("node").alias("parent"), F.col("node").alias("above"))
-    linked = lookup(nodes, existing, "parent", spread_by=["node"])
-    first = linked.select("node", "above", F.lit(1).cast("bigint").alias("length"), F.col("score").alias("total"))
-    tables, unfinished = [scratch.keep(first)], None
+    tables, unfinished = [nodes.selectExpr("node", "parent AS above", "1L AS length", "score AS total")], None
     # If a doubling brings no further node to its root, only cycles are left.
     while (remaining := tables[-1].where(F.col("above").isNotNull()).count()) not in (0, unfinished):
         table, unfinished = tables[-1], remaining
         upper = table.toDF("above", "further", "upper_length", "upper_total")
-        doubled = lookup(table.where(F.col("above").isNotNull()), upper, "above", "inner", spread_by=["node"]).select(
+        doubled = lookup(table.where(F.col("above").isNotNull()), upper, "above", spread_by=["node"]).select(
             "node",
             F.col("further").alias("above"),
-            (F.col("length") + F.col("upper_length")).alias("length"),
-            (F.col("total") + F.col("upper_total")).alias("total"),
+            (F.col("length") + F.zeroifnull("upper_length")).alias("length"),
+            (F.col("total") + F.zeroifnull("upper_total")).alias("total"),
         )
-        tables.append(scratch.keep(doubled.unionByName(table.where(F.col("above").isNull())).hint("rebalance")))
+        tables.append(scratch.keep(doubled.unionByName(table.where(F.col("above").isNull()))))
     return tables
 
 
@@ -98,9 +96,16 @@ def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _with_ancestors(steps: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
-    """The steps, and for each the one `distance` nearer the root, if the path is that long."""
-    far_enough = steps.where(F.col("position") >= distance)
-    reached = lookup(far_enough, jump.select("node", "above").dropna(), "node", "inner", spread_by=["branch"])
-    above = reached.select(*BRANCH, (F.col("position") - distance).alias("position"), F.col("above").alias("node"))
-    return steps.unionByName(above).hint("rebalance")
+def _by_node(steps: DataFrame, table: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
+    """Join the steps to one row per node. A node is on at most `branches` paths, so only many can make it heavy."""
+    if branches is not None and branches <= _FEW_BRANCHES:
+        return steps.join(table, "node")
+    return lookup(scratch.keep(steps), table, "node", "inner", spread_by=["branch"])
+
+
+def _with_ancestors(steps: DataFrame, distance: int) -> DataFrame:
+    """The steps, and for each the one `above` it at this `distance`, if its path is that long."""
+    here = F.struct("position", "node")
+    ancestor = F.struct((F.col("position") - distance).alias("position"), F.col("above").alias("node"))
+    both = F.when(F.col("position") >= distance, F.array(here, ancestor))
+    return steps.select(*BRANCH, F.inline(both.otherwise(F.array(here))))
