@@ -38,17 +38,20 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def attach(docs: DataFrame, findings: DataFrame, how: str = "left", scratch: Scratch | None = None) -> DataFrame:
+def attach(
+    docs: DataFrame, findings: DataFrame, keys_like: DataFrame, how: str = "left", scratch: Scratch | None = None
+) -> DataFrame:
     """A left or inner join of the `packed` documents to `findings`, which has at most one row per `document`.
 
     Findings too large to broadcast are summed up in a bit filter of fixed size. Documents that miss
     it have no finding and skip the shuffle. With more findings than bits, all take the join. The
     result stays readable as long as `scratch` does, or without one until the application ends.
+    Heavy keys are looked for in `keys_like`, a narrow table that repeats `document` as the rows do.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     rows, findings = packed(docs, document_key()), scratch.keep(findings)
     if fits_broadcast(findings) or findings.count() > FILTER_BITS:
-        return lookup(rows, findings, "document", how)
+        return lookup(rows, findings, "document", how, keys_like=keys_like)
     probed = flag_possible_matches(rows, findings, "document", "hit", scratch)
-    joined = lookup(probed.where("hit").drop("hit"), findings, "document", how)
+    joined = lookup(probed.where("hit").drop("hit"), findings, "document", how, keys_like=keys_like)
     return joined if how == "inner" else joined.unionByName(probed.where("!hit").drop("hit"), allowMissingColumns=True)

@@ -39,11 +39,11 @@ def remove_repeated_chunks(
         hashed = scratch.keep(docs.select(document_key(), "text").select("document", F.inline(chunks)))
         repeated = scratch.keep(hashed.groupBy("hash").count().where("count > 1").select("hash"))
         candidates = lookup(hashed, repeated, "hash", "left_semi", spread_by=["document"])
-        contents = scratch.keep(_contents(attach(docs, _spans_by_document(candidates), "inner", scratch)))
+        contents = scratch.keep(_contents(attach(docs, _spans_by_document(candidates), hashed, "inner", scratch)))
         place = F.struct("document", "span")
         firsts = scratch.keep(contents.groupBy("content").agg(F.min(place).alias("first")))
         later = lookup(contents, firsts, "content", "inner", spread_by=["document"]).where(place != F.col("first"))
-        marked = attach(docs, _spans_by_document(later))
+        marked = attach(docs, _spans_by_document(later), hashed)
     numbers = F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1))
     marked = marked.withColumn("removed", F.array_sort(F.array_distinct(F.flatten(numbers))))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("removed")))

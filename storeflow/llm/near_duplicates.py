@@ -44,7 +44,7 @@ def groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: in
     Fingerprints link at `max_distance` differing bits or fewer, and a component is named by the
     smallest id in it; it is null only if all its ids are. Texts without words link like any others.
     """
-    found = _members(docs, shingle_words, max_distance)
+    found = _members(_fingerprinted(docs, shingle_words), max_distance)
     return found.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -55,9 +55,11 @@ def keep_one_per_group(
 
     Rows that share this id are settled by a hash of their text; of those that share the text too, any one stays.
     """
-    counted = _members(docs, shingle_words, max_distance).groupBy("document", "first").count()
+    rows = _fingerprinted(docs, shingle_words)
+    counted = _members(rows, max_distance).groupBy("document", "first").count()
     is_first = F.col("document") == F.col("first")
-    marked = attach(docs, counted.where(~is_first | (F.col("count") > 1)).select("document", is_first.alias("stays")))
+    findings = counted.where(~is_first | (F.col("count") > 1)).select("document", is_first.alias("stays"))
+    marked = attach(docs, findings, rows)
     single = marked.where(F.col("stays").isNull())
     return unpacked(single.unionByName(marked.where("stays").dropDuplicates(["document"])))
 
@@ -70,11 +72,14 @@ def deletion_variants(max_distance: int) -> list[int]:
     return [segment - (1 << bit) for segment in segments for bit in range(64) if segment >> bit & 1]
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(docs.select(document_key(), shingle_fingerprint(shingle_words).alias("fingerprint")))
+
+
+def _members(rows: DataFrame, max_distance: int) -> DataFrame:
     """Each row's `document` and `fingerprint`, and the `first` document of its component."""
     masks = deletion_variants(max_distance)
-    rows = materialize(docs.select(document_key(), shingle_fingerprint(shingle_words).alias("fingerprint")))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(rows.sparkSession) as scratch:
         # Exact copies become one fingerprint before anything is joined.
         prints = scratch.keep(rows.groupBy("fingerprint").agg(F.min("document").alias("first")))
         links = HammingSearch(prints.select("fingerprint"), masks, max_distance).links()
