@@ -3,16 +3,24 @@
 A stage takes the session, the documents that the stage before it kept, and the folder with
 `documents.parquet` and `labels.parquet`. All but the last return the columns that they were given.
 An empty table stays empty through every stage.
+
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.llm import line_dedup, near_duplicates, quality_rules, queries, toxicity
 from storeflow.llm.documents import packed, read_table, unpacked
-from storeflow.toolkit.scratch import Scratch, materialize
+from storeflow.session import build_session
+from storeflow.sources.outputs import Outputs
+from storeflow.toolkit.scratch import Scratch, leaves_no_scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +64,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread.
 
-    The packed pieces stay there until the application ends; the tables between the stages are removed.
+    A table between two stages lies in the shared folder until the next is written. The packed pieces
+    go to packed_sequences in `output_dir`, or else stay in the shared folder until the application ends.
     """
-    *filters, (_, last_stage) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir))
+    *filters, (_, pack) = STAGES
+    docs, stores = read_table(spark, sf_dir, "documents"), [Scratch(spark) for _ in STAGES]
+    for (_, stage), (source, target) in zip(filters, pairwise(stores)):
+        with source:
+            docs = _store_stage(stage, docs, sf_dir, target)
+    with stores[-1]:
+        pieces = pack(spark, docs, sf_dir)
+        return Outputs(spark, output_dir).parquet("packed_sequences", pieces) if output_dir else materialize(pieces)
+
+
+@leaves_no_scratch
+def _store_stage(stage: Callable, docs: DataFrame, sf_dir: str, target: Scratch) -> DataFrame:
+    return target.keep(stage(docs.sparkSession, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="where packed_sequences is written")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus_dir, options.output_dir)
