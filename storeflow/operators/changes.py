@@ -41,7 +41,7 @@ def history(stored: DataFrame, arrivals: DataFrame, table: Table) -> DataFrame:
     received = moments.agg(F.max_by(values, "arrival_id").alias("values"))
     states = received.unionByName(stored.select(*key, values.alias("values")), allowMissingColumns=True)
     changed = with_adjacent(states, key, ["valid_from"], "values").where(~F.col("values").eqNullSafe(F.col("previous")))
-    return with_adjacent(changed.select(states.columns), key, ["valid_from"], "valid_from").select(
+    return with_adjacent(materialize(changed.select(states.columns)), key, ["valid_from"], "valid_from").select(
         *key, "values.*", F.col("position").cast("int").alias("version"), "valid_from", F.col("next").alias("valid_to")
     )
 

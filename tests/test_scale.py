@@ -167,7 +167,9 @@ def test_a_load_without_broadcasts_shuffles_its_sound_rows_once_to_screen_and_on
     with tagged(session, "large.load", "sales"):
         loads.reload_transactions(session, str(tmp_path))
     stages = task_metrics(session, event_log_dir, "large.load")["sales"]
-    assert summed(stages, "Shuffle Write Metrics", "Shuffle Records Written") < 2.2 * ROWS
+    written = (summed([tasks], "Shuffle Write Metrics", "Shuffle Records Written") for tasks in stages)
+    *others, layout, screening = sorted(written)
+    assert max(others) < LARGE_STAGE_ROWS < layout <= screening == ROWS
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(spark, messy_dir, capsys):
