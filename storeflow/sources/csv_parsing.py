@@ -40,7 +40,8 @@ def by_name(lines: DataFrame, table: Table, scratch: Scratch, tolerant: bool = F
     If `tolerant`, dates may have a time of day, whole numbers a zero fraction, and decimals keep their places.
     """
     headers = scratch.measured(_usable_headers(lines, table))
-    headed = lookup(_body(lines), headers, "file_name", spread_by=["line_no"])
+    body = _body(lines)
+    headed = lookup(body, headers, "file_name", spread_by=_origin(body))
     split = headed.withColumn("cells", cells.split_quoted(_text()))
     line_fault = (
         F.when(F.col("width").isNull(), "bad_header")
@@ -93,6 +94,10 @@ def _body(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1) if "line_no" in lines.columns else csv_files.with_serials(lines)
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    return [name for name in (*ORIGIN, "split", "serial") if name in lines.columns]
+
+
 def _text() -> Column:
     return cells.without_carriage_return(F.col("line"))
 
@@ -111,7 +116,7 @@ def _usable_headers(lines: DataFrame, table: Table) -> DataFrame:
 def _typed(split: DataFrame, table: Table, picked: list[Column], line_fault: Column, check_limits: bool) -> DataFrame:
     """Type the picked cells and name the first fault. Each step is computed once per line."""
     raw = {field: F.col(f"raw_{field.name}") for field in table.fields}
-    origin = [name for name in (*ORIGIN, "split", "serial") if name in split.columns]
+    origin = _origin(split)
     texts = split.select(
         *origin,
         "line",
