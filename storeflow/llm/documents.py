@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storeflow.toolkit import folders
 from storeflow.toolkit.bit_filter import FILTER_BITS, flag_possible_matches
 from storeflow.toolkit.lookup import lookup
-from storeflow.toolkit.scratch import Scratch, fits_broadcast
+from storeflow.toolkit.scratch import Scratch
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,15 +43,21 @@ def attach(
 ) -> DataFrame:
     """A left or inner join of the `packed` documents to `findings`, which has at most one row per `document`.
 
-    Findings too large to broadcast are summed up in a bit filter of fixed size. Documents that miss
-    it have no finding and skip the shuffle. With more findings than bits, all take the join. The
-    result stays readable as long as `scratch` does, or without one until the application ends.
+    The findings are summed up in a bit filter of fixed size. Documents that miss it have no finding
+    and skip the shuffle; with more findings than bits, all take the join. It hashes the findings,
+    which are far smaller than their texts, so the texts are never sorted or spilled.
+
     Heavy keys are looked for in `keys_like`, a narrow table that repeats `document` as the rows do.
+    The result stays readable as long as `scratch` does, or a new `Scratch` would.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     rows, findings = packed(docs, document_key()), scratch.keep(findings)
-    if fits_broadcast(findings) or findings.count() > FILTER_BITS:
-        return lookup(rows, findings, "document", how, keys_like=keys_like)
+
+    def joined(some: DataFrame) -> DataFrame:
+        return lookup(some, findings.hint("shuffle_hash"), "document", how, keys_like=keys_like)
+
+    if findings.count() > FILTER_BITS:
+        return joined(rows)
     probed = flag_possible_matches(rows, findings, "document", "hit", scratch)
-    joined = lookup(probed.where("hit").drop("hit"), findings, "document", how, keys_like=keys_like)
-    return joined if how == "inner" else joined.unionByName(probed.where("!hit").drop("hit"), allowMissingColumns=True)
+    hits, misses = (probed.where(test).drop("hit") for test in ("hit", "NOT hit"))
+    return joined(hits) if how == "inner" else joined(hits).unionByName(misses, allowMissingColumns=True)
