@@ -41,10 +41,18 @@ class Settings(NamedTuple):
     lull_days: float = 14.0
 
 
-def project_sales(sales: pd.DataFrame, calendar: pd.DataFrame, coverage: float, settings: Settings) -> pd.DataFrame:
-    """`project` a store's days with sales, set among the `calendar` of trading and coming days since its first."""
-    series = calendar[calendar["ahead"] >= sales["ahead"].min()].merge(sales, "left", "ahead").fillna({"revenue": 0})
-    return project(series.assign(store_id=sales["store_id"].iloc[0]), coverage, settings)
+def project_sales(
+    sales: pd.DataFrame, calendar: pd.DataFrame, holidays: pd.DataFrame, coverage: float, settings: Settings
+) -> pd.DataFrame:
+    """`project` a store's days with sales, set among the `calendar` of trading and coming days since its first.
+
+    The season gains the `effect` of the `holidays` that are kept everywhere or in the store's region.
+    """
+    series = calendar[calendar["ahead"] >= sales["ahead"].min()].merge(sales[["ahead", "revenue"]], "left", "ahead")
+    kept = holidays[holidays["region"].isna() | (holidays["region"] == sales["region"].iloc[0])]
+    effects = kept.drop_duplicates(["ahead", "name"]).groupby("ahead")["effect"].sum()
+    series["season"] *= np.exp(effects.reindex(series["ahead"], fill_value=0).to_numpy(float))
+    return project(series.fillna({"revenue": 0}).assign(store_id=sales["store_id"].iloc[0]), coverage, settings)
 
 
 def project(store: pd.DataFrame, coverage: float, settings: Settings = Settings()) -> pd.DataFrame:

@@ -16,11 +16,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.errors import BadInputError
 from storeflow.functions.dates import day
 from storeflow.functions.money import ratio, total_of_cents
 from storeflow.operators import changing_trend
 from storeflow.operators.changing_trend import Settings
-from storeflow.operators.trading_calendar import HOLIDAYS, Calendar, DailyTotals
+from storeflow.operators.trading_calendar import HOLIDAYS, Calendar, DailyTotals, holiday_effects
 from storeflow.session import shuffle_partitions
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import materialize
@@ -31,6 +32,8 @@ BASELINE_DAYS = 364
 
 # A category's own season counts for half once a month of the year has this many of its sales.
 _SEASON_PRIOR_ROWS = 50
+# Every task gets the holiday calendar, so one that is larger than any real calendar is refused.
+_MAX_HOLIDAYS = 1_000_000
 
 # The trend fit travels with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(changing_trend)
@@ -88,37 +91,55 @@ def store_outlook(
     holidays: Sequence[tuple[int, int]] = HOLIDAYS,
     as_of: datetime.date | None = None,
     settings: Settings = Settings(),
+    listed_holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Each known store's daily repriced revenue for `horizon` days, with a band meant to hold `coverage` of them.
 
     History ends on `as_of`, by default the last day of regular trading; sales dated later lie in the
     forecast's own future. The forecast is the store's own changing trend times the chain's calendar.
+    `listed_holidays`, with date, name and region, adds holidays that move or are regional.
     A store's series has at most one row per date, so each is fitted in one task.
     """
     sums = priced.groupBy("store_id", F.col("transaction_date").alias("date")).agg(
         total_of_cents("cents").cast("double").alias("revenue"), F.count("*").alias("sales")
     )
-    daily = materialize(sums.join(stores, "store_id", "left_semi"))
+    daily = materialize(sums.join(stores.groupBy("store_id").agg(F.max("region").alias("region")), "store_id"))
     totals = DailyTotals.of(daily, "revenue", "sales")
     today = totals.last_regular_day() if as_of is None else (as_of - datetime.date(1970, 1, 1)).days
     if later := int(totals.sales[totals.days > today].sum()):
         log.warning("%d sales are dated after %s, where the history ends", later, np.datetime64(today, "D"))
     history = totals.through(today)
     days = np.append(history.days, today + np.arange(1, horizon + 1))
-    calendar = pd.DataFrame({"ahead": days - today, "season": Calendar.learn(history, settings, holidays).season(days)})
+    calendar = Calendar.learn(history, settings, holidays)
+    seasons = pd.DataFrame({"ahead": days - today, "season": calendar.season(days)})
+    past = daily.withColumn("ahead", F.datediff("date", day(today))).where("ahead <= 0").drop("date")
+    listed = _holiday_list(listed_holidays)
+    by_region = past.groupBy("region").sum("sales").collect() if listed["region"].notna().any() else []
+    shares = {region: sales / history.sales.sum() for region, sales in by_region}
+    effects = holiday_effects(listed, shares, history, calendar)
+    listed = listed.assign(ahead=listed["day"] - today, effect=listed["name"].map(effects))
 
-    past = daily.select("store_id", F.datediff("date", day(today)).alias("ahead"), "revenue").where("ahead <= 0")
     # A fit costs far more than its few rows suggest, so the number of tasks isn't left to their size.
     by_store = past.repartition(shuffle_partitions(daily.sparkSession), "store_id").groupBy("store_id")
     project = changing_trend.project_sales
     outlook = by_store.applyInPandas(
-        lambda store: project(store, calendar, coverage, settings),
+        lambda store: project(store, seasons, listed, coverage, settings),
         "store_id bigint, ahead int, forecast_revenue double, lower double, upper double, trend double, "
         "season double, status string, open_probability double",
     )
     return outlook.select("store_id", F.date_add(day(today), "ahead").alias("date"), *outlook.columns[2:])
 
 
+def _holiday_list(holidays: DataFrame | None) -> pd.DataFrame:
+    """The distinct dated holidays as day, name and region. One without a name is taken to happen once."""
+    rows = []
+    if holidays is not None:
+        dated = holidays.dropna(subset=["date"]).selectExpr("unix_date(date)", "coalesce(name, string(date))", "region")
+        if len(rows := dated.distinct().take(_MAX_HOLIDAYS + 1)) > _MAX_HOLIDAYS:
+            raise BadInputError(f"The holiday calendar has more than {_MAX_HOLIDAYS} entries")
+    return pd.DataFrame(rows, columns=["day", "name", "region"]).astype({"day": np.int64})
+
+
 def _trust(history: DailyTotals, calendar: Calendar, settings: Settings) -> Column:
     """The Huber weight of each `date`, by how far its total lies from the calendar's, as after a flood of resends."""
     if not len(history.days):

@@ -5,10 +5,11 @@ Spark reduces the sales to one total per date. Those few numbers are fitted here
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ HOLIDAYS = ((1, 1), (12, 24), (12, 25), (12, 31))
 # The ridge penalty leaves effects that the history doesn't show, such as unseen months, at 0.
 _PENALTY = 2e-3
 _WEEK = 7
+# The size of effect that is expected of a listed holiday before its days are seen.
+_HOLIDAY_SCALE = 0.1
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,35 @@ class Calendar:
         return np.exp(_indicators(days, self.holidays) @ self.effects)
 
     def expected(self, days: np.ndarray) -> np.ndarray:
-        """The chain's total on each day. Beyond the history, the growth fades out within about a year."""
+        """The chain's total on each day."""
+        return np.exp(self.log_expected(days))
+
+    def log_expected(self, days: np.ndarray) -> np.ndarray:
+        """The logarithm of `expected`. Beyond the history, the growth fades out within about a year."""
         years = (days - self.last_day) / YEAR
         reach = np.where(years > 0, np.tanh(years), years)
-        return np.exp(self.intercept + self.yearly_growth * reach) * self.season(days)
+        return self.intercept + self.yearly_growth * reach + np.log(self.season(days))
+
+
+def holiday_effects(
+    listed: pd.DataFrame, shares: Mapping[str | None, float], history: DailyTotals, calendar: Calendar
+) -> pd.Series:
+    """By name, the logarithm of what each listed holiday does to the sales of the stores that it applies to.
+
+    `listed` has day, name and region, which is null for the whole chain; `shares` is each region's
+    share of the sales. An effect is what the calendar leaves unexplained on the holiday's past days,
+    shrunk towards 0 as far as chance could account for it.
+    """
+    totals = pd.Series(history.totals, history.days)[history.totals > 0]
+    surprise = np.log(totals) - calendar.log_expected(totals.index.to_numpy())
+    surprise -= surprise.median()
+    # Scaled by this, the median absolute deviation estimates a standard deviation.
+    noise = max(1.4826 * surprise.abs().median(), 1e-3) ** 2
+    regional = listed["region"].map(lambda region: 1.0 if pd.isna(region) else shares.get(region, 0.0)).astype(float)
+    days = listed.assign(reach=regional).groupby(["name", "day"], as_index=False)["reach"].sum()
+    reach = days["reach"].clip(upper=1) * days["day"].isin(surprise.index)
+    seen = (reach * days["day"].map(surprise)).groupby(days["name"]).sum()
+    return (seen / ((reach**2).groupby(days["name"]).sum() + noise / _HOLIDAY_SCALE**2)).fillna(0.0)
 
 
 def _indicators(days: np.ndarray, holidays: Sequence[tuple[int, int]]) -> np.ndarray:

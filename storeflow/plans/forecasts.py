@@ -128,10 +128,13 @@ def forecast_with_intervals(
     One row per known store with sales and day after `as_of`. The forecast is `trend` times `season` times
     `open_probability`, and `lower` to `upper` is meant to hold at least `coverage` of the days. `status`
     is open, doubtful, closed or no_revenue; the last two get 0. All history counts, weighed by `Settings`.
+    If the folder has holidays.parquet, the effect of each holiday there is learnt too.
     """
     data, settings = Inputs(spark, data_dir), Settings(half_life_years, outlier_scatters, closure_odds, lull_days)
     priced, last_day = priced_sales(data.sales, data.products), date.fromisoformat(as_of) if as_of else None
-    return daily_forecast.store_outlook(priced, data.stores, days, coverage, as_of=last_day, settings=settings)
+    return daily_forecast.store_outlook(
+        priced, data.stores, days, coverage, as_of=last_day, settings=settings, listed_holidays=data.holidays
+    )
 
 
 @leaves_no_scratch

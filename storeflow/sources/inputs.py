@@ -67,6 +67,12 @@ class Inputs:
         """New and changed customers, stamped on receipt."""
         return self._parquet("customer_feed", CUSTOMERS.arrival_schema)
 
+    @property
+    def holidays(self) -> DataFrame | None:
+        """The holiday calendar, if the folder has one. A holiday without a region is kept everywhere."""
+        schema = "date date, name string, region string"
+        return self._parquet("holidays", schema) if self._holds("holidays.parquet") else None
+
     def table(self, table: Table) -> DataFrame:
         if self._holds(f"{table.name}.parquet"):
             return self._parquet(table.name, table.schema)

@@ -185,3 +185,16 @@ def test_the_oldest_of_eight_years_still_counts(spark, frame):
 def test_the_forecast_can_start_on_a_chosen_day(spark, messy_dir):
     outlook = forecasts.forecast_with_intervals(spark, messy_dir, days=1, as_of="2024-03-31")
     assert tuples(outlook.selectExpr("string(date)").distinct()) == [("2024-04-01",)]
+
+
+def test_a_moving_regional_holiday_lifts_the_stores_of_its_region_only(frame):
+    fairs = ["2022-04-17", "2023-04-09", "2024-03-31", "2025-01-20"]
+    days = pd.date_range("2022-01-01", "2024-12-31").strftime("%Y-%m-%d")
+    sales = [sale(1, day, store_id=1, quantity=15 if day in fairs else 10) for day in days]
+    sales += [sale(2, day, store_id=2, quantity=10) for day in days]
+    priced = priced_sales(frame(SALES.schema, sales), frame(PRODUCTS.schema, [{"product_id": 1, "price": 10}]))
+    stores = frame(STORES.schema, [{"store_id": 1, "region": "North"}, {"store_id": 2}])
+    listed = [*((day, "Fair", "North") for day in fairs * 2), (None, "Fair", None), ("2025-01-20", None, None)]
+    holidays = frame("date date, name string, region string", listed)
+    outlook = daily_forecast.store_outlook(priced, stores, 30, listed_holidays=holidays).where("date = '2025-01-20'")
+    assert dict(tuples(outlook.select("store_id", "forecast_revenue"))) == pytest.approx({1: 150, 2: 100}, rel=0.05)
