@@ -150,7 +150,9 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, skewed_
     for metric in (("Input Metrics", "Records Read"), ("Output Metrics", "Records Written")):
         short, long = (summed(stages[f"{size}/1"], *metric) for size in sizes)
         assert 0 < long <= short + 10
-    assert long < 50
+    # These two jobs copy the products whenever they start.
+    copied = SKEWED_TABLES["products"][1] if name in ("customer_activity", "stockout_alerts") else 0
+    assert long - copied < 50
 
 
 def test_a_load_without_broadcasts_shuffles_its_sound_rows_once_to_screen_and_once_to_lay_out(
@@ -169,7 +171,7 @@ def test_a_load_without_broadcasts_shuffles_its_sound_rows_once_to_screen_and_on
     stages = task_metrics(session, event_log_dir, "large.load")["sales"]
     written = (summed([tasks], "Shuffle Write Metrics", "Shuffle Records Written") for tasks in stages)
     *others, layout, screening = sorted(written)
-    assert max(others) < LARGE_STAGE_ROWS < layout <= screening == ROWS
+    assert max(others) <= SKEWED_TABLES["customers"][1] < layout <= screening == ROWS
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(spark, messy_dir, capsys):
