@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.model import Field, Table
+from storeflow.session import side_by_side
 from storeflow.toolkit.distinct import mark_possible_repeats, repeated_keys
 from storeflow.toolkit.frames import has_null, stack
 from storeflow.toolkit.scratch import Scratch
@@ -71,13 +72,18 @@ def constraint_counts(deliveries: Mapping[Table, DataFrame], parents: Mapping[Ta
 
     The checks are independent of each other, so one row may count under several.
     """
-    checks = []
-    for table, rows in deliveries.items():
-        checks.append(_single_row_checks(rows, table))
-        checks.append(_failing_rows(repeated_keys(rows, table.key), table, "unique", ",".join(table.key)))
-        for field in table.references:
-            unknown = _unknown_ids(rows, field, parents[field.parent])
-            checks.append(_failing_rows(unknown, table, "reference", field.name))
+
+    def checks_of(table: Table) -> DataFrame:
+        rows = deliveries[table]
+        keys = rows.select(*table.key)
+        if table.date:
+            # A fact's keys are many and mostly in sequence, so they are first compared in packed form.
+            keys = mark_possible_repeats(keys, table.key, Scratch(spark)).where("may_repeat")
+        found = [_single_row_checks(rows, table), _repeat_check(repeated_keys(keys, table.key), table)]
+        return stack([*found, _reference_checks(rows, table, parents)] if table.references else found)
+
+    spark = next(iter(deliveries.values())).sparkSession
+    checks = side_by_side(spark, checks_of, deliveries)
     return stack(checks).withColumn("rows_checked", F.max("rows_checked").over(Window.partitionBy("table_name")))
 
 
@@ -92,21 +98,32 @@ def _single_row_checks(rows: DataFrame, table: Table) -> DataFrame:
     """All the not_null and length checks of a table, in one pass."""
     failing = {("not_null", field.name): F.col(field.name).isNull() for field in table.required}
     failing |= {("length", field.name): F.length(field.name) > field.limit for field in table.limited}
+    return _check_rows(rows, table, {check: F.count_if(test) for check, test in failing.items()}, F.count("*"))
+
+
+def _repeat_check(repeats: DataFrame, table: Table) -> DataFrame:
+    return _check_rows(repeats, table, {("unique", ",".join(table.key)): F.sum("row_count")})
+
+
+def _reference_checks(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """All the reference checks of a table in one pass, with its rows reduced to one per id before the join."""
+    fields = list(enumerate(table.references))
+    ids = rows.select(F.posexplode(F.array(*(field.name for _, field in fields))).alias("kind", "id")).dropna()
+    known = stack(parents[field.parent].selectExpr(f"{kind} AS kind", f"{field.name} AS id") for kind, field in fields)
+    unknown = ids.groupBy("kind", "id").count().join(known, ["kind", "id"], "left_anti")
+    counts = {("reference", field.name): F.sum(F.when(F.col("kind") == kind, F.col("count"))) for kind, field in fields}
+    return _check_rows(unknown, table, counts)
+
+
+def _check_rows(
+    rows: DataFrame, table: Table, violations: Mapping[tuple[str, str], Column], checked: Column | None = None
+) -> DataFrame:
+    """One report row for each aggregate in `violations`, which is keyed by check and column."""
     results = [
         F.struct(
-            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.count_if(test).alias("violations")
+            F.lit(check).alias("check_name"), F.lit(name).alias("column_name"), F.zeroifnull(count).alias("violations")
         )
-        for (check, column), test in failing.items()
+        for (check, name), count in violations.items()
     ]
-    totals = rows.agg(F.array(*results).alias("results"), F.count("*").alias("rows_checked"))
+    totals = rows.agg(F.array(*results).alias("results"), F.lit(checked).cast("bigint").alias("rows_checked"))
     return totals.select(F.lit(table.delivery).alias("table_name"), F.inline("results"), "rows_checked")
-
-
-def _failing_rows(keys: DataFrame, table: Table, check: str, column: str) -> DataFrame:
-    return keys.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("violations")).select(
-        F.lit(table.delivery).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        "violations",
-        F.lit(None).cast("bigint").alias("rows_checked"),
-    )
