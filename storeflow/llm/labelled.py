@@ -1,12 +1,13 @@
-"""What the two classifiers share: a bounded training sample, held-out folds and the scored result."""
+"""What the two classifiers share: a bounded training sample, held-out folds, stored models and scored rows."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import io
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow.llm.batches import whole_text
@@ -18,6 +19,8 @@ THRESHOLD = 0.3
 
 _DRAWS = 1 << 62
 
+Model = TypeVar("Model", bound=tuple)
+
 
 class Sample(NamedTuple):
     """Whole texts and their labels. The `weights` sum to 1 and restore the classes' true shares."""
@@ -70,6 +73,19 @@ def draw_sample(
     return Sample(table["text"].combine_chunks(), classes, weights / max(weights.sum(), 1))
 
 
+def save_model(spark: SparkSession, model: Model, location: str) -> None:
+    """Store a fitted model as Parquet, one row per array, in a new folder on any file system that Spark can reach."""
+    buffers = [io.BytesIO() for _ in model]
+    for buffer, values in zip(buffers, model):
+        np.save(buffer, values)
+    arrays = pa.table({"name": model._fields, "array": [buffer.getvalue() for buffer in buffers]})
+    spark.createDataFrame(arrays).coalesce(1).write.parquet(location)
+
+
+def load_model(spark: SparkSession, kind: type[Model], location: str) -> Model:
+    return kind(**{name: np.load(io.BytesIO(array)) for name, array in spark.read.parquet(location).collect()})
+
+
 def with_scores(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     """Add `score`, and `predicted`: 1 where the score reaches the threshold, else 0."""
     return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

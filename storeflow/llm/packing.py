@@ -86,6 +86,17 @@ def pack(
     return rows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, _SCHEMA)
 
 
+def assemble(pieces: DataFrame) -> DataFrame:
+    """One row per sequence of `pack`, as a trainer reads it: its `ids`, unpadded, and its pieces' `lengths`.
+
+    The lengths say where attention must not cross from one document to the next.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id", "tier", "step_id", "device").agg(in_order)
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    return sequences.withColumns({"ids": ids, "lengths": F.col("pieces.length")}).drop("pieces")
+
+
 def _portions(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

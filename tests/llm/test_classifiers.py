@@ -10,7 +10,7 @@ import pytest
 
 from storeflow.llm import quality_classifier, queries, toxicity
 from storeflow.llm.documents import read_table
-from storeflow.llm.labelled import Sample, draw_sample
+from storeflow.llm.labelled import Sample, draw_sample, load_model, save_model
 from tests.llm.corpus import LABELS, ODD_ROWS, TEXTS, insulting, prose, symbol_soup, write_corpus
 from tests.support import data_dir, tuples, unordered
 
@@ -96,6 +96,14 @@ def test_a_sample_of_one_class_predicts_it_and_an_empty_one_rejects_nothing(fram
         assert scored.first().predicted == expected
 
 
+@CLASSIFIERS
+def test_a_stored_model_scores_as_before(frame, tmp_path, classifier):
+    docs, model = frame(TEXTS, ODD_ROWS[:9]), classifier.fit(sample_of(["a a b", "one"], ["two words", "three"]))
+    save_model(docs.sparkSession, model, str(tmp_path / "model"))
+    stored = load_model(docs.sparkSession, type(model), str(tmp_path / "model"))
+    assert unordered(classifier.score(docs, stored)) == unordered(classifier.score(docs, model))
+
+
 def test_a_sample_is_bounded_and_its_weights_restore_the_class_shares(frame):
     docs = frame(TEXTS, [*((number, "x" * 10) for number in range(100)), (None, "y"), (0, None), (0, None)])
     labels = [*((number, int(number < 10)) for number in range(100)), (0, 0), (1, None), (None, 1), (500, 1)]

@@ -99,6 +99,17 @@ def test_packing_does_not_depend_on_the_partitioning(frame, ranks):
     assert unordered(whole) == unordered(dealt)
 
 
+def test_assembled_sequences_hold_their_pieces_in_order(frame, ranks):
+    pieces = packing.pack(frame(TEXTS, [(1, "a"), (2, "b\nc\nd"), (3, None)]), ranks, 0, tiers=(1, 8))
+    found = packing.assemble(pieces).orderBy("sequence_id").collect()
+    first = [*(ranks[letter.encode()] for letter in "b\nc\nd"), 0, ranks[b"a"], 0]
+    assert [(np.frombuffer(row.ids, "<u4").tolist(), row.lengths) for row in found] == [(first, [6, 2]), ([0], [1])]
+
+
+def test_an_empty_table_gives_no_tokens(frame, ranks):
+    assert bpe.decode(bpe.encode(frame(TEXTS, []), ranks), ranks).collect() == []
+
+
 def test_long_windows_are_filled_from_shorter_tiers_and_the_rest_stays_in_its_own():
     windows = packing._fill_windows([24, 6, 2, 3, 1, 2, 2], [2, 4, 8])
     layout = [(window.tier, [piece.length for piece in window.pieces]) for window in windows]
