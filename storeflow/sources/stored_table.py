@@ -188,8 +188,10 @@ class StoredTable:
 
     def update(self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], **notes) -> None:
         """Replace the partitions that `changes` fall in with `apply(changes, their stored rows)`."""
-        touched = self.layout.partitions_of(changes)
-        self.replace(apply(changes, self.read(touched)), touched, **notes)
+        touched, number = self.layout.partitions_of(changes), self.latest().number + 1
+        staged = self.stage(apply(changes, self.read(touched)), touched, regroup=self.layout.column is not None)
+        # Numbered from the version that was read, so that a commit in between can't be lost.
+        self.commit(replace(staged, number=number), **notes)
 
     def patch(self, changes: DataFrame, key: Sequence[str], delete: Column | None = None, **notes) -> None:
         """Like `merge`, but usually without reading or rewriting a stored row, so that it costs what it changes."""

@@ -39,11 +39,12 @@ def lookup(
 
     A dimension under Spark's broadcast threshold is broadcast. Otherwise the heavy keys are found
     in a sample, their fact rows are spread over many tasks, and only their dimension rows are
-    copied. The sample steers the join and has no effect on its result. In a stream, all keys count as heavy.
+    copied. The sample steers the join and has no effect on its result. In a stream, all keys count
+    as heavy.
 
-    `keys_like` is a cheaper table with the same keys to draw the sample from, for a
-    costly `facts`. A heavy key's rows are parted by their input partition, and more finely by
-    `spread_by`: values that vary among them and that a retried task would see again.
+    `keys_like` is a cheaper table with the same keys to draw the sample from, for a costly `facts`.
+    A heavy key's rows are parted by their input partition, and more finely by `spread_by`: values
+    that vary among them and that a retried task would see again.
     """
     on = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("left_semi", "left_anti") else [name for name in dimension.columns if name not in on]

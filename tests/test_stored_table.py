@@ -78,6 +78,16 @@ def test_a_commit_publishes_its_own_rows_though_another_writer_staged_later(tabl
     assert tuples(table.read()) == [(10, MARCH, "z")]
 
 
+def test_an_update_is_refused_if_the_rows_it_read_have_changed(table, frame):
+    def overtaken(changes, stored):
+        table.replace(frame(SCHEMA, [(7, MARCH, "first")]))
+        return stored.union(changes)
+
+    with pytest.raises(FileExistsError):
+        table.update(frame(SCHEMA, [(8, MARCH, "late")]), overtaken)
+    assert tuples(table.read()) == [(7, MARCH, "first")]
+
+
 @pytest.mark.parametrize("folded_share", [0, 1000], ids=["folded", "combined"])
 def test_patches_give_what_merges_would_and_do_not_pile_up(spark, table, frame, monkeypatch, folded_share):
     monkeypatch.setattr(stored_table, "MAX_PATCHES", 2)
