@@ -41,16 +41,18 @@ class Template:
         behind = (rf"(?<={_quote(it[0])}\\)(?=\\*+{_quote(it[1:])})" for it in self._controls)
         return F.regexp_replace(text, rf"\\(?:{'|'.join(behind)})", "")
 
-    def format(self, turns: DataFrame, by: Sequence[str]) -> DataFrame:
+    def format(self, turns: DataFrame, by: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
         """One row per conversation, named by the `by` columns: `n_turns`, `formatted` and `loss_spans`.
 
         `turns` has role, text and a `position` that is unique in its conversation. Null roles and
         texts are empty. The spans give `start`, from 0, and `length` of each text of the learned
-        role, in UTF-8 bytes of `formatted`, as a byte-level tokenizer counts.
+        role, in UTF-8 bytes of `formatted`, as a byte-level tokenizer counts. The `carried` columns
+        are the same in all turns of a conversation, and are returned too.
         """
         role, text = (self.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
         parts = turns.select(
             *by,
+            *carried,
             "position",
             F.col("role").eqNullSafe(self.learned_role).alias("learned"),
             F.concat(F.lit(self.turn_start), role, F.lit(self.role_end)).alias("head"),
@@ -61,6 +63,7 @@ class Template:
         span = F.struct((through_turn - after_head).cast("int").alias("start"), F.octet_length("body").alias("length"))
         placed = parts.withColumns({"span": span, "turn": F.concat("head", "body", F.lit(self.turn_end))})
         return placed.groupBy(*by).agg(
+            *(F.first(name).alias(name) for name in carried),
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("learned"), F.col("span")))).alias("loss_spans"),

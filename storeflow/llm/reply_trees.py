@@ -7,21 +7,22 @@ jumps, from the longest down, then spell out the chosen paths. Texts are joined
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow.llm.chat_template import Template
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import Scratch, materialize
 
-BRANCH = ["tree_id", "branch", "leaf_id", "branch_score"]
+BRANCH_KEY, BRANCH_FACTS = ["tree_id", "branch"], ["leaf_id", "branch_score"]
+BRANCH = BRANCH_KEY + BRANCH_FACTS
 
 _FEW_BRANCHES = 1000
 
 
 def format_branches(messages: DataFrame, branches: int | None = 1, template: Template = Template()) -> DataFrame:
     """One row per chosen path: the `BRANCH` columns of `best_paths`, and those of `Template.format`."""
-    return template.format(best_paths(messages, branches), BRANCH)
+    return template.format(best_paths(messages, branches), BRANCH_KEY, BRANCH_FACTS)
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -35,10 +36,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     cycle, lie on no path. Of rows with one id, that with the best score counts, then a hash decides.
     A null tree id is a tree like any other, and further columns are ignored.
     """
-    id_type = messages.schema["message_id"].dataType
+    # Nullable like a stored table's, since a cast in the last join would cost another shuffle of the texts.
+    node_type = messages.select("tree_id", "message_id").schema.toNullable()
+    node, parent = (F.struct("tree_id", name).cast(node_type) for name in ("message_id", "parent_id"))
     known = messages.where(F.col("message_id").isNotNull()).select(
-        _node(F.col("message_id")).alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id").cast(id_type))).alias("parent"),
+        node.alias("node"),
+        F.when(F.col("parent_id").isNotNull(), parent).alias("parent"),
         F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score"),
         F.xxhash64(F.col("role").isNull(), "role", "text").alias("version"),
         "role",
@@ -57,10 +60,6 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     return lookup(steps, texts, ["node", "version"], "inner", spread_by=["branch"]).drop("node", "version")
 
 
-def _node(message_id: Column) -> Column:
-    return F.struct("tree_id", message_id.alias("message_id"))
-
-
 def _jump_tables(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For k = 0, 1, ...: the node 2^k steps `above` each, or null, and the `length` and `total` score below that.
 
