@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from storeflow.llm.chat_template import Template
 from storeflow.toolkit.lookup import lookup
+from storeflow.toolkit.ranking import with_adjacent
 from storeflow.toolkit.scratch import Scratch, materialize
 
 BRANCH_KEY, BRANCH_FACTS = ["tree_id", "branch"], ["leaf_id", "branch_score"]
 BRANCH = BRANCH_KEY + BRANCH_FACTS
 
+# Spark applies a limit on ranks up to this size in every task, before the shuffle.
 _FEW_BRANCHES = 1000
 
 
@@ -81,23 +83,32 @@ def _jump_tables(nodes: DataFrame, scratch: Scratch) -> list[DataFrame]:
 
 
 def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
-    """The last step of each chosen path."""
+    """The last step of each chosen path. The leaves of a huge tree never meet in one task."""
     ends = leaves.select(
         "node.tree_id",
         F.col("node.message_id").alias("leaf_id"),
         (F.col("total") / F.col("length")).alias("branch_score"),
-        (F.col("length") - 1).alias("position"),
+        "length",
         "node",
     )
-    by_merit = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("position"), "leaf_id")
-    ranked = ends.withColumn("branch", F.row_number().over(by_merit)).select(*BRANCH, "position", "node")
-    # Spark applies this limit in every task before the shuffle, so a huge tree's leaves never meet.
-    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    merit = [F.desc("branch_score"), F.desc("length"), "leaf_id"]
+    if _are_few(branches):
+        ranked = ends.withColumn("branch", F.row_number().over(Window.partitionBy("tree_id").orderBy(merit)))
+    else:
+        # In a struct, a null tree id matches itself.
+        numbered = with_adjacent(ends.withColumn("tree", F.struct("tree_id")), ["tree"], merit, "leaf_id")
+        ranked = numbered.withColumn("branch", F.col("position").cast("int"))
+    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    return chosen.select(*BRANCH, (F.col("length") - 1).alias("position"), "node")
+
+
+def _are_few(branches: int | None) -> bool:
+    return branches is not None and branches <= _FEW_BRANCHES
 
 
 def _by_node(steps: DataFrame, table: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
     """Join the steps to one row per node. A node is on at most `branches` paths, so only many can make it heavy."""
-    if branches is not None and branches <= _FEW_BRANCHES:
+    if _are_few(branches):
         return steps.join(table, "node")
     return lookup(scratch.keep(steps), table, "node", "inner", spread_by=["branch"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storeflow.llm import reply_trees
 from storeflow.llm.chat_template import Template
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import tuples, unordered
+from tests.support import arrow_table, tuples, unordered
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id int, role string, text string, score double"
 CHAT_MARKUP = Template("<|im_start|>", "<|im_sep|>", "<|im_end|>", reserved=())
@@ -33,6 +33,17 @@ def test_every_path_is_enumerated_and_ranked_by_its_mean_score(large_frame):
     assert unordered(found.select("branch", "position", "text")) == unordered(expected)
 
 
+@pytest.mark.parametrize("branches", [3, 1200, None])
+def test_a_tree_whose_leaves_fill_several_tasks_is_ranked_as_one(large_scale, branches):
+    leaves = {None: range(1, 1501), 7: range(1, 5)}
+    messages = [(tree, 0, None, "user", "question", 0.0) for tree in leaves]
+    messages += [(tree, leaf, 0, "assistant", "answer", float(leaf % 7)) for tree in leaves for leaf in leaves[tree]]
+    best = {tree: sorted(leaves[tree], key=lambda leaf: (-(leaf % 7), leaf))[:branches] for tree in leaves}
+    expected = [(tree, rank, leaf) for tree in best for rank, leaf in enumerate(best[tree], 1)]
+    paths = reply_trees.best_paths(large_scale.createDataFrame(arrow_table(MESSAGES, messages), MESSAGES), branches)
+    assert unordered(paths.select("tree_id", "branch", "leaf_id")) == unordered(expected * 2)
+
+
 def test_odd_trees_give_their_best_branch_without_python(frame, capsys):
     messages = [
         *[(1, 1, None, "user", "hi", None)] * 2,
@@ -53,8 +64,9 @@ def test_odd_trees_give_their_best_branch_without_python(frame, capsys):
     assert "Python" not in plan and "InArrow" not in plan
 
 
-def test_no_messages_give_no_conversations(frame):
-    assert tuples(reply_trees.format_branches(frame(MESSAGES, []))) == []
+@pytest.mark.parametrize("branches", [1, None])
+def test_no_messages_give_no_conversations(frame, branches):
+    assert tuples(reply_trees.format_branches(frame(MESSAGES, []), branches)) == []
 
 
 @pytest.mark.parametrize("template", [Template(), CHAT_MARKUP], ids=["default", "chat_markup"])
