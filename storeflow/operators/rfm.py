@@ -8,10 +8,14 @@ rank instead, equal frequencies being ranked by customer_id. `ntile` gives other
 
 from __future__ import annotations
 
+import math
 import warnings
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from storeflow.errors import RepeatedEdgesWarning
 from storeflow.functions.dates import day, quarter_end
 from storeflow.functions.money import from_cents, total_of_cents
+from storeflow.session import together
 from storeflow.toolkit.frames import summary_table
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.ranking import ceil_position, floor_position, rows_at
@@ -33,6 +38,8 @@ SCORE_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r", "f", "m
 
 # A cut: a measure's value, and the id of the customer who has it.
 Cut = tuple[Column, Column]
+# The same as plain numbers. Equal recencies share a bin, so theirs need no id.
+Neighbour = tuple[int, int | None]
 
 
 def customer_measures(priced: DataFrame) -> DataFrame:
@@ -61,24 +68,19 @@ class Quintiles:
     """Per measure, the (value, customer_id) just below and just above each of its six edges."""
 
     customers: int
-    below: dict[str, list[tuple[int, int]]]
-    above: dict[str, list[tuple[int, int]]]
+    below: dict[str, list[Neighbour]]
+    above: dict[str, list[Neighbour]]
 
     @staticmethod
     def of(measures: DataFrame) -> Quintiles:
-        edges = range(BINS + 1)
-        found = rows_at(
-            _by_measure(measures),
-            ["value", "customer_id"],
-            lambda size: [side(size, edge, BINS) for side in (floor_position, ceil_position) for edge in edges],
-            by=["measure"],
-        ).collect()
-        picks = {(row.measure, row.pick): (row.value, row.customer_id) for row in found}
-        names = list(enumerate(MEASURES)) if found else []
+        """The calendar bounds the values of recency, so a histogram gives its edges. Only the others are sorted."""
+        by_day = measures.groupBy("recency").count()
+        histogram, ranked = together(measures.sparkSession, by_day.collect, partial(_sorted_neighbours, measures))
+        found = {"recency": _counted_neighbours(dict(histogram)), **ranked} if histogram else {}
         return Quintiles(
-            found[0]["size"] if found else 0,
-            {name: [picks[index, edge] for edge in edges] for index, name in names},
-            {name: [picks[index, len(edges) + edge] for edge in edges] for index, name in names},
+            sum(count for _, count in histogram),
+            {name: neighbours[: BINS + 1] for name, neighbours in found.items()},
+            {name: neighbours[BINS + 1 :] for name, neighbours in found.items()},
         )
 
     def edges(self) -> dict[str, list[Fraction]]:
@@ -111,7 +113,7 @@ def score(measures: DataFrame) -> DataFrame:
 def score_within(measures: DataFrame, group: str) -> DataFrame:
     """`score` against the quintiles of each customer's own group; null is a group too."""
     found = rows_at(
-        _by_measure(measures, group),
+        _by_measure(measures, list(MEASURES), group),
         ["value", "customer_id"],
         lambda size: [floor_position(size, cut, BINS) for cut in range(1, BINS)],
         by=[group, "measure"],
@@ -210,7 +212,30 @@ def scatter_points(scores: DataFrame) -> DataFrame:
     return scores.select("customer_id", "recency", "frequency", size.alias("point_size"), "rfm_score")
 
 
-def _by_measure(measures: DataFrame, *also: str) -> DataFrame:
-    """One row per customer and measure, so that one sort serves all three."""
-    values = F.array(*(F.col(column).cast("bigint") for column in MEASURES.values()))
+def _counted_neighbours(histogram: Mapping[int, int]) -> list[Neighbour]:
+    """The value just below each edge, then that just above each, from the number of customers with each value."""
+    values = sorted(histogram)
+    through = list(accumulate(histogram[value] for value in values))
+    places = [Fraction((through[-1] - 1) * edge, BINS) for edge in range(BINS + 1)]
+    return [(values[bisect_right(through, side(place))], None) for side in (math.floor, math.ceil) for place in places]
+
+
+def _sorted_neighbours(measures: DataFrame) -> dict[str, list[Neighbour]]:
+    """For frequency and monetary value: the customer just below each edge, then the one just above each."""
+    names = ["frequency", "monetary"]
+    found = rows_at(
+        _by_measure(measures, names),
+        ["value", "customer_id"],
+        lambda size: [side(size, edge, BINS) for side in (floor_position, ceil_position) for edge in range(BINS + 1)],
+        by=["measure"],
+    )
+    neighbours = {name: [] for name in names}
+    for row in sorted(found.collect(), key=lambda row: row.pick):
+        neighbours[names[row.measure]].append((row.value, row.customer_id))
+    return neighbours
+
+
+def _by_measure(measures: DataFrame, names: Sequence[str], *also: str) -> DataFrame:
+    """One row per customer and named measure, so that one sort serves them all."""
+    values = F.array(*(F.col(MEASURES[name]).cast("bigint") for name in names))
     return measures.select(*also, "customer_id", F.posexplode(values).alias("measure", "value"))

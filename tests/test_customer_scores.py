@@ -33,6 +33,13 @@ def test_scores_agree_with_pandas_quantile_bins(either_scale):
         assert list(scores[name]) == list(6 - expected if name == "r" else expected)
 
 
+@pytest.mark.parametrize("days", [[7], [0, 9], [0, 0, 0, 0, 0, 3, 3, 730_000], [5, 1, 1, 8, 8, 8, 2, 40, 40, 0, 13, 2]])
+def test_recency_edges_from_the_histogram_equal_interpolated_quantiles(frame, days):
+    edges = rfm.Quintiles.of(frame(MEASURES, [(id, recency, 1, recency) for id, recency in enumerate(days)])).edges()
+    assert edges["recency"] == [100 * edge for edge in edges["monetary"]]
+    assert edges["recency"] == pytest.approx(list(pd.Series(days).quantile([0, 0.2, 0.4, 0.6, 0.8, 1])))
+
+
 def test_ties_share_a_bin_except_in_frequency_and_bring_a_warning(frame):
     with pytest.warns(RepeatedEdgesWarning, match="recency"):
         scores = rfm.score(frame(MEASURES, [(id, 3, 1, 500) for id in (50, 10, 40, 20, 30)]))
