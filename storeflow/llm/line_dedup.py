@@ -2,15 +2,25 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk begins where it has a local minimum.
 A boundary depends on four adjacent lines only, so a shared run is cut alike wherever it stands, and
-chunks have two lines or more, three on average. The lines at a run's very edges share their chunk with
-other text, and stay. Only hashes are shuffled to find candidates; their bytes then decide.
+chunks have two lines or more, three on average. Only hashes are shuffled to find candidates; their bytes
+then decide.
+
+The lines at a shared run's very edges have their chunk in common with other text, and a run of a few long
+lines may be all edge. So what the chunks leave is compared once more, cut by word count into passages.
+Passages overlap and would cost many times their text, had the chunks not taken the bulk away first.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.batches import as_numpy, hash_strings, map_column, whole_text
 from storeflow.llm.documents import attach, document_key, unpacked
 from storeflow.llm.expressions import indexes, let
 from storeflow.toolkit.lookup import lookup
@@ -19,6 +29,8 @@ from storeflow.toolkit.scratch import Scratch
 MIN_CHUNK_BYTES = 40
 PASSAGE_WORDS = 50
 
+_HASHED_SPANS = "array<struct<span: struct<start: int, end: int>, hash: bigint>>"
+
 
 def remove_repeated_chunks(
     docs: DataFrame, min_bytes: int = MIN_CHUNK_BYTES, passage_words: int | None = PASSAGE_WORDS
@@ -27,22 +39,25 @@ def remove_repeated_chunks(
 
     The first occurrence stays: that in the smallest `doc_id`, nulls last, and the earliest there.
     `removed_lines` numbers the lines taken out, from 0. Lines end at line feeds. Blank ones play no
-    part in comparing, and go with the chunk before them. Chunks under `min_bytes` stay. A line of
-    more than `passage_words` words is a passage that merely lacks line breaks, and also counts as a
-    chunk; other single lines never do.
+    part in comparing, and go with the line before them. Chunks under `min_bytes` stay.
+
+    A repeated run of whole lines with more than `passage_words` words goes from its first line to its
+    last, wherever the chunks' boundaries fall, and even if it is one line; shorter single lines never
+    go by themselves. With None, only chunks are removed.
 
     A text can become empty. Null and empty texts stay as they are. Rows with the same id and text are
     one document, and all get its result; rows that share only the id are ordered by a hash of the text.
     """
     with Scratch(docs.sparkSession) as scratch:
-        chunks = _chunks(_lines(F.col("text")), min_bytes, passage_words)
-        hashed = scratch.keep(docs.select(document_key(), "text").select("document", F.inline(chunks)))
-        repeated = scratch.keep(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-        candidates = lookup(hashed, repeated, "hash", "left_semi", spread_by=["document"])
-        contents = scratch.keep(_contents(attach(docs, _spans_by_document(candidates), hashed, "inner", scratch)))
-        place = F.struct("document", "span")
-        firsts = scratch.keep(contents.groupBy("content").agg(F.min(place).alias("first")))
-        later = lookup(contents, firsts, "content", "inner", spread_by=["document"]).where(place != F.col("first"))
+        cuts = [_chunks(_lines(F.col("text")), min_bytes).alias("chunks")]
+        if passage_words is not None:
+            passages = map_column(whole_text(), lambda: partial(_passages, passage_words), _HASHED_SPANS)
+            cuts.append(passages.alias("passages"))
+        hashed = scratch.keep(docs.select(document_key(), "text").select("document", *cuts))
+        later = scratch.keep(_later_occurrences(docs, hashed.select("document", F.inline("chunks")), hashed, scratch))
+        if passage_words is not None:
+            left = _passages_left(hashed, scratch.keep(_spans_by_document(later)))
+            later = later.unionByName(_later_occurrences(docs, scratch.keep(left), hashed, scratch))
         marked = attach(docs, _spans_by_document(later), hashed)
     numbers = F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1))
     marked = marked.withColumn("removed", F.array_sort(F.array_distinct(F.flatten(numbers))))
@@ -50,6 +65,17 @@ def remove_repeated_chunks(
     return unpacked(marked, text=text, removed_lines=F.coalesce("removed", F.array().cast("array<int>")))
 
 
+def _later_occurrences(docs: DataFrame, spans: DataFrame, keys_like: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `document` and `span` of those hashed `spans` that begin after one with the same bytes has ended."""
+    repeated = scratch.keep(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    candidates = lookup(spans, repeated, "hash", "left_semi", spread_by=["document"])
+    contents = scratch.keep(_contents(attach(docs, _spans_by_document(candidates), keys_like, "inner", scratch)))
+    firsts = scratch.keep(contents.groupBy("content").agg(F.min(F.struct("document", "span")).alias("first")))
+    after_first = (F.col("document") != F.col("first.document")) | (F.col("span.start") >= F.col("first.span.end"))
+    compared = lookup(contents, firsts, "content", "inner", spread_by=["document"])
+    return compared.where(after_first).select("document", "span")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -58,15 +84,23 @@ def _has_word(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\r\v\f")) != ""
 
 
+def _length(span: Column) -> Column:
+    return span["end"] - span["start"]
+
+
+def _within(items: Column, span: Column) -> Column:
+    return F.slice(items, span["start"] + 1, _length(span))
+
+
 def _content(lines: Column, span: Column) -> Column:
-    return F.array_join(F.filter(F.slice(lines, span["start"] + 1, span["end"] - span["start"]), _has_word), "\n")
+    return F.array_join(F.filter(_within(lines, span), _has_word), "\n")
 
 
 def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _chunks(all_lines: Column, min_bytes: int, passage_words: int | None) -> Column:
+def _chunks(all_lines: Column, min_bytes: int) -> Column:
     """The `span` of lines and the `hash` of each chunk that is large enough to be removed."""
 
     def hashed(lines: Column) -> Column:
@@ -75,14 +109,14 @@ def _chunks(all_lines: Column, min_bytes: int, passage_words: int | None) -> Col
             return F.when(large, F.struct(span.alias("span"), _chunk_hash(content).alias("hash")))
 
         filled = F.filter(indexes(lines), lambda number: _has_word(lines[number]))
-        spans = let(filled, lambda numbers: _chunk_spans(lines, numbers, passage_words))
+        spans = let(filled, lambda numbers: _chunk_spans(lines, numbers))
         return F.array_compact(F.transform(spans, lambda span: let(_content(lines, span), lambda it: chunk(span, it))))
 
     return let(all_lines, hashed)
 
 
-def _chunk_spans(lines: Column, numbers: Column, passage_words: int | None) -> Column:
-    """The chunks among the lines with these `numbers`, and the long lines, as spans of all the lines."""
+def _chunk_spans(lines: Column, numbers: Column) -> Column:
+    """The chunks among the lines with these `numbers`, as spans of all the lines."""
 
     def spans(starts: Column) -> Column:
         def up_to_next(start: Column, place: Column) -> Column:
@@ -93,11 +127,7 @@ def _chunk_spans(lines: Column, numbers: Column, passage_words: int | None) -> C
     def chunk_starts(hashes: Column) -> Column:
         return F.filter(numbers, lambda _, place: _begins_chunk(hashes, place))
 
-    chunks = let(let(F.transform(numbers, lambda number: F.xxhash64(lines[number])), chunk_starts), spans)
-    if passage_words is None:
-        return chunks
-    long_line = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
-    return F.concat(chunks, F.filter(spans(numbers), lambda span: lines[span["start"]].rlike(long_line)))
+    return let(let(F.transform(numbers, lambda number: F.xxhash64(lines[number])), chunk_starts), spans)
 
 
 def _begins_chunk(hashes: Column, place: Column) -> Column:
@@ -112,6 +142,52 @@ def _begins_chunk(hashes: Column, place: Column) -> Column:
     return (place + 1 < F.size(hashes)) & ((place == 0) | least)
 
 
+def _passages(passage_words: int, texts: pa.Array) -> pa.Array:
+    """Per text, the shortest run with more than `passage_words` words from each line on, and up to each line.
+
+    Together they cover every longer run exactly. A run's hash is the rolling sum of its lines' hashes.
+    """
+    split = pc.split_pattern(texts, "\n")
+    offsets, trimmed = as_numpy(split.offsets), pc.ascii_trim_whitespace(split.values)
+    filled = np.flatnonzero(as_numpy(pc.not_equal(trimmed, "")))
+    owners = as_numpy(pc.list_parent_indices(split))[filled]
+    words = pc.list_value_length(pc.ascii_split_whitespace(trimmed.take(filled), max_splits=passage_words))
+    before, places = np.append(0, np.cumsum(as_numpy(words))), np.arange(len(filled))
+    first = np.append(places, np.searchsorted(before, before[1:] - passage_words) - 1)
+    last = np.append(np.searchsorted(before, before[:-1] + passage_words, side="right") - 1, places)
+    # A run that would pass either end of the batch gets the owner -1 there.
+    bordered = np.append(owners, -1)
+    first, last = np.divmod(np.unique((first << 32 | last)[bordered[first] == bordered[last]]), 1 << 32)
+
+    sums = np.insert(np.cumsum(hash_strings(split.values.take(filled))), 0, 0).view(np.int64)
+    ends = np.minimum(np.append(filled, offsets[-1])[1:], offsets[owners + 1])
+    bounds = [(numbers - offsets[owners[first]]).astype(np.int32) for numbers in (filled[first], ends[last])]
+    runs = [pa.StructArray.from_arrays(bounds, ["start", "end"]), sums[last + 1] - sums[first]]
+    by_text = np.searchsorted(owners[first], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(by_text, pa.StructArray.from_arrays(runs, ["span", "hash"]))
+
+
+def _passages_left(hashed: DataFrame, removed: DataFrame) -> DataFrame:
+    """The `document`, `span` and `hash` of each passage with a line outside the `spans` of the removed chunks."""
+
+    def line_flags(spans: Column) -> Column:
+        def up_to_end(span: Column, place: Column) -> Column:
+            gap = span["start"] - F.zeroifnull(F.get(spans, place - 1)["end"])
+            return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), _length(span)))
+
+        return F.flatten(F.transform(spans, up_to_end))
+
+    def left(is_removed: Column) -> Column:
+        def has_line_left(passage: Column) -> Column:
+            return F.size(F.array_remove(_within(is_removed, passage["span"]), False)) < _length(passage["span"])
+
+        return F.filter("passages", has_line_left)
+
+    joined = lookup(hashed.select("document", "passages"), removed, "document")
+    thinned = F.when(F.col("spans").isNotNull(), let(let(F.sort_array("spans"), line_flags), left))
+    return joined.select("document", F.inline(thinned.otherwise(F.col("passages"))))
+
+
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(F.collect_set("span").alias("spans"))
 

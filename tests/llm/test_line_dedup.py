@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -23,19 +24,27 @@ def chunk_spans(lines: list[bytes]) -> list[tuple[int, int]]:
     rolling = [None, *((one << 1 | one >> 63) % 2**64 ^ two ^ 2**63 for one, two in zip(hashes, hashes[1:]))]
     least = [at for at in range(2, len(filled) - 1) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
     starts = [filled[at] for at in (0, *least)] if len(filled) > 1 else []
-    singles = [span for span in zip(filled, [*filled[1:], len(lines)]) if len(lines[span[0]].split()) > 50]
-    return [*zip(starts, [*starts[1:], len(lines)]), *singles]
+    return list(zip(starts, [*starts[1:], len(lines)]))
 
 
-def deduplicated(rows: list[tuple]) -> list[tuple]:
-    seen, results = set(), {}
+def passage_spans(lines: list[bytes]) -> list[tuple[int, int]]:
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    runs = combinations([*filled, len(lines)], 2)
+    long = [(start, end) for start, end in runs if len(b" ".join(lines[start:end]).split()) > 50]
+    first_end, last_start = dict(reversed(long)), {end: start for start, end in long}
+    return [(start, end) for start, end in long if first_end[start] == end or last_start[end] == start]
+
+
+def deduplicated(rows: list[tuple], cuts: tuple = (chunk_spans, passage_spans)) -> list[tuple]:
+    seen, results = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, removed = (text or "").encode().split(b"\n"), set()
-        for start, end in chunk_spans(lines):
-            content = b"\n".join(line for line in lines[start:end] if line.strip())
-            if content in seen and len(content) >= 40:
-                removed.update(range(start, end))
-            seen.add(content)
+        for cut in cuts:
+            for start, end in [span for span in cut(lines) if not removed.issuperset(range(*span))]:
+                content = b"\n".join(line for line in lines[start:end] if line.strip())
+                first_document, first_end = seen.setdefault((cut, content), ((doc_id, text), end))
+                if (first_document != (doc_id, text) or start >= first_end) and len(content) >= 40:
+                    removed.update(range(start, end))
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in removed).decode()
         results[doc_id, text] = doc_id, text and kept, tuple(sorted(removed))
     return [results[row] for row in rows]
@@ -49,6 +58,8 @@ def corpus() -> list[tuple]:
             at = draw.randint(0, len(lines))
             lines[at:at] = shared
         rows.append((doc_id, "\n".join(lines)))
+    halves = [prose(30, "one half"), prose(30, "other half")]
+    rows[:0] = [(90, "\n".join(halves)), (91, "\n".join(halves[::-1])), (92, "the same line\n" * 60)]
     return [*rows, rows[-1], (None, rows[-2][1]), (500, rows[-3][1]), (501, "\n\n".join(PASSAGE) + "\n")]
 
 
@@ -63,6 +74,29 @@ def test_the_result_equals_a_sequential_pass(frame, large_frame, monkeypatch, co
     assert unordered(found) == unordered(deduplicated(corpus()))
 
 
+def test_without_passages_only_chunks_go(frame):
+    result = line_dedup.remove_repeated_chunks(frame(TEXTS, corpus()), passage_words=None)
+    found = unordered((doc_id, text, tuple(removed)) for doc_id, text, removed in tuples(result))
+    assert found == unordered(deduplicated(corpus(), (chunk_spans,))) != unordered(deduplicated(corpus()))
+
+
+def test_a_run_of_over_fifty_words_goes_whole_however_it_is_broken_into_lines(frame):
+    shapes = [(51,), (26, 25), (1, 49, 1), (60, 2), (2, 60), (17, 17, 17), (3, 80, 3, 80, 3), (2,) * 26]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = [prose(words, (shape, number)) for number, words in enumerate(shape)]
+        for copy in range(4):
+            own = [prose(9, (shape, copy, number)) for number in range(3)]
+            rows.append((len(rows), "\n".join([*own[:copy], *passage, *own[copy:]])))
+            expected.append((len(expected), "\n".join(own) if copy else rows[-1][1]))
+    assert sorted(tuples(line_dedup.remove_repeated_chunks(frame(TEXTS, rows)).select("doc_id", "text"))) == expected
+
+
+def test_texts_without_any_word_stay(frame):
+    rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n")]
+    assert sorted(tuples(line_dedup.remove_repeated_chunks(frame(TEXTS, rows)))) == [(*row, []) for row in rows]
+
+
 def test_a_passage_is_found_at_any_offset_while_own_and_single_lines_stay(frame):
     footer = prose(12, "footer")
     own = {shift: [*(prose(8, (shift, number)) for number in range(shift + 1)), footer] for shift in range(6)}
@@ -71,4 +105,4 @@ def test_a_passage_is_found_at_any_offset_while_own_and_single_lines_stay(frame)
     assert texts.pop(0) == rows[0][1]
     for shift, text in texts.items():
         assert text.startswith("\n".join(own[shift][:-1])) and text.endswith(prose(8, shift))
-        assert not set(PASSAGE[6:-6]) & set(text.split("\n"))
+        assert not set(PASSAGE) & set(text.split("\n"))
