@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.batches import ranges
 from storeflow.toolkit.lookup import lookup
 from storeflow.toolkit.scratch import materialize
 
 # Bucket sizes are estimated from one fingerprint in so many. They steer the search, but not its result.
 _SAMPLE_ONE_IN = 8
 _COMPARISONS_AT_ONCE = 1 << 20
+# Sorting a tile pays if it leaves at most one in so many of its pairs to compare.
+_SORTED_ONE_IN = 32
 _PAIR = "low bigint, high bigint"
 
 _Matches = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -109,16 +112,55 @@ def _matches(prints: np.ndarray, rows: np.ndarray, others: np.ndarray, radius: i
     They come in batches, each pair once with its lower index first.
     """
     bits, same_part = prints.view(np.uint64), np.array_equal(rows, others)
-    other_bits, at_once = bits[others], _COMPARISONS_AT_ONCE // (len(others) + 1) + 1
-    for some in np.split(rows, range(at_once, len(rows), at_once)):
-        left, right = np.nonzero(np.bitwise_count(bits[some, None] ^ other_bits) <= radius)
-        left, right = some[left], others[right]
+    for left, right in _near(bits[rows], bits[others], radius):
+        left, right = rows[left], others[right]
         differences, new = prints[left] ^ prints[right], np.flatnonzero((left < right) | (not same_part))
         for mask in earlier:
             new = new[differences[new] & mask != 0]
         yield np.minimum(left, right)[new], np.maximum(left, right)[new]
 
 
+def _near(bits: np.ndarray, other_bits: np.ndarray, radius: int) -> _Matches:
+    """The places in both arrays of each pair within the radius, in one batch or more.
+
+    Deal the bits that vary into `radius + 1` blocks, and a near pair agrees in one. In a bucket that is
+    crowded only because the corpus is huge, few other pairs do. A dense cluster is compared directly.
+    """
+    pairs = len(bits) * len(other_bits)
+    if pairs > _COMPARISONS_AT_ONCE:
+        varying = int(np.bitwise_or.reduce(np.append(bits, other_bits) ^ bits[0]))
+        single_bits = [1 << place for place in range(64) if varying >> place & 1]
+        blocks = np.array([sum(single_bits[block :: radius + 1]) for block in range(radius + 1)], np.uint64)
+        runs = [_equal_runs(bits & block, other_bits & block) for block in blocks]
+        if sum(lengths.sum() for *_, lengths in runs) * _SORTED_ONE_IN <= pairs:
+            return _near_in_runs(bits, other_bits, radius, blocks, runs)
+    return _near_directly(bits, other_bits, radius)
+
+
+def _equal_runs(keys: np.ndarray, other_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts `other_keys`, and the start and length there of each key's equals."""
+    order = np.argsort(other_keys)
+    starts, ends = (np.searchsorted(other_keys[order], keys, side) for side in ("left", "right"))
+    return order, starts, ends - starts
+
+
+def _near_in_runs(bits: np.ndarray, other_bits: np.ndarray, radius: int, blocks: np.ndarray, runs: list) -> _Matches:
+    """Compare the pairs that agree in a block, given its `_equal_runs`. A pair counts in its first such block."""
+    for block, (order, starts, lengths) in enumerate(runs):
+        left, right = np.repeat(np.arange(len(bits)), lengths), order[ranges(starts, lengths)]
+        differences = bits[left] ^ other_bits[right]
+        near = np.flatnonzero(np.bitwise_count(differences) <= radius)
+        new = near[(differences[near, None] & blocks[:block]).all(axis=1)]
+        yield left[new], right[new]
+
+
+def _near_directly(bits: np.ndarray, other_bits: np.ndarray, radius: int) -> _Matches:
+    at_once = _COMPARISONS_AT_ONCE // (len(other_bits) + 1) + 1
+    for first in range(0, max(len(bits), 1), at_once):
+        left, right = np.nonzero(np.bitwise_count(bits[first : first + at_once, None] ^ other_bits) <= radius)
+        yield first + left, right
+
+
 def _all_pairs(tile: pa.Table, matches: _Matches) -> dict:
     low, high = map(np.concatenate, zip(*matches))
     return {"low": tile["fingerprint"].take(low), "high": tile["fingerprint"].take(high)}

@@ -88,6 +88,15 @@ def test_crowded_buckets_cut_into_tiles_lose_nothing(large_frame, clustered):
     assert dict(tuples(search.neighbours())) == neighbours
 
 
+def test_a_bucket_crowded_with_unrelated_fingerprints_gives_each_near_pair_once(frame):
+    draw = random.Random(3)
+    centres = [draw.getrandbits(44) << 20 for _ in range(1800)]
+    near = (bits ^ sum(1 << bit for bit in draw.sample(range(20, 64), draw.randint(1, 5))) for bits in centres[:800])
+    prints = {signed(bits) for bits in (*centres, *near)}
+    search = HammingSearch(frame("fingerprint bigint", zip(prints)), [(1 << 20) - 1], 4, tile_rows=1800)
+    assert unordered(search.pairs()) == unordered(near_pairs(prints, 4))
+
+
 def test_components_of_paths_and_a_hub(frame):
     shuffled = random.Random(2).sample(range(100, 130), 30)
     links = [*zip(range(30), range(1, 31)), *map(sorted, zip(shuffled, shuffled[1:]))]
