@@ -1,4 +1,4 @@
-"""What the two classifiers share: a bounded training sample, held-out folds, stored models and scored rows."""
+"""What operators that learn from labels share: samples, held-out folds, stored models and scored rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeflow.llm.batches import whole_text
+from storeflow.llm.documents import packed, unpacked
+from storeflow.toolkit.bit_filter import flag_possible_matches
 from storeflow.toolkit.frames import stack
+from storeflow.toolkit.scratch import Scratch
 
 ROWS_PER_CLASS = 2000
 BYTES_PER_CLASS = 8 << 20
@@ -39,6 +42,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows whose `doc_id` is in `labels`, and the few others that pass a bit filter. No text is shuffled."""
+    ids = labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
+    flagged = flag_possible_matches(packed(docs, F.col("doc_id")), ids, "doc_id", "hit", Scratch(docs.sparkSession))
+    return unpacked(flagged.where("hit"))
+
+
 def draw_sample(
     docs: DataFrame,
     labels: DataFrame,

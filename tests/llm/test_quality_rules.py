@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from storeflow.llm import quality_rules
+from storeflow.llm.labelled import possibly_labelled
 from storeflow.llm.quality_rules import COUNTS, calibrate, certified_blocks, judge, measure
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_ROWS, TEXTS, prose, symbol_soup
 from tests.support import tuples, unordered
@@ -60,6 +61,13 @@ def test_false_rejections_stay_within_the_risk_in_every_stratum(frame):
     assert np.mean(risks) < 0.2 / len(quality_rules.RULES)
 
 
+def test_only_labelled_rows_need_measuring_to_calibrate(frame):
+    docs = frame(f"{TEXTS}, hit int, row int", [*((n, "text") for n in range(100)), (7, None), (None, "no id")])
+    found = possibly_labelled(docs, frame("doc_id int, quality int", [(7, 1), (7, 0), (42, None), (404, 1)]))
+    assert found.dtypes == docs.dtypes
+    assert unordered(found.select("doc_id", "text")) == unordered([(7, "text"), (7, None), (42, "text")])
+
+
 def test_junk_is_rejected_only_where_enough_labels_vouch_for_a_cutoff(large_frame):
     langs = ["en"] * 150 + [None] * 150 + ["thin"] * 10
     rows = [(n, symbol_soup(60, n) if n % 5 == 0 else prose(60, n), lang) for n, lang in enumerate(langs)]
