@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storeflow.llm import line_dedup, near_duplicates, quality_rules, queries, toxicity
 from storeflow.llm.documents import packed, read_table, unpacked
+from storeflow.llm.labelled import possibly_labelled
 from storeflow.session import build_session
 from storeflow.sources.outputs import Outputs
 from storeflow.toolkit.scratch import Scratch, leaves_no_scratch, materialize
@@ -31,9 +32,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that pass the base rules and their language's calibrated cutoffs. Null and empty texts go."""
-    measured = quality_rules.measure(packed(docs, *map(F.col, ("doc_id", "lang", "text"))))
-    cutoffs = quality_rules.calibrate(measured, read_table(spark, sf_dir, "labels"))
-    return unpacked(quality_rules.judge(measured, cutoffs).where("kept"))
+    rows, labels = packed(docs, *map(F.col, ("doc_id", "lang", "text"))), read_table(spark, sf_dir, "labels")
+    cutoffs = quality_rules.calibrate(quality_rules.measure(possibly_labelled(rows, labels)), labels)
+    return unpacked(quality_rules.judge(quality_rules.measure(rows), cutoffs).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
