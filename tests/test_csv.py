@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import gzip
+import re
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from storeflow.errors import BadInputError
+from storeflow.functions import cells
 from storeflow.model import PRODUCTS, SALES, STORES
 from storeflow.plans import csv_feeds
-from storeflow.sources import csv_parsing
+from storeflow.sources import csv_files, csv_parsing
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.outputs import Outputs
-from tests.support import assert_same, query, tuples, unordered
+from storeflow.toolkit.scratch import Scratch
+from tests.support import assert_same, query, tagged, task_metrics, tuples, unordered
 
 LINES = "file_name string, line_no int, line string"
 STORE_HEADER = ",".join(STORES.columns)
@@ -81,6 +85,58 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks_or_compressed(
     assert unordered(rows.select("line_no", "store_id")) == {(number, number): 2 for number in range(2, 4001)}
 
 
+def test_only_commas_outside_quotes_end_a_cell(frame):
+    splits = {
+        '"a",b,"c\nd"': ['"a"', "b", '"c\nd"'],
+        ',"","""a""",': ["", '""', '"""a"""', ""],
+        '"a,b","c"': ['"a,b"', '"c"'],
+        '"a"",""b"': ['"a"",""b"'],
+        '😀"a",b': None,
+        '"a"b,c': None,
+        '"a""': None,
+        '"a"\n': None,
+    }
+    lines = frame("line string", [(line,) for line in splits])
+    assert dict(tuples(lines.select("line", cells.split_quoted(lines.line)))) == splits
+
+
+def test_a_tolerant_read_drops_only_a_time_of_day_and_a_zero_fraction(spark, frame):
+    verdicts = {
+        "2024-02-29T8:00:59.5+01:00,,,,-3.": (date(2024, 2, 29), -3, None),
+        '"2024-02-29 23:45",,,,"3.00"': (date(2024, 2, 29), 3, None),
+        "2024-02-29 24:00,,,,3": (None, 3, "malformed"),
+        "2023-02-29 10:00,,,,3": (None, 3, "malformed"),
+        ",,,,3.01": (None, None, "malformed"),
+        ",,,,3.0.0": (None, None, "malformed"),
+        ",,,,.0": (None, None, "malformed"),
+        ",,,,2147483648.0": (None, None, "out_of_range"),
+    }
+    texts = [",".join(SALES.columns), *(f"1,{middle},,," for middle in verdicts)]
+    lines = frame(LINES, [("a", no, text) for no, text in enumerate(texts, 1)])
+    with Scratch(spark) as scratch:
+        parsed = csv_parsing.by_name(lines, SALES, scratch, tolerant=True).orderBy("line_no")
+        assert tuples(parsed.select("transaction_date", "quantity", "reason")) == list(verdicts.values())
+
+
+@pytest.mark.parametrize("tolerant", [False, True])
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, tolerant):
+    (file := tmp_path / "transactions.csv").write_text(",".join(SALES.columns))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with Scratch(session) as scratch:
+        records = csv_files.scan_records(session, str(file), str(tmp_path))
+        csv_parsing.by_name(records, SALES, scratch, tolerant).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_an_export_is_read_only_once(spark, event_log_dir, tmp_path):
+    size = (tmp_path / "stores.csv").write_text(f"{STORE_HEADER}\n" + f'1.0,"{"Store " * 40}",,,\n' * 20_000)
+    with Scratch(spark) as scratch, tagged(spark, "export.read", "stores"):
+        assert Inputs(spark, tmp_path).parsed(STORES, "export", scratch).count() == 20_000
+    stages = task_metrics(spark, event_log_dir, "export.read")["stores"]
+    assert size <= sum(task["Input Metrics"]["Bytes Read"] for tasks in stages for task in tasks) < 1.5 * size
+
+
 def test_a_bad_line_is_an_error_where_there_is_no_quarantine(spark, tmp_path):
     (tmp_path / "stores.csv").write_text(f"{STORE_HEADER}\n1,,,,\none,,,,\n")
     with pytest.raises(BadInputError, match="line 3 of stores.csv: malformed"):
