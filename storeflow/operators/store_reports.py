@@ -35,7 +35,8 @@ def revenue_by_month(sales: DataFrame) -> DataFrame:
 
 def store_kpis(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Distinct orders, revenue and mean discount of every known store with sales, best first."""
-    sums = distinct_counts(sales, ["store_id"], _ORDERS, {"cents": charged_cents(), **discount_terms()})
+    terms = {"cents": charged_cents(), **discount_terms()}
+    sums = distinct_counts(sales, ["store_id"], _ORDERS, terms, interleaved=True)
     figures = sums.select(
         "store_id", "orders", from_cents(F.col("cents")).alias("revenue"), mean_discount().alias("avg_discount")
     )
@@ -74,16 +75,17 @@ def kpi_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """
     members = stores.select(F.col("store_id").alias("member"), F.inline(F.array(*map(_place, range(len(LEVELS))))))
     names = ["depth", *LEVELS["store"]]
-    places = members.groupBy(names).agg(F.min("member").alias("first_store"))
+    places = members.groupBy(names).agg(F.min("member").alias("place"))
     # Wrapped in a struct, a null region or state equals itself in the join.
-    place = F.struct(*names).alias("place")
-    routes = members.select(F.col("member").alias("store_id"), place).join(
-        places.select(place, "depth", "first_store"), "place"
-    )
+    named = places.select(F.struct(*names).alias("names"), "place")
+    routes, levels = stores, [f"{level}_place" for level in LEVELS]
+    for depth, level in enumerate(levels):
+        routes = routes.withColumn("names", _place(depth)).join(named.withColumnRenamed("place", level), "names")
     dated = sales.where(F.col("transaction_date").isNotNull()).withColumn("month", month_of("transaction_date"))
-    counted = lookup(dated.withColumn("cents", charged_cents()), measured(routes.drop("place")), "store_id", "inner")
-    figures = distinct_counts(counted, ["month", "depth", "first_store"], COUNTED_IDS, {"cents": F.col("cents")})
-    return figures.join(places, ["depth", "first_store"]).select(
+    placed = lookup(dated, measured(routes.select("store_id", *levels)), "store_id", "inner")
+    sums = {"cents": charged_cents()}
+    figures = distinct_counts(placed, ["month"], COUNTED_IDS, sums, levels=levels, interleaved=True)
+    return figures.join(places, ["depth", "place"]).select(
         "month",
         F.get(F.lit(list(LEVELS)), "depth").alias("level"),
         *LEVELS["store"],
@@ -97,7 +99,7 @@ def payment_method_mix(sales: DataFrame, stores: DataFrame) -> DataFrame:
     spelling = F.trim("payment_method")
     paid = sales.withColumn("method", F.when(spelling != "", F.lower(spelling)).otherwise("unknown"))
     sums = {"row_count": F.lit(1), "cents": charged_cents()}
-    methods = materialize(distinct_counts(paid, ["store_id", "method"], _ORDERS, sums))
+    methods = materialize(distinct_counts(paid, ["store_id", "method"], _ORDERS, sums, interleaved=True))
     # The method is free text, so a store's methods are unbounded and aren't put in one window.
     store_rows = methods.groupBy("store_id").agg(F.sum("row_count").alias("store_rows"))
     return lookup(methods, store_rows.join(stores, "store_id", "left_semi"), "store_id", "inner").select(

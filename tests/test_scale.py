@@ -10,10 +10,12 @@ import pytest
 from storeflow.jobs import BATCH_JOBS, STREAM_JOBS
 from storeflow.model import SALES
 from storeflow.plans import loads, reports, stock
+from storeflow.plans.statements import statement
 from storeflow.sources.inputs import Inputs
 from storeflow.sources.warehouse import Warehouse
 from storeflow.streaming.runtime import Feed
-from tests.support import query, tagged, task_metrics
+from storeflow.toolkit import distinct
+from tests.support import assert_same, query, tagged, task_metrics
 
 ROWS = 48_000
 INPUT_FILES = 16
@@ -174,6 +176,24 @@ def test_a_load_without_broadcasts_shuffles_its_sound_rows_once_to_screen_and_on
     assert max(others) <= SKEWED_TABLES["customers"][1] < layout <= screening == ROWS
 
 
+@pytest.mark.parametrize("name", ["store_kpis_rollup", "store_kpis", "payment_method_mix"])
+def test_store_reports_count_their_ids_in_as_many_tasks_as_they_need(spark, event_log_dir, tmp_path, monkeypatch, name):
+    stores = "i AS store_id, 'a' AS store_name, 'b' AS city, 's' || i % 7 AS state, 'r' || nullif(i % 3, 0) AS region"
+    sales = f"SELECT * REPLACE (transaction_id * 67 AS transaction_id) FROM (SELECT {SALE} FROM range({ROWS}) ids(i))"
+    pq.write_table(query(tmp_path, f"SELECT {stores} FROM range(190) ids(i)"), tmp_path / "stores.parquet")
+    pq.write_table(query(tmp_path, sales), tmp_path / "pos_transactions.parquet", row_group_size=ROWS // 48)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    monkeypatch.setattr(distinct, "IDS_PER_TASK", 16_000 if name == "store_kpis_rollup" else 2000, raising=False)
+    with tagged(session, "counted.report", name):
+        assert_same(BATCH_JOBS[name](session, str(tmp_path)), query(tmp_path, statement(name)))
+    stages = task_metrics(session, event_log_dir, "counted.report")[name]
+    rows = max(([task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in stages), key=sum)
+    assert max(rows) <= LARGEST_SHARE * sum(rows)
+
+
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_to_the_scan(spark, messy_dir, capsys):
     reports.revenue_by_month(spark, messy_dir).explain("formatted")
     assert "ReadSchema: struct<transaction_date:date,gross_amount:decimal(12,2)>" in capsys.readouterr().out

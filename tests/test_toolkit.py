@@ -69,6 +69,16 @@ def test_distinct_counts_equal_the_sizes_of_sets(frame, rows):
     assert unordered(distinct_counts(table, ["g"], {"xs": "x", "ys": "y"}, {"n": F.col("n")})) == unordered(expected)
 
 
+def test_interleaved_groups_count_a_hot_id_once_on_every_level(hot_facts):
+    rows = hot_facts.selectExpr("*", "id % 2 AS g", "0L AS whole", "nullif(id % 5, 0) AS part", "-id div 7 AS other")
+    ids, levels = {"keys": "key", "others": "other"}, ["whole", "part"]
+    with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": "12"}):
+        counted = distinct_counts(rows, ["g"], ids, {"n": F.col("id")}, levels=levels, interleaved=True)
+    placed = rows.select("*", F.posexplode(F.array(*levels)).alias("depth", "place")).groupBy("g", "depth", "place")
+    plain_counts = [F.count_distinct(column).alias(name) for name, column in ids.items()]
+    assert_same(counted, placed.agg(*plain_counts, F.sum("id").alias("n")))
+
+
 @FEW_EXAMPLES
 @given(st.dictionaries(IDS, st.integers(1, 5), max_size=30))
 def test_every_repeated_key_is_marked(spark, frame, copies):
